@@ -1,0 +1,44 @@
+"""Running word counts of the lines that a TCP server sends."""
+
+from collections.abc import Iterator
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyfit.storage import Location
+from tallyfit.streaming import tcp
+from tallyfit.streaming.job import BATCH_SECONDS
+from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.sources import parquet_stream
+
+
+def count_received_words(
+    spark: SparkSession,
+    connect: tcp.Connect,
+    sender: str,
+    folder: str,
+    every: float = BATCH_SECONDS,
+    stop: Event | None = None,
+    retry_seconds: float = tcp.RETRY_SECONDS,
+) -> DataFrame:
+    """Count the words that arrive through ``connect`` until ``stop`` is set, and return the totals.
+
+    Lines are stored in ``<folder>/received`` and counted from there, so a job that is started again on
+    the same folder goes on with the same totals and first catches up on what it had stored.
+    """
+    received = Location(spark, f"{folder}/received")
+    received.make_folder()
+    job = RunningWordCount(spark, folder)
+    with job.running(parquet_stream(spark, str(received)), every) as [query]:
+        reads = tcp.receive_lines(connect, stop or Event(), retry_seconds)
+        tcp.spool(spark, _while_active(query, reads), str(received), sender, every)
+        query.processAllAvailable()
+    return job.result()
+
+
+def _while_active(query: StreamingQuery, reads: Iterator[list[str]]) -> Iterator[list[str]]:
+    for lines in reads:
+        yield lines
+        if not query.isActive:
+            return

@@ -1,0 +1,93 @@
+"""Receiving lines from a TCP connection into a folder that streams can read and replay.
+
+Spark's own socket source goes silent when its connection ends, and forgets unprocessed lines on a
+restart. Here the connection is reopened, and lines are stored before anything counts them. One
+connection has one reader, the application's own process, which holds a single bounded chunk at a time.
+"""
+
+import codecs
+import io
+import logging
+import socket
+import time
+from collections.abc import Callable, Iterable, Iterator
+from datetime import UTC, datetime
+from itertools import count
+from threading import Event
+
+from pyspark.sql import SparkSession
+
+from tallyfit.frames import local_frame
+from tallyfit.sources.tables import FEED_SCHEMA
+
+log = logging.getLogger(__name__)
+
+RETRY_SECONDS = 2.0
+CHUNK_BYTES = 16 << 20
+
+_CONNECT_SECONDS = 10.0
+_IDLE_SECONDS = 0.5
+_READ_BYTES = 64 << 10
+_ROW_OVERHEAD_BYTES = 64
+
+Connect = Callable[[], socket.socket]
+
+
+def connector(host: str, port: int) -> Connect:
+    """A function that opens a new connection to the given address."""
+    return lambda: socket.create_connection((host, port), _CONNECT_SECONDS)
+
+
+def receive_lines(connect: Connect, stop: Event, retry_seconds: float = RETRY_SECONDS) -> Iterator[list[str]]:
+    """The lines of each read until ``stop`` is set, connecting again whenever a connection ends or fails.
+
+    An empty list comes whenever nothing arrives for a moment, so that the consumer can act on time.
+    """
+    while not stop.is_set():
+        try:
+            with connect() as connection:
+                yield from _read_to_end(connection, stop)
+            log.info("the connection has ended")
+        except OSError as error:
+            log.warning("the connection has failed: %s", error)
+        yield []
+        stop.wait(retry_seconds)
+
+
+def spool(spark: SparkSession, reads: Iterable[list[str]], path: str, sender: str, every: float) -> None:
+    """Append received lines to the feed table at ``path``, ``every`` so many seconds or when a chunk is full."""
+    arrival_ids = count(time.time_ns())
+    for chunk in _chunks(reads, every):
+        rows = [(next(arrival_ids), arrived, sender, None, line) for arrived, line in chunk]
+        local_frame(spark, rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def _read_to_end(connection: socket.socket, stop: Event) -> Iterator[list[str]]:
+    """UTF-8 lines that end at CR LF, CR, LF or an orderly close. A line cut off by a failure is dropped."""
+    connection.settimeout(_IDLE_SECONDS)
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
+    unfinished = ""
+    while not stop.is_set():
+        try:
+            data = connection.recv(_READ_BYTES)
+        except TimeoutError:
+            yield []
+            continue
+        *lines, unfinished = (unfinished + decoder.decode(data, final=not data)).split("\n")
+        if not data:
+            yield [*lines, unfinished] if unfinished else lines
+            return
+        yield lines
+
+
+def _chunks(reads: Iterable[list[str]], seconds: float) -> Iterator[list[tuple[datetime, str]]]:
+    chunk, size, due = [], 0, time.monotonic() + seconds
+    for lines in reads:
+        arrived = datetime.now(UTC)
+        chunk += [(arrived, line) for line in lines]
+        size += sum(len(line) + _ROW_OVERHEAD_BYTES for line in lines)
+        if chunk and (size >= CHUNK_BYTES or time.monotonic() >= due):
+            yield chunk
+            chunk, size, due = [], 0, time.monotonic() + seconds
+    if chunk:
+        yield chunk

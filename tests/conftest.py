@@ -52,6 +52,11 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)

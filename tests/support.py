@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfit.frames import local_frame
 from tallyfit.sources.tables import SCHEMAS
 
 
@@ -24,6 +25,18 @@ def numbered(*files):
     return [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
 
 
+def examples_of(spark, vectors, labels):
+    rows = [(n, int(label), [float(x) for x in vector]) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    return local_frame(spark, rows, "line_id bigint, label int, features array<double>")
+
+
+def write_files(folder, contents):
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
 def write_parquet(path, rows, schema):
     struct = StructType.fromDDL(schema)
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -38,6 +38,17 @@ def parallelism(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table out by a unique ``key`` if it lies in so few, small files that its scan would leave cores idle.
+
+    For work that costs far more than the scan. A table that fills the cluster by itself is left as it is.
+    """
+    cores = parallelism(table)
+    if 0 < len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
+        return table.repartition(cores, key)
+    return table
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a ``with`` block. Lost partitions are recomputed."""

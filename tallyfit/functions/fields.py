@@ -11,6 +11,9 @@ MISSING = "?"
 INTEGER_PATTERN = r"[+-]?+[0-9]++"
 NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# On text made of these signs, Spark's cast accepts exactly what NUMBER_PATTERN does.
+NUMERIC_SIGNS = r"[-+.0-9eE?]"
+
 
 def drop_trailing_fields(line: Column, separator: str) -> Column:
     """The line without the empty fields at its end."""
@@ -44,5 +47,5 @@ def to_number(text: Column) -> Column:
 
 
 def zero_if_missing(text: Column) -> Column:
-    """A field that is known to hold a number or the missing mark, with the mark read as zero."""
-    return F.when(text == MISSING, 0.0).otherwise(text.try_cast("double"))
+    """A field of ``NUMERIC_SIGNS`` alone as a double: zero for the missing mark, NaN if it is no number."""
+    return F.when(text == MISSING, 0.0).otherwise(F.coalesce(text.try_cast("double"), F.lit(float("nan"))))

@@ -9,7 +9,7 @@ def lines_of(text: Column) -> Column:
 
     A final line ending starts no further line, so an empty text has no lines.
     """
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.when(text.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
     is_closed = text.endswith("\n") | text.endswith("\r")
     body = F.when(is_closed, F.left(unified, F.length(unified) - 1)).otherwise(unified)
     return F.when(text == "", F.array()).otherwise(F.split(body, "\n"))

@@ -16,7 +16,6 @@ from tallyfit.operators.trees import TreeSettings, fit_trees
 from tallyfit.operators.tuning import Learner, Tuning, settings_grid, tune
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.parsed import ParsedLines
-from tallyfit.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +45,10 @@ def tune_classifier(
     """Try the method's grid on one split of the labelled pages; return the refitted winner and the record.
 
     Categories and scaling come from all labelled pages, or with ``encode_from_train`` from the train
-    split alone, which keeps even the held-out pages' feature values out of the fit.
+    split alone, which keeps even the held-out pages' feature values out of the fit. ``pages`` is read
+    several times, so it should be stored or come from ``ParsedLines.load``.
     """
-    pages = checkpointed(split_by_key(pages.drop("url"), "line_id", seed))
+    pages = split_by_key(pages, "line_id", seed)
     log.info("%d labelled pages", pages.count())
     encoder = PageEncoder.fit(in_splits(pages, TRAIN) if encode_from_train else pages)
     tuning = tune(encoder.encode(pages, method.scaled), method.learner, method.grid, seed)

@@ -51,7 +51,7 @@ def recommend(
 
     Every row names the movie's title and carries the size of the data and the model's ``train_rmse``.
     """
-    ratings = checkpointed(rating_lines.load(quarantine, strict).drop("line_id"))
+    ratings = rating_lines.load(quarantine, strict)
     titles = latest_titles(title_lines.load(quarantine, strict))
     sizes = count_ratings(ratings).drop("n_unusable").first()
     log.info("%d ratings by %d users of %d movies", *sizes)
@@ -106,7 +106,7 @@ def evaluate_recommender(
     and the ``quarantine`` table.
     """
     ratings = rating_lines.load(f"{output}/quarantine", strict)
-    winner, trials = tune_als(checkpointed(split_by_key(ratings, "line_id", seed).drop("line_id")), grid, seed)
+    winner, trials = tune_als(split_by_key(ratings, "line_id", seed), grid, seed)
     winner.save(f"{output}/model")
     return publish(trials, f"{output}/trials")
 

@@ -25,7 +25,8 @@ EQUATION_BYTES_PER_TASK = 256 << 20
 MIN_RATINGS_PER_TASK = 60_000
 MAX_RATINGS_PER_TASK = 8_000_000
 PAIRS_PER_BLOCK = 250_000
-MIN_SHARD_BYTES = 32 << 10
+BYTES_PER_SHARD = 4 << 20
+MIN_SHUFFLED_PIECE_BYTES = 8 << 10
 
 
 class Run(NamedTuple):
@@ -58,7 +59,7 @@ def fit(pairs: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFr
     movie_counts = catalogue["n_ratings"].to_numpy()
     first_vectors = as_matrix(catalogue["features"], width=max(run.rank for run in runs))
     n_tasks = _task_count(int(movie_counts.sum()), parallelism(pairs))
-    n_shards = max(min(n_tasks, _equation_bytes(len(catalogue), runs) // MIN_SHARD_BYTES), 1)
+    n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(pairs))
 
     current = [(run, first_vectors[:, : run.rank]) for run in runs]
     user_inputs, movie_columns = {}, {}
@@ -174,3 +175,9 @@ def _equation_bytes(n_movies: int, runs: Sequence[Run]) -> int:
 def _task_count(n_ratings: int, cores: int) -> int:
     """Every task ships a full set of movie equations, so tasks are kept as large as memory comfortably allows."""
     return max(min(n_ratings // MIN_RATINGS_PER_TASK, cores), math.ceil(n_ratings / MAX_RATINGS_PER_TASK), 2)
+
+
+def _shard_count(equation_bytes: int, n_tasks: int, cores: int) -> int:
+    """Enough shards to share out the tasks' equations, without cutting them into crumbs."""
+    wanted = math.ceil(n_tasks * equation_bytes / BYTES_PER_SHARD)
+    return max(min(wanted, cores, equation_bytes // MIN_SHUFFLED_PIECE_BYTES), 1)

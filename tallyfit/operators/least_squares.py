@@ -63,10 +63,12 @@ def stack_pairs(owners: np.ndarray, *pair_values: np.ndarray) -> tuple[np.ndarra
 
 def sum_equations(stacks: list[Stack], partner_vectors: np.ndarray) -> np.ndarray:
     """The packed equations of each row of the stacks."""
-    equations = []
+    # A spare last column takes the rating sums, so that one product yields both sides of the equations.
+    widened, equations = np.pad(partner_vectors, [(0, 0), (0, 1)]), []
     for partners, n_ratings, rating_sums in stacks:
-        vectors = partner_vectors.take(partners, axis=0)
-        weighted = np.concatenate([vectors * n_ratings[..., None], rating_sums[..., None]], axis=2)
+        vectors = widened.take(partners, axis=0)
+        weighted = vectors * n_ratings[..., None]
+        weighted[..., -1] = rating_sums
         equations.append(vectors.mT @ weighted)
     rows, columns = _packed_cells(partner_vectors.shape[1])
     return np.concatenate(equations)[:, rows, columns]

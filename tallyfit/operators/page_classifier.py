@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import local_frame
 from tallyfit.operators.encoding import PageEncoder
 from tallyfit.operators.logistic import LogisticModel
-from tallyfit.operators.trees import Node, Tree
+from tallyfit.operators.trees import Tree
 from tallyfit.sources.output_tables import SnapshotTable
 
 # The names of classes 0 and 1.
@@ -37,12 +37,13 @@ class PageClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier, as one JSON document, in a new version of the snapshot table at ``path``."""
-        SnapshotTable(spark, path).replace(local_frame(spark, [(json.dumps(asdict(self)),)], "json string"))
+        document = json.dumps(asdict(self), default=lambda array: array.tolist())
+        SnapshotTable(spark, path).replace(local_frame(spark, [(document,)], "json string"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The classifier that was last saved at ``path``."""
         document = json.loads(SnapshotTable(spark, path).read().first().json)
         fields = document["model"]
-        model = Tree([Node(*node) for node in fields["nodes"]]) if "nodes" in fields else LogisticModel(**fields)
+        model = Tree.from_rows(fields["nodes"]) if "nodes" in fields else LogisticModel(**fields)
         return cls(PageEncoder(**document["encoder"]), document["scaled"], model)

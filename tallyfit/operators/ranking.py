@@ -23,7 +23,7 @@ VECTORS_PER_BLOCK = 1 << 17
 BARRED_PAIRS_PER_TILE = 1 << 22
 PAIRS_WORTH_A_TASK = 1 << 23
 
-_SCORES_PER_STRIP = 1 << 18
+_SCORES_PER_STRIP = 1 << 17
 _QUERY, _CANDIDATE, _BARRED = range(3)
 MATCH_SCHEMA = "query bigint, rank int, candidate bigint, score double"
 
@@ -44,14 +44,13 @@ def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataF
         tile = F.col("tile_row") * n_across + F.col("tile_column")
         return placed.select(tile, F.lit(role), *values).toDF("tile", "role", "id", "other_id", "features")
 
-    nothing = F.lit(None)
     parts = [
-        members(queries, _QUERY, down, _each_below(n_across), query_id, nothing.cast("bigint"), "features"),
-        members(candidates, _CANDIDATE, _each_below(n_down), across, candidate_id, nothing, "features"),
+        members(queries, _QUERY, down, _each_below(n_across), query_id, F.lit(0), "features"),
+        members(candidates, _CANDIDATE, _each_below(n_down), across, candidate_id, F.lit(0), "features"),
     ]
     if barred is not None:
         relevant = lookup(barred.select(query_id, candidate_id), candidates.select(candidate_id), [candidate_id], "semi")
-        parts.append(members(relevant.distinct(), _BARRED, down, across, query_id, candidate_id, nothing))
+        parts.append(members(relevant.distinct(), _BARRED, down, across, query_id, candidate_id, F.array()))
 
     # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
     n_tasks = min(n_down * n_across, 32 * parallelism(queries))
@@ -75,24 +74,33 @@ def best_matches(
     candidates: np.ndarray,
     n: int,
     barred: pa.Table | None = None,
-) -> pa.RecordBatch:
-    """The work of one tile: the top ``n`` of each query, in the columns of ``MATCH_SCHEMA``.
-
-    Fast matrix products only find the contenders. Their last bits may vary with a row's position, so
-    the contenders are scored again in a fixed order, and equal vectors always tie exactly.
-    """
+) -> pa.Table:
+    """The work of one tile: the top ``n`` of each query, in the columns of ``MATCH_SCHEMA``."""
     longest_first = np.argsort(-np.linalg.norm(candidates, axis=1))
     candidate_ids, candidates = candidate_ids[longest_first], candidates[longest_first]
     barred_columns = None if barred is None else _columns_by_row(query_ids, candidate_ids, barred)
+    strips = [
+        rank_pairs(query_ids[rows], queries[rows], candidate_ids[columns], candidates[columns], n)
+        for rows, columns in _contenders(queries, candidate_ids, candidates, n, barred_columns)
+    ]
+    return pa.Table.from_batches(strips).combine_chunks()
 
-    found = []
-    for rows, columns in _contenders(queries, candidate_ids, candidates, n, barred_columns):
-        scores = sum((queries[rows] * candidates[columns]).T)
-        order = np.lexsort((candidate_ids[columns], -scores, rows))
-        ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
-        kept, ranks = order[ranks <= n], ranks[ranks <= n].astype(np.int32)
-        found.append((query_ids[rows[kept]], ranks, candidate_ids[columns[kept]], scores[kept]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query", "rank", "candidate", "score"])
+
+def rank_pairs(
+    query_ids: np.ndarray, queries: np.ndarray, candidate_ids: np.ndarray, candidates: np.ndarray, n: int
+) -> pa.RecordBatch:
+    """Score the pairs that the arguments list row by row, and keep each query's best ``n``.
+
+    The last bits of a fast matrix product may vary with a row's position, so such products only
+    choose the pairs. Here the terms are summed in a fixed order, and equal vectors tie exactly.
+    """
+    scores = sum((queries * candidates).T)
+    order = np.lexsort((candidate_ids, -scores, query_ids))
+    ranks = np.arange(1, len(order) + 1) - np.searchsorted(query_ids[order], query_ids[order])
+    kept, ranks = order[ranks <= n], ranks[ranks <= n].astype(np.int32)
+    return pa.record_batch(
+        {"query": query_ids[kept], "rank": ranks, "candidate": candidate_ids[kept], "score": scores[kept]}
+    )
 
 
 def _contenders(
@@ -104,7 +112,7 @@ def _contenders(
     id_order = candidate_ids.argsort().argsort()
 
     def score(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores against the ``width`` longest candidates, and a floor just below each row's n-th best."""
+        """Scores against the ``width`` longest candidates, and a floor below each row's n-th best."""
         scores = queries[rows] @ candidates[:width].T
         # A zero query ties everywhere, which leaves the ids to decide.
         scores[query_lengths[rows] == 0] = -id_order[:width]
@@ -112,12 +120,11 @@ def _contenders(
             lists = barred.take(rows)
             at_rows, at_columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
             scores[at_rows[at_columns < width], at_columns[at_columns < width]] = -np.inf
-        nth = max(width - n, 0)
-        return scores, np.partition(scores, nth, axis=1)[:, nth] - slack[rows]
+        return scores, _floor_of_best(scores, n) - slack[rows]
 
     # The longest candidates set a floor. No dot product exceeds the product of the two lengths, so the
     # floor tells how far down the list of candidates each query has to look.
-    reach = np.full(len(queries), min(len(candidates), max(16 * n, len(candidates) // 32)))
+    reach = np.full(len(queries), min(len(candidates), max(16 * n, len(candidates) // 16)))
     for rows, width in list(_strips(reach)):
         floors = score(rows, width)[1]
         shortest = np.divide(floors, query_lengths[rows], out=np.zeros(len(rows)), where=floors > 0)
@@ -125,8 +132,16 @@ def _contenders(
 
     for rows, width in _strips(reach):
         scores, floors = score(rows, width)
-        at_rows, columns = np.nonzero(scores >= np.maximum(floors, np.finfo(float).min)[:, None])
-        yield rows[at_rows], columns
+        cells = np.flatnonzero(scores >= np.maximum(floors, np.finfo(float).min)[:, None])
+        yield rows[cells // width], cells % width
+
+
+def _floor_of_best(scores: np.ndarray, n: int) -> np.ndarray:
+    """A close lower bound of each row's n-th highest score: the n-th highest of the maxima of groups of columns."""
+    n_groups = min(8 * n, scores.shape[1])
+    group_size = scores.shape[1] // n_groups
+    maxima = scores[:, : n_groups * group_size].reshape(-1, group_size, n_groups).max(axis=1)
+    return np.sort(maxima, axis=1)[:, max(n_groups - n, 0)]
 
 
 def _strips(widths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
@@ -151,7 +166,7 @@ def _match_tile(tile: pa.Table, n: int) -> pa.Table:
     queries, candidates, barred = (tile.filter(pc.equal(tile["role"], role)) for role in (_QUERY, _CANDIDATE, _BARRED))
     if not len(queries) or not len(candidates):
         return pa.table({})
-    matches = best_matches(
+    return best_matches(
         queries["id"].to_numpy(),
         as_matrix(queries["features"]),
         candidates["id"].to_numpy(),
@@ -159,7 +174,6 @@ def _match_tile(tile: pa.Table, n: int) -> pa.Table:
         n,
         barred if len(barred) else None,
     )
-    return pa.Table.from_batches([matches])
 
 
 def _tile_counts(n_queries: int, n_candidates: int, n_barred: int, cores: int) -> tuple[int, int]:

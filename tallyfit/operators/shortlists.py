@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.frames import spread
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
 from tallyfit.operators.blocks import as_matrix, as_vectors
 from tallyfit.operators.joins import broadcast_limit
-from tallyfit.operators.ranking import MATCH_SCHEMA, best_matches, top_matches
+from tallyfit.operators.ranking import MATCH_SCHEMA, rank_pairs, top_matches
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +42,9 @@ def approx_top_matches(
     shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.ids, index.vectors))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _Shortlists(*shared.value).match(batch[0].to_numpy(), as_matrix(batch[1]), n)
+        return (_Shortlists(*shared.value).match(batch[0].to_numpy(), as_matrix(batch[1]), n) for batch in batches)
 
-    matches = queries.select(query_id, "features").mapInArrow(match, MATCH_SCHEMA)
+    matches = spread(queries.select(query_id, "features"), query_id).mapInArrow(match, MATCH_SCHEMA)
     return matches.toDF(query_id, "rank", candidate_id, "score")
 
 
@@ -59,11 +59,14 @@ class _Shortlists:
     def cut_to(self, length: int) -> Self:
         return replace(self, ids=self.ids[:, :length], vectors=self.vectors[:, :length])
 
-    def match(self, query_ids: np.ndarray, queries: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
+    def match(self, query_ids: np.ndarray, queries: np.ndarray, n: int) -> pa.RecordBatch:
         nearest = (queries @ self.pivots.T).argmax(axis=1)
+        places = np.empty((len(queries), n), dtype=np.intp)
         for pivot in np.unique(nearest):
-            near = nearest == pivot
-            yield best_matches(query_ids[near], queries[near], self.ids[pivot], self.vectors[pivot], n)
+            near = np.flatnonzero(nearest == pivot)
+            places[near] = np.argpartition(queries[near] @ self.vectors[pivot].T, -n, axis=1)[:, -n:]
+        rows, chosen = np.arange(len(queries)).repeat(n), (nearest.repeat(n), places.ravel())
+        return rank_pairs(query_ids[rows], queries[rows], self.ids[chosen], self.vectors[chosen], n)
 
 
 def _calibrated_index(
@@ -84,7 +87,7 @@ def _calibrated_index(
     last_places = _exact_lists(probes, candidates, n).where(F.col("rank") == n)
     floors = last_places.toArrow().sort_by("position")["score"].to_numpy()
     for length in np.geomspace(2 * n, longest, 6).round().astype(int):
-        found = pa.Table.from_batches(index.cut_to(length).match(np.arange(N_PROBES), probes, n))
+        found = index.cut_to(length).match(np.arange(N_PROBES), probes, n)
         reached = np.mean(found["score"].to_numpy() >= floors[found["query"].to_numpy()])
         if reached >= recall:
             log.info("shortlists of %d candidates reach a recall of %.3f", length, reached)

@@ -3,29 +3,32 @@
 Examples are rows with a ``label`` of 0 or 1 and ``features``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.frames import cached, local_frame
+from tallyfit.frames import cached, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.blocks import as_matrix
 from tallyfit.storage import scratch_path
 
-# Each running fit caches its own binned copy of the examples.
-CONCURRENT_FITS = 5
+# Every task of a fit builds and ships histograms for all open nodes, which only many rows make up for.
+EXAMPLES_PER_TASK = 500_000
 
-_NODE_SCHEMA = "node_id bigint, depth int, slot int, threshold double, n_pages bigint, n_positive bigint"
+LEAF = -1
+NODE = np.dtype(
+    [("node_id", "i8"), ("depth", "i4"), ("slot", "i4"), ("threshold", "f8"), ("n_pages", "i8"), ("n_positive", "i8")]
+)
 
 # Declares both classes, so that training data with a single label still counts two.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -39,39 +42,35 @@ class TreeSettings(NamedTuple):
     max_bins: int = 10
 
 
-class Node(NamedTuple):
-    """The root has id 1. Values in ``slot`` up to ``threshold`` go to child ``2 * node_id``, others to the next.
+@dataclass(frozen=True, eq=False)
+class Tree:
+    """A fitted tree as an array of ``NODE`` records in id order. The depth limit bounds its size.
 
-    Leaves have neither slot nor threshold. The counts are those of the training pages that reach the node.
+    The root has id 1. Rows whose value in ``slot`` is at most ``threshold`` go to child ``2 * node_id``
+    and the others to the next id; the slot of a leaf is ``LEAF``. The counts are those of the training
+    pages that reach the node.
     """
 
-    node_id: int
-    depth: int
-    slot: int | None
-    threshold: float | None
-    n_pages: int
-    n_positive: int
-
-
-@dataclass(frozen=True)
-class Tree:
-    """A fitted tree as its nodes in id order. The depth limit bounds its size, whatever the data."""
+    nodes: np.ndarray
 
-    nodes: list[Node]
+    @classmethod
+    def from_rows(cls, rows: Sequence[Sequence]) -> Self:
+        return cls(np.array([tuple(row) for row in rows], NODE))
 
     def cut_at(self, max_depth: int) -> Self:
         """The tree that the same fit would have given under a lower depth limit."""
-        inner = [node for node in self.nodes if node.depth < max_depth]
-        edge = [node._replace(slot=None, threshold=None) for node in self.nodes if node.depth == max_depth]
-        return type(self)(inner + edge)
+        nodes = self.nodes[self.nodes["depth"] <= max_depth]
+        nodes["slot"][nodes["depth"] == max_depth] = LEAF
+        return type(self)(nodes)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
-        """The nodes, each with the majority label of its pages as ``prediction``; 0 on a tie."""
-        prediction = (2 * F.col("n_positive") > F.col("n_pages")).cast("int")
-        return local_frame(spark, self.nodes, _NODE_SCHEMA).withColumn("prediction", prediction)
+        """The nodes, with null for a leaf's slot and threshold, and the majority label as ``prediction``."""
+        nodes = spark.createDataFrame(pa.table({name: self.nodes[name].copy() for name in NODE.names}))
+        splits = {name: F.when(F.col("slot") != LEAF, F.col(name)) for name in ("slot", "threshold")}
+        return nodes.withColumns({**splits, "prediction": (2 * F.col("n_positive") > F.col("n_pages")).cast("int")})
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` of label 1 and ``prediction``. ``rows`` may be a stream."""
+        """Add ``probability`` of label 1 and ``prediction``, which is 0 on a tie. ``rows`` may be a stream."""
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,18 +85,12 @@ class Tree:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the share of label 1 among the training pages in its leaf."""
-        slots, thresholds, left_children, shares = self._arrays
-        at = np.zeros(len(features), dtype=np.int64)
-        while len(moving := np.flatnonzero(slots[at] >= 0)):
-            node = at[moving]
-            at[moving] = left_children[node] + (features[moving, slots[node]] > thresholds[node])
-        return shares[at]
-
-    @cached_property
-    def _arrays(self) -> tuple[np.ndarray, ...]:
-        ids, _, slots, thresholds, n_pages, n_positive = np.array(self.nodes, dtype=np.float64).T
-        slots = np.nan_to_num(slots, nan=-1).astype(np.int64)
-        return slots, thresholds, np.searchsorted(ids, 2 * ids), n_positive / np.maximum(n_pages, 1)
+        ids, slots, thresholds = self.nodes["node_id"].copy(), self.nodes["slot"], self.nodes["threshold"]
+        at = np.zeros(len(features), dtype=np.intp)
+        while len(rows := np.flatnonzero(slots[at] != LEAF)):
+            node = at[rows]
+            at[rows] = np.searchsorted(ids, 2 * ids[node] + (features[rows, slots[node]] > thresholds[node]))
+        return self.nodes["n_positive"][at] / np.maximum(self.nodes["n_pages"][at], 1)
 
 
 def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEFAULT_SEED) -> list[Tree]:
@@ -106,38 +99,51 @@ def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEF
     Trees grow greedily from the root, so a shallow tree is the top of a deeper one. Only the deepest
     tree of each impurity and bin limit is fitted, and the others are cut from it.
     """
+    n_examples = examples.count()
+    if n_examples == 0:
+        return [Tree.from_rows([(1, 0, LEAF, 0.0, 0, 0)]) for _ in grid]
+
+    # Fits run side by side only as far as one leaves cores idle, since each caches a binned copy of the data.
     deepest = {(settings.impurity, settings.max_bins): settings for settings in sorted(grid)}
+    cores = parallelism(examples)
+    n_tasks = max(math.ceil(n_examples / EXAMPLES_PER_TASK), cores // (2 * len(deepest)), 2)
+    n_concurrent = math.ceil(3 * cores / n_tasks)
+
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    with cached(examples.select(label, array_to_vector("features").alias("features"))) as vectors:
-        if vectors.count() == 0:
-            return [Tree([Node(1, 0, None, None, 0, 0)]) for _ in grid]
+    vectors = examples.select(label, array_to_vector("features").alias("features")).repartition(n_tasks)
 
-        @inheritable_thread_target(examples.sparkSession)
-        def grow(settings: TreeSettings) -> Tree:
-            return _grow(vectors, settings, seed)
+    @inheritable_thread_target(examples.sparkSession)
+    def grow(settings: TreeSettings) -> Tree:
+        impurity, max_depth, max_bins = settings
+        estimator = DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed)
+        return _read_out(examples.sparkSession, estimator.fit(vectors))
 
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            trees = dict(zip(deepest, pool.map(grow, deepest.values())))
+    with cached(vectors), ThreadPoolExecutor(n_concurrent) as pool:
+        vectors.count()
+        trees = dict(zip(deepest, pool.map(grow, deepest.values())))
     return [trees[settings.impurity, settings.max_bins].cut_at(settings.max_depth) for settings in grid]
 
 
-def _grow(vectors: DataFrame, settings: TreeSettings, seed: int) -> Tree:
-    spark = vectors.sparkSession
-    model = DecisionTreeClassifier(
-        impurity=settings.impurity, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=seed
-    ).fit(vectors)
-
-    # The saved form is the only one in which the Python API shows the nodes with their class counts.
+def _read_out(spark: SparkSession, model: DecisionTreeClassificationModel) -> Tree:
+    """A model's nodes, from its saved form: the only one in which Python sees their class counts."""
     path = scratch_path(spark, "tree")
     model.save(path)
-    saved = {row.id: row for row in spark.read.parquet(f"{path}/data").collect()}
-
-    nodes, queue = [], [(1, saved[0])]
-    for node_id, row in queue:
-        slot = threshold = None
-        if row.leftChild >= 0:
-            slot, threshold = row.split.featureIndex, row.split.leftCategoriesOrThreshold[0]
-            queue += [(2 * node_id, saved[row.leftChild]), (2 * node_id + 1, saved[row.rightChild])]
-        n_negative, n_positive = map(int, row.impurityStats)
-        nodes.append(Node(node_id, node_id.bit_length() - 1, slot, threshold, n_negative + n_positive, n_positive))
-    return Tree(nodes)
+    saved = spark.read.parquet(f"{path}/data").selectExpr(
+        "id",
+        "leftChild",
+        "rightChild",
+        f"if(leftChild < 0, {LEAF}, split.featureIndex)",
+        "zeroifnull(get(split.leftCategoriesOrThreshold, 0))",
+        "rawCount",
+        "impurityStats[1]",
+    )
+    _, left, right, *values = (column.to_numpy() for column in saved.toArrow().sort_by("id").columns)
+
+    levels, at, node_ids = [], np.array([0]), np.array([1])
+    while len(at):
+        depths = np.full(len(at), len(levels))
+        levels.append(np.rec.fromarrays([node_ids, depths, *(column[at] for column in values)], dtype=NODE))
+        inner = left[at] >= 0
+        node_ids = (2 * node_ids[inner, None] + [0, 1]).ravel()
+        at = np.column_stack([left[at[inner]], right[at[inner]]]).ravel()
+    return Tree(np.concatenate(levels))

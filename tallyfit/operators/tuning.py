@@ -3,6 +3,7 @@
 Examples are rows with ``line_id``, ``label``, ``features`` and ``split``.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import local_frame
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.blocks import as_matrix, as_vectors
+from tallyfit.operators.joins import broadcast_limit
 from tallyfit.operators.metrics import confusion
 from tallyfit.operators.splits import TEST, TRAIN, VALIDATION, in_splits
 
@@ -71,7 +73,11 @@ def settings_schema(kind: type[Settings]) -> str:
 
 
 def evaluate(models: Sequence[Classifier], examples: DataFrame, splits: Sequence[str]) -> dict[str, list[Outcome]]:
-    """For each named split, the outcome of every model, all from one pass over the examples."""
+    """For each named split, the outcome of every model. As many as fit a broadcast share one pass."""
+    if len(models) > 1 and len(pickle.dumps(models)) > broadcast_limit(examples):
+        half = len(models) // 2
+        first, second = (evaluate(part, examples, splits) for part in (models[:half], models[half:]))
+        return {split: first[split] + second[split] for split in splits}
 
     @F.arrow_udf("array<int>")
     def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

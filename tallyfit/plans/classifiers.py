@@ -12,8 +12,8 @@ from tallyfit.operators.page_classifier import PageClassifier
 from tallyfit.operators.splits import SPLITS, TRAIN, in_splits, split_by_key
 from tallyfit.operators.trees import TreeSettings, fit_trees
 from tallyfit.operators.tuning import evaluate
-from tallyfit.plans.inputs import labelled_page_lines, labelled_pages, new_pages, unlabelled_page_lines
-from tallyfit.storage import checkpointed, scratch_path
+from tallyfit.plans.inputs import labelled_page_lines, new_pages, unlabelled_page_lines
+from tallyfit.storage import scratch_path
 
 
 def tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def tree_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation results of 50 tree settings, and the test AUC of the refitted winner."""
-    _, tuning = tune_classifier(labelled_pages(spark, tables_dir), TREE)
+    _, tuning = tune_classifier(labelled_page_lines(spark, tables_dir).load(), TREE)
     return tuning.trials
 
 
@@ -78,7 +78,7 @@ def logistic_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation results of 36 descent settings, and the test AUC of the refitted winner."""
-    _, tuning = tune_classifier(labelled_pages(spark, tables_dir), LOGISTIC)
+    _, tuning = tune_classifier(labelled_page_lines(spark, tables_dir).load(), LOGISTIC)
     return tuning.trials
 
 
@@ -108,7 +108,7 @@ def default_logistic_classifier(spark: SparkSession, tables_dir: str) -> PageCla
 
 def _prepared_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PageEncoder]:
     """The labelled pages with their split, parsed once for many passes, and the encoder fitted on them."""
-    pages = checkpointed(split_by_key(labelled_pages(spark, tables_dir).drop("url"), "line_id"))
+    pages = split_by_key(labelled_page_lines(spark, tables_dir).load(), "line_id")
     return pages, PageEncoder.fit(pages)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import with_computed
 from tallyfit.functions.fields import (
     MISSING,
-    NUMBER_PATTERN,
+    NUMERIC_SIGNS,
     drop_trailing_fields,
     is_finite,
     split_fields,
@@ -42,16 +42,13 @@ def parse_pages(lines: DataFrame, labelled: bool, n_numerics: int = N_NUMERICS)
     label = F.get(fields, label_field)
     numeric_texts = F.slice(fields, FIRST_NUMERIC_FIELD + 1, n_numerics)
 
-    bare_line = strip_quotes(drop_trailing_fields(line, SEPARATOR))
-    split = with_computed(
-        lines,
-        fields=split_fields(bare_line, SEPARATOR),
-        has_numerics=bare_line.rlike(_numerics_pattern(n_numerics)),
-    )
-    typed = with_computed(
-        split, numerics=F.when(F.col("has_numerics"), F.transform(numeric_texts, zero_if_missing))
-    )
-    all_finite = F.col("has_numerics") & is_finite(F.array_min(numerics)) & is_finite(F.array_max(numerics))
+    # One match for the whole line is much cheaper than one per field.
+    numeric_signs_only = rf"\A(?:[^\t]*+\t){{{FIRST_NUMERIC_FIELD}}}+(?:{NUMERIC_SIGNS}*+(?:\t|\z)){{{n_numerics}}}+"
+    bare, looks_numeric = F.col("bare_line"), F.col("looks_numeric")
+    unquoted = lines.withColumn("bare_line", strip_quotes(drop_trailing_fields(line, SEPARATOR)))
+    split = with_computed(unquoted, fields=split_fields(bare, SEPARATOR), looks_numeric=bare.rlike(numeric_signs_only))
+    typed = with_computed(split, numerics=F.when(looks_numeric, F.transform(numeric_texts, zero_if_missing)))
+    all_finite = looks_numeric & is_finite(F.array_min(numerics)) & is_finite(F.array_max(numerics))
     status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(is_blank(line), "blank")
@@ -89,9 +86,3 @@ def read_page_files(
 ) -> DataFrame:
     """The pages in a file or folder. ``ParsedLines.load`` explains ``quarantine`` and ``strict``."""
     return parse_pages(read_numbered_lines(spark, path), labelled, n_numerics).load(quarantine, strict)
-
-
-def _numerics_pattern(n_numerics: int) -> str:
-    """Matches a line whose numerics are all numbers or missing. One match is cheaper than one per field."""
-    leading = rf"(?:[^\t]*+\t){{{FIRST_NUMERIC_FIELD}}}"
-    return rf"\A{leading}(?:(?:\{MISSING}|{NUMBER_PATTERN})(?:\t|\z)){{{n_numerics}}}+"

@@ -1,11 +1,13 @@
 """What all delimited formats share: every line is a record, a header or rejected for a reason."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.sources.quarantine import add_to_quarantine
+from tallyfit.storage import checkpointed
 
 RECORD = "record"
 HEADER = "header"
@@ -52,16 +54,21 @@ class ParsedLines:
         )
 
     def load(self, quarantine: str | None = None, strict: bool = False) -> DataFrame:
-        """The records, once malformed lines are dealt with.
+        """Parse all lines now and return the records from a checkpoint, which is cheap to read many times.
 
-        They are added to the table at ``quarantine`` if one is given. With ``strict``, the first
-        of them raises ``MalformedLineError``.
+        Malformed lines are added to the table at ``quarantine`` if one is given. With ``strict``, the
+        first of them raises ``MalformedLineError``.
         """
+        parsed = self._checkpointed()
         if quarantine is not None:
-            add_to_quarantine(self.rejects(), quarantine)
-        if strict and (bad := self.rejects().orderBy("line_id").first()):
+            add_to_quarantine(parsed.rejects(), quarantine)
+        if strict and (bad := parsed.rejects().orderBy("line_id").first()):
             raise MalformedLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-        return self.records()
+        return parsed.records()
+
+    def _checkpointed(self) -> Self:
+        evidence = (F.when(_is_rejected(), F.col(name)).alias(name) for name in ("file_name", "line_no", "line"))
+        return replace(self, lines=checkpointed(self.lines.select("line_id", "status", *evidence, *self.fields)))
 
 
 def is_blank(line: Column) -> Column:

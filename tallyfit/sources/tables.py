@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.frames import parallelism
+from tallyfit.frames import spread
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 FEED_SCHEMA = "arrival_id bigint, ts timestamp, sender string, sent_at timestamp, line string"
@@ -28,13 +28,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of raw text, dealt out over the cluster if its scan would leave cores idle.
-
-    Parsing costs far more than scanning, so a table of a few compact files is worth a shuffle on its
-    unique first column. Any table that fills the cluster by itself is left as it is.
-    """
+    """A table of raw text with a unique first column, ready to be parsed by all cores."""
     table = read_table(spark, tables_dir, name)
-    cores = parallelism(table)
-    if len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores, table.columns[0])
-    return table
+    return spread(table, table.columns[0])

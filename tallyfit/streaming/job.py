@@ -12,6 +12,8 @@ BATCH_SECONDS = 6
 # How many snapshots a running job retains, so that a reader can finish while newer ones appear.
 KEPT_SNAPSHOTS = 10
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """One or more streaming queries whose checkpoints and tables all lie below ``folder``.
@@ -42,7 +44,8 @@ class StreamJob(ABC):
         with ExitStack() as stack:
             queries = []
             for name, writer in self.writers(rows).items():
-                query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                with _state_defaults(rows.sparkSession):
+                    query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 stack.callback(query.stop)
                 queries.append(query)
             yield queries
@@ -57,3 +60,24 @@ class StreamJob(ABC):
 def drain(batch: DataFrame) -> None:
     """Compute a batch whose output exists already. A stateful query saves its state only by doing so."""
     batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """For a query that starts within the block, fill in the state settings that the session leaves open.
+
+    State grows with the vocabulary, so it is kept on disk rather than on the heap, in one partition per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -49,7 +49,7 @@ def test_a_tile_equals_brute_force(seed, n_queries, n_candidates, n, barred_shar
     barred_table = pa.table(list(barred), ["id", "other_id"])
     found = ranking.best_matches(np.arange(n_queries), queries, np.arange(n_candidates), candidates, n, barred_table)
 
-    assert rows_of(pa.table(found)) == brute_force(queries, candidates, n, set(zip(*barred)))
+    assert rows_of(found) == brute_force(queries, candidates, n, set(zip(*barred)))
 
 
 def test_many_tiles_merge_to_the_brute_force_result(spark, monkeypatch):

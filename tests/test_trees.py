@@ -40,7 +40,8 @@ def test_the_root_takes_the_best_of_all_splits(spark, noisy):
     x, y = noisy
     [tree] = fit_trees(examples_of(spark, x, y), [TreeSettings("entropy", 1, 100)])
     best = min(entropy_after_split(column, y, value) for column in x.T for value in range(11))
-    assert entropy_after_split(x[:, tree.nodes[0].slot], y, tree.nodes[0].threshold) == pytest.approx(best)
+    root = tree.nodes[0]
+    assert entropy_after_split(x[:, root["slot"]], y, root["threshold"]) == pytest.approx(best)
 
 
 def test_trees_cut_from_a_deeper_one_predict_like_trees_fitted_to_that_depth(spark, noisy):

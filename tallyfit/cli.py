@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tallyfit {arguments.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tallyfit {arguments.command}")
+    spark = SparkSession.getActiveSession() or builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate()
     try:
         arguments.run(spark, arguments)
     except (FileExistsError, MalformedLineError) as refusal:
@@ -46,6 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyfit", description="Count words, classify pages and recommend movies.")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], **paths: str) -> argparse.ArgumentParser:
@@ -79,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     serve = command("recommend", _recommend, ratings="rating files", titles="title files")
     serve.add_argument("mode", type=int, choices=[1, 2], help="1: movies for a user, 2: users for a movie")
-    serve.add_argument("--id", type=int, help=f"instead of user {recommend.DEFAULT_USER} or movie {recommend.DEFAULT_MOVIE}")
+    serve.add_argument(
+        "--id", type=int, help=f"the subject, if not user {recommend.DEFAULT_USER} or movie {recommend.DEFAULT_MOVIE}"
+    )
     serve.add_argument("--count", type=int, default=recommend.LIST_LENGTH, help="length of the list")
     serve.add_argument("--title-encoding", default=UTF8, help="UTF-8, ISO-8859-1 or US-ASCII")
     serve.add_argument("--quarantine", help="table to add malformed lines to")
@@ -90,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     tune = command("tune-recommender", _tune_recommender, ratings="rating files", output="for model and trials")
     _add_fitting_options(tune, recommend.ALS_CHOICES)
 
-    page_paths = {"labelled": "labelled page files", "unlabelled": "page files to classify", "output": "for all results"}
+    page_paths = {"labelled": "labelled page files", "unlabelled": "new page files", "output": "for the results"}
     for name, run, choices in (
         ("classify-tree", _classify_tree, classify.TREE_CHOICES),
         ("classify-logistic", _classify_logistic, classify.LOGISTIC_CHOICES),

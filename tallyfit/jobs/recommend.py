@@ -84,7 +84,8 @@ def tune_als(
     rows = []
     for trial, (name, settings) in enumerate(zip(names, grid)):
         test_rmse, n_test_matched = (test.rmse, test.n_matched) if name == best else (None, None)
-        rows.append((trial, *settings, errors[name], name == best, test_rmse, *sizes, n_validation_matched, n_test_matched))
+        quality = errors[name], name == best, test_rmse
+        rows.append((trial, *settings, *quality, *sizes, n_validation_matched, n_test_matched))
     schema = (
         f"trial int, {settings_schema(AlsSettings)}, validation_rmse double, best boolean, test_rmse double, "
         "n_ratings bigint, n_train bigint, n_validation bigint, n_test bigint, "

@@ -1,13 +1,12 @@
 """Alternating least squares for a catalogue whose vectors fit a broadcast, with any number of users.
 
 The rated pairs are partitioned by user once and cached. In an iteration, each task solves its own users
-against the broadcast movie vectors and adds what they contribute to the movies' equations. Only these
+against the broadcast movie vectors and adds up what they contribute to the movies' equations. Only these
 sums are shuffled, by shard of the catalogue, to the tasks that solve the movies. A hot movie is thus
 spread over all tasks, and a hot user cannot have more pairs than the catalogue has movies.
 """
 
 import math
-import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.frames import cached, parallelism
-from tallyfit.operators.blocks import BLOCK_SCHEMA, as_matrix, as_vectors, pack, unpack
-from tallyfit.operators.least_squares import packed_size, solve, stack_pairs, sum_equations
+from tallyfit.operators.blocks import BLOCK_SCHEMA, Batches, as_matrix, as_vectors, collect_blocks, pack, unpack
+from tallyfit.operators.least_squares import Stack, packed_size, solve, stack_pairs, sum_equations
 from tallyfit.operators.ratings import MOVIE, USER
 from tallyfit.storage import checkpointed
 
@@ -44,6 +43,19 @@ class Run(NamedTuple):
         return [name for name, stop in self.stops.items() if stop == iteration]
 
 
+class _Block(NamedTuple):
+    """All pairs of some users, twice: stacked by user, and stacked by the movies' rows in the catalogue."""
+
+    user_ids: np.ndarray
+    user_counts: np.ndarray
+    by_user: list[Stack]
+    movie_rows: np.ndarray
+    by_movie: list[Stack]
+
+    def solve_users(self, movie_vectors: np.ndarray, penalty: float) -> np.ndarray:
+        return solve(sum_equations(self.by_user, movie_vectors), movie_vectors.shape[1], penalty * self.user_counts)
+
+
 def can_fit(n_movies: int, runs: Sequence[Run], broadcast_bytes: int) -> bool:
     """Whether the movie vectors of all these models fit a broadcast, and their equations a task."""
     vector_bytes = 8 * n_movies * sum(run.rank * len(run.stops) for run in runs)
@@ -61,42 +73,34 @@ def fit(pairs: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFr
     n_tasks = _task_count(int(movie_counts.sum()), parallelism(pairs))
     n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(pairs))
 
-    current = [(run, first_vectors[:, : run.rank]) for run in runs]
+    active = [(run, first_vectors[:, : run.rank]) for run in runs]
     user_inputs, movie_columns = {}, {}
     with cached(_user_blocks(pairs, catalogue[MOVIE].to_numpy(), n_tasks)) as blocks:
         for iteration in range(1, max(run.n_iterations for run in runs) + 1):
-            solved = _iterate(blocks, [(vectors, run.penalty) for run, vectors in current], movie_counts, n_shards)
-            for (run, before), after in zip(current, solved):
+            running, before = zip(*active)
+            after = _iterate(blocks, running, before, movie_counts, n_shards)
+            for run, old, new in zip(running, before, after):
                 for name in run.stopping_at(iteration):
-                    user_inputs[name], movie_columns[name] = (before, run.penalty), as_vectors(after)
-            current = [(run, after) for (run, _), after in zip(current, solved) if iteration < run.n_iterations]
-        users = checkpointed(_solve_users(blocks, user_inputs))
+                    user_inputs[name], movie_columns[name] = (old, run.penalty), as_vectors(new)
+            active = [(run, new) for run, new in zip(running, after) if iteration < run.n_iterations]
+
+        # User vectors never leave their tasks during the iterations. Those of the stops are solved once more.
+        users = checkpointed(_user_table(blocks, user_inputs))
 
     movies = pa.table({MOVIE: catalogue[MOVIE], "n_ratings": movie_counts, **movie_columns})
     return users, pairs.sparkSession.createDataFrame(movies)
 
 
 def _user_blocks(pairs: DataFrame, movie_ids: np.ndarray, n_tasks: int) -> DataFrame:
-    """Blocks of whole users, holding their pairs twice: stacked by user and stacked by movie."""
     shared_ids = pairs.sparkSession.sparkContext.broadcast(movie_ids)
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_users(batches):
-            user_ids, users = np.unique(table[USER].to_numpy(), return_inverse=True)
-            movies = np.searchsorted(shared_ids.value, table[MOVIE].to_numpy()).astype(np.int32)
-            n_ratings, rating_sums = table["n_ratings"].to_numpy(), table["rating_sum"].to_numpy()
-            user_counts = np.bincount(users, n_ratings).astype(np.int64)
-            n_ratings = n_ratings.astype(np.min_scalar_type(n_ratings.max()))
-
-            user_order, by_user = stack_pairs(users, movies, n_ratings, rating_sums)
-            user_rows = user_order.argsort().astype(np.int32)[users]
-            movie_order, by_movie = stack_pairs(movies, user_rows, n_ratings, rating_sums)
-            yield pack((user_ids[user_order], user_counts[user_order], by_user, movie_order, by_movie))
+    def to_blocks(batches: Batches) -> Batches:
+        return (pack(tuple(_to_block(table, shared_ids.value))) for table in _whole_users(batches))
 
-    return pairs.repartition(n_tasks, USER).sortWithinPartitions(USER, MOVIE).mapInArrow(to_blocks, BLOCK_SCHEMA)
+    return pairs.repartition(n_tasks, USER).sortWithinPartitions(USER).mapInArrow(to_blocks, BLOCK_SCHEMA)
 
 
-def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_users(batches: Batches) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by user into tables of about ``PAIRS_PER_BLOCK`` that split no user."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
@@ -110,62 +114,64 @@ def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _to_block(pairs: pa.Table, movie_ids: np.ndarray) -> _Block:
+    user_ids, users = np.unique(pairs[USER].to_numpy(), return_inverse=True)
+    movies = np.searchsorted(movie_ids, pairs[MOVIE].to_numpy())
+    n_ratings, rating_sums = pairs["n_ratings"].to_numpy(), pairs["rating_sum"].to_numpy()
+    user_counts = np.bincount(users, n_ratings).astype(np.int64)
+
+    user_order, by_user = stack_pairs(users, movies, n_ratings, rating_sums)
+    movie_rows, by_movie = stack_pairs(movies, user_order.argsort()[users], n_ratings, rating_sums)
+    return _Block(user_ids[user_order], user_counts[user_order], by_user, movie_rows, by_movie)
+
+
 def _iterate(
-    blocks: DataFrame, inputs: list[tuple[np.ndarray, float]], movie_counts: np.ndarray, n_shards: int
+    blocks: DataFrame, runs: Sequence[Run], movie_vectors: Sequence[np.ndarray], movie_counts: np.ndarray, n_shards: int
 ) -> list[np.ndarray]:
-    """One iteration, as one Spark job: the next movie vectors for each pair of movie vectors and penalty."""
-    shared = blocks.sparkSession.sparkContext.broadcast((inputs, movie_counts))
+    """One iteration of all runs, from their movie vectors to the next ones."""
+    shared_vectors = blocks.sparkSession.sparkContext.broadcast(movie_vectors)
     bounds = np.linspace(0, len(movie_counts), n_shards + 1).astype(int)
-
-    def sum_movie_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, _ = shared.value
-        totals = [np.zeros((len(vectors), packed_size(vectors.shape[1]))) for vectors, _ in models]
-        for _, user_counts, by_user, movie_order, by_movie in unpack(batches):
-            for (vectors, penalty), total in zip(models, totals):
-                users = solve(sum_equations(by_user, vectors), vectors.shape[1], penalty * user_counts)
-                total[movie_order] += sum_equations(by_movie, users)
-        for shard in range(n_shards):
-            yield pack((shard, [total[bounds[shard] : bounds[shard + 1]] for total in totals]), shard=np.int32(shard))
-
-    def solve_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, counts = shared.value
-        shard, totals = None, [0.0] * len(models)
-        for shard, parts in unpack(batches):
+    shard_rows = [slice(first, end) for first, end in zip(bounds, bounds[1:])]
+
+    def sum_movie_equations(batches: Batches) -> Batches:
+        totals = [np.zeros((len(movie_counts), packed_size(run.rank))) for run in runs]
+        for block in map(_Block._make, unpack(batches)):
+            for run, vectors, total in zip(runs, shared_vectors.value, totals):
+                total[block.movie_rows] += sum_equations(block.by_movie, block.solve_users(vectors, run.penalty))
+        for shard, rows in enumerate(shard_rows):
+            yield pack((shard, [total[rows] for total in totals]), shard=np.int32(shard))
+
+    def solve_shard(batches: Batches) -> Batches:
+        pieces = unpack(batches)
+        shard, totals = next(pieces, (None, []))
+        for _, parts in pieces:
             totals = [total + part for total, part in zip(totals, parts)]
         if shard is not None:
-            rows = slice(bounds[shard], bounds[shard + 1])
-            vectors = [solve(total, old.shape[1], penalty * counts[rows]) for total, (old, penalty) in zip(totals, models)]
-            yield pack((rows, vectors))
-
-    shards = (
-        blocks.mapInArrow(sum_movie_equations, "shard int, block binary")
-        .repartitionById(n_shards, "shard")
-        .mapInArrow(solve_shard, BLOCK_SCHEMA)
-        .collect()
-    )
-    shared.destroy()
-
-    solved = [np.empty_like(vectors) for vectors, _ in inputs]
-    for rows, parts in (pickle.loads(shard.block) for shard in shards):
-        for vectors, part in zip(solved, parts):
-            vectors[rows] = part
-    return solved
-
-
-def _solve_users(blocks: DataFrame, inputs: dict[str, tuple[np.ndarray, float]]) -> DataFrame:
+            counts = movie_counts[shard_rows[shard]]
+            yield pack((shard, [solve(total, run.rank, run.penalty * counts) for run, total in zip(runs, totals)]))
+
+    equations = blocks.mapInArrow(sum_movie_equations, "shard int, block binary")
+    solutions = collect_blocks(equations.repartitionById(n_shards, "shard").mapInArrow(solve_shard, BLOCK_SCHEMA))
+    shared_vectors.destroy()
+
+    next_vectors = [np.empty_like(vectors) for vectors in movie_vectors]
+    for shard, parts in solutions:
+        for vectors, part in zip(next_vectors, parts):
+            vectors[shard_rows[shard]] = part
+    return next_vectors
+
+
+def _user_table(blocks: DataFrame, inputs: dict[str, tuple[np.ndarray, float]]) -> DataFrame:
     """The users with a column of vectors for each named pair of movie vectors and penalty."""
     shared = blocks.sparkSession.sparkContext.broadcast(inputs)
 
-    def solve_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for user_ids, user_counts, by_user, _, _ in unpack(batches):
-            columns = {
-                name: as_vectors(solve(sum_equations(by_user, vectors), vectors.shape[1], penalty * user_counts))
-                for name, (vectors, penalty) in shared.value.items()
-            }
-            yield pa.record_batch({USER: user_ids, "n_ratings": user_counts, **columns})
+    def solve_users(batches: Batches) -> Batches:
+        for block in map(_Block._make, unpack(batches)):
+            columns = {name: as_vectors(block.solve_users(*given)) for name, given in shared.value.items()}
+            yield pa.record_batch({USER: block.user_ids, "n_ratings": block.user_counts, **columns})
 
     vector_columns = ", ".join(f"{name} array<double>" for name in inputs)
-    return blocks.mapInArrow(solve_blocks, f"{USER} bigint, n_ratings bigint, {vector_columns}")
+    return blocks.mapInArrow(solve_users, f"{USER} bigint, n_ratings bigint, {vector_columns}")
 
 
 def _equation_bytes(n_movies: int, runs: Sequence[Run]) -> int:

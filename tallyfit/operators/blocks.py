@@ -7,7 +7,7 @@ and a few matrix products instead of a conversion per value.
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -20,6 +20,8 @@ BLOCK_SCHEMA = StructType().add("block", BinaryType())
 # Up to this many partial sums are added in one place.
 FAN_IN = 128
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix of doubles, ``width`` wide if there are none."""
@@ -42,13 +44,18 @@ def pack(block: Any, **keys: np.generic) -> pa.RecordBatch:
     return pa.record_batch({name: [value] for name, value in row.items()})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+def unpack(batches: Batches) -> Iterator[Any]:
     """The blocks in rows that ``pack`` made."""
     for batch in batches:
         for cell in batch.column("block"):
             yield pickle.loads(cell.as_buffer())
 
 
+def collect_blocks(results: DataFrame) -> list[Any]:
+    """Fetch a frame of blocks that is known to be small."""
+    return [pickle.loads(row.block) for row in results.collect()]
+
+
 def sum_over_blocks(blocks: DataFrame, n_tasks: int, measure: Callable[[Any], np.ndarray]) -> np.ndarray | None:
     """The sum of ``measure(block)`` over the blocks in ``n_tasks`` partitions; None without blocks.
 
@@ -58,12 +65,12 @@ def sum_over_blocks(blocks: DataFrame, n_tasks: int, measure: Callable[[Any], np
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         partials = partials.repartition(n_tasks).mapInArrow(_summing(np.asarray), BLOCK_SCHEMA)
-    sums = [pickle.loads(row.block) for row in partials.collect()]
+    sums = collect_blocks(partials)
     return sum(sums) if sums else None
 
 
 def _summing(measure: Callable[[Any], np.ndarray]) -> Callable:
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_partition(batches: Batches) -> Batches:
         total = sum(measure(block) for block in unpack(batches))
         if isinstance(total, np.ndarray):
             yield pack(total)

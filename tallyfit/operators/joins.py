@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from tallyfit.storage import checkpointed
 
@@ -46,14 +46,14 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    values = [F.coalesce(_value_bytes(F.col(f.name), f.dataType), F.lit(0)) for f in table.schema]
-    return table.agg(F.sum(sum(values, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_value_bytes, table.schema)])
+    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """The size of a text, a vector of numbers or a single number."""
-    if isinstance(data_type, StringType):
-        return 8 + F.octet_length(value)
-    if isinstance(data_type, ArrayType):
-        return 24 + 8 * F.size(value)
-    return F.lit(8)
+def _value_bytes(field: StructField) -> str:
+    """SQL for the size of a text, a vector of numbers or a single number."""
+    if isinstance(field.dataType, StringType):
+        return f"8 + zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, ArrayType):
+        return f"24 + 8 * zeroifnull(array_size(`{field.name}`))"
+    return "8"

@@ -8,14 +8,12 @@ its own ratings, and no id's ratings have to meet in one place.
 Equations are kept *packed*, as the upper triangle of the matrix with the right-hand side as a last column.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.blocks import as_matrix, as_vectors
+from tallyfit.operators.blocks import Batches, as_matrix, as_vectors
 from tallyfit.operators.joins import lookup
 
 # Rated pairs as matrices of partner positions, rating counts and rating sums, with a row per owner.
@@ -39,7 +37,7 @@ def solve_side(pairs: DataFrame, side: str, partners: DataFrame, rank: int, pena
         .agg(F.sum("n_ratings").alias("n"), F.expr(f"array({', '.join(terms)})"))
     )
 
-    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_all(batches: Batches) -> Batches:
         for ids, n_ratings, packed in (batch.columns for batch in batches):
             vectors = solve(as_matrix(packed), rank, penalty * n_ratings.to_numpy())
             yield pa.record_batch({side: ids, "n_ratings": n_ratings, "features": as_vectors(vectors)})
@@ -52,26 +50,33 @@ def packed_size(rank: int) -> int:
     return rank * (rank + 3) // 2
 
 
-def stack_pairs(owners: np.ndarray, *pair_values: np.ndarray) -> tuple[np.ndarray, list[Stack]]:
+def stack_pairs(
+    owners: np.ndarray, partners: np.ndarray, n_ratings: np.ndarray, rating_sums: np.ndarray
+) -> tuple[np.ndarray, list[Stack]]:
     """Regroup pairs by their owner. Returns the owners, in the order of the stacks' rows, and the stacks."""
-    by_owner = np.argsort(owners, kind="stable")
+    columns = partners.astype(np.int32), n_ratings.astype(np.min_scalar_type(n_ratings.max())), rating_sums
+    by_owner = np.argsort(owners * (partners.max() + 1) + partners)
     distinct, starts, sizes = np.unique(owners[by_owner], return_index=True, return_counts=True)
-    cells = (by_owner[starts[sizes == size, None] + np.arange(size)] for size in np.unique(sizes))
-    stacks = [tuple(values[at] for values in pair_values) for at in cells]
+    stacks = []
+    for size in np.unique(sizes):
+        cells = by_owner[starts[sizes == size, None] + np.arange(size)]
+        stacks.append(tuple(column[cells] for column in columns))
     return distinct[np.argsort(sizes, kind="stable")], stacks
 
 
 def sum_equations(stacks: list[Stack], partner_vectors: np.ndarray) -> np.ndarray:
     """The packed equations of each row of the stacks."""
+    rank = partner_vectors.shape[1]
+    cells = np.ravel_multi_index(_packed_cells(rank), (rank + 1, rank + 1))
+
     # A spare last column takes the rating sums, so that one product yields both sides of the equations.
     widened, equations = np.pad(partner_vectors, [(0, 0), (0, 1)]), []
     for partners, n_ratings, rating_sums in stacks:
         vectors = widened.take(partners, axis=0)
         weighted = vectors * n_ratings[..., None]
-        weighted[..., -1] = rating_sums
-        equations.append(vectors.mT @ weighted)
-    rows, columns = _packed_cells(partner_vectors.shape[1])
-    return np.concatenate(equations)[:, rows, columns]
+        weighted[..., rank] = rating_sums
+        equations.append((vectors.mT @ weighted).reshape(len(partners), -1).take(cells, axis=1))
+    return np.concatenate(equations)
 
 
 def solve(packed: np.ndarray, rank: int, ridge: np.ndarray) -> np.ndarray:

@@ -15,14 +15,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.frames import cached, local_frame
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.functions.vectors import constant_array, dot, sigmoid
-from tallyfit.operators.blocks import BLOCK_SCHEMA, as_matrix, pack, sum_over_blocks
+from tallyfit.operators.blocks import BLOCK_SCHEMA, Batches, as_matrix, pack, sum_over_blocks
 
 # A descent stops after an update shorter than this share of the weights' length, or of 1 if that is more.
 TOLERANCE = 0.001
@@ -143,7 +142,7 @@ def _summing_over(examples: DataFrame, seed: int) -> Iterator[_Total]:
         yield partial(sum_over_blocks, blocks, blocks.rdd.getNumPartitions())
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_blocks(batches: Batches) -> Batches:
     for batch in batches:
         keys = batch["key"].to_numpy().view(np.uint64)
         yield pack((keys, batch["label"].to_numpy().astype(np.int8), as_matrix(batch["features"])))

@@ -46,7 +46,7 @@ def area_under_roc(scored: DataFrame, *by: str) -> DataFrame:
 def evaluate_scores(scored: DataFrame, threshold: float) -> DataFrame:
     """Confusion counts for calling scores above ``threshold`` positive, with both kinds of ROC area.
 
-    ``auc_classes`` judges that one decision, ``auc_scores`` the whole ordering.
+    ``auc_classes`` rates that one decision, ``auc_scores`` the whole ordering.
     """
     called = (F.col("score") > threshold).cast("int")
     positives, negatives = F.col("positives"), F.col("negatives")

@@ -2,31 +2,28 @@
 
 Both sides are cut into blocks of bounded size by a hash of their ids. A task takes one *tile*, a
 query block with a candidate block, and emits only each query's best ``n``; a window merges the tiles
-of a query. Nothing is broadcast or collected, so either side may be huge, and scored pairs never
+of a query. No vector is broadcast or collected, so either side may be huge, and scored pairs never
 become rows. Within a tile, candidates too short to reach a query's top ``n`` are not even scored.
 """
 
 import math
-from collections.abc import Iterator
+from enum import IntEnum
+from typing import NamedTuple, Self
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.frames import parallelism, union_all
+from tallyfit.frames import parallelism
 from tallyfit.operators.blocks import as_matrix
 from tallyfit.operators.joins import lookup
+from tallyfit.operators.tile_search import MATCH_SCHEMA, best_matches
 
 VECTORS_PER_BLOCK = 1 << 17
 BARRED_PAIRS_PER_TILE = 1 << 22
 PAIRS_WORTH_A_TASK = 1 << 23
 
-_SCORES_PER_STRIP = 1 << 17
-_QUERY, _CANDIDATE, _BARRED = range(3)
-MATCH_SCHEMA = "query bigint, rank int, candidate bigint, score double"
-
 
 def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataFrame | None = None) -> DataFrame:
     """Rank the candidates of each query by falling score, then rising id, and keep the first ``n``.
@@ -34,154 +31,84 @@ def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataF
     Both frames hold a unique id in their first column, and ``features``. ``barred`` lists pairs of
     these ids to leave out. The result has the query id, ``rank``, the candidate id and ``score``.
     """
+    if n < 1:
+        raise ValueError(f"a list needs at least one place, not {n}")
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    n_barred = 0 if barred is None else barred.count()
-    n_down, n_across = _tile_counts(queries.count(), candidates.count(), n_barred, parallelism(queries))
-    down, across = F.pmod(F.xxhash64(query_id), F.lit(n_down)), F.pmod(F.xxhash64(candidate_id), F.lit(n_across))
-
-    def members(rows: DataFrame, role: int, row: Column, column: Column, *values: Column | str) -> DataFrame:
-        placed = rows.withColumns({"tile_row": row, "tile_column": column})
-        tile = F.col("tile_row") * n_across + F.col("tile_column")
-        return placed.select(tile, F.lit(role), *values).toDF("tile", "role", "id", "other_id", "features")
-
-    parts = [
-        members(queries, _QUERY, down, _each_below(n_across), query_id, F.lit(0), "features"),
-        members(candidates, _CANDIDATE, _each_below(n_down), across, candidate_id, F.lit(0), "features"),
-    ]
+    queries = queries.select(F.col(query_id).alias("query"), "features")
+    candidates = candidates.select(F.col(candidate_id).alias("candidate"), "features")
+    cores = parallelism(queries)
+    tiling = _Tiling.to_fit(queries.count(), candidates.count(), 0 if barred is None else barred.count(), cores)
+
+    members = tiling.place(queries, _Role.QUERY).unionByName(tiling.place(candidates, _Role.CANDIDATE))
     if barred is not None:
-        relevant = lookup(barred.select(query_id, candidate_id), candidates.select(candidate_id), [candidate_id], "semi")
-        parts.append(members(relevant.distinct(), _BARRED, down, across, query_id, candidate_id, F.array()))
+        pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").dropna()
+        pairs = lookup(pairs, candidates.select("candidate"), ["candidate"], "semi").distinct()
+        members = members.unionByName(tiling.place(pairs, _Role.BARRED_PAIR))
 
     # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
-    n_tasks = min(n_down * n_across, 32 * parallelism(queries))
+    n_tasks = min(tiling.query_blocks * tiling.candidate_blocks, 32 * cores)
     matches = (
-        union_all(parts)
-        .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        members.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tile")
         .applyInArrow(lambda tile: _match_tile(tile, n), MATCH_SCHEMA)
     )
-    if n_across > 1:
+    if tiling.candidate_blocks > 1:
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "candidate"))
         matches = matches.withColumn("rank", rank).where(F.col("rank") <= n)
     return matches.toDF(query_id, "rank", candidate_id, "score")
 
 
-def best_matches(
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    candidate_ids: np.ndarray,
-    candidates: np.ndarray,
-    n: int,
-    barred: pa.Table | None = None,
-) -> pa.Table:
-    """The work of one tile: the top ``n`` of each query, in the columns of ``MATCH_SCHEMA``."""
-    longest_first = np.argsort(-np.linalg.norm(candidates, axis=1))
-    candidate_ids, candidates = candidate_ids[longest_first], candidates[longest_first]
-    barred_columns = None if barred is None else _columns_by_row(query_ids, candidate_ids, barred)
-    strips = [
-        rank_pairs(query_ids[rows], queries[rows], candidate_ids[columns], candidates[columns], n)
-        for rows, columns in _contenders(queries, candidate_ids, candidates, n, barred_columns)
-    ]
-    return pa.Table.from_batches(strips).combine_chunks()
-
-
-def rank_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, candidate_ids: np.ndarray, candidates: np.ndarray, n: int
-) -> pa.RecordBatch:
-    """Score the pairs that the arguments list row by row, and keep each query's best ``n``.
-
-    The last bits of a fast matrix product may vary with a row's position, so such products only
-    choose the pairs. Here the terms are summed in a fixed order, and equal vectors tie exactly.
-    """
-    scores = sum((queries * candidates).T)
-    order = np.lexsort((candidate_ids, -scores, query_ids))
-    ranks = np.arange(1, len(order) + 1) - np.searchsorted(query_ids[order], query_ids[order])
-    kept, ranks = order[ranks <= n], ranks[ranks <= n].astype(np.int32)
-    return pa.record_batch(
-        {"query": query_ids[kept], "rank": ranks, "candidate": candidate_ids[kept], "score": scores[kept]}
-    )
+class _Role(IntEnum):
+    QUERY = 0
+    CANDIDATE = 1
+    BARRED_PAIR = 2
+
+
+class _Tiling(NamedTuple):
+    query_blocks: int
+    candidate_blocks: int
 
+    @classmethod
+    def to_fit(cls, n_queries: int, n_candidates: int, n_barred: int, cores: int) -> Self:
+        """Enough blocks to bound a tile's memory and to keep the cluster busy."""
+        candidate_blocks = max(math.ceil(n_candidates / VECTORS_PER_BLOCK), 1)
+        n_tiles = max(min(n_queries * n_candidates / PAIRS_WORTH_A_TASK, cores), n_barred / BARRED_PAIRS_PER_TILE)
+        return cls(math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / candidate_blocks, 1)), candidate_blocks)
 
-def _contenders(
-    queries: np.ndarray, candidate_ids: np.ndarray, candidates: np.ndarray, n: int, barred: pa.ListArray | None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Strip by strip, positions of queries and of all candidates (longest first) that may be in their top ``n``."""
-    query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
-    slack = 1e-12 * query_lengths * lengths[0]
-    id_order = candidate_ids.argsort().argsort()
-
-    def score(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores against the ``width`` longest candidates, and a floor below each row's n-th best."""
-        scores = queries[rows] @ candidates[:width].T
-        # A zero query ties everywhere, which leaves the ids to decide.
-        scores[query_lengths[rows] == 0] = -id_order[:width]
-        if barred is not None:
-            lists = barred.take(rows)
-            at_rows, at_columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-            scores[at_rows[at_columns < width], at_columns[at_columns < width]] = -np.inf
-        return scores, _floor_of_best(scores, n) - slack[rows]
-
-    # The longest candidates set a floor. No dot product exceeds the product of the two lengths, so the
-    # floor tells how far down the list of candidates each query has to look.
-    reach = np.full(len(queries), min(len(candidates), max(16 * n, len(candidates) // 16)))
-    for rows, width in list(_strips(reach)):
-        floors = score(rows, width)[1]
-        shortest = np.divide(floors, query_lengths[rows], out=np.zeros(len(rows)), where=floors > 0)
-        reach[rows] = np.searchsorted(-lengths, -shortest, side="right")
-
-    for rows, width in _strips(reach):
-        scores, floors = score(rows, width)
-        cells = np.flatnonzero(scores >= np.maximum(floors, np.finfo(float).min)[:, None])
-        yield rows[cells // width], cells % width
-
-
-def _floor_of_best(scores: np.ndarray, n: int) -> np.ndarray:
-    """A close lower bound of each row's n-th highest score: the n-th highest of the maxima of groups of columns."""
-    n_groups = min(8 * n, scores.shape[1])
-    group_size = scores.shape[1] // n_groups
-    maxima = scores[:, : n_groups * group_size].reshape(-1, group_size, n_groups).max(axis=1)
-    return np.sort(maxima, axis=1)[:, max(n_groups - n, 0)]
-
-
-def _strips(widths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Groups of rows of similar width whose scores fit the processor's cache, each with its greatest width."""
-    rows = np.argsort(-widths)
-    while len(rows):
-        width = int(widths[rows[0]])
-        strip, rows = np.split(rows, [max(_SCORES_PER_STRIP // width, 8)])
-        yield strip, width
-
-
-def _columns_by_row(query_ids: np.ndarray, candidate_ids: np.ndarray, barred: pa.Table) -> pa.ListArray:
-    """For each query, the positions of the candidates that ``barred`` pairs it with as ``id, other_id``."""
-    barred = barred.filter(pc.is_in(barred["id"], pa.array(query_ids)))
-    rows = pc.index_in(barred["id"], pa.array(query_ids)).to_numpy()
-    columns = pc.index_in(barred["other_id"], pa.array(candidate_ids)).to_numpy()
-    offsets = np.append(0, np.bincount(rows, minlength=len(query_ids)).cumsum())
-    return pa.ListArray.from_arrays(offsets, columns[rows.argsort()])
+    def place(self, rows: DataFrame, role: _Role) -> DataFrame:
+        """Give rows their ``tile``. A row that lacks one of the two ids is needed in every block of that side."""
+
+        def block(side: str, n_blocks: int) -> Column:
+            if side in rows.columns:
+                return F.pmod(F.xxhash64(side), F.lit(n_blocks))
+            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
+
+        # Empty arrays rather than nulls: long runs of null arrays are very slow to convert to Arrow.
+        fillers = {"query": F.lit(0), "candidate": F.lit(0), "features": F.array()}
+        return (
+            rows.withColumn("query_block", block("query", self.query_blocks))
+            .withColumn("candidate_block", block("candidate", self.candidate_blocks))
+            .withColumns({name: filler for name, filler in fillers.items() if name not in rows.columns})
+            .select(
+                (F.col("query_block") * self.candidate_blocks + F.col("candidate_block")).alias("tile"),
+                F.lit(role.value).alias("role"),
+                F.col("query").cast("bigint"),
+                F.col("candidate").cast("bigint"),
+                "features",
+            )
+        )
 
 
 def _match_tile(tile: pa.Table, n: int) -> pa.Table:
-    queries, candidates, barred = (tile.filter(pc.equal(tile["role"], role)) for role in (_QUERY, _CANDIDATE, _BARRED))
+    queries, candidates, barred = (tile.filter(pc.equal(tile["role"], role.value)) for role in _Role)
     if not len(queries) or not len(candidates):
         return pa.table({})
     return best_matches(
-        queries["id"].to_numpy(),
+        queries["query"].to_numpy(),
         as_matrix(queries["features"]),
-        candidates["id"].to_numpy(),
+        candidates["candidate"].to_numpy(),
         as_matrix(candidates["features"]),
         n,
         barred if len(barred) else None,
     )
-
-
-def _tile_counts(n_queries: int, n_candidates: int, n_barred: int, cores: int) -> tuple[int, int]:
-    """Numbers of query and candidate blocks that bound a tile's memory and keep the cluster busy."""
-    n_across = max(math.ceil(n_candidates / VECTORS_PER_BLOCK), 1)
-    n_tiles = max(min(n_queries * n_candidates / PAIRS_WORTH_A_TASK, cores), n_barred / BARRED_PAIRS_PER_TILE)
-    return math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / n_across, 1)), n_across
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))

@@ -6,7 +6,6 @@ nearest to its direction. A second sample, ranked exactly, shows how long the sh
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.frames import spread
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
-from tallyfit.operators.blocks import as_matrix, as_vectors
+from tallyfit.operators.blocks import Batches, as_matrix, as_vectors
 from tallyfit.operators.joins import broadcast_limit
-from tallyfit.operators.ranking import MATCH_SCHEMA, rank_pairs, top_matches
+from tallyfit.operators.ranking import top_matches
+from tallyfit.operators.tile_search import MATCH_SCHEMA, rank_pairs
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def approx_top_matches(
         return top_matches(queries, candidates, n)
     shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.ids, index.vectors))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Batches) -> Batches:
         return (_Shortlists(*shared.value).match(batch[0].to_numpy(), as_matrix(batch[1]), n) for batch in batches)
 
     matches = spread(queries.select(query_id, "features"), query_id).mapInArrow(match, MATCH_SCHEMA)

@@ -9,7 +9,7 @@ from tallyfit.operators.encoding import PageEncoder
 from tallyfit.operators.logistic import DescentSettings, fit_logistic, mean_log_loss, trace_loss
 from tallyfit.operators.metrics import evaluate_scores
 from tallyfit.operators.page_classifier import PageClassifier
-from tallyfit.operators.splits import SPLITS, TRAIN, in_splits, split_by_key
+from tallyfit.operators.splits import SPLITS, TRAIN, VALIDATION, in_splits, split_by_key
 from tallyfit.operators.trees import TreeSettings, fit_trees
 from tallyfit.operators.tuning import evaluate
 from tallyfit.plans.inputs import labelled_page_lines, new_pages, unlabelled_page_lines
@@ -31,6 +31,16 @@ def tree_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree.score(examples).select("line_id", "label", "split", "probability", "prediction")
 
 
+def tree_depth_curve(spark: SparkSession, tables_dir: str, max_depth: int = 20) -> DataFrame:
+    """Train and validation AUC under every depth limit, from a single fit, to see where overfitting sets in."""
+    pages, encoder = _prepared_pages(spark, tables_dir)
+    examples, depths = encoder.encode(pages), range(1, max_depth + 1)
+    trees = fit_trees(in_splits(examples, TRAIN), [TreeSettings(max_depth=depth) for depth in depths])
+    outcomes = evaluate(trees, examples, [TRAIN, VALIDATION])
+    rows = [(depth, train.auc, validation.auc) for depth, train, validation in zip(depths, *outcomes.values())]
+    return local_frame(spark, rows, "max_depth int, train_auc double, validation_auc double")
+
+
 def tree_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation results of 50 tree settings, and the test AUC of the refitted winner."""
     _, tuning = tune_classifier(labelled_page_lines(spark, tables_dir).load(), TREE)

@@ -67,7 +67,7 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each numeric is missing in labelled and new pages, and how filling in zero moves its mean."""
     sources = {"labelled": labelled_page_lines, "unlabelled": unlabelled_page_lines}
     pages = union_all(
-        with_missing_flags(lines(spark, tables_dir)).records().select(F.lit(name).alias("source"), "numerics", "missing")
+        with_missing_flags(lines(spark, tables_dir)).records().drop("label").withColumn("source", F.lit(name))
         for name, lines in sources.items()
     )
     return profile_missing_values(pages, "source")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.frames import local_frame
 from tallyfit.jobs.recommend import (
     DEFAULT_MOVIE,
     DEFAULT_USER,
@@ -12,10 +13,10 @@ from tallyfit.jobs.recommend import (
     evaluate_recommender,
     recommend,
 )
-from tallyfit.operators.als import fit_als, refresh_als
+from tallyfit.operators.als import AlsSettings, fit_als, fit_als_grid, refresh_als
 from tallyfit.operators.factor_model import attach_titles
 from tallyfit.operators.ratings import MOVIE, USER, count_ratings, estimate_rating_counts
-from tallyfit.operators.splits import TRAIN, in_splits, split_keyless
+from tallyfit.operators.splits import TRAIN, VALIDATION, in_splits, split_keyless
 from tallyfit.plans.inputs import rating_history, rating_lines, stored_model, title_lines, titles
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.tables import read_table
@@ -50,6 +51,16 @@ def als_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.predict(ratings).select(USER, MOVIE, "rating", "split", "prediction")
 
 
+def als_error_curve(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
+    """Train and validation error after every iteration of a single fit, to see how many are worth running."""
+    ratings = checkpointed(split_ratings(spark, tables_dir).drop("rated_at"))
+    stops = {f"after_{n}": AlsSettings(iterations=n) for n in range(1, iterations + 1)}
+    models = fit_als_grid(in_splits(ratings, TRAIN), stops)
+    (_, train), (_, validation) = (models.rmse(in_splits(ratings, split)) for split in (TRAIN, VALIDATION))
+    rows = [(settings.iterations, train[name], validation[name]) for name, settings in stops.items()]
+    return local_frame(spark, rows, "iteration int, train_rmse double, validation_rmse double")
+
+
 def als_recommend_all(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Refit on the whole history and publish every user's ten best titled movies as the snapshot table ``output``."""
     lists = fit_als(rating_history(spark, tables_dir)).top_movies(LIST_LENGTH)

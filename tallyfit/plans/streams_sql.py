@@ -44,7 +44,8 @@ SENDING_TIME_WINDOW_COUNTS = _window_counts(
 )
 
 RUNNING_UPDATES = f"""
-    SELECT batch_start, word, count AS added, (sum(count) OVER (PARTITION BY word ORDER BY batch_start))::BIGINT AS total
+    SELECT batch_start, word, count AS added,
+           (sum(count) OVER (PARTITION BY word ORDER BY batch_start))::BIGINT AS total
     FROM ({INTERVAL_COUNTS})
 """
 

@@ -67,30 +67,37 @@ def new_folder(target: Location) -> Iterator[Location]:
     if target.exists():
         raise FileExistsError(f"{target} already exists and was left untouched")
     staging = target.parent / f"_staging-{uuid.uuid4().hex}"
-    yield staging
-    staging.move_to(target)
+    try:
+        yield staging
+        staging.move_to(target)
+    except Exception:
+        staging.remove()
+        raise
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder that every executor can reach, as the session names it in ``spark.checkpoint.dir``.
 
-    A temporary folder stands in only when the setting is absent and Spark runs on one machine.
+    A temporary folder stands in only when none is named and Spark runs on one machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyfit-"))
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()

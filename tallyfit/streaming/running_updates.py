@@ -103,7 +103,9 @@ class LeadingWords(RunningUpdates):
     def __init__(self, spark: SparkSession, folder: str, interval: int = BATCH_SECONDS, n: int = 10):
         super().__init__(spark, folder, interval)
         self.n = n
-        self.previews = BatchTable(spark, f"{folder}/previews", "batch_end timestamp, rank int, word string, count bigint")
+        self.previews = BatchTable(
+            spark, f"{folder}/previews", "batch_end timestamp, rank int, word string, count bigint"
+        )
 
     def result(self) -> DataFrame:
         """The latest list for each interval, as ``batch_end, rank, word, count``."""

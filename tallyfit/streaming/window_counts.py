@@ -84,7 +84,9 @@ class SendingTimeWindowCount(WindowCount):
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         delay, limit = F.unix_micros("ts") - F.unix_micros("sent_at"), self.tolerance * MICROS_PER_SECOND
-        reason = F.when(delay.isNull(), "no_sending_time").when(delay > limit, "late").when(delay < -limit, "clock_ahead")
+        reason = (
+            F.when(delay.isNull(), "no_sending_time").when(delay > limit, "late").when(delay < -limit, "clock_ahead")
+        )
         untimely = rows.withColumn("reason", reason).where(F.isnotnull("reason"))
         return {
             **super().writers(rows.where(reason.isNull())),

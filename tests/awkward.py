@@ -48,7 +48,10 @@ RATING_LINES = [
     None,
 ]
 
-TITLE_LINES = ["1|First|x", "001|Second", "1|", "2||x", '3| "Padded ', "100|Same", "5|Same||", "x|Bad", "6", "|", "", None]
+TITLE_LINES = ["1|First|x", "001|Second", "2||x", '3| "Padded ', "100|Same", "5|Same||"]
+BAD_TITLE_LINES = ["1|", "x|Bad", "6", "|", "", None]
+
+CATEGORIES = ["news", "News", "news ", "?", "", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
 
 
 def page_line(url="u", category="news", first="0.5", last="1", label="1", quote='"'):
@@ -66,11 +69,13 @@ def _page_files(categories, labelled):
         page_line(f"u{n % 50}", _random.choice(categories), f"{_random.random() + n % 2 / 4:.1f}", label=label(n % 2))
         for n in range(200)
     ]
+    not_numbers = ["n/a", "NaN", "1e999", "", " 1", "??", "?1", "1e", "e1", "--1", "1.2.3", ".", "+", "1d", "0x1p2"]
     unusual = [
+        *(page_line(first=text, label=label()) for text in ("+1.", ".5", "3.1E-01", "007", "1e-999")),
         page_line(quote="", label=label()),
         page_line(url='in"ner', first='1"2', label=label()) + "\t\t",
         page_line(first="-0", last="?", label=label("0")),
-        *(page_line(category="only bad", first=text, label=label()) for text in ("n/a", "NaN", "1e999", "", " 1", "??")),
+        *(page_line(category="only bad", first=text, label=label()) for text in not_numbers),
         page_line(last="-1e999", label=label()),
         page_line(last="", label=label()),
         page_line(url="tab\tinside", label=label()),
@@ -132,9 +137,9 @@ TABLES = {
     "text_lines": numbered(TEXTS, [None, "  "], [""]),
     "documents": list(enumerate(DOCUMENTS)),
     "rating_lines": numbered(RATING_LINES, RATING_LINES[:3]),
-    "title_lines": numbered(TITLE_LINES),
-    "labelled_page_lines": _page_files(["news", "News", "news ", "?", "", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"], True),
-    "unlabelled_page_lines": _page_files(["news", "?", "", "art", "NEWS"], False),
+    "title_lines": numbered(TITLE_LINES, BAD_TITLE_LINES),
+    "labelled_page_lines": _page_files(CATEGORIES, labelled=True),
+    "unlabelled_page_lines": _page_files(["news", "?", "", "art", "NEWS"], labelled=False),
     "feed_lines": [(100 - n, *row) for n, row in enumerate(FEED)],
     "ratings": RATINGS,
     "user_factors": [(1, _SHARED), (2, _SHARED), (3, _ZERO), (196, _vector()), (1 + _BIG, _vector()), (-9, _vector())],

@@ -17,6 +17,7 @@ QUERIES = [
 
 # Summaries and tables of trials have their rows even without data.
 ROWS_WITHOUT_DATA = {
+    "als_error_curve": 10,
     "als_evaluation_job": 27,
     "approx_rating_stats": 1,
     "compare_classifiers": 6,
@@ -24,6 +25,7 @@ ROWS_WITHOUT_DATA = {
     "logistic_grid": 36,
     "rating_rmse": 1,
     "rating_stats": 1,
+    "tree_depth_curve": 20,
     "tree_grid": 50,
 }
 

@@ -38,7 +38,8 @@ def plain_als(ratings, movies, iterations):
     for _ in range(iterations):
         users = ridge_solutions(ratings, movies)
         movies = ridge_solutions(by_movie(ratings), users)
-    return sorted((side, i, *found) for side, table in (("user", users), ("movie", movies)) for i, found in table.items())
+    sides = {"user": users, "movie": movies}
+    return sorted((side, owner, *found) for side, table in sides.items() for owner, found in table.items())
 
 
 def by_movie(ratings):
@@ -152,6 +153,15 @@ def test_only_cold_starts_lack_a_holdout_prediction(spark, small_tables):
     assert np.sqrt(np.mean(np.diff(held_out) ** 2)) < 0.75 * held_out[:, 0].std()
 
 
+def test_error_curve_ends_at_the_errors_of_the_default_model(spark, tiny_tables):
+    curve = rows_of(recommender.als_error_curve(spark, tiny_tables))
+    by_split = recommender.als_holdout_predictions(spark, tiny_tables).groupBy("split")
+    errors = dict(by_split.agg(F.expr("sqrt(avg(pow(prediction - rating, 2)))")).collect())
+    assert [iteration for iteration, _, _ in curve] == list(range(1, 11))
+    assert curve[-1] == pytest.approx((10, errors["train"], errors["validation"]))
+    assert curve[0][1] > curve[-1][1]
+
+
 def test_published_lists_are_the_top_ten_of_the_fitted_model(spark, tiny_tables):
     model = fit_als(inputs.rating_history(spark, tiny_tables))
     movie_ids, _, movies = map(np.array, zip(*rows_of(model.movies)))
@@ -165,7 +175,10 @@ def test_published_lists_are_the_top_ten_of_the_fitted_model(spark, tiny_tables)
 
 @pytest.mark.parametrize(
     ("job", "subject", "other"),
-    [(recommender.recommend_movies_job, "user_id = 196", "movie_id"), (recommender.recommend_users_job, "movie_id = 100", "user_id")],
+    [
+        (recommender.recommend_movies_job, "user_id = 196", "movie_id"),
+        (recommender.recommend_users_job, "movie_id = 100", "user_id"),
+    ],
 )
 def test_jobs_rank_all_candidates_of_one_subject(spark, tiny_tables, job, subject, other):
     ratings = inputs.rating_lines(spark, tiny_tables).records()
@@ -178,7 +191,8 @@ def test_jobs_rank_all_candidates_of_one_subject(spark, tiny_tables, job, subjec
 
     assert [row.score for row in found] == pytest.approx([row.prediction for row in expected])
     assert len({row[other] for row in found}) == 10
-    assert found[0][-4:] == pytest.approx((len(users), len(set(users)), len(set(movies)), model.errors(ratings).first().rmse))
+    assert (found[0].n_ratings, found[0].n_users, found[0].n_movies) == (len(users), len(set(users)), len(set(movies)))
+    assert found[0].train_rmse == pytest.approx(model.errors(ratings).first().rmse)
 
 
 def test_the_full_grid_delivers_the_model_with_the_lowest_validation_error(spark, tiny_tables, tmp_path):

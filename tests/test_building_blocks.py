@@ -52,13 +52,14 @@ def test_running_totals_span_the_ranges_of_a_hot_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     groups = {"hot": [n % 7 for n in range(900)], "small": [5, 0, 2], "single": [4]}
     rows = [(name, -n, amount) for name, amounts in groups.items() for n, amount in enumerate(amounts)]
+    table = local_frame(spark, rows, "name string, place int, amount bigint")
 
-    totals = with_running_totals(
-        local_frame(spark, rows, "name string, place int, amount bigint"), [F.desc("place")], {"so_far": "amount"}, ["name"]
-    )
+    totals = with_running_totals(table, [F.desc("place")], {"so_far": "amount"}, by=["name"])
 
     expected = [
-        (name, -n, so_far, sum(amounts)) for name, amounts in groups.items() for n, so_far in enumerate(accumulate(amounts))
+        (name, -n, so_far, sum(amounts))
+        for name, amounts in groups.items()
+        for n, so_far in enumerate(accumulate(amounts))
     ]
     assert rows_of(totals.select("name", "place", "so_far", "all_amount")) == sorted(expected)
 

@@ -76,6 +76,6 @@ def test_classifying(spark, tmp_path, caplog, command):
 
     assert main([*command.format(labelled, new, tmp_path / "out").split(), "--numerics", "2"]) == 0
 
-    predictions = SnapshotTable(spark, f"{tmp_path}/out/predictions").read()
-    assert rows_of(predictions.select("url", "class_name", "test_auc")) == [("high", "evergreen", 1.0), ("low", "ephemeral", 1.0)]
+    predictions = SnapshotTable(spark, f"{tmp_path}/out/predictions").read().select("url", "class_name", "test_auc")
+    assert rows_of(predictions) == [("high", "evergreen", 1.0), ("low", "ephemeral", 1.0)]
     assert "200 labelled pages" in caplog.text and "low ephemeral" in caplog.text

@@ -97,8 +97,10 @@ def test_estimated_areas_are_within_their_bound(spark, large_tables, page_arrays
 
 
 def test_a_category_with_one_label_has_no_estimated_area(spark):
-    pages = local_frame(spark, [("a", [1.0], 1), ("b", [1.0], 1), ("b", [0.0], 0)], "category string, numerics array<double>, label int")
-    assert rows_of(metrics.estimate_feature_auc(pages, "category", 1, 0.005)) == [("a", 0, 1, 0, None), ("b", 0, 1, 1, 1.0)]
+    rows = [("a", [1.0], 1), ("b", [1.0], 1), ("b", [0.0], 0)]
+    pages = local_frame(spark, rows, "category string, numerics array<double>, label int")
+    estimates = metrics.estimate_feature_auc(pages, "category", n_features=1, max_error=0.005)
+    assert rows_of(estimates) == [("a", 0, 1, 0, None), ("b", 0, 1, 1, 1.0)]
 
 
 def test_bin_cuts_are_values_at_the_right_ranks(spark, large_tables, page_arrays):

@@ -8,6 +8,7 @@ from tallyfit.frames import local_frame
 from tallyfit.operators import ranking
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.shortlists import approx_top_matches
+from tallyfit.operators.tile_search import best_matches
 from tallyfit.plans import scoring
 from tallyfit.plans.inputs import stored_model
 from tests.support import rows_of
@@ -40,14 +41,20 @@ def hit_rate(found, exact):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 20), st.integers(1, 300), st.integers(1, 12), st.sampled_from([0, 0.2, 0.97, 1]))
+@given(
+    seed=st.integers(0, 2**32),
+    n_queries=st.integers(1, 20),
+    n_candidates=st.integers(1, 300),
+    n=st.integers(1, 12),
+    barred_share=st.sampled_from([0, 0.2, 0.97, 1]),
+)
 def test_a_tile_equals_brute_force(seed, n_queries, n_candidates, n, barred_share):
     random = np.random.default_rng(seed)
     queries, candidates = vectors_with_ties(random, n_queries), vectors_with_ties(random, n_candidates)
     barred = np.nonzero(random.random((n_queries, n_candidates)) < barred_share)
 
-    barred_table = pa.table(list(barred), ["id", "other_id"])
-    found = ranking.best_matches(np.arange(n_queries), queries, np.arange(n_candidates), candidates, n, barred_table)
+    barred_table = pa.table(list(barred), ["query", "candidate"])
+    found = best_matches(np.arange(n_queries), queries, np.arange(n_candidates), candidates, n, barred_table)
 
     assert rows_of(found) == brute_force(queries, candidates, n, set(zip(*barred)))
 

@@ -31,7 +31,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
 
 
 def test_each_malformed_rating_line_gets_the_first_reason_that_applies(spark):
-    reasons = {"": "blank", "x\ty": "field_count", "1\t2\t\t": "field_count", "x\t2\ty": "bad_id", "1\t2\t1e999": "bad_number"}
+    reasons = {
+        "": "blank",
+        "x\ty": "field_count",
+        "1\t2\t\t": "field_count",
+        "x\t2\ty": "bad_id",
+        "1\t2\t1e999": "bad_number",
+    }
     parsed = parse_ratings(local_frame(spark, numbered([*reasons, "+1\t02\t.5\tlater"]), LINES_SCHEMA))
     assert dict(parsed.rejects().select("line", "reason").collect()) == reasons
     assert rows_of(parsed.records()) == [(6, 1, 2, 0.5)]

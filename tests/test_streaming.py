@@ -1,5 +1,6 @@
 import socket
 from collections import Counter
+from functools import partial
 from threading import Event
 from unittest.mock import MagicMock
 
@@ -8,7 +9,7 @@ import pytest
 from tallyfit.jobs.socket_word_count import count_received_words
 from tallyfit.plans import inputs, streams_sql
 from tallyfit.plans.classifiers import default_logistic_classifier
-from tallyfit.sources.tables import FEED_SCHEMA, SCHEMAS
+from tallyfit.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA
 from tallyfit.streaming import tcp
 from tallyfit.streaming.landing import LandLines
 from tallyfit.streaming.running_counts import RunningWordCount
@@ -46,9 +47,9 @@ def scattered(rows):
 FEED_JOBS = {
     "landing": (LandLines, streams_sql.LANDED_LINES, scattered),
     "totals": (RunningWordCount, streams_sql.FEED_WORD_COUNTS, scattered),
-    "resends": (lambda *place: RunningWordCount(*place, skip_resends=True), streams_sql.MESSAGE_WORD_COUNTS, scattered),
+    "resends": (partial(RunningWordCount, skip_resends=True), streams_sql.MESSAGE_WORD_COUNTS, scattered),
     "windows": (WindowCount, streams_sql.WINDOW_COUNTS, in_order),
-    "open windows": (lambda *place: WindowCount(*place, disorder=None), streams_sql.WINDOW_COUNTS, scattered),
+    "open windows": (partial(WindowCount, disorder=None), streams_sql.WINDOW_COUNTS, scattered),
     "sending time": (SendingTimeWindowCount, streams_sql.SENDING_TIME_WINDOW_COUNTS, in_order),
     "updates": (RunningUpdates, streams_sql.RUNNING_UPDATES, in_order),
     "updates out of order": (RunningUpdates, streams_sql.RUNNING_UPDATES, scattered),
@@ -64,17 +65,17 @@ def test_crashes_lose_and_repeat_nothing(spark, awkward_tables, tmp_path, make_j
 
 
 def test_late_ratings_update_their_own_day(spark, awkward_tables, tmp_path):
-    model = inputs.stored_model(spark, awkward_tables)
-    deliveries = scattered(TABLES["ratings"])
-    job = run_with_crashes(spark, tmp_path, lambda *place: RatingErrorMonitor(*place, model), deliveries, SCHEMAS["ratings"])
+    make_job = partial(RatingErrorMonitor, model=inputs.stored_model(spark, awkward_tables))
+    job = run_with_crashes(spark, tmp_path, make_job, scattered(TABLES["ratings"]), RATINGS_SCHEMA)
     assert_matches_sql(job.result(), streams_sql.ERROR_BY_DAY, awkward_tables)
 
 
 def test_every_arriving_page_line_is_classified_or_set_aside_once(spark, awkward_tables, tmp_path):
-    classifier, name = default_logistic_classifier(spark, awkward_tables), "unlabelled_page_lines"
-    job = run_with_crashes(spark, tmp_path, lambda *place: ClassifyPages(*place, classifier), scattered(TABLES[name]), SCHEMAS[name])
+    make_job = partial(ClassifyPages, classifier=default_logistic_classifier(spark, awkward_tables))
+    job = run_with_crashes(spark, tmp_path, make_job, scattered(TABLES["unlabelled_page_lines"]), LINES_SCHEMA)
+    rejects = inputs.unlabelled_page_lines(spark, awkward_tables).rejects()
     assert_matches_sql(job.result(), streams_sql.PAGE_CLASSES, awkward_tables)
-    assert rows_of(job.rejects.read().drop("batch_id")) == rows_of(inputs.unlabelled_page_lines(spark, awkward_tables).rejects())
+    assert rows_of(job.rejects.read().drop("batch_id")) == rows_of(rejects)
 
 
 def test_a_failure_between_updates_and_totals_changes_no_total(spark, awkward_tables, tmp_path, monkeypatch):
@@ -102,7 +103,8 @@ def test_untimely_lines_are_set_aside_and_closed_windows_released(spark, tmp_pat
         held = [progress.stateOperators[0].numRowsTotal for progress in queries[0].recentProgress]
 
     assert held[0] > 0 == held[-1]
-    assert Counter(row.reason for row in job.set_aside.read().collect()) == {"no_sending_time": 2, "late": 2, "clock_ahead": 1}
+    reasons = Counter(row.reason for row in job.set_aside.read().collect())
+    assert reasons == {"no_sending_time": 2, "late": 2, "clock_ahead": 1}
 
 
 def test_windows_end_on_multiples_of_the_slide(spark, tmp_path):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
+from tallyfit.operators.metrics import confusion
 from tallyfit.operators.trees import TreeSettings, fit_trees
 from tallyfit.plans import classifiers, features
 from tests.support import examples_of, rows_of
@@ -52,7 +53,7 @@ def test_trees_cut_from_a_deeper_one_predict_like_trees_fitted_to_that_depth(spa
 
     for settings, tree in zip(grid, fit_trees(examples, grid)):
         direct = DecisionTreeClassifier(maxDepth=settings.max_depth, maxBins=5).fit(vectors).transform(vectors)
-        assert rows_of(tree.score(examples).select("line_id", "prediction")) == rows_of(direct.select("line_id", "prediction"))
+        assert rows_of(tree.score(examples)["line_id", "prediction"]) == rows_of(direct["line_id", "prediction"])
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([0, 0], 0.0), ([1, 1], 1.0), ([0, 1], 0.5), ([1], 1.0)])
@@ -65,8 +66,9 @@ def test_data_without_a_useful_split_gives_one_leaf(spark, labels, probability):
 def test_node_table_counts_exactly_the_pages_that_reach_each_node(spark, small_tables):
     _, y, x = map(np.array, zip(*rows_of(features.page_features(spark, small_tables))))
     reaching, thresholds, n_right = {1: np.ones(len(y), bool)}, defaultdict(set), 0
+    nodes = rows_of(classifiers.tree_fit(spark, small_tables))
 
-    for node_id, depth, slot, threshold, n_pages, n_positive, prediction in rows_of(classifiers.tree_fit(spark, small_tables)):
+    for node_id, depth, slot, threshold, n_pages, n_positive, prediction in nodes:
         here = reaching.pop(node_id)
         assert depth == int(np.log2(node_id)) <= 10
         assert (n_pages, n_positive, prediction) == (here.sum(), y[here].sum(), y[here].mean() > 0.5)
@@ -74,7 +76,8 @@ def test_node_table_counts_exactly_the_pages_that_reach_each_node(spark, small_t
             n_right += np.sum(y[here] == prediction)
         else:
             thresholds[slot].add(threshold)
-            reaching[2 * node_id], reaching[2 * node_id + 1] = here & (x[:, slot] <= threshold), here & (x[:, slot] > threshold)
+            reaching[2 * node_id] = here & (x[:, slot] <= threshold)
+            reaching[2 * node_id + 1] = here & (x[:, slot] > threshold)
 
     assert not reaching
     assert max(map(len, thresholds.values())) <= 9
@@ -90,3 +93,12 @@ def test_holdout_probabilities_are_train_shares_and_generalise(spark, small_tabl
     for share in set(probability):
         assert label[train & (probability == share)].mean() == pytest.approx(share)
     assert np.mean(prediction[~train] == label[~train]) > 0.6
+
+
+def test_depth_curve_passes_through_the_default_tree(spark, small_tables):
+    curve = rows_of(classifiers.tree_depth_curve(spark, small_tables, max_depth=12))
+    default_tree = confusion(classifiers.tree_holdout_predictions(spark, small_tables), "split")
+    areas = dict(default_tree.select("split", "auc").collect())
+    assert [depth for depth, _, _ in curve] == list(range(1, 13))
+    assert curve[9] == (10, areas["train"], areas["validation"])
+    assert curve[0][1] < curve[9][1] < curve[11][1]

@@ -32,14 +32,15 @@ def test_the_last_of_the_highest_areas_wins(areas, best):
 def test_validation_chooses_and_the_refit_never_sees_test(spark):
     rows = [(1, 1, [1.0], "train"), (2, 1, [1.0], "train"), (3, 1, [1.0], "validation"), (4, 0, [-1.0], "validation")]
     rows += [(5, 0, [1.0], "test"), (6, 1, [-1.0], "test")]
+    examples = local_frame(spark, rows, "line_id long, label int, features array<double>, split string")
     calls = []
 
-    def learner(examples, grid, seed):
-        calls.append((sorted(row.line_id for row in examples.collect()), list(grid)))
+    def learner(training, grid, seed):
+        calls.append((sorted(row.line_id for row in training.collect()), list(grid)))
         return [LogisticModel([settings.step], 1) for settings in grid]
 
     grid = [DescentSettings(step=1.0), DescentSettings(step=-1.0)]
-    tuning = tune(local_frame(spark, rows, "line_id long, label int, features array<double>, split string"), learner, grid)
+    tuning = tune(examples, learner, grid)
 
     assert calls == [([1, 2], grid), ([1, 2, 3, 4], grid[:1])]
     assert rows_of(tuning.trials.select("trial", "validation_auc", "best", "test_auc")) == [
@@ -57,7 +58,8 @@ def test_full_grids_try_every_setting_on_the_same_split(spark, small_tables, cla
 
     assert [trial[1:4] for trial in trials] == list(product(*choices.values()))
     for trial in trials:
-        assert (trial.tp + trial.fn, trial.fp + trial.tn) == (class_sizes["validation", 1], class_sizes["validation", 0])
+        assert trial.tp + trial.fn == class_sizes["validation", 1]
+        assert trial.fp + trial.tn == class_sizes["validation", 0]
         assert trial.validation_auc == pytest.approx(mean_true_rate(trial))
         assert trial.best == (trial.test_auc is not None) == (trial is winner)
     assert winner.test_auc > 0.6
@@ -75,7 +77,8 @@ def test_both_classifiers_are_compared_on_the_same_pages(spark, small_tables, cl
 
 @pytest.mark.parametrize("method", [TREE, LOGISTIC], ids=["tree", "logistic"])
 def test_job_classifies_every_page_and_saves_a_classifier_that_agrees(spark, awkward_tables, tmp_path, method):
-    labelled, new = inputs.labelled_page_lines(spark, awkward_tables), inputs.unlabelled_page_lines(spark, awkward_tables)
+    labelled = inputs.labelled_page_lines(spark, awkward_tables)
+    new = inputs.unlabelled_page_lines(spark, awkward_tables)
 
     predictions = classify_pages(labelled, new, replace(method, grid=method.grid[:3]), str(tmp_path))
 

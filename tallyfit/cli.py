@@ -13,11 +13,14 @@ from tallyfit.jobs.socket_word_count import count_received_words
 from tallyfit.jobs.word_count import count_text_files, merge_delivery
 from tallyfit.operators.als import AlsSettings
 from tallyfit.operators.tuning import settings_grid
+from tallyfit.plans.catalog import all_queries
+from tallyfit.sources.output_tables import publish
 from tallyfit.sources.pages import N_NUMERICS, parse_pages
 from tallyfit.sources.parsed import MalformedLineError
 from tallyfit.sources.ratings import parse_ratings
 from tallyfit.sources.text_files import UTF8, read_lines, read_numbered_lines
 from tallyfit.sources.titles import parse_titles
+from tallyfit.storage import scratch_path
 from tallyfit.streaming import tcp
 from tallyfit.streaming.job import BATCH_SECONDS
 from tallyfit.streaming.running_counts import RunningWordCount
@@ -27,6 +30,8 @@ from tallyfit.streaming.window_counts import SLIDE_SECONDS, WINDOW_SECONDS, Wind
 log = logging.getLogger("tallyfit")
 
 Arguments = argparse.Namespace
+Commands = argparse._SubParsersAction
+
 _STREAM_FORMATS = {"text": text_stream, "feed": parquet_stream}
 
 
@@ -49,60 +54,84 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyfit", description="Count words, classify pages and recommend movies.")
     parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    _add_counting_commands(commands)
+    _add_streaming_commands(commands)
+    _add_recommender_commands(commands)
+    _add_classifier_commands(commands)
+
+    query = _add_command(commands, "query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("tables", help="folder of Parquet tables")
+    query.add_argument("--output", help="snapshot table to publish the whole result as")
+    return parser
 
-    def command(name: str, run: Callable[[SparkSession, Arguments], None], **paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
-        subparser.set_defaults(run=run)
-        for path, meaning in paths.items():
-            subparser.add_argument(path, help=meaning)
-        return subparser
-
-    command("word-count", _word_count, input="text file or folder", output="new folder for the counts")
 
-    merge = command("merge-counts", _merge_counts, saved="saved counts", input="new text", output="new folder")
+def _add_counting_commands(commands: Commands) -> None:
+    _add_command(commands, "word-count", _word_count, input="text file or folder", output="new folder for the counts")
+    merge = _add_command(
+        commands, "merge-counts", _merge_counts, saved="saved counts", input="new text", output="new folder for the sum"
+    )
     merge.add_argument("--delivery", help="name by which a repeated delivery is recognised, instead of its content")
 
-    stream_paths = {"input": "folder in which new files appear", "folder": "for checkpoints and output"}
-    running = command("stream-word-count", _stream_word_count, **stream_paths)
-    windows = command("stream-window-count", _stream_window_count, **stream_paths)
+
+def _add_streaming_commands(commands: Commands) -> None:
+    paths = {"input": "folder in which new files appear", "folder": "for checkpoints and output"}
+    running = _add_command(commands, "stream-word-count", _stream_word_count, **paths)
+
+    windows = _add_command(commands, "stream-window-count", _stream_window_count, **paths)
     windows.add_argument("--length", type=int, default=WINDOW_SECONDS, help="seconds that a window covers")
     windows.add_argument("--slide", type=int, default=SLIDE_SECONDS, help="seconds between the ends of windows")
-    socket = command("socket-word-count", _socket_word_count, host="server that sends lines")
+
+    socket = _add_command(commands, "socket-word-count", _socket_word_count, host="server that sends lines")
     socket.add_argument("port", type=int, help="its TCP port")
     socket.add_argument("folder", help="for received lines, checkpoints and output")
+
     for stream in (running, windows):
         stream.add_argument("--format", choices=_STREAM_FORMATS, default="text", help="text files or a Parquet feed")
+        stream.add_argument("--once", action="store_true", help="count the files that are there, then stop")
     for stream in (running, windows, socket):
         stream.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between batches")
-    for stream in (running, windows):
-        stream.add_argument("--once", action="store_true", help="count the files that are there, then stop")
 
-    serve = command("recommend", _recommend, ratings="rating files", titles="title files")
+
+def _add_recommender_commands(commands: Commands) -> None:
+    serve = _add_command(commands, "recommend", _recommend, ratings="rating files", titles="title files")
     serve.add_argument("mode", type=int, choices=[1, 2], help="1: movies for a user, 2: users for a movie")
     serve.add_argument(
         "--id", type=int, help=f"the subject, if not user {recommend.DEFAULT_USER} or movie {recommend.DEFAULT_MOVIE}"
     )
     serve.add_argument("--count", type=int, default=recommend.LIST_LENGTH, help="length of the list")
     serve.add_argument("--title-encoding", default=UTF8, help="UTF-8, ISO-8859-1 or US-ASCII")
-    serve.add_argument("--quarantine", help="table to add malformed lines to")
+    serve.add_argument("--quarantine", help="table to add malformed lines to, if not one in the shared folder")
     for name, value in AlsSettings()._asdict().items():
         serve.add_argument(_option(name), type=type(value), default=value, help="setting of the model")
     _add_fitting_options(serve, {})
 
-    tune = command("tune-recommender", _tune_recommender, ratings="rating files", output="for model and trials")
+    tune = _add_command(commands, "tune-recommender", _tune_recommender, ratings="rating files", output="for results")
     _add_fitting_options(tune, recommend.ALS_CHOICES)
 
-    page_paths = {"labelled": "labelled page files", "unlabelled": "new page files", "output": "for the results"}
+
+def _add_classifier_commands(commands: Commands) -> None:
+    paths = {"labelled": "labelled page files", "unlabelled": "page files to classify", "output": "for the results"}
     for name, run, choices in (
         ("classify-tree", _classify_tree, classify.TREE_CHOICES),
         ("classify-logistic", _classify_logistic, classify.LOGISTIC_CHOICES),
     ):
-        pages = command(name, run, **page_paths)
+        pages = _add_command(commands, name, run, **paths)
         pages.add_argument("--numerics", type=int, default=N_NUMERICS, help="number of numeric fields in a line")
         pages.add_argument("--encode-from-train", action="store_true", help="fit categories and scaling on train alone")
         _add_fitting_options(pages, choices)
+
+
+def _add_command(
+    commands: Commands, name: str, run: Callable[[SparkSession, Arguments], None], **positionals: str
+) -> argparse.ArgumentParser:
+    """A command that the docstring of ``run`` describes, with positional arguments and their help texts."""
+    parser = commands.add_parser(
+        name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+    )
+    parser.set_defaults(run=run)
+    for positional, meaning in positionals.items():
+        parser.add_argument(positional, help=meaning)
     return parser
 
 
@@ -164,7 +193,7 @@ def _recommend(spark: SparkSession, arguments: Arguments) -> None:
         arguments.count,
         AlsSettings(arguments.factor_rank, arguments.iterations, arguments.penalty),
         arguments.seed,
-        arguments.quarantine,
+        arguments.quarantine or scratch_path(spark, "quarantine"),
         arguments.strict,
     )
     ranking.orderBy("rank").show(arguments.count, truncate=False)
@@ -197,3 +226,11 @@ def _classify(spark: SparkSession, arguments: Arguments, method: classify.Method
         arguments.strict,
         arguments.encode_from_train,
     )
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a ready-made query on a folder of tables and show its first rows."""
+    result = all_queries()[arguments.name](spark, arguments.tables)
+    if arguments.output:
+        result = publish(result, arguments.output)
+    result.show(truncate=60)

@@ -56,8 +56,8 @@ def collect_blocks(results: DataFrame) -> list[Any]:
     return [pickle.loads(row.block) for row in results.collect()]
 
 
-def sum_over_blocks(blocks: DataFrame, n_tasks: int, measure: Callable[[Any], np.ndarray]) -> np.ndarray | None:
-    """The sum of ``measure(block)`` over the blocks in ``n_tasks`` partitions; None without blocks.
+def sum_over_blocks(blocks: DataFrame, n_tasks: int, measure: Callable[[Any], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure(block)`` over the blocks in ``n_tasks`` partitions.
 
     Partial sums are combined as a tree, so no place receives more than ``FAN_IN`` of them.
     """
@@ -65,8 +65,7 @@ def sum_over_blocks(blocks: DataFrame, n_tasks: int, measure: Callable[[Any], np
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         partials = partials.repartition(n_tasks).mapInArrow(_summing(np.asarray), BLOCK_SCHEMA)
-    sums = collect_blocks(partials)
-    return sum(sums) if sums else None
+    return sum(collect_blocks(partials))
 
 
 def _summing(measure: Callable[[Any], np.ndarray]) -> Callable:

@@ -1,12 +1,12 @@
 """Turning pages (``category`` and ``numerics``) into feature vectors."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
@@ -37,29 +37,20 @@ class PageEncoder:
     @classmethod
     def fit(cls, pages: DataFrame) -> Self:
         """Fit in a single pass, which yields one summary per category."""
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        summaries = (
-            pages.groupBy("category")
-            .agg(summary.summary(array_to_vector("numerics")).alias("numerics"))
-            .orderBy("category")
-            .take(MAX_CATEGORIES + 1)
-        )
-        if len(summaries) > MAX_CATEGORIES:
-            raise ValueError(f"cannot give a slot each to more than {MAX_CATEGORIES} categories")
-        if not summaries:
+        summaries = _Summaries.of(pages, F.col("numerics"))
+        if not summaries.categories:
             return cls([], [], [], 0)
 
-        counts = np.array([row.numerics["count"] for row in summaries])
-        n_pages = int(counts.sum())
-        shares = counts / n_pages
-        numeric_means, numeric_squares = _pool([row.numerics for row in summaries], counts)
-        squares = np.concatenate([counts * (1 - shares), numeric_squares])
-        return cls(
-            categories=[row.category for row in summaries],
-            means=np.concatenate([shares, numeric_means]).tolist(),
-            stds=np.sqrt(squares / max(n_pages - 1, 1)).tolist(),
-            n_pages=n_pages,
-        )
+        units = summaries.safe_units()
+        if np.any(units != 1):
+            summaries = _Summaries.of(pages, F.zip_with("numerics", constant_array(units), lambda x, unit: x / unit))
+        numeric_means, numeric_squares = summaries.pooled()
+
+        n_pages = int(summaries.counts.sum())
+        shares, divisor = summaries.counts / n_pages, max(n_pages - 1, 1)
+        means = [shares, numeric_means * units]
+        stds = [np.sqrt(summaries.counts * (1 - shares) / divisor), np.sqrt(numeric_squares / divisor) * units]
+        return cls(summaries.categories, np.concatenate(means).tolist(), np.concatenate(stds).tolist(), n_pages)
 
     def encode(self, pages: DataFrame, scaled: bool = False, strict: bool = False) -> DataFrame:
         """Add ``known_category`` and ``features``, row by row, so ``pages`` may be a stream.
@@ -97,12 +88,33 @@ def find_unseen_categories(new_pages: DataFrame, known_pages: DataFrame) -> Data
     return categories.join(known_pages.select("category").distinct(), "category", "anti")
 
 
-def _pool(summaries: list[Row], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overall means and sums of squared deviations from per-group summaries. Constants come out exact."""
-    means, variances, lowest, highest = (
-        np.array([summary[name].toArray() for summary in summaries]) for name in ("mean", "variance", "min", "max")
-    )
-    mean = (counts / counts.sum()) @ means
-    squares = (counts - 1) @ variances + counts @ (means - mean) ** 2
-    is_constant = lowest.min(axis=0) == highest.max(axis=0)
-    return np.where(is_constant, lowest[0], mean), np.where(is_constant, 0.0, squares)
+class _Summaries(NamedTuple):
+    """Statistics of the numerics, with a row per category in code point order."""
+
+    categories: list[str]
+    counts: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, pages: DataFrame, numerics: Column) -> Self:
+        metrics = ("count", "mean", "variance", "min", "max")
+        summary = Summarizer.metrics(*metrics).summary(array_to_vector(numerics)).alias("summary")
+        rows = pages.groupBy("category").agg(summary).orderBy("category").take(MAX_CATEGORIES + 1)
+        if len(rows) > MAX_CATEGORIES:
+            raise ValueError(f"cannot give a slot each to more than {MAX_CATEGORIES} categories")
+        return cls([row.category for row in rows], *(np.array([row.summary[name] for row in rows]) for name in metrics))
+
+    def safe_units(self) -> np.ndarray:
+        """For each numeric 1, or its largest magnitude if squaring that would overflow or vanish."""
+        magnitudes = np.maximum(-self.lowest, self.highest).max(axis=0)
+        return np.where((magnitudes > 1e100) | ((magnitudes > 0) & (magnitudes < 1e-100)), magnitudes, 1.0)
+
+    def pooled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Means and sums of squared deviations over all categories. Those of a constant come out exact."""
+        mean = (self.counts / self.counts.sum()) @ self.means
+        squares = (self.counts - 1) @ self.variances + self.counts @ (self.means - mean) ** 2
+        is_constant = self.lowest.min(axis=0) == self.highest.max(axis=0)
+        return np.where(is_constant, self.lowest[0], mean), np.where(is_constant, 0.0, squares)

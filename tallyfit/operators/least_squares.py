@@ -81,6 +81,8 @@ def sum_equations(stacks: list[Stack], partner_vectors: np.ndarray) -> np.ndarra
 
 def solve(packed: np.ndarray, rank: int, ridge: np.ndarray) -> np.ndarray:
     """The solution of each row of packed equations, with its entry of ``ridge`` added to the diagonal."""
+    if not np.isfinite(packed).all():
+        raise OverflowError("some ratings are so large that their squares exceed double precision")
     place = np.zeros((rank, rank + 1), dtype=np.intp)
     place[_packed_cells(rank)] = np.arange(packed_size(rank))
     matrices = packed.take(np.maximum(place[:, :rank], place[:, :rank].T), axis=1)

@@ -12,20 +12,23 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.frames import cached, local_frame
+from tallyfit.frames import cached, local_frame, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.functions.vectors import constant_array, dot, sigmoid
-from tallyfit.operators.blocks import BLOCK_SCHEMA, Batches, as_matrix, pack, sum_over_blocks
+from tallyfit.operators.blocks import Batches, as_matrix, pack, sum_over_blocks
 
 # A descent stops after an update shorter than this share of the weights' length, or of 1 if that is more.
 TOLERANCE = 0.001
 
+MIN_BYTES_PER_TASK = 2 << 20
+
 
 class DescentSettings(NamedTuple):
     """Iteration ``t`` moves by ``step / sqrt(t)`` against the mean gradient of a random ``fraction``."""
@@ -51,7 +54,7 @@ class LogisticModel:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Whether each row of a matrix is of class 1."""
-        return features[:, : len(self.weights)] @ np.array(self.weights) > 0
+        return features @ self.weights > 0 if self.weights else np.zeros(len(features), dtype=bool)
 
 
 def fit_logistic(
@@ -61,25 +64,23 @@ def fit_logistic(
 
     Settings that differ only in their number of iterations are stops along the same descent.
     """
-    descents: dict[tuple[float, float], _Descent] = {}
-    for settings in sorted(grid):
-        descents[settings.step, settings.fraction] = _Descent(settings)
-    with _summing_over(examples, seed) as total:
-        _descend(total, list(descents.values()))
+    longest = {(settings.step, settings.fraction): settings for settings in sorted(grid)}
+    with _cached_as_blocks(examples, seed) as blocks:
+        descents = dict(zip(longest, _descend(blocks, list(longest.values()))))
     return [descents[settings.step, settings.fraction].model_after(settings.iterations) for settings in grid]
 
 
 def trace_loss(examples: DataFrame, grid: Sequence[DescentSettings], seed: int = DEFAULT_SEED) -> DataFrame:
     """For every update of every descent, its ``update_length`` and the ``log_loss`` on all examples after it."""
-    descents = [_Descent(settings) for settings in grid]
-    with _summing_over(examples, seed) as total:
-        _descend(total, descents)
-        updates = [(descent.settings, update) for descent in descents for update in descent.updates]
-        sums = total(partial(_loss_sums, np.array([u.weights for _, u in updates]))) if updates else [0]
-    rows = [
-        (float(settings.step), float(settings.fraction), update.iteration, loss / sums[-1], update.length)
-        for (settings, update), loss in zip(updates, sums)
-    ]
+    rows = []
+    with _cached_as_blocks(examples, seed) as blocks:
+        for descent in _descend(blocks, grid):
+            if not descent.updates:
+                continue
+            *losses, n_examples = blocks.total(partial(_loss_sums, np.array([u.weights for u in descent.updates])))
+            _, step, fraction = descent.settings
+            for update, loss in zip(descent.updates, losses):
+                rows.append((step, fraction, update.iteration, loss / n_examples, update.length))
     schema = "step double, fraction double, iteration int, log_loss double, update_length double"
     return local_frame(examples.sparkSession, rows, schema)
 
@@ -97,17 +98,12 @@ class _Update(NamedTuple):
     length: float
 
 
-# The sampling keys, labels and feature matrix of some thousand examples.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-_Total = Callable[[Callable[[_Block], np.ndarray]], np.ndarray | None]
-
-
 @dataclass
 class _Descent:
-    """The path of one descent from zero weights."""
+    """The path of one descent."""
 
     settings: DescentSettings
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    weights: np.ndarray
     updates: list[_Update] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -120,13 +116,10 @@ class _Descent:
         has_converged = len(self.updates) > 1 and self.updates[-1].length < threshold
         return iteration <= self.settings.iterations and not has_converged
 
-    def advance(self, iteration: int, gradient_sum: np.ndarray, n_sampled: float) -> None:
-        if not self.updates:
-            self.weights = np.zeros_like(gradient_sum)
-        if n_sampled:
-            change = self.settings.step / math.sqrt(iteration) * (gradient_sum / n_sampled)
-            self.weights = self.weights - change
-            self.updates.append(_Update(iteration, self.weights, float(np.linalg.norm(change))))
+    def advance(self, iteration: int, gradient: np.ndarray) -> None:
+        change = self.settings.step / math.sqrt(iteration) * gradient
+        self.weights = self.weights - change
+        self.updates.append(_Update(iteration, self.weights, float(np.linalg.norm(change))))
 
     def model_after(self, iterations: int) -> LogisticModel:
         made = [update for update in self.updates if update.iteration <= iterations]
@@ -134,42 +127,60 @@ class _Descent:
         return LogisticModel(weights.tolist(), len(made))
 
 
+# The sampling keys, labels and feature matrix of some thousand examples.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class _ExampleBlocks(NamedTuple):
+    """All examples as blocks. ``n_slots`` is 0 if there are none."""
+
+    frame: DataFrame
+    n_tasks: int
+    n_slots: int
+
+    def total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
+        return sum_over_blocks(self.frame, self.n_tasks, measure)
+
+
 @contextmanager
-def _summing_over(examples: DataFrame, seed: int) -> Iterator[_Total]:
-    """Cache the examples as blocks, and yield a function that sums any measure of a block over them."""
+def _cached_as_blocks(examples: DataFrame, seed: int) -> Iterator[_ExampleBlocks]:
     keyed = examples.select(F.xxhash64(F.lit(f"batches {seed}"), "line_id").alias("key"), "label", "features")
-    with cached(keyed.mapInArrow(_to_blocks, BLOCK_SCHEMA)) as blocks:
-        yield partial(sum_over_blocks, blocks, blocks.rdd.getNumPartitions())
+    with cached(keyed.mapInArrow(_to_blocks, "n_slots int, block binary")) as blocks:
+        n_slots, n_bytes = blocks.agg(F.max("n_slots"), F.sum(F.length("block"))).first()
+        # A pass does little work per byte, so it is run as few tasks as keep the cluster busy.
+        n_tasks = min(math.ceil((n_bytes or 1) / MIN_BYTES_PER_TASK), 4 * parallelism(blocks))
+        yield _ExampleBlocks(blocks.coalesce(n_tasks), n_tasks, n_slots or 0)
 
 
 def _to_blocks(batches: Batches) -> Batches:
     for batch in batches:
-        keys = batch["key"].to_numpy().view(np.uint64)
-        yield pack((keys, batch["label"].to_numpy().astype(np.int8), as_matrix(batch["features"])))
-
-
-def _descend(total: _Total, descents: list[_Descent]) -> None:
-    iteration = 1
-    while active := [descent for descent in descents if descent.wants(iteration)]:
+        keys, labels = batch["key"].to_numpy().view(np.uint64), batch["label"].to_numpy().astype(np.int8)
+        features = as_matrix(batch["features"])
+        yield pack((keys, labels, features), n_slots=np.int32(features.shape[1]))
+
+
+def _descend(blocks: _ExampleBlocks, grid: Sequence[DescentSettings]) -> list[_Descent]:
+    """Run a descent from zero weights for each entry of the grid, all in the same passes."""
+    descents = [_Descent(settings, np.zeros(blocks.n_slots)) for settings in grid]
+    for iteration in count(1):
+        active = [descent for descent in descents if descent.wants(iteration)]
+        if not active or not blocks.n_slots:
+            return descents
         weights = np.array([descent.weights for descent in active])
         fractions = np.array([descent.settings.fraction for descent in active])
-        sums = total(partial(_gradient_sums, weights, fractions, iteration))
-        if sums is None:
-            return
-        for descent, row in zip(active, sums):
-            descent.advance(iteration, gradient_sum=row[:-1], n_sampled=row[-1])
-        iteration += 1
+        sums = blocks.total(partial(_gradient_sums, weights, fractions, iteration))
+        for descent, gradient_sum, n_sampled in zip(active, sums[:, :-1], sums[:, -1]):
+            if n_sampled:
+                descent.advance(iteration, gradient_sum / n_sampled)
 
 
 def _gradient_sums(weights: np.ndarray, fractions: np.ndarray, iteration: int, block: _Block) -> np.ndarray:
     """One row per descent: the gradient summed over its sample of the block, then the sample's size."""
     keys, labels, features = block
-    # The weights have no slots before the first pass has shown the vectors' length; all margins are 0 then.
-    margins = weights @ features[:, : weights.shape[1]].T
     sampled = _draws(keys, iteration) < fractions[:, None]
     with np.errstate(over="ignore"):
-        errors = (1.0 / (1.0 + np.exp(-margins)) - labels) * sampled
-    return np.column_stack([errors @ features, sampled.sum(axis=1)])
+        probabilities = 1.0 / (1.0 + np.exp(-weights @ features.T))
+    return np.column_stack([((probabilities - labels) * sampled) @ features, sampled.sum(axis=1)])
 
 
 def _loss_sums(weights: np.ndarray, block: _Block) -> np.ndarray:

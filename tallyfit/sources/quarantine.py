@@ -1,10 +1,14 @@
 """The table of rejected lines: Parquet, partitioned by source."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.frames import local_frame
 from tallyfit.storage import Location
 
+log = logging.getLogger(__name__)
+
 SCHEMA = "source string, line_id bigint, file_name string, line_no bigint, line string, reason string"
 
 # A line is recognised by its place and text, because line ids shift when files join a folder.
@@ -17,6 +21,8 @@ def add_to_quarantine(rejects: DataFrame, path: str) -> None:
         known = read_quarantine(rejects.sparkSession, path)
         rejects = rejects.join(known, [rejects[c].eqNullSafe(known[c]) for c in _IDENTITY], "left_anti")
     rejects.write.mode("append").partitionBy("source").parquet(path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d malformed lines are set aside in %s", read_quarantine(rejects.sparkSession, path).count(), path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

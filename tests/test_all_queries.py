@@ -1,19 +1,8 @@
 """Properties that every ready-made query has."""
 
-import inspect
-
 import pytest
 
-from tallyfit.plans import classifiers, features, loading, recommender, scoring, streams, words
-
-QUERIES = [
-    function
-    for module in (classifiers, features, loading, recommender, scoring, streams, words)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and function.__annotations__["return"].__name__ == "DataFrame"
-]
+from tallyfit.plans.catalog import all_queries
 
 # Summaries and tables of trials have their rows even without data.
 ROWS_WITHOUT_DATA = {
@@ -30,7 +19,7 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 def test_runs_on_empty_tables_and_leaves_nothing_running_or_cached(spark, empty_tables, query):
     spark.catalog.clearCache()
     assert len(query(spark, empty_tables).collect()) == ROWS_WITHOUT_DATA.get(query.__name__, 0)

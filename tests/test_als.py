@@ -119,6 +119,11 @@ def test_a_grid_gives_the_same_models_as_single_fits(planted, configure, broadca
     assert models.rmse(planted) == (5000, pytest.approx(expected_errors))
 
 
+def test_ratings_that_overflow_fail_the_fit_instead_of_spoiling_it(spark):
+    with pytest.raises(Exception, match="exceed double precision"):
+        fit_als(local_frame(spark, [(1, 1, 1e200), (2, 1, 3.0)], RATING_SCHEMA))
+
+
 def test_error_counts_each_matched_rating_once(spark):
     users = local_frame(spark, [(1, [3.0]), (2, [3.0])], "user_id bigint, features array<float>")
     movies = local_frame(spark, [(1, [1.0]), (2, [1.0])], "movie_id bigint, features array<float>")

@@ -79,3 +79,9 @@ def test_classifying(spark, tmp_path, caplog, command):
     predictions = SnapshotTable(spark, f"{tmp_path}/out/predictions").read().select("url", "class_name", "test_auc")
     assert rows_of(predictions) == [("high", "evergreen", 1.0), ("low", "ephemeral", 1.0)]
     assert "200 labelled pages" in caplog.text and "low ephemeral" in caplog.text
+
+
+def test_running_a_query_by_name(spark, awkward_tables, tmp_path, capsys):
+    assert main(["query", "unseen_categories", awkward_tables, "--output", str(tmp_path)]) == 0
+    assert "first_line_id" in capsys.readouterr().out
+    assert rows_of(SnapshotTable(spark, str(tmp_path)).read().select("category")) == [("NEWS",), ("art",)]

@@ -47,6 +47,12 @@ def test_constant_slots_scale_to_zero_whatever_a_new_page_holds(spark):
     assert PageEncoder.fit(pages.limit(1)).stds == [0, 0, 0]
 
 
+def test_extreme_magnitudes_scale_like_ordinary_ones(spark):
+    pages = pages_of(spark, *(("a", [n * 1e300, n * -1e-300, n + 1e9, 1e300]) for n in (1, 2, 3)))
+    scaled = vectors_of(PageEncoder.fit(pages).encode(pages, scaled=True))
+    np.testing.assert_allclose(scaled, [[0, z, -z, z, 0] for z in (-1, 0, 1)], atol=1e-9)
+
+
 def test_an_absurd_number_of_categories_is_refused(spark, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
     with pytest.raises(ValueError, match="more than 2 categories"):

@@ -2,8 +2,11 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import signal
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +25,7 @@ from tallyfit.sources.text_files import UTF8, read_lines, read_numbered_lines
 from tallyfit.sources.titles import parse_titles
 from tallyfit.storage import scratch_path
 from tallyfit.streaming import tcp
-from tallyfit.streaming.job import BATCH_SECONDS
+from tallyfit.streaming.job import BATCH_SECONDS, StreamJob
 from tallyfit.streaming.running_counts import RunningWordCount
 from tallyfit.streaming.sources import parquet_stream, text_stream
 from tallyfit.streaming.window_counts import SLIDE_SECONDS, WINDOW_SECONDS, WindowCount
@@ -164,21 +167,37 @@ def _merge_counts(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_word_count(spark: SparkSession, arguments: Arguments) -> None:
     """Keep running word totals over the files that appear in a folder."""
-    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
-    RunningWordCount(spark, arguments.folder).run(lines, None if arguments.once else arguments.every)
+    _follow_folder(RunningWordCount(spark, arguments.folder), arguments)
 
 
 def _stream_window_count(spark: SparkSession, arguments: Arguments) -> None:
     """Count words in sliding windows over the files that appear in a folder."""
-    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
-    job = WindowCount(spark, arguments.folder, arguments.length, arguments.slide)
-    job.run(lines, None if arguments.once else arguments.every)
+    _follow_folder(WindowCount(spark, arguments.folder, arguments.length, arguments.slide), arguments)
+
+
+def _follow_folder(job: StreamJob, arguments: Arguments) -> None:
+    lines = _STREAM_FORMATS[arguments.format](job.spark, arguments.input)
+    with _stop_on_signal() as stop:
+        job.run(lines, None if arguments.once else arguments.every, stop)
 
 
 def _socket_word_count(spark: SparkSession, arguments: Arguments) -> None:
     """Keep running word totals over the lines from a TCP server, reconnecting as needed."""
-    host, port = arguments.host, arguments.port
-    count_received_words(spark, tcp.connector(host, port), f"{host}:{port}", arguments.folder, arguments.every)
+    connect, sender = tcp.connector(arguments.host, arguments.port), f"{arguments.host}:{arguments.port}"
+    with _stop_on_signal() as stop:
+        count_received_words(spark, connect, sender, arguments.folder, arguments.every, stop)
+
+
+@contextmanager
+def _stop_on_signal() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination request sets, so that a stream can end in good order."""
+    stop = Event()
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _recommend(spark: SparkSession, arguments: Arguments) -> None:

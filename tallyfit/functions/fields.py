@@ -17,7 +17,8 @@ NUMERIC_SIGNS = r"[-+.0-9eE?]"
 
 def drop_trailing_fields(line: Column, separator: str) -> Column:
     """The line without the empty fields at its end."""
-    return F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
+    final_run = rf"(?<!\{separator})\{separator}++\z"
+    return F.when(line.endswith(separator), F.regexp_replace(line, final_run, "")).otherwise(line)
 
 
 def split_fields(line: Column, separator: str) -> Column:

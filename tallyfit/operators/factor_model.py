@@ -112,7 +112,7 @@ class FactorModel:
             candidate_key,
             short_dot("subject", "features", self.rank).alias("score"),
         )
-        return leading_rows(scored, [F.desc("score"), candidate_key], n if subject else 0, numbered_as="rank")
+        return leading_rows(scored, [-F.col("score"), candidate_key], n if subject else 0, numbered_as="rank")
 
 
 def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def leading_rows(rows: DataFrame, order: Sequence[Column | str], n: int, numbered_as: str) -> DataFrame:
-    """The first ``n`` rows of ``order``, numbered from 1 in a new first column.
+def leading_rows(rows: DataFrame, keys: Sequence[Column | str], n: int, numbered_as: str) -> DataFrame:
+    """The ``n`` rows with the lowest ``keys``, numbered from 1 in a new first column.
 
-    Every task keeps only its own best ``n``, and the numbering window sees ``n`` rows at most.
+    Every task keeps only its own best ``n``, and only the final ``n`` are gathered to be numbered.
     """
-    number = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(number.alias(numbered_as), "*")
+    leaders = rows.orderBy(*keys).limit(n).select(F.struct(F.struct(*keys), F.struct("*").alias("row")).alias("entry"))
+    numbered = leaders.select(F.posexplode(F.sort_array(F.collect_list("entry"))).alias("index", "entry"))
+    return numbered.select((F.col("index") + 1).alias(numbered_as), "entry.row.*")

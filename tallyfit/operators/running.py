@@ -14,16 +14,17 @@ def with_running_totals(
     """For each ``name: column`` of ``totals``, add the column's sum up to and including each row.
 
     The sum over the row's whole group comes with it as ``all_<column>``. ``order`` must be unique
-    within each group of the non-null columns ``by``.
+    within each group of the columns ``by``.
 
     The rows are cut into ranges of equal size, whatever the sizes of the groups. Each range sums its
     own rows and adds the ranges before it, from a table with one row per range and group.
     """
     # Range bounds are sampled. The checkpoint makes both readers below see the same ranges.
-    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id()))
-    range_key = [*by, "range_no"]
+    place = {"group_key": F.struct(*by) if by else F.lit(0), "range_no": F.spark_partition_id()}
+    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumns(place))
+    range_key = list(place)
 
-    group = Window.partitionBy(*by)
+    group = Window.partitionBy("group_key")
     earlier = group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     range_sums = ranged.groupBy(*range_key).agg(*(F.sum(column).alias(column) for column in totals.values()))
     offsets = range_sums.select(
@@ -34,4 +35,4 @@ def with_running_totals(
 
     so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return ranged.join(offsets, range_key).withColumns(running).drop("range_no")
+    return ranged.join(offsets, range_key).withColumns(running).drop(*range_key)

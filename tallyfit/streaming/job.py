@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,10 +51,10 @@ class StreamJob(ABC):
                 queries.append(query)
             yield queries
 
-    def run(self, rows: DataFrame, every: float | None = BATCH_SECONDS) -> None:
-        """Start as ``running`` does, and wait until all queries have ended or one has failed."""
+    def run(self, rows: DataFrame, every: float | None = BATCH_SECONDS, stop: Event | None = None) -> None:
+        """Start as ``running`` does, and wait until all queries have ended, one has failed or ``stop`` is set."""
         with self.running(rows, every) as queries:
-            while queries:
+            while queries and not (stop and stop.is_set()):
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
 

@@ -51,7 +51,7 @@ def receive_lines(connect: Connect, stop: Event, retry_seconds: float = RETRY_SE
         except OSError as error:
             log.warning("the connection has failed: %s", error)
         yield []
-        stop.wait(retry_seconds)
+        time.sleep(0 if stop.is_set() else retry_seconds)
 
 
 def spool(spark: SparkSession, reads: Iterable[list[str]], path: str, sender: str, every: float) -> None:

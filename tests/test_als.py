@@ -15,6 +15,7 @@ from tallyfit.operators.factor_model import FactorModel
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.splits import split_by_key, split_keyless
 from tallyfit.plans import inputs, recommender
+from tallyfit.storage import checkpointed
 from tests.support import assert_close_rows, rows_of
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
@@ -61,7 +62,7 @@ def planted(spark):
     users, movies = random.uniform(0.3, 1.8, (120, 2)), random.uniform(0.3, 1.8, (60, 2))
     pairs = zip(random.integers(0, 120, 5000).tolist(), random.integers(0, 60, 5000).tolist())
     rows = [(user, movie, users[user] @ movies[movie] + random.normal(0, 0.2)) for user, movie in pairs]
-    return split_keyless(local_frame(spark, rows, RATING_SCHEMA)).checkpoint()
+    return checkpointed(split_keyless(local_frame(spark, rows, RATING_SCHEMA)))
 
 
 @pytest.mark.parametrize("tables", ["tiny_tables", "awkward_tables"])

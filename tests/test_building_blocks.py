@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tallyfit.operators.running import with_running_totals
 from tallyfit.plans import features, recommender
 from tallyfit.plans.inputs import rating_history
-from tallyfit.storage import scratch_path
+from tallyfit.storage import SHARED_FOLDER_SETTING, scratch_path
 from tests.support import rows_of
 
 
@@ -103,5 +104,14 @@ def test_rating_split_keeps_every_rating_and_spreads_active_users(spark, small_t
     assert {n_splits for *_, n_splits in users.where("n >= 300").collect()} == {3}
 
 
-def test_scratch_paths_lie_in_the_configured_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
+def cluster_session(**settings):
+    """A stand-in for a session on a cluster, made up for the tests."""
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_on_a_cluster_scratch_paths_lie_in_the_shared_folder_or_are_refused():
+    session = cluster_session(**{SHARED_FOLDER_SETTING: "hdfs:///work"})
+    assert scratch_path(session, "model").startswith("hdfs:///work/app/model-")
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_path(cluster_session(), "model")

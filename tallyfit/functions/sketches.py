@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+TASKS_PER_MERGE = 512
+
 
 def distinct_sketch(column: str, *more: str) -> Column:
     """A HyperLogLog sketch of the combinations of the columns, over the rows where the first is not null.
@@ -13,3 +15,11 @@ def distinct_sketch(column: str, *more: str) -> Column:
     The values are hashed first, because the sketch would skip empty strings.
     """
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column, *more)), _REGISTER_BITS)
+
+
+def merge_group() -> Column:
+    """A key that the rows of ``TASKS_PER_MERGE`` tasks share.
+
+    Sketches that are first merged by it form a tree, so no task has to merge those of a whole huge table.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("merge_group")

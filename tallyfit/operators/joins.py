@@ -11,8 +11,9 @@ from tallyfit.storage import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot from this share of all rows. The sketch that finds them returns at most 1 / share keys.
-HOT_KEY_SHARE = 0.001
+# The commonest keys in a sample count as hot. That decides only a row's route, never the result.
+N_HOT_KEYS = 1000
+SAMPLED_SHARE = 0.01
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -40,9 +41,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of all hot keys, null included, and perhaps of a few others."""
-    frequent = rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE)
-    return checkpointed(frequent.select(F.explode("key_freqItems").alias("hot_key")))
+    """Hashes of the hot keys, null included. The checkpoint gives both routes the very same list."""
+    counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hot_key")).count()
+    return checkpointed(counts.orderBy(F.desc("count")).limit(N_HOT_KEYS).select("hot_key"))
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.functions.sketches import merge_group
 from tallyfit.functions.vectors import constant_array
 from tallyfit.operators.running import with_running_totals
 
@@ -59,20 +60,20 @@ def evaluate_scores(scored: DataFrame, threshold: float) -> DataFrame:
 def estimate_feature_auc(pages: DataFrame, by: str, n_features: int, max_error: float) -> DataFrame:
     """``approx_auc`` of every position of ``numerics`` within each group, from one pass.
 
-    Quantile sketches reduce each class to ``n`` equally weighted points. Their distribution is within
-    ``1 / 2n`` plus the sketch's rank error of the true one. The area between the two classes is off
-    by no more than both distances together, which the sizes below keep under ``max_error``.
+    Quantile sketches reduce each class, in each part of the table, to ``n`` equally weighted points.
+    Their distribution is within ``1 / 2n`` plus the sketch's rank error of the true one. The area is off
+    by no more than the distances of both classes together, which the sizes below keep under ``max_error``.
     """
     n_points, accuracy = math.ceil(2 / max_error), math.ceil(8 / max_error)
     shares = constant_array([(point + 0.5) / n_points for point in range(n_points)])
     sketches = [F.percentile_approx(F.col("numerics")[i], shares, accuracy) for i in range(n_features)]
     points = (
-        pages.groupBy(by, "label")
+        pages.groupBy(by, "label", merge_group())
         .agg(F.count("*").alias("n_pages"), F.array(*sketches).alias("sketches"))
         .select(by, "label", "n_pages", F.posexplode("sketches").alias("feature", "points"))
         .withColumn("score", F.explode("points"))
     )
-    # A group has at most 2n points by now, so a plain window is safe.
+    # Only the points are left by now, so a plain window is safe.
     from_top = Window.partitionBy(by, "feature").orderBy(F.desc("score"))
     steps = _tally(points, F.col("n_pages"), by, "feature").withColumn("tp", F.sum("positives").over(from_top))
     areas = steps.groupBy(by, "feature").agg(*_class_sizes(), _area().alias("approx_auc"))

@@ -23,6 +23,8 @@ from tallyfit.operators.tile_search import MATCH_SCHEMA, best_matches
 VECTORS_PER_BLOCK = 1 << 17
 BARRED_PAIRS_PER_TILE = 1 << 22
 PAIRS_WORTH_A_TASK = 1 << 23
+COPIES_WORTH_A_SHUFFLE = 16
+TASKS_PER_CORE = 32
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataFrame | None = None) -> DataFrame:
@@ -36,8 +38,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataF
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
     queries = queries.select(F.col(query_id).alias("query"), "features")
     candidates = candidates.select(F.col(candidate_id).alias("candidate"), "features")
-    cores = parallelism(queries)
-    tiling = _Tiling.to_fit(queries.count(), candidates.count(), 0 if barred is None else barred.count(), cores)
+    n_barred = 0 if barred is None else barred.count()
+    tiling = _Tiling.to_fit(queries.count(), candidates.count(), n_barred, parallelism(queries))
 
     members = tiling.place(queries, _Role.QUERY).unionByName(tiling.place(candidates, _Role.CANDIDATE))
     if barred is not None:
@@ -46,10 +48,9 @@ def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataF
         members = members.unionByName(tiling.place(pairs, _Role.BARRED_PAIR))
 
     # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
-    n_tasks = min(tiling.query_blocks * tiling.candidate_blocks, 32 * cores)
     matches = (
-        members.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
+        members.withColumn("task", (F.col("tile") % tiling.n_tasks).cast("int"))
+        .repartitionById(tiling.n_tasks, "task")
         .groupBy("task", "tile")
         .applyInArrow(lambda tile: _match_tile(tile, n), MATCH_SCHEMA)
     )
@@ -68,16 +69,22 @@ class _Role(IntEnum):
 class _Tiling(NamedTuple):
     query_blocks: int
     candidate_blocks: int
+    n_tasks: int
 
     @classmethod
     def to_fit(cls, n_queries: int, n_candidates: int, n_barred: int, cores: int) -> Self:
         """Enough blocks to bound a tile's memory and to keep the cluster busy."""
         candidate_blocks = max(math.ceil(n_candidates / VECTORS_PER_BLOCK), 1)
         n_tiles = max(min(n_queries * n_candidates / PAIRS_WORTH_A_TASK, cores), n_barred / BARRED_PAIRS_PER_TILE)
-        return cls(math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / candidate_blocks, 1)), candidate_blocks)
+        query_blocks = math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / candidate_blocks, 1))
+        return cls(query_blocks, candidate_blocks, min(query_blocks * candidate_blocks, TASKS_PER_CORE * cores))
 
     def place(self, rows: DataFrame, role: _Role) -> DataFrame:
         """Give rows their ``tile``. A row that lacks one of the two ids is needed in every block of that side."""
+        n_copies = {_Role.QUERY: self.candidate_blocks, _Role.CANDIDATE: self.query_blocks}.get(role, 1)
+        if n_copies > COPIES_WORTH_A_SHUFFLE:
+            # A small side lies in few partitions, which would otherwise have to write all of its copies.
+            rows = rows.repartition(self.n_tasks, rows.columns[0])
 
         def block(side: str, n_blocks: int) -> Column:
             if side in rows.columns:

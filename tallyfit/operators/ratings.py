@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.fields import is_finite
-from tallyfit.functions.sketches import distinct_sketch
+from tallyfit.functions.sketches import distinct_sketch, merge_group
 
 USER, MOVIE = "user_id", "movie_id"
 
@@ -27,12 +27,11 @@ def count_ratings(ratings: DataFrame) -> DataFrame:
 
 def estimate_rating_counts(ratings: DataFrame) -> DataFrame:
     """The number of usable ratings with estimates of their users, movies and pairs. No id is shuffled."""
-    return usable(ratings).agg(
-        F.count("*").alias("n_ratings"),
-        F.hll_sketch_estimate(distinct_sketch(USER)).alias("approx_users"),
-        F.hll_sketch_estimate(distinct_sketch(MOVIE)).alias("approx_movies"),
-        F.hll_sketch_estimate(distinct_sketch(USER, MOVIE)).alias("approx_pairs"),
-    )
+    keys = {"approx_users": [USER], "approx_movies": [MOVIE], "approx_pairs": [USER, MOVIE]}
+    sketches = (distinct_sketch(*columns).alias(name) for name, columns in keys.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys)
+    parts = usable(ratings).groupBy(merge_group()).agg(F.count("*").alias("n"), *sketches)
+    return parts.agg(F.zeroifnull(F.sum("n")).alias("n_ratings"), *estimates)
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:

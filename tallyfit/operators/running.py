@@ -35,4 +35,4 @@ def with_running_totals(
 
     so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
-    return ranged.join(offsets, range_key).withColumns(running).drop(*range_key)
+    return ranged.join(offsets.hint("shuffle_hash"), range_key).withColumns(running).drop(*range_key)

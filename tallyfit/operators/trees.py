@@ -110,7 +110,7 @@ def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEF
     n_concurrent = math.ceil(3 * cores / n_tasks)
 
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    vectors = examples.select(label, array_to_vector("features").alias("features")).repartition(n_tasks)
+    vectors = examples.select(label, array_to_vector("features").alias("features")).coalesce(n_tasks)
 
     @inheritable_thread_target(examples.sparkSession)
     def grow(settings: TreeSettings) -> Tree:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sketches import distinct_sketch
+from tallyfit.functions.sketches import distinct_sketch, merge_group
 from tallyfit.functions.text import lines_of, words_of
 from tallyfit.storage import checkpointed
 
@@ -83,8 +83,15 @@ def estimate_frequent_words(lines: DataFrame, share: float) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must lie in (0, 1], not {share}")
-    leaders = F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {math.ceil(16 / share)})")
-    summary = tokenize(lines).agg(leaders.alias("leaders"), F.count("*").alias("n_words"))
+    n_counters, n_leaders = math.ceil(16 / share), math.ceil(2 / share)
+    sketches = (
+        tokenize(lines)
+        .groupBy(merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(word, {n_counters})").alias("sketch"), F.count("*").alias("n_words"))
+    )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_leaders})")
+    # Grouping by a constant yields no row, and so no empty sketch, for a text without words.
+    summary = sketches.groupBy(F.lit("all")).agg(leaders.alias("leaders"), F.sum("n_words").alias("n_words"))
     return summary.select(F.inline("leaders").alias("word", "approx_count"), "n_words").where(
         F.col("approx_count") >= 0.75 * share * F.col("n_words")
     )

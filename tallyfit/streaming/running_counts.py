@@ -2,10 +2,12 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.operators.blocks import Batches
 from tallyfit.operators.words import count_words, most_frequent_first
 from tallyfit.sources.output_tables import SnapshotTable
 from tallyfit.streaming.job import KEPT_SNAPSHOTS, StreamJob, drain
@@ -44,16 +46,23 @@ class RunningWordCount(StreamJob):
 
 
 def without_resends(feed: DataFrame) -> DataFrame:
-    """Keep one of the rows that agree in ``sender``, ``sent_at`` and ``line``, however far apart they arrive.
+    """The ``line`` of each message. Rows that agree in ``sender``, ``sent_at`` and ``line`` are one message.
 
     A row that lacks a sender or sending time cannot be recognised, so it is always kept and costs no
-    state. The state holds a SHA-256 digest in place of each line.
+    state. The state never expires, and holds a SHA-256 digest in place of each line.
     """
+    rows = feed.select("sender", F.unix_micros("sent_at").alias("sent_at"), "line")
     is_recognisable = F.isnotnull("sender") & F.isnotnull("sent_at")
     first_arrivals = (
-        feed.where(is_recognisable)
+        rows.where(is_recognisable)
+        .mapInArrow(_drop_nearby_copies, rows.schema)
         .withColumn("digest", F.unhex(F.sha2("line", 256)))
         .dropDuplicates(["sender", "sent_at", "digest"])
-        .drop("digest")
     )
-    return first_arrivals.unionByName(feed.where(~is_recognisable))
+    return first_arrivals.select("line").union(rows.where(~is_recognisable).select("line"))
+
+
+def _drop_nearby_copies(batches: Batches) -> Batches:
+    """A stream's ``dropDuplicates`` shuffles every copy, so one flooding message would swamp a single task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

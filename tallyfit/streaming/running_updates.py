@@ -5,7 +5,6 @@ one. Totals are therefore kept in a table, where each batch can join them, rathe
 """
 
 import logging
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyfit.frames import cached
 from tallyfit.functions.intervals import interval_start
 from tallyfit.functions.text import words_of
+from tallyfit.operators.blocks import Batches
 from tallyfit.operators.words import most_frequent_first, top_words
 from tallyfit.sources.output_tables import BatchTable, SnapshotTable
 from tallyfit.streaming.job import BATCH_SECONDS, KEPT_SNAPSHOTS, StreamJob
@@ -138,7 +138,7 @@ def _add_to_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     return totals.unionByName(additions).groupBy("word").agg(F.sum("total").alias("total")).where("total > 0")
 
 
-def _carry_forward(leaders: dict[str, int], n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _carry_forward(leaders: dict[str, int], n: int, batches: Batches) -> Batches:
     contenders = (row for batch in batches for row in batch.to_pylist())
     for end, rows in groupby(contenders, key=itemgetter("end")):
         totals = leaders | {row["word"]: row["count"] for row in rows if row["word"] is not None}

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyfit.functions import sketches
 from tests import awkward
 from tests.support import write_tables
 
@@ -44,6 +45,11 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(params=[1, sketches.TASKS_PER_MERGE], ids=["merged in two steps", "merged at once"])
+def any_merge_tree(request, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -224,10 +224,11 @@ def test_the_first_trial_wins_when_nothing_can_be_validated(spark):
     ]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
+@pytest.mark.parametrize("tables", ["large_tables", "awkward_tables", "empty_tables"])
+@pytest.mark.usefixtures("any_merge_tree")
 def test_estimated_rating_counts_are_close(spark, request, tables):
     tables = request.getfixturevalue(tables)
-    ratings = triples(spark, tables)
-    exact = [len({row[part] for row in ratings}) for part in (0, 1, slice(2))]
+    ratings = inputs.rating_history(spark, tables)
+    exact = [ratings.select(key).distinct().count() for key in ("user_id", "movie_id", ["user_id", "movie_id"])]
     n_ratings, *estimates = recommender.approx_rating_stats(spark, tables).first()
-    assert (n_ratings, estimates) == (len(ratings), pytest.approx(exact, rel=0.05))
+    assert (n_ratings, estimates) == (ratings.count(), pytest.approx(exact, rel=0.05))

@@ -90,6 +90,7 @@ def test_roc_area_over_many_ranges_agrees_with_spark_ml(spark, configure):
     assert metrics.area_under_roc(scored).first().auc == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.usefixtures("any_merge_tree")
 def test_estimated_areas_are_within_their_bound(spark, large_tables, page_arrays):
     categories, numerics, labels = page_arrays
     estimates = rows_of(features.approx_feature_auc(spark, large_tables))

@@ -61,6 +61,7 @@ def test_a_tile_equals_brute_force(seed, n_queries, n_candidates, n, barred_shar
 
 def test_many_tiles_merge_to_the_brute_force_result(spark, monkeypatch):
     monkeypatch.setattr(ranking, "VECTORS_PER_BLOCK", 16)
+    monkeypatch.setattr(ranking, "COPIES_WORTH_A_SHUFFLE", 4)
     random = np.random.default_rng(1)
     queries, candidates = vectors_with_ties(random, 40), vectors_with_ties(random, 70)
     barred = [(0, i) for i in range(70)] + [(1, i) for i in range(3, 70)] + [(q, q) for q in range(40)] * 2

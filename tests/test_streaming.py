@@ -107,6 +107,18 @@ def test_untimely_lines_are_set_aside_and_closed_windows_released(spark, tmp_pat
     assert reasons == {"no_sending_time": 2, "late": 2, "clock_ahead": 1}
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
+    write_parquet(tmp_path / "inbox" / "all.parquet", [(n, at(n), "h", at(0), "a") for n in range(30_000)], FEED_SCHEMA)
+    job = RunningWordCount(spark, str(tmp_path / "job"), skip_resends=True)
+
+    with job.running(parquet_stream(spark, str(tmp_path / "inbox")), every=None) as [query]:
+        query.awaitTermination()
+        [state] = (state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+
+    assert rows_of(job.result()) == [("a", 1)]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_windows_end_on_multiples_of_the_slide(spark, tmp_path):
     feed = [(n, at(1 + 6 * n), None, None, line) for n, line in enumerate(["a b a", "b c", "a", "c"])]
     windows = {-6: {"a": 2, "b": 2, "c": 1}, 6: {"a": 1, "b": 1, "c": 2}, 18: {"c": 1}}

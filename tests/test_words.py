@@ -117,6 +117,7 @@ def test_vocabulary_estimates_are_close(spark, request, tables):
         assert overall == pytest.approx(len({word for _, word in occurrences}), rel=0.05)
 
 
+@pytest.mark.usefixtures("any_merge_tree")
 def test_frequent_words_are_all_found_and_rare_ones_never(spark, large_tables):
     counts = Counter(dict(rows_of(run_sql(words_sql.WORD_COUNTS, large_tables))))
     total = counts.total()

@@ -76,9 +76,10 @@ def fit_als(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, seed:
 
 
 def fit_als_grid(ratings: DataFrame, grid: Mapping[str, AlsSettings], seed: int = DEFAULT_SEED) -> FactorModels:
-    """Fit a model for each named entry of ``grid``; each equals what ``fit_als`` gives for that entry.
+    """Fit a model for each entry of ``grid``, whose keys become column names.
 
-    Settings that differ only in their number of iterations are stops along the same run.
+    Each model equals what ``fit_als`` gives for its entry. Settings that differ only in their number of
+    iterations are stops along the same run.
     """
     coordinates = F.sequence(F.lit(1), F.lit(max(settings.factor_rank for settings in grid.values())))
     start = F.transform(coordinates, lambda coordinate: START_SCALE * uniform_draw(seed, coordinate, MOVIE))

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from tallyfit.storage import checkpointed
-
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -33,17 +31,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if _size_in_bytes(table) <= broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
-    is_hot = F.xxhash64(*keys) == F.col("hot_key")
-    hot_rows = rows.join(hot, is_hot, "semi").join(F.broadcast(table.join(hot, is_hot, "semi")), keys, how)
-    other_rows = rows.join(hot, is_hot, "anti").join(table, keys, how)
-    return hot_rows.unionByName(other_rows)
+    is_hot = _hot_key_test(rows, keys)
+    hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return hot_rows.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the hot keys, null included. The checkpoint gives both routes the very same list."""
-    counts = rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hot_key")).count()
-    return checkpointed(counts.orderBy(F.desc("count")).limit(N_HOT_KEYS).select("hot_key"))
+def _hot_key_test(rows: DataFrame, keys: list[str]) -> Column:
+    """True for the hot keys. It compares hashes, so that null keys can be hot and the test is never null."""
+    key = F.xxhash64(*keys)
+    commonest = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().orderBy(F.desc("count")).take(N_HOT_KEYS)
+    return key.isin([hashed for hashed, _ in commonest])
 
 
 def _size_in_bytes(table: DataFrame) -> int:

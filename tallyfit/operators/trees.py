@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import cached, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.blocks import as_matrix
-from tallyfit.storage import scratch_path
+from tallyfit.storage import temporary_folder
 
 # Every task of a fit builds and ships histograms for all open nodes, which only many rows make up for.
 EXAMPLES_PER_TASK = 500_000
@@ -126,18 +126,18 @@ def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEF
 
 def _read_out(spark: SparkSession, model: DecisionTreeClassificationModel) -> Tree:
     """A model's nodes, from its saved form: the only one in which Python sees their class counts."""
-    path = scratch_path(spark, "tree")
-    model.save(path)
-    saved = spark.read.parquet(f"{path}/data").selectExpr(
-        "id",
-        "leftChild",
-        "rightChild",
-        f"if(leftChild < 0, {LEAF}, split.featureIndex)",
-        "zeroifnull(get(split.leftCategoriesOrThreshold, 0))",
-        "rawCount",
-        "impurityStats[1]",
-    )
-    _, left, right, *values = (column.to_numpy() for column in saved.toArrow().sort_by("id").columns)
+    with temporary_folder(spark, "tree") as folder:
+        model.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").selectExpr(
+            "id",
+            "leftChild",
+            "rightChild",
+            f"if(leftChild < 0, {LEAF}, split.featureIndex) AS slot",
+            "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+            "rawCount AS n_pages",
+            "impurityStats[1] AS n_positive",
+        )
+        _, left, right, *values = (column.to_numpy() for column in saved.toArrow().sort_by("id").columns)
 
     levels, at, node_ids = [], np.array([0]), np.array([1])
     while len(at):

@@ -12,37 +12,46 @@ from tallyfit.sources.titles import latest_titles, parse_titles
 
 
 def rating_lines(spark: SparkSession, tables_dir: str) -> ParsedLines:
+    """Every line of the rating files, checked."""
     return parse_ratings(read_text_table(spark, tables_dir, "rating_lines"))
 
 
 def title_lines(spark: SparkSession, tables_dir: str) -> ParsedLines:
+    """Every line of the catalogue files, checked."""
     return parse_titles(read_table(spark, tables_dir, "title_lines"))
 
 
 def labelled_page_lines(spark: SparkSession, tables_dir: str) -> ParsedLines:
+    """Every line of the labelled page files, checked."""
     return parse_pages(read_text_table(spark, tables_dir, "labelled_page_lines"), labelled=True)
 
 
 def unlabelled_page_lines(spark: SparkSession, tables_dir: str) -> ParsedLines:
+    """Every line of the files of pages to classify, checked."""
     return parse_pages(read_text_table(spark, tables_dir, "unlabelled_page_lines"), labelled=False)
 
 
 def titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest title of each movie."""
     return latest_titles(title_lines(spark, tables_dir).records())
 
 
 def labelled_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The well-formed labelled pages, parsed as they are read."""
     return labelled_page_lines(spark, tables_dir).records()
 
 
 def new_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The well-formed pages to classify, parsed as they are read."""
     return unlabelled_page_lines(spark, tables_dir).records()
 
 
 def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable rows of the rating history."""
     return usable(read_table(spark, tables_dir, "ratings"))
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> FactorModel:
+    """The factor model that the scoring queries serve."""
     users, movies = (read_table(spark, tables_dir, name) for name in ("user_factors", "movie_factors"))
     return FactorModel.from_tables(users, movies)

@@ -94,6 +94,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Make a folder of a new name in the shared folder, and remove it again after the ``with`` block."""
+    folder = Location(spark, scratch_path(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
     spark = frame.sparkSession

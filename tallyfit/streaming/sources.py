@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.tables import FEED_SCHEMA
-from tallyfit.storage import Location, scratch_path
+from tallyfit.storage import temporary_folder
 from tallyfit.streaming.job import StreamJob
 
 
@@ -26,20 +26,18 @@ def replay(rows: DataFrame, job: StreamJob, arrival: Column, n_deliveries: int =
     The rows are cut into deliveries of similar size along the number ``arrival``. The job stops after
     each delivery and resumes from its checkpoint for the next.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, scratch_path(spark, "replay"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-
     shares = [n / n_deliveries for n in range(1, n_deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = F.zeroifnull(sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-
-    inbox.make_folder()
-    stream = parquet_stream(spark, str(inbox), rows.schema)
-    for number in range(n_deliveries):
-        files = waiting / f"delivery={number}"
-        if files.exists():
-            files.move_to(inbox / str(number))
-            job.run(stream, every=None)
+
+    with temporary_folder(rows.sparkSession, "replay") as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+        inbox.make_folder()
+        stream = parquet_stream(rows.sparkSession, str(inbox), rows.schema)
+        for number in range(n_deliveries):
+            files = waiting / f"delivery={number}"
+            if files.exists():
+                files.move_to(inbox / str(number))
+                job.run(stream, every=None)
     return job.result()

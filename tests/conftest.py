@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.default.parallelism", "3")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -50,6 +52,12 @@ def any_merge_tree(request, monkeypatch):
     monkeypatch.setattr(sketches, "TASKS_PER_MERGE", request.param)
 
 
+@pytest.fixture
+def tables(request):
+    """The folder of tables that ``on_tables`` has chosen for a test."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,11 @@ from tallyfit.frames import local_frame
 from tallyfit.sources.tables import SCHEMAS
 
 
+def on_tables(*names):
+    """Run a test once for each named folder of tables, which it receives as ``tables``."""
+    return pytest.mark.parametrize("tables", names, indirect=True)
+
+
 def at(seconds):
     """An instant so many seconds after a full minute."""
     return datetime(2024, 3, 1, 12, tzinfo=UTC) + timedelta(seconds=seconds)

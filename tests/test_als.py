@@ -16,7 +16,7 @@ from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.splits import split_by_key, split_keyless
 from tallyfit.plans import inputs, recommender
 from tallyfit.storage import checkpointed
-from tests.support import assert_close_rows, rows_of
+from tests.support import assert_close_rows, on_tables, rows_of
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
@@ -65,9 +65,8 @@ def planted(spark):
     return checkpointed(split_keyless(local_frame(spark, rows, RATING_SCHEMA)))
 
 
-@pytest.mark.parametrize("tables", ["tiny_tables", "awkward_tables"])
-def test_warm_start_equals_a_plain_implementation(spark, request, tables):
-    tables = request.getfixturevalue(tables)
+@on_tables("tiny", "awkward")
+def test_warm_start_equals_a_plain_implementation(spark, tables):
     expected = plain_als(triples(spark, tables), keyed(inputs.stored_model(spark, tables).movies), iterations=10)
     assert_close_rows(rows_of(recommender.als_warm_start(spark, tables)), expected)
 
@@ -133,9 +132,8 @@ def test_error_counts_each_matched_rating_once(spark):
     assert (errors.n_ratings, errors.n_matched, errors.rmse) == (8, 6, pytest.approx(1.290994))
 
 
-@pytest.mark.parametrize("tables", ["tiny_tables", "awkward_tables"])
-def test_new_users_are_solved_exactly_and_added_once(spark, request, tmp_path, tables):
-    tables = request.getfixturevalue(tables)
+@on_tables("tiny", "awkward")
+def test_new_users_are_solved_exactly_and_added_once(spark, tmp_path, tables):
     stored = inputs.stored_model(spark, tables)
     known = keyed(stored.users)
     solutions = ridge_solutions([row for row in triples(spark, tables) if row[0] not in known], keyed(stored.movies))
@@ -149,12 +147,17 @@ def test_new_users_are_solved_exactly_and_added_once(spark, request, tmp_path, t
     assert rows_of(FactorModel.load(spark, str(tmp_path)).users) == expected_users
 
 
-def test_only_cold_starts_lack_a_holdout_prediction(spark, small_tables):
-    rows = rows_of(recommender.als_holdout_predictions(spark, small_tables))
+@on_tables("tiny", "awkward")
+def test_only_cold_starts_lack_a_holdout_prediction(spark, tables):
+    rows = rows_of(recommender.als_holdout_predictions(spark, tables))
     users, movies = ({row[side] for row in rows if row[3] == "train"} for side in (0, 1))
 
-    assert [row[:3] for row in rows] == triples(spark, small_tables)
+    assert [row[:3] for row in rows] == triples(spark, tables)
     assert all((prediction is not None) == (user in users and movie in movies) for user, movie, *_, prediction in rows)
+
+
+def test_holdout_predictions_beat_the_mean_rating(spark, small_tables):
+    rows = rows_of(recommender.als_holdout_predictions(spark, small_tables))
     held_out = np.array([(row[2], row[4]) for row in rows if row[3] != "train" and row[4] is not None])
     assert np.sqrt(np.mean(np.diff(held_out) ** 2)) < 0.75 * held_out[:, 0].std()
 
@@ -168,11 +171,12 @@ def test_error_curve_ends_at_the_errors_of_the_default_model(spark, tiny_tables)
     assert curve[0][1] > curve[-1][1]
 
 
-def test_published_lists_are_the_top_ten_of_the_fitted_model(spark, tiny_tables):
-    model = fit_als(inputs.rating_history(spark, tiny_tables))
+@on_tables("tiny", "awkward")
+def test_published_lists_are_the_top_ten_of_the_fitted_model(spark, tables):
+    model = fit_als(inputs.rating_history(spark, tables))
     movie_ids, _, movies = map(np.array, zip(*rows_of(model.movies)))
-    titles = dict(rows_of(inputs.titles(spark, tiny_tables)))
-    lists = rows_of(recommender.als_recommend_all(spark, tiny_tables))
+    titles = dict(rows_of(inputs.titles(spark, tables)))
+    lists = rows_of(recommender.als_recommend_all(spark, tables))
 
     best_scores = [np.sort(movies @ vector)[::-1][:10] for _, _, vector in rows_of(model.users)]
     np.testing.assert_allclose([score for *_, score in lists], np.ravel(best_scores))
@@ -224,10 +228,9 @@ def test_the_first_trial_wins_when_nothing_can_be_validated(spark):
     ]
 
 
-@pytest.mark.parametrize("tables", ["large_tables", "awkward_tables", "empty_tables"])
+@on_tables("large", "awkward", "empty")
 @pytest.mark.usefixtures("any_merge_tree")
-def test_estimated_rating_counts_are_close(spark, request, tables):
-    tables = request.getfixturevalue(tables)
+def test_estimated_rating_counts_are_close(spark, tables):
     ratings = inputs.rating_history(spark, tables)
     exact = [ratings.select(key).distinct().count() for key in ("user_id", "movie_id", ["user_id", "movie_id"])]
     n_ratings, *estimates = recommender.approx_rating_stats(spark, tables).first()

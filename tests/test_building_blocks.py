@@ -15,7 +15,7 @@ from tallyfit.operators.running import with_running_totals
 from tallyfit.plans import features, recommender
 from tallyfit.plans.inputs import rating_history
 from tallyfit.storage import SHARED_FOLDER_SETTING, scratch_path
-from tests.support import rows_of
+from tests.support import on_tables, rows_of
 
 
 def skewed_rows(spark):
@@ -73,8 +73,9 @@ def test_block_sums_are_the_same_through_a_tree(spark, monkeypatch):
     assert blocks.sum_over_blocks(packed, 7, lambda ids: np.array([ids.sum(), len(ids)])).tolist() == [4950, 100]
 
 
-def test_page_split_has_the_usual_shares_within_each_label(spark, small_tables):
-    pages = rows_of(features.split_pages(spark, small_tables))
+@on_tables("small", "awkward")
+def test_page_split_has_the_usual_shares_within_each_label(spark, tables):
+    pages = rows_of(features.split_pages(spark, tables))
     for wanted in (0, 1):
         assert_usual_shares(split for *_, label, split in pages if label == wanted)
 

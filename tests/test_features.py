@@ -9,7 +9,7 @@ from tallyfit.operators import encoding, metrics
 from tallyfit.operators.encoding import PageEncoder, UnknownCategoryError
 from tallyfit.plans import features
 from tallyfit.plans.inputs import labelled_pages
-from tests.support import rows_of
+from tests.support import on_tables, rows_of
 
 PAGE_SCHEMA = "line_id bigint, category string, numerics array<double>"
 
@@ -22,9 +22,8 @@ def vectors_of(encoded):
     return [vector for _, vector in rows_of(encoded.select("line_id", "features"))]
 
 
-@pytest.fixture(scope="module")
-def page_arrays(spark, large_tables):
-    _, _, categories, numerics, labels = map(np.array, zip(*rows_of(labelled_pages(spark, large_tables))))
+def page_arrays(spark, tables):
+    _, _, categories, numerics, labels = map(np.array, zip(*rows_of(labelled_pages(spark, tables))))
     return categories, numerics, labels
 
 
@@ -67,13 +66,15 @@ def test_scaler_agrees_with_spark_ml(spark, tiny_tables):
     assert encoder.stds == pytest.approx(scaler.std.toArray())
 
 
-def test_held_out_pages_shape_neither_slots_nor_scaling(spark, tiny_tables):
-    _, _, categories, numerics, _ = map(np.array, zip(*rows_of(labelled_pages(spark, tiny_tables))))
-    _, _, split, vectors = map(np.array, zip(*rows_of(features.train_fitted_features(spark, tiny_tables))))
+@on_tables("tiny", "awkward")
+def test_held_out_pages_shape_neither_slots_nor_scaling(spark, tables):
+    categories, numerics, _ = page_arrays(spark, tables)
+    _, _, split, vectors = map(np.array, zip(*rows_of(features.train_fitted_features(spark, tables))))
 
     raw = np.column_stack([categories[:, None] == np.unique(categories[split == "train"]), numerics])
-    mean, std = raw[split == "train"].mean(axis=0), raw[split == "train"].std(axis=0, ddof=1)
-    np.testing.assert_allclose(vectors, (raw - mean) / np.where(std > 0, std, np.inf), atol=1e-9)
+    train = raw[split == "train"]
+    divisor = np.where(np.ptp(train, axis=0) > 0, train.std(axis=0, ddof=1), np.inf)
+    np.testing.assert_allclose(vectors, (raw - train.mean(axis=0)) / divisor, atol=1e-9)
 
 
 def test_roc_areas_of_a_small_example(spark):
@@ -91,9 +92,10 @@ def test_roc_area_over_many_ranges_agrees_with_spark_ml(spark, configure):
 
 
 @pytest.mark.usefixtures("any_merge_tree")
-def test_estimated_areas_are_within_their_bound(spark, large_tables, page_arrays):
-    categories, numerics, labels = page_arrays
-    estimates = rows_of(features.approx_feature_auc(spark, large_tables))
+@on_tables("large", "awkward")
+def test_estimated_areas_are_within_their_bound(spark, tables):
+    categories, numerics, labels = page_arrays(spark, tables)
+    estimates = rows_of(features.approx_feature_auc(spark, tables))
 
     assert len(estimates) == len(set(categories)) * numerics.shape[1]
     for category, feature, n_positive, n_negative, estimate in estimates:
@@ -110,9 +112,10 @@ def test_a_category_with_one_label_has_no_estimated_area(spark):
     assert rows_of(estimates) == [("a", 0, 1, 0, None), ("b", 0, 1, 1, 1.0)]
 
 
-def test_bin_cuts_are_values_at_the_right_ranks(spark, large_tables, page_arrays):
-    _, numerics, _ = page_arrays
-    cuts = rows_of(features.approx_feature_bins(spark, large_tables))
+@on_tables("large", "awkward")
+def test_bin_cuts_are_values_at_the_right_ranks(spark, tables):
+    _, numerics, _ = page_arrays(spark, tables)
+    cuts = rows_of(features.approx_feature_bins(spark, tables))
 
     assert [row[:2] for row in cuts] == [(feature, cut) for feature in range(22) for cut in range(1, 10)]
     for feature, cut, threshold, n_pages in cuts:

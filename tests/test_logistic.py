@@ -3,7 +3,7 @@ import pytest
 
 from tallyfit.operators.logistic import DescentSettings, LogisticModel, fit_logistic, mean_log_loss
 from tallyfit.plans import classifiers, features
-from tests.support import examples_of, rows_of
+from tests.support import examples_of, on_tables, rows_of
 
 POINTS = [[1, 2], [2, -1], [-1, 0.5], [-2, -1], [0.5, 0.5], [-0.3, 1]]
 LABELS = [1, 1, 0, 0, 0, 1]
@@ -24,9 +24,9 @@ def log_loss(x, y, weights):
     return np.mean(np.logaddexp(0, x @ weights) - y * (x @ weights))
 
 
-@pytest.fixture(scope="module")
-def pages(spark, small_tables):
-    _, y, x = map(np.array, zip(*rows_of(features.scaled_page_features(spark, small_tables))))
+@pytest.fixture
+def pages(spark, tables):
+    _, y, x = map(np.array, zip(*rows_of(features.scaled_page_features(spark, tables))))
     return x, y
 
 
@@ -74,17 +74,19 @@ def test_impossible_settings_are_refused(spark):
         fit_logistic(examples_of(spark, POINTS, LABELS), [DescentSettings(fraction=1.5)])
 
 
-def test_loss_curve_follows_a_plain_descent(spark, small_tables, pages):
+@on_tables("small", "awkward")
+def test_loss_curve_follows_a_plain_descent(spark, tables, pages):
     expected = [
         (step, t, log_loss(*pages, weights), length)
         for step in (10, 50, 100)
         for t, (weights, length) in enumerate(plain_descent(*pages, step), start=1)
     ]
-    np.testing.assert_allclose(rows_of(classifiers.logistic_loss_curve(spark, small_tables)), expected, rtol=1e-6)
+    np.testing.assert_allclose(rows_of(classifiers.logistic_loss_curve(spark, tables)), expected, rtol=1e-6)
 
 
-def test_half_batches_come_close_to_the_full_batch_loss(spark, small_tables, pages):
-    _, weights, losses = map(np.array, zip(*rows_of(classifiers.logistic_minibatch_fit(spark, small_tables))))
+@on_tables("small", "awkward")
+def test_half_batches_come_close_to_the_full_batch_loss(spark, tables, pages):
+    _, weights, losses = map(np.array, zip(*rows_of(classifiers.logistic_minibatch_fit(spark, tables))))
     *_, (full_batch_weights, _) = plain_descent(*pages, step=10)
     assert losses == pytest.approx(log_loss(*pages, weights))
     assert losses[0] <= log_loss(*pages, full_batch_weights) + 0.01 + 10 / len(pages[1])

@@ -82,6 +82,11 @@ def test_unknown_users_and_movies_get_no_list(spark, awkward_tables):
     assert model.top_movies_for(12345, 10).count() == model.top_users_for(12345, 10).count() == 0
 
 
+def test_small_inputs_are_ranked_exactly_even_when_approximation_is_allowed(spark, awkward_tables):
+    exact = scoring.top_movies_all_users(spark, awkward_tables).drop("title")
+    assert rows_of(scoring.approx_top_movies(spark, awkward_tables)) == rows_of(exact)
+
+
 def test_shortlists_find_nine_in_ten_with_exact_scores(spark, small_tables):
     model = stored_model(spark, small_tables)
     approximate = scoring.approx_top_movies(spark, small_tables)

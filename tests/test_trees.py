@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from tallyfit.operators.metrics import confusion
 from tallyfit.operators.trees import TreeSettings, fit_trees
 from tallyfit.plans import classifiers, features
-from tests.support import examples_of, rows_of
+from tests.support import examples_of, on_tables, rows_of
 
 
 def entropy_after_split(values, labels, threshold):
@@ -63,10 +63,11 @@ def test_data_without_a_useful_split_gives_one_leaf(spark, labels, probability):
     assert set(rows_of(tree.score(examples).select("probability", "prediction"))) == {(probability, probability > 0.5)}
 
 
-def test_node_table_counts_exactly_the_pages_that_reach_each_node(spark, small_tables):
-    _, y, x = map(np.array, zip(*rows_of(features.page_features(spark, small_tables))))
+@on_tables("small", "awkward")
+def test_node_table_counts_exactly_the_pages_that_reach_each_node(spark, tables):
+    _, y, x = map(np.array, zip(*rows_of(features.page_features(spark, tables))))
     reaching, thresholds, n_right = {1: np.ones(len(y), bool)}, defaultdict(set), 0
-    nodes = rows_of(classifiers.tree_fit(spark, small_tables))
+    nodes = rows_of(classifiers.tree_fit(spark, tables))
 
     for node_id, depth, slot, threshold, n_pages, n_positive, prediction in nodes:
         here = reaching.pop(node_id)

@@ -2,16 +2,19 @@ from dataclasses import replace
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
 from tallyfit.jobs.classify import LOGISTIC, LOGISTIC_CHOICES, TREE, TREE_CHOICES, classify_pages
+from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.logistic import DescentSettings, LogisticModel
 from tallyfit.operators.page_classifier import CLASS_NAMES, PageClassifier
-from tallyfit.operators.tuning import Outcome, best_trial, tune
+from tallyfit.operators.tuning import Outcome, best_trial, evaluate, tune
 from tallyfit.plans import classifiers, features, inputs
 from tallyfit.sources.output_tables import SnapshotTable
 from tallyfit.sources.quarantine import read_quarantine
-from tests.support import rows_of
+from tests.awkward import CATEGORIES, page_line
+from tests.support import examples_of, numbered, rows_of, write_tables
 
 
 def mean_true_rate(row):
@@ -92,3 +95,27 @@ def test_job_classifies_every_page_and_saves_a_classifier_that_agrees(spark, awk
     shared_columns = [*method.grid[0]._fields, "test_auc"]
     assert rows_of(predictions.select(shared_columns).distinct()) == rows_of(winner.select(shared_columns))
     assert rows_of(read_quarantine(spark, f"{tmp_path}/quarantine")) == rows_of(labelled.rejects().union(new.rejects()))
+
+
+@pytest.mark.parametrize("job", [classifiers.tree_classify_job, classifiers.logistic_classify_job])
+def test_full_jobs_recover_a_planted_rule_on_new_pages(spark, tmp_path, job):
+    def page_file(labelled):
+        """Made-up pages whose first numeric reveals the class that their url names, and two malformed lines."""
+        pages = [
+            page_line(CLASS_NAMES[n % 2], CATEGORIES[n % 7], f"{n % 2 + n / 1000}", label=n % 2 if labelled else None)
+            for n in range(300)
+        ]
+        return numbered(["header", None, "short\tline", *pages])
+
+    tables = write_tables(tmp_path, {"labelled_page_lines": page_file(True), "unlabelled_page_lines": page_file(False)})
+    predictions = job(spark, tables).collect()
+
+    assert len(predictions) == 300
+    assert sum(page.class_name == page.url for page in predictions) >= 285
+
+
+def test_models_too_large_for_one_broadcast_are_evaluated_in_parts(spark, configure):
+    examples = examples_of(spark, [[1], [-1], [2]], [1, 0, 0]).withColumn("split", F.lit("test"))
+    models = [LogisticModel([weight], 1) for weight in (1.0, -1.0, 0.0)]
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert [outcome.auc for outcome in evaluate(models, examples, ["test"])["test"]] == [0.75, 0.25, 0.5]

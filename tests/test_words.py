@@ -8,7 +8,7 @@ from tallyfit.functions.text import lines_of, words_of
 from tallyfit.jobs.word_count import count_text_files, merge_delivery
 from tallyfit.plans import words, words_sql
 from tallyfit.sources.saved_counts import read_counts, write_counts
-from tests.support import rows_of, run_sql
+from tests.support import on_tables, rows_of, run_sql
 
 
 def apply_to_each(spark, function, texts):
@@ -101,9 +101,8 @@ def test_a_delivery_is_merged_only_once(spark, tmp_path):
         merge_delivery(delivery, saved, merged, name="another")
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
-def test_vocabulary_estimates_are_close(spark, request, tables):
-    tables = request.getfixturevalue(tables)
+@on_tables("small", "awkward")
+def test_vocabulary_estimates_are_close(spark, tables):
     occurrences = rows_of(run_sql(f"SELECT file_name, word FROM {words_sql.words_in('text_lines')}", tables))
     files = rows_of(run_sql("SELECT DISTINCT file_name FROM text_lines", tables))
 
@@ -118,11 +117,12 @@ def test_vocabulary_estimates_are_close(spark, request, tables):
 
 
 @pytest.mark.usefixtures("any_merge_tree")
-def test_frequent_words_are_all_found_and_rare_ones_never(spark, large_tables):
-    counts = Counter(dict(rows_of(run_sql(words_sql.WORD_COUNTS, large_tables))))
+@on_tables("large", "awkward")
+def test_frequent_words_are_all_found_and_rare_ones_never(spark, tables):
+    counts = Counter(dict(rows_of(run_sql(words_sql.WORD_COUNTS, tables))))
     total = counts.total()
 
-    reported = rows_of(words.approx_frequent_words(spark, large_tables))
+    reported = rows_of(words.approx_frequent_words(spark, tables))
 
     assert {word for word, count in counts.items() if count >= 0.001 * total} <= {row[0] for row in reported}
     for word, estimate, n_words in reported:

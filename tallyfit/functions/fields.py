@@ -42,9 +42,8 @@ def to_integer(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """A finite decimal number with an optional exponent as a double, otherwise null."""
-    number = F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    """A decimal number with an optional exponent as a double, otherwise null. It may overflow to infinity."""
+    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
 
 
 def zero_if_missing(text: Column) -> Column:

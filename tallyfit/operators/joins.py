@@ -31,12 +31,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if _size_in_bytes(table) <= broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    is_hot = _hot_key_test(rows, keys)
+    is_hot = _hot_key_test(rows, [F.col(key).try_cast(table.schema[key].dataType) for key in keys])
     hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return hot_rows.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
-def _hot_key_test(rows: DataFrame, keys: list[str]) -> Column:
+def _hot_key_test(rows: DataFrame, keys: list[Column]) -> Column:
     """True for the hot keys. It compares hashes, so that null keys can be hot and the test is never null."""
     key = F.xxhash64(*keys)
     commonest = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().orderBy(F.desc("count")).take(N_HOT_KEYS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.frames import with_computed
-from tallyfit.functions.fields import drop_trailing_fields, split_fields, to_integer, to_number
+from tallyfit.functions.fields import drop_trailing_fields, is_finite, split_fields, to_integer, to_number
 from tallyfit.sources.parsed import RECORD, ParsedLines, is_blank
 from tallyfit.sources.text_files import read_numbered_lines
 
@@ -25,7 +25,7 @@ def parse_ratings(lines: DataFrame) -> ParsedLines:
         F.when(is_blank(line), "blank")
         .when(F.size(fields) < 3, "field_count")
         .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-        .when(F.isnull("rating"), "bad_number")
+        .when(F.isnull("rating") | ~is_finite(F.col("rating")), "bad_number")
         .otherwise(RECORD)
     )
     return ParsedLines("rating_lines", typed.withColumn("status", status), ("user_id", "movie_id", "rating"))

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +15,9 @@ KEPT_SNAPSHOTS = 10
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a query changes session settings for a moment, so jobs in different threads take turns.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """One or more streaming queries whose checkpoints and tables all lie below ``folder``.
@@ -45,7 +48,7 @@ class StreamJob(ABC):
         with ExitStack() as stack:
             queries = []
             for name, writer in self.writers(rows).items():
-                with _state_defaults(rows.sparkSession):
+                with _STARTING, _state_defaults(rows.sparkSession):
                     query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 stack.callback(query.stop)
                 queries.append(query)

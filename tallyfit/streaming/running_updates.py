@@ -61,16 +61,8 @@ class RunningUpdates(StreamJob):
                 return
             previous = self.totals.read(before=batch_id)
             opening, steps = previous, added.withColumn("step", F.col("added"))
-
-            # Lines that are older than some already counted also raise those later totals. The later
-            # steps are then taken back, and taken again behind the new ones.
             if (later := self._updates_after(first_interval, batch_id)) is not None:
-                opening = _add_to_totals(previous, later.withColumn("added", -F.col("added")))
-                steps = (
-                    steps.union(later.select("batch_start", "word", F.lit(0), "added"))
-                    .groupBy("batch_start", "word")
-                    .agg(F.sum("added").alias("added"), F.sum("step").alias("step"))
-                )
+                opening, steps = _rewind(opening, steps, later)
 
             rise = F.sum("step").over(Window.partitionBy("word").orderBy("batch_start"))
             updates = steps.join(opening, "word", "left").select(
@@ -127,18 +119,36 @@ class LeadingWords(RunningUpdates):
             .select(F.timestamp_seconds("end").alias("batch_end"), F.col("rank").cast("int"), "word", "count")
         )
         self.previews.append(lists, batch_id)
+        self._show_newest(batch_id)
 
+    def _show_newest(self, batch_id: int) -> None:
         newest = self.previews.read_batch(batch_id).orderBy(F.desc("batch_end"), "rank").take(self.n)
         shown = (f"({row.word},{row['count']})" for row in newest if row.batch_end == newest[0].batch_end)
         log.info("after batch %d: %s", batch_id, " ".join(shown))
 
 
+def _rewind(totals: DataFrame, steps: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take ``later`` updates back out of the totals and queue them behind the new steps.
+
+    Lines that arrive out of order thereby raise the totals of all intervals after their own. The repeated
+    steps have nothing ``added``, as their occurrences are on record already.
+    """
+    repeated = later.select("batch_start", "word", F.col("added").alias("step")).withColumn("added", F.lit(0))
+    all_steps = (
+        steps.unionByName(repeated)
+        .groupBy("batch_start", "word")
+        .agg(F.sum("added").alias("added"), F.sum("step").alias("step"))
+    )
+    return _add_to_totals(totals, later.withColumn("added", -F.col("added"))), all_steps
+
+
 def _add_to_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     additions = changes.where(F.isnotnull("word")).select("word", F.col("added").alias("total"))
     return totals.unionByName(additions).groupBy("word").agg(F.sum("total").alias("total")).where("total > 0")
 
 
 def _carry_forward(leaders: dict[str, int], n: int, batches: Batches) -> Batches:
+    """From the opening leaders and each interval's contenders, in time order, the leaders after each interval."""
     contenders = (row for batch in batches for row in batch.to_pylist())
     for end, rows in groupby(contenders, key=itemgetter("end")):
         totals = leaders | {row["word"]: row["count"] for row in rows if row["word"] is not None}

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,6 +59,34 @@ def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture
+def result(request, running_queries):
+    """The rows that the test's ``query`` gives on its ``tables``, as an Arrow table."""
+    return running_queries[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Runs the queries of a module's tests side by side. On small tables they spend most of their time waiting."""
+
+    def run(query, tables):
+        return query(spark, tables).toArrow()
+
+    cases = {
+        test: test.callspec.params
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    }
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(run, case["query"], request.getfixturevalue(f"{case['tables']}_tables"))
+        for test, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+    assert not spark.streams.active, "a query left a stream running"
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty(), "a query left data cached"
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

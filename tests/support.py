@@ -72,10 +72,10 @@ def rows_of(result):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(frame, sql, tables_dir):
+def assert_matches_sql(result, sql, tables_dir):
     expected = run_sql(sql, tables_dir)
-    assert frame.columns == expected.column_names
-    assert_close_rows(rows_of(frame), rows_of(expected))
+    assert result.schema.names == expected.schema.names
+    assert_close_rows(rows_of(result), rows_of(expected))
 
 
 def assert_close_rows(actual, expected):

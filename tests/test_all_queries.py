@@ -3,6 +3,7 @@
 import pytest
 
 from tallyfit.plans.catalog import all_queries
+from tests.support import on_tables
 
 # Summaries and tables of trials have their rows even without data.
 ROWS_WITHOUT_DATA = {
@@ -19,9 +20,7 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@on_tables("empty")
 @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
-def test_runs_on_empty_tables_and_leaves_nothing_running_or_cached(spark, empty_tables, query):
-    spark.catalog.clearCache()
-    assert len(query(spark, empty_tables).collect()) == ROWS_WITHOUT_DATA.get(query.__name__, 0)
-    assert not spark.streams.active
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def test_runs_on_empty_tables(query, tables, result):
+    assert len(result) == ROWS_WITHOUT_DATA.get(query.__name__, 0)

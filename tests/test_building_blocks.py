@@ -37,7 +37,7 @@ def assert_usual_shares(names):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
 def test_lookup_equals_a_plain_join(spark, configure, how, broadcast_bytes):
     configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
-    rows, table = skewed_rows(spark), spark.range(1, 20_000, 2).selectExpr("id AS key", "string(id) AS value")
+    rows, table = skewed_rows(spark), spark.range(1, 20_000, 2).selectExpr("int(id) AS key", "string(id) AS value")
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 

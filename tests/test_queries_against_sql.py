@@ -18,7 +18,7 @@ from tallyfit.plans import (
     words,
     words_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, on_tables
 
 CASES = [
     (words.read_text_lines, words_sql.DOCUMENT_LINES),
@@ -68,14 +68,9 @@ CASES = [
     (scoring.rmse_by_movie, scoring_sql.ERROR_BY_MOVIE),
     (recommender.rating_stats, recommender_sql.RATING_COUNTS),
 ]
-each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
 
-@each_case
-def test_on_generated_tables(spark, tiny_tables, query, sql):
-    assert_matches_sql(query(spark, tiny_tables), sql, tiny_tables)
-
-
-@each_case
-def test_on_awkward_tables(spark, awkward_tables, query, sql):
-    assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
+@on_tables("tiny", "awkward")
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+def test_matches_sql(query, sql, tables, result):
+    assert_matches_sql(result, sql, tables)

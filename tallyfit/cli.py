@@ -6,29 +6,36 @@ import signal
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.jobs import classify, recommend
 from tallyfit.jobs.socket_word_count import count_received_words
 from tallyfit.jobs.word_count import count_text_files, merge_delivery
 from tallyfit.operators.als import AlsSettings
+from tallyfit.operators.factor_model import FactorModel
+from tallyfit.operators.page_classifier import PageClassifier
 from tallyfit.operators.tuning import settings_grid
 from tallyfit.plans.catalog import all_queries
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.pages import N_NUMERICS, parse_pages
 from tallyfit.sources.parsed import MalformedLineError
 from tallyfit.sources.ratings import parse_ratings
+from tallyfit.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 from tallyfit.sources.text_files import UTF8, read_lines, read_numbered_lines
 from tallyfit.sources.titles import parse_titles
 from tallyfit.storage import scratch_path
 from tallyfit.streaming import tcp
 from tallyfit.streaming.job import BATCH_SECONDS, StreamJob
+from tallyfit.streaming.landing import LandLines
 from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.running_updates import LeadingWords, RunningUpdates
+from tallyfit.streaming.scoring import ClassifyPages, RatingErrorMonitor
 from tallyfit.streaming.sources import parquet_stream, text_stream
-from tallyfit.streaming.window_counts import SLIDE_SECONDS, WINDOW_SECONDS, WindowCount
+from tallyfit.streaming.window_counts import SLIDE_SECONDS, WINDOW_SECONDS, SendingTimeWindowCount, WindowCount
 
 log = logging.getLogger("tallyfit")
 
@@ -36,6 +43,13 @@ Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
 
 _STREAM_FORMATS = {"text": text_stream, "feed": parquet_stream}
+_FEED_JOBS = {
+    "land": LandLines,
+    "totals-without-resends": partial(RunningWordCount, skip_resends=True),
+    "updates": RunningUpdates,
+    "leaders": LeadingWords,
+    "sending-time-windows": SendingTimeWindowCount,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -89,10 +103,16 @@ def _add_streaming_commands(commands: Commands) -> None:
     socket.add_argument("port", type=int, help="its TCP port")
     socket.add_argument("folder", help="for received lines, checkpoints and output")
 
+    feed = _add_command(commands, "stream-feed", _stream_feed, **paths)
+    feed.add_argument("job", choices=_FEED_JOBS, help="what to make of the feed")
+    pages = _add_command(commands, "stream-classify", _stream_classify, **paths, classifier="a saved classifier")
+    errors = _add_command(commands, "stream-rating-error", _stream_rating_error, **paths, model="a saved factor model")
+
     for stream in (running, windows):
         stream.add_argument("--format", choices=_STREAM_FORMATS, default="text", help="text files or a Parquet feed")
-        stream.add_argument("--once", action="store_true", help="count the files that are there, then stop")
-    for stream in (running, windows, socket):
+    for stream in (running, windows, feed, pages, errors):
+        stream.add_argument("--once", action="store_true", help="work through the files that are there, then stop")
+    for stream in (running, windows, feed, pages, errors, socket):
         stream.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between batches")
 
 
@@ -167,18 +187,36 @@ def _merge_counts(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_word_count(spark: SparkSession, arguments: Arguments) -> None:
     """Keep running word totals over the files that appear in a folder."""
-    _follow_folder(RunningWordCount(spark, arguments.folder), arguments)
+    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
+    _follow(lines, RunningWordCount(spark, arguments.folder), arguments)
 
 
 def _stream_window_count(spark: SparkSession, arguments: Arguments) -> None:
     """Count words in sliding windows over the files that appear in a folder."""
-    _follow_folder(WindowCount(spark, arguments.folder, arguments.length, arguments.slide), arguments)
+    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
+    _follow(lines, WindowCount(spark, arguments.folder, arguments.length, arguments.slide), arguments)
+
+
+def _stream_feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Land or count a Parquet feed of lines that have senders and times."""
+    _follow(parquet_stream(spark, arguments.input), _FEED_JOBS[arguments.job](spark, arguments.folder), arguments)
+
+
+def _stream_classify(spark: SparkSession, arguments: Arguments) -> None:
+    """Classify the numbered page lines in arriving Parquet files."""
+    job = ClassifyPages(spark, arguments.folder, PageClassifier.load(spark, arguments.classifier))
+    _follow(parquet_stream(spark, arguments.input, LINES_SCHEMA), job, arguments)
+
+
+def _stream_rating_error(spark: SparkSession, arguments: Arguments) -> None:
+    """Track a factor model's daily error on the ratings in arriving Parquet files."""
+    job = RatingErrorMonitor(spark, arguments.folder, FactorModel.load(spark, arguments.model))
+    _follow(parquet_stream(spark, arguments.input, RATINGS_SCHEMA), job, arguments)
 
 
-def _follow_folder(job: StreamJob, arguments: Arguments) -> None:
-    lines = _STREAM_FORMATS[arguments.format](job.spark, arguments.input)
+def _follow(rows: DataFrame, job: StreamJob, arguments: Arguments) -> None:
     with _stop_on_signal() as stop:
-        job.run(lines, None if arguments.once else arguments.every, stop)
+        job.run(rows, None if arguments.once else arguments.every, stop)
 
 
 def _socket_word_count(spark: SparkSession, arguments: Arguments) -> None:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyfit.frames import cached, parallelism
@@ -133,32 +134,31 @@ def _iterate(
     bounds = np.linspace(0, len(movie_counts), n_shards + 1).astype(int)
     shard_rows = [slice(first, end) for first, end in zip(bounds, bounds[1:])]
 
+    def no_equations(n_movies: int) -> list[np.ndarray]:
+        return [np.zeros((n_movies, packed_size(run.rank))) for run in runs]
+
     def sum_movie_equations(batches: Batches) -> Batches:
-        totals = [np.zeros((len(movie_counts), packed_size(run.rank))) for run in runs]
+        totals, is_rated = no_equations(len(movie_counts)), np.zeros(len(movie_counts), dtype=bool)
         for block in map(_Block._make, unpack(batches)):
+            is_rated[block.movie_rows] = True
             for run, vectors, total in zip(runs, shared_vectors.value, totals):
                 total[block.movie_rows] += sum_equations(block.by_movie, block.solve_users(vectors, run.penalty))
         for shard, rows in enumerate(shard_rows):
-            yield pack((shard, [total[rows] for total in totals]), shard=np.int32(shard))
+            rated = np.flatnonzero(is_rated[rows])
+            yield pack((rated, [total[rows][rated] for total in totals]), shard=np.int32(shard))
 
     def solve_shard(batches: Batches) -> Batches:
-        pieces = unpack(batches)
-        shard, totals = next(pieces, (None, []))
-        for _, parts in pieces:
-            totals = [total + part for total, part in zip(totals, parts)]
-        if shard is not None:
-            counts = movie_counts[shard_rows[shard]]
-            yield pack((shard, [solve(total, run.rank, run.penalty * counts) for run, total in zip(runs, totals)]))
+        counts = movie_counts[shard_rows[TaskContext.get().partitionId()]]
+        totals = no_equations(len(counts))
+        for rated, parts in unpack(batches):
+            for total, part in zip(totals, parts):
+                total[rated] += part
+        yield pack([solve(total, run.rank, run.penalty * counts) for run, total in zip(runs, totals)])
 
     equations = blocks.mapInArrow(sum_movie_equations, "shard int, block binary")
-    solutions = collect_blocks(equations.repartitionById(n_shards, "shard").mapInArrow(solve_shard, BLOCK_SCHEMA))
+    shards = collect_blocks(equations.repartitionById(n_shards, "shard").mapInArrow(solve_shard, BLOCK_SCHEMA))
     shared_vectors.destroy()
-
-    next_vectors = [np.empty_like(vectors) for vectors in movie_vectors]
-    for shard, parts in solutions:
-        for vectors, part in zip(next_vectors, parts):
-            vectors[shard_rows[shard]] = part
-    return next_vectors
+    return [np.concatenate(parts) for parts in zip(*shards)]
 
 
 def _user_table(blocks: DataFrame, inputs: dict[str, tuple[np.ndarray, float]]) -> DataFrame:
@@ -179,7 +179,7 @@ def _equation_bytes(n_movies: int, runs: Sequence[Run]) -> int:
 
 
 def _task_count(n_ratings: int, cores: int) -> int:
-    """Every task ships a full set of movie equations, so tasks are kept as large as memory comfortably allows."""
+    """A task ships equations for every movie that it meets, so few large tasks shuffle less than many small ones."""
     return max(min(n_ratings // MIN_RATINGS_PER_TASK, cores), math.ceil(n_ratings / MAX_RATINGS_PER_TASK), 2)
 
 

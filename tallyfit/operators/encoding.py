@@ -52,6 +52,11 @@ class PageEncoder:
         stds = [np.sqrt(summaries.counts * (1 - shares) / divisor), np.sqrt(numeric_squares / divisor) * units]
         return cls(summaries.categories, np.concatenate(means).tolist(), np.concatenate(stds).tolist(), n_pages)
 
+    @property
+    def n_numerics(self) -> int:
+        """How many numerics the fitted pages had; 0 if there were no pages."""
+        return len(self.means) - len(self.categories)
+
     def encode(self, pages: DataFrame, scaled: bool = False, strict: bool = False) -> DataFrame:
         """Add ``known_category`` and ``features``, row by row, so ``pages`` may be a stream.
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from tallyfit.frames import cached, local_frame, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.functions.vectors import constant_array, dot, sigmoid
-from tallyfit.operators.blocks import Batches, as_matrix, pack, sum_over_blocks
+from tallyfit.operators.blocks import Batches, Compressed, as_matrix, compress, decompress, pack, sum_over_blocks
 
 # A descent stops after an update shorter than this share of the weights' length, or of 1 if that is more.
 TOLERANCE = 0.001
 
-MIN_BYTES_PER_TASK = 2 << 20
+MIN_VALUES_PER_TASK = 250_000
 
 
 class DescentSettings(NamedTuple):
@@ -128,7 +128,7 @@ class _Descent:
 
 
 # The sampling keys, labels and feature matrix of some thousand examples.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Block = tuple[np.ndarray, np.ndarray, Compressed]
 
 
 class _ExampleBlocks(NamedTuple):
@@ -145,10 +145,10 @@ class _ExampleBlocks(NamedTuple):
 @contextmanager
 def _cached_as_blocks(examples: DataFrame, seed: int) -> Iterator[_ExampleBlocks]:
     keyed = examples.select(F.xxhash64(F.lit(f"batches {seed}"), "line_id").alias("key"), "label", "features")
-    with cached(keyed.mapInArrow(_to_blocks, "n_slots int, block binary")) as blocks:
-        n_slots, n_bytes = blocks.agg(F.max("n_slots"), F.sum(F.length("block"))).first()
-        # A pass does little work per byte, so it is run as few tasks as keep the cluster busy.
-        n_tasks = min(math.ceil((n_bytes or 1) / MIN_BYTES_PER_TASK), 4 * parallelism(blocks))
+    with cached(keyed.mapInArrow(_to_blocks, "n_slots int, n_values bigint, block binary")) as blocks:
+        n_slots, n_values = blocks.agg(F.max("n_slots"), F.sum("n_values")).first()
+        # A pass does little work per value, so it is run as few tasks as keep the cluster busy.
+        n_tasks = min(math.ceil((n_values or 1) / MIN_VALUES_PER_TASK), 4 * parallelism(blocks))
         yield _ExampleBlocks(blocks.coalesce(n_tasks), n_tasks, n_slots or 0)
 
 
@@ -156,7 +156,8 @@ def _to_blocks(batches: Batches) -> Batches:
     for batch in batches:
         keys, labels = batch["key"].to_numpy().view(np.uint64), batch["label"].to_numpy().astype(np.int8)
         features = as_matrix(batch["features"])
-        yield pack((keys, labels, features), n_slots=np.int32(features.shape[1]))
+        block = keys, labels, compress(features)
+        yield pack(block, n_slots=np.int32(features.shape[1]), n_values=np.int64(features.size))
 
 
 def _descend(blocks: _ExampleBlocks, grid: Sequence[DescentSettings]) -> list[_Descent]:
@@ -176,7 +177,8 @@ def _descend(blocks: _ExampleBlocks, grid: Sequence[DescentSettings]) -> list[_D
 
 def _gradient_sums(weights: np.ndarray, fractions: np.ndarray, iteration: int, block: _Block) -> np.ndarray:
     """One row per descent: the gradient summed over its sample of the block, then the sample's size."""
-    keys, labels, features = block
+    keys, labels, compressed = block
+    features = decompress(compressed)
     sampled = _draws(keys, iteration) < fractions[:, None]
     with np.errstate(over="ignore"):
         probabilities = 1.0 / (1.0 + np.exp(-weights @ features.T))
@@ -185,8 +187,8 @@ def _gradient_sums(weights: np.ndarray, fractions: np.ndarray, iteration: int, b
 
 def _loss_sums(weights: np.ndarray, block: _Block) -> np.ndarray:
     """The block's summed loss under each row of weights, then its number of examples."""
-    _, labels, features = block
-    margins = weights @ features.T
+    _, labels, compressed = block
+    margins = weights @ decompress(compressed).T
     return np.append((np.logaddexp(0.0, margins) - labels * margins).sum(axis=1), len(labels))
 
 

@@ -20,16 +20,16 @@ class ClassifyPages(StreamJob):
     Classes are appended to the table ``predictions`` and malformed lines to the table ``rejects``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, classifier: PageClassifier, n_numerics: int = N_NUMERICS):
+    def __init__(self, spark: SparkSession, folder: str, classifier: PageClassifier):
         super().__init__(spark, folder)
-        self.classifier, self.n_numerics = classifier, n_numerics
+        self.classifier = classifier
         self.rejects = BatchTable(spark, f"{folder}/rejects", quarantine.SCHEMA)
         self.predictions = BatchTable(
             spark, f"{folder}/predictions", "line_id bigint, url string, prediction int, class_name string"
         )
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        pages = parse_pages(rows, labelled=False, n_numerics=self.n_numerics)
+        pages = parse_pages(rows, labelled=False, n_numerics=self.classifier.encoder.n_numerics or N_NUMERICS)
         classified = self.classifier.classify(pages.records()).drop("probability")
         return {
             "predictions": classified.writeStream.foreachBatch(self.predictions.append),

@@ -6,11 +6,14 @@ import pytest
 
 from tallyfit.cli import main
 from tallyfit.operators.factor_model import FactorModel
+from tallyfit.plans.streams_sql import MESSAGE_WORD_COUNTS
 from tallyfit.sources.output_tables import SnapshotTable
 from tallyfit.sources.saved_counts import read_counts
+from tallyfit.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA
 from tallyfit.streaming.running_counts import RunningWordCount
 from tallyfit.streaming.window_counts import WindowCount
-from tests.support import rows_of, write_files
+from tests.awkward import TABLES
+from tests.support import assert_matches_sql, at, numbered, rows_of, write_files, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +46,13 @@ def test_streaming_from_text_files(spark, tmp_path, caplog):
     assert rows_of(WindowCount(spark, f"{tmp_path}/windows").result().select("word", "count")) == expected
 
 
+def test_a_landed_feed_can_be_streamed_again(spark, awkward_tables, tmp_path):
+    write_parquet(tmp_path / "inbox" / "feed.parquet", TABLES["feed_lines"], FEED_SCHEMA)
+    assert main(["stream-feed", f"{tmp_path}/inbox", f"{tmp_path}/a", "land", "--once"]) == 0
+    assert main(["stream-feed", f"{tmp_path}/a/lines", f"{tmp_path}/b", "totals-without-resends", "--once"]) == 0
+    assert_matches_sql(RunningWordCount(spark, f"{tmp_path}/b").result(), MESSAGE_WORD_COUNTS, awkward_tables)
+
+
 @pytest.mark.parametrize(("mode", "first_row"), [("1", ["1", "3", "10", "Ten"]), ("2", ["1", "3", "NULL", "10"])])
 def test_recommending(tmp_path, rating_files, capsys, caplog, mode, first_row):
     titles = write_files(tmp_path / "titles", {"a.txt": "10|Ten"})
@@ -53,13 +63,18 @@ def test_recommending(tmp_path, rating_files, capsys, caplog, mode, first_row):
     assert "100 ratings by 10 users of 10 movies" in caplog.text
 
 
-def test_tuning_the_recommender(spark, tmp_path, rating_files):
+def test_tuning_and_monitoring_the_recommender(spark, tmp_path, rating_files):
     command = ["tune-recommender", rating_files, f"{tmp_path}/out", "--factor-rank", "2", "--iterations", "3"]
     assert main([*command, "--strict"]) == 1
     assert main([*command, "--penalty", "5", "0.01"]) == 0
     assert SnapshotTable(spark, f"{tmp_path}/out/trials").read().where("best").first().penalty == 0.01
     assert FactorModel.load(spark, f"{tmp_path}/out/model").rank == 2
 
+    write_parquet(tmp_path / "inbox" / "new.parquet", [(5, 6, 1.5, at(0)), (99, 6, 1.0, at(0))], RATINGS_SCHEMA)
+    assert main(["stream-rating-error", f"{tmp_path}/inbox", f"{tmp_path}/job", f"{tmp_path}/out/model", "--once"]) == 0
+    day = SnapshotTable(spark, f"{tmp_path}/job/days").read().first()
+    assert (day.n_ratings, day.n_matched) == (2, 1) and day.rmse < 0.2
+
 
 @pytest.mark.parametrize(
     "command",
@@ -80,6 +95,11 @@ def test_classifying(spark, tmp_path, caplog, command):
     assert rows_of(predictions) == [("high", "evergreen", 1.0), ("low", "ephemeral", 1.0)]
     assert "200 labelled pages" in caplog.text and "low ephemeral" in caplog.text
 
+    write_parquet(tmp_path / "inbox" / "new.parquet", numbered(["header", "late\t\t\tnews\t10\t0.5"]), LINES_SCHEMA)
+    paths = [f"{tmp_path}/{name}" for name in ("inbox", "job", "out/classifier")]
+    assert main(["stream-classify", *paths, "--once"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/predictions")) == [(2, "late", 1, "evergreen", 0)]
+
 
 def test_running_a_query_by_name(spark, awkward_tables, tmp_path, capsys):
     assert main(["query", "unseen_categories", awkward_tables, "--output", str(tmp_path)]) == 0

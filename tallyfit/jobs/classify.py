@@ -19,6 +19,7 @@ from tallyfit.sources.parsed import ParsedLines
 
 log = logging.getLogger(__name__)
 
+# How many predictions are logged, for a spot check.
 N_SHOWN_PREDICTIONS = 20
 
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
 from tallyfit.functions.vectors import short_dot
 from tallyfit.operators import als_blocks
-from tallyfit.operators.factor_model import FactorModel
+from tallyfit.operators.factor_model import FactorModel, vector_length
 from tallyfit.operators.joins import broadcast_limit, lookup
 from tallyfit.operators.least_squares import solve_side
-from tallyfit.operators.ratings import MOVIE, USER, rated_pairs
+from tallyfit.operators.ratings import MOVIE, USER, rated_pairs, usable
 from tallyfit.storage import checkpointed
 
 # Random starts are small and positive. Ratings have a positive mean, and mixed signs converge more slowly.
@@ -71,7 +71,7 @@ class FactorModels:
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, seed: int = DEFAULT_SEED) -> FactorModel:
-    """Fit one model to usable ratings from a random start."""
+    """Fit one model from a random start. Rows without both ids and a finite rating are left out."""
     return fit_als_grid(ratings, {"fitted": settings}, seed).model("fitted")
 
 
@@ -81,6 +81,7 @@ def fit_als_grid(ratings: DataFrame, grid: Mapping[str, AlsSettings], seed: int
     Each model equals what ``fit_als`` gives for its entry. Settings that differ only in their number of
     iterations are stops along the same run.
     """
+    ratings = _cleaned(ratings)
     coordinates = F.sequence(F.lit(1), F.lit(max(settings.factor_rank for settings in grid.values())))
     start = F.transform(coordinates, lambda coordinate: START_SCALE * uniform_draw(seed, coordinate, MOVIE))
     return _alternate(ratings, _rated_movies(ratings).withColumn("features", start), grid)
@@ -90,8 +91,7 @@ def refresh_als(
     ratings: DataFrame, movie_vectors: DataFrame, iterations: int = 10, penalty: float = 0.1
 ) -> FactorModel:
     """Fit from stored ``movie_id, features`` instead of a random start. Ratings of other movies are left out."""
-    any_movie = movie_vectors.select(F.size("features")).first()
-    settings = AlsSettings(any_movie[0] if any_movie else 1, iterations, penalty)
+    ratings, settings = _cleaned(ratings), AlsSettings(vector_length(movie_vectors), iterations, penalty)
     kept = lookup(ratings, movie_vectors.select(MOVIE), [MOVIE], "semi")
     start = _rated_movies(ratings).join(movie_vectors.select(MOVIE, "features"), MOVIE)
     return _alternate(kept, start, {"fitted": settings}).model("fitted")
@@ -99,10 +99,15 @@ def refresh_als(
 
 def fold_in_users(model: FactorModel, ratings: DataFrame, penalty: float = 0.1) -> DataFrame:
     """Vectors for the users that ``model`` does not know, from their ratings of movies that it knows."""
-    newcomers = lookup(ratings, model.users.select(USER), [USER], "anti")
+    newcomers = lookup(_cleaned(ratings), model.users.select(USER), [USER], "anti")
     return solve_side(rated_pairs(newcomers), USER, model.movies, model.rank, penalty)
 
 
+def _cleaned(ratings: DataFrame) -> DataFrame:
+    types = {USER: "bigint", MOVIE: "bigint", "rating": "double"}
+    return usable(ratings.select(*(F.col(name).cast(to) for name, to in types.items())))
+
+
 def _rated_movies(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(MOVIE).agg(F.count("*").alias("n_ratings"))
 

@@ -28,8 +28,7 @@ class FactorModel:
     @classmethod
     def from_tables(cls, users: DataFrame, movies: DataFrame) -> Self:
         """A model from tables of vectors that were fitted elsewhere."""
-        any_movie = movies.select(F.size("features")).first()
-        return cls(users.select(USER, "features"), movies.select(MOVIE, "features"), any_movie[0] if any_movie else 1)
+        return cls(users.select(USER, "features"), movies.select(MOVIE, "features"), vector_length(movies))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -115,6 +114,12 @@ class FactorModel:
         return leading_rows(scored, [-F.col("score"), candidate_key], n if subject else 0, numbered_as="rank")
 
 
+def vector_length(vectors: DataFrame) -> int:
+    """The length of the ``features`` in a table. Without rows any length would do, and 1 is returned."""
+    any_row = vectors.select(F.size("features")).first()
+    return any_row[0] if any_row else 1
+
+
 def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Insert each movie's ``title`` after ``movie_id``. A movie without one keeps its row, with null."""
     columns = list(rows.columns)

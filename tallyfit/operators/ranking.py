@@ -43,7 +43,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataF
 
     members = tiling.place(queries, _Role.QUERY).unionByName(tiling.place(candidates, _Role.CANDIDATE))
     if barred is not None:
-        pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").dropna()
+        pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").where(F.isnotnull("query"))
         pairs = lookup(pairs, candidates.select("candidate"), ["candidate"], "semi").distinct()
         members = members.unionByName(tiling.place(pairs, _Role.BARRED_PAIR))
 

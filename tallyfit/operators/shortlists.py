@@ -44,8 +44,8 @@ def approx_top_matches(
     def match(batches: Batches) -> Batches:
         return (_Shortlists(*shared.value).match(batch[0].to_numpy(), as_matrix(batch[1]), n) for batch in batches)
 
-    matches = spread(queries.select(query_id, "features"), query_id).mapInArrow(match, MATCH_SCHEMA)
-    return matches.toDF(query_id, "rank", candidate_id, "score")
+    vectors = spread(queries.select(F.col(query_id).cast("bigint"), "features"), query_id)
+    return vectors.mapInArrow(match, MATCH_SCHEMA).toDF(query_id, "rank", candidate_id, "score")
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def _build_index(pivots: np.ndarray, candidates: DataFrame, length: int) -> _Sho
     lengths = np.linalg.norm(pivots, axis=1, keepdims=True)
     return _Shortlists(
         pivots / np.where(lengths > 0, lengths, 1.0),
-        lists[candidate_id].to_numpy().reshape(len(pivots), length),
+        lists[candidate_id].to_numpy().astype(np.int64).reshape(len(pivots), length),
         as_matrix(lists["features"]).reshape(len(pivots), length, -1),
     )
 

@@ -77,8 +77,8 @@ def estimate_vocabulary(lines: DataFrame, by: str) -> DataFrame:
 def estimate_frequent_words(lines: DataFrame, share: float) -> DataFrame:
     """The words that make up ``share`` of the text or more, as ``word, approx_count, n_words``.
 
-    One pass feeds a Misra-Gries sketch of ``16 / share`` counters, whose counts are certain to be off
-    by less than a quarter of ``share``. Reporting from three quarters of ``share`` upward therefore
+    One pass feeds a Misra-Gries sketch of ``16 / share`` counters, whose counts are off by less than
+    a quarter of ``share`` of the text. Reporting from three quarters of ``share`` upward therefore
     misses no frequent word and admits none below half of it.
     """
     if not 0 < share <= 1:

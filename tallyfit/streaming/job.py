@@ -8,6 +8,7 @@ from threading import Event, Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# The default length of a micro-batch, and of the intervals that results are stated in.
 BATCH_SECONDS = 6
 
 # How many snapshots a running job retains, so that a reader can finish while newer ones appear.

@@ -14,6 +14,7 @@ from tallyfit.streaming.job import KEPT_SNAPSHOTS, StreamJob, drain
 
 log = logging.getLogger(__name__)
 
+# How many of the totals are logged after each batch.
 N_SHOWN_WORDS = 10
 
 

@@ -119,6 +119,13 @@ def test_a_grid_gives_the_same_models_as_single_fits(planted, configure, broadca
     assert models.rmse(planted) == (5000, pytest.approx(expected_errors))
 
 
+def test_narrow_types_and_unusable_rows_do_not_change_a_fit(spark):
+    rows, settings = [(1, 1, 4), (1, 2, 3), (2, 1, 5)], AlsSettings(2, 1, 0.1)
+    raw = local_frame(spark, [*rows, (None, 3, 1), (3, 1, None)], "user_id int, movie_id smallint, rating int")
+    clean = local_frame(spark, rows, RATING_SCHEMA)
+    assert_close_rows(rows_of(fit_als(raw, settings).vectors()), rows_of(fit_als(clean, settings).vectors()))
+
+
 def test_ratings_that_overflow_fail_the_fit_instead_of_spoiling_it(spark):
     with pytest.raises(Exception, match="exceed double precision"):
         fit_als(local_frame(spark, [(1, 1, 1e200), (2, 1, 3.0)], RATING_SCHEMA))

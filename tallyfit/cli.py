@@ -88,7 +88,7 @@ def _add_counting_commands(commands: Commands) -> None:
     merge = _add_command(
         commands, "merge-counts", _merge_counts, saved="saved counts", input="new text", output="new folder for the sum"
     )
-    merge.add_argument("--delivery", help="name by which a repeated delivery is recognised, instead of its content")
+    merge.add_argument("--delivery", help="name to recognise a repeat by, instead of its file names and content")
 
 
 def _add_streaming_commands(commands: Commands) -> None:

@@ -11,8 +11,8 @@ UTF8 = "UTF-8"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``line`` per line of the UTF-8 files at ``path``. Undecodable bytes become U+FFFD."""
-    return spark.read.text(path).select(F.make_valid_utf8("value").alias("line"))
+    """``file_name, line`` for each line of the UTF-8 files at ``path``. Undecodable bytes become U+FFFD."""
+    return spark.read.text(path).select("_metadata.file_name", F.make_valid_utf8("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:

@@ -33,6 +33,11 @@ def test_counting_and_merging(spark, tmp_path, caplog):
     assert main(["merge-counts", counts, text, f"{tmp_path}/merged"]) == 0
     assert rows_of(read_counts(spark, f"{tmp_path}/merged")) == [("a", 4), ("b", 2)]
 
+    same_text = write_files(tmp_path / "next day", {"b.txt": "a b a"})
+    assert main(["merge-counts", f"{tmp_path}/merged", text, f"{tmp_path}/repeated"]) == 0
+    assert main(["merge-counts", f"{tmp_path}/repeated", same_text, f"{tmp_path}/latest"]) == 0
+    assert rows_of(read_counts(spark, f"{tmp_path}/latest")) == [("a", 6), ("b", 3)]
+
 
 def test_streaming_from_text_files(spark, tmp_path, caplog):
     for name, text in (("1.txt", "a b a"), ("2.txt", "a")):

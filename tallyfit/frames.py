@@ -38,6 +38,11 @@ def parallelism(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that a shuffle of the frame starts with."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a table out by a unique ``key`` if it lies in so few, small files that its scan would leave cores idle.
 

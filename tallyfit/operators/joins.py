@@ -1,19 +1,22 @@
 """Joining a large, skewed frame to a table that has one row per key."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType, TimestampType
+
+from tallyfit.frames import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# The commonest keys in a sample count as hot. That decides only a row's route, never the result.
-N_HOT_KEYS = 1000
+# A key is hot if its rows in a sample would fill half a partition. That decides a row's route, never the result.
 SAMPLED_SHARE = 0.01
 
 _ROW_OVERHEAD_BYTES = 32
+_SALT = "_lookup_salt"
 
 
 def broadcast_limit(frame: DataFrame) -> int:
@@ -21,37 +24,62 @@ def broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that is unique on ``keys``; ``how`` is inner, left, semi or anti.
+class KeyedTable:
+    """A ``table`` that is unique on ``keys``. It is measured once, however often it is looked up."""
 
-    The table is measured, and broadcast if it is small. Otherwise only its rows for the hot keys are
-    broadcast, so that the many ``rows`` of those keys stay where they are and the rest shuffle evenly.
-    """
-    keys = list(keys)
-    if _size_in_bytes(table) <= broadcast_limit(table):
-        return rows.join(F.broadcast(table), keys, how)
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = table, list(keys)
 
-    is_hot = _hot_key_test(rows, [F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-    hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return hot_rows.unionByName(rows.where(~is_hot).join(table, keys, how))
+    @cached_property
+    def size_in_bytes(self) -> int:
+        sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in self.table.schema)
+        return self.table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
+    def join_to(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
+        """Join ``rows`` to the table in one pass over them; ``how`` is inner, left, semi or anti.
 
-def _hot_key_test(rows: DataFrame, keys: list[Column]) -> Column:
-    """True for the hot keys. It compares hashes, so that null keys can be hot and the test is never null."""
-    key = F.xxhash64(*keys)
-    commonest = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).count().orderBy(F.desc("count")).take(N_HOT_KEYS)
-    return key.isin([hashed for hashed, _ in commonest])
+        A small table is broadcast. Otherwise the rows of each hot key are dealt over all partitions, and only
+        that key's entry is copied to them. ``skewed=False`` says that no key is hot, which saves the search.
+        """
+        if self.size_in_bytes <= broadcast_limit(self.table):
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        if not skewed:
+            return rows.join(self.table, self.keys, how)
 
+        n_salts = shuffle_partitions(rows)
+        is_hot = _hot_key_test(rows, [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys])
+        salt = F.when(is_hot, F.pmod(_row_hash(rows), F.lit(n_salts)).cast("int")).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+        entries = self.table.withColumn(_SALT, every_salt)
+        return rows.withColumn(_SALT, salt).join(entries, [*self.keys, _SALT], how).drop(_SALT)
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_value_bytes, table.schema)])
-    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that is unique on ``keys`` and is needed only once; see ``KeyedTable``."""
+    return KeyedTable(table, keys).join_to(rows, how)
 
 
-def _value_bytes(field: StructField) -> str:
-    """SQL for the size of a text, a vector of numbers or a single number."""
-    if isinstance(field.dataType, StringType):
-        return f"8 + zeroifnull(octet_length(`{field.name}`))"
-    if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * zeroifnull(array_size(`{field.name}`))"
-    return "8"
+def _hot_key_test(rows: DataFrame, keys: list[Column]) -> Column:
+    """True for the hot keys. It compares hashes, so that null keys can be hot and the test is never null."""
+    key, most_keys = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
+    counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
+    n_sampled = commonest.pop(None, 0)
+    return key.isin([hashed for hashed, count in commonest.items() if count * most_keys >= n_sampled])
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells the rows of a key apart, and stays the same when a lost task runs again."""
+    scalar = NumericType | StringType | TimestampType
+    names = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, scalar)]
+    return F.xxhash64(F.spark_partition_id(), *names)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return 24 + F.zeroifnull(F.array_size(value)) * _value_bytes(F.get(value, 0), kind.elementType)
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    return F.lit(8)

@@ -16,9 +16,8 @@ from tallyfit.llm.character_model import BREAK, join_texts, symbols_of
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 
-# A toxic text with this many known terms is explained, and says nothing about its other words.
-HITS_THAT_EXPLAIN = 3
-NEEDED = 1
+# A toxic text that this many terms explain already counts half as a witness for a further one.
+TERMS_THAT_HALVE = 2
 
 
 def plain_letters(texts: Sequence[str]) -> pa.Array:
@@ -50,62 +49,67 @@ class LexiconLearner:
 
     def __init__(self, words: Words, is_toxic: np.ndarray):
         self._words, self._is_toxic = words, is_toxic
+        uses = np.sort(words.codes.astype(np.int64) << 32 | words.owners)
+        self._uses = [half.astype(np.int32) for half in np.divmod(uses[starts_run(uses)], 1 << 32)]
         term_words, terms = zip(*_terms_of(words.vocabulary))
         encoded = pa.concat_arrays(terms).dictionary_encode()
         self._terms = encoded.dictionary
         self._term_of_entry, self._word_of_entry = encoded.indices.to_numpy(), np.concatenate(term_words)
 
     def learn(self, is_used: np.ndarray) -> Lexicon:
-        """Cover the toxic texts greedily with the terms whose presence in them is least likely to be chance.
+        """Choose, one by one, the terms whose uses in toxic texts are least likely to be chance.
 
-        A term is judged only by the toxic texts that earlier terms have not explained, so ordinary words do not get
-        in by standing next to insults. Its weight is the share of its texts that are toxic, discounted if few.
+        A *use* is a word in a text, however often it stands there. A term is judged by the words that no earlier
+        term covers, and a toxic text counts for less the more terms explain it, so that ordinary words do not get in
+        by standing next to insults. A term's weight is the toxic share of its uses, discounted if they are few.
         """
-        is_toxic, is_clean = is_used & self._is_toxic, is_used & ~self._is_toxic
-        hits = np.zeros(len(is_used), np.int64)
+        is_toxic = is_used & self._is_toxic
+        needed, toxic_share = math.log(2 + is_toxic.sum()) + 1, is_toxic.sum() / (is_used.sum() + 1)
+        n_explanations, is_covered = np.zeros(len(is_used)), np.zeros(len(self._words.vocabulary), bool)
+        fewest_uses = max(3, needed / -math.log(toxic_share or 0.5))
+        candidates = dict(self._candidates(is_toxic, is_used & ~is_toxic, fewest_uses))
+
+        def witnesses(term: int) -> np.ndarray:
+            words, texts = candidates[term]
+            return texts[~is_covered[words]]
+
+        def surprise(term: int) -> float:
+            texts = witnesses(term)
+            support = (is_toxic[texts] / (1 + n_explanations[texts] / TERMS_THAT_HALVE)).sum()
+            return _log_likelihood_ratio(support, np.count_nonzero(~is_toxic[texts]), toxic_share)
+
+        queue = sorted((-surprise(term), term) for term in candidates)
         weights: dict[str, float] = {}
-        needed, toxic_share = NEEDED * math.log(max(2, is_used.sum())), is_toxic.sum() / (is_used.sum() + 1)
-
-        def surprise(texts: np.ndarray) -> float:
-            n_unexplained = np.count_nonzero(is_toxic[texts] & (hits[texts] < HITS_THAT_EXPLAIN))
-            return _log_likelihood_ratio(n_unexplained, np.count_nonzero(is_clean[texts]), toxic_share)
-
-        candidates = self._candidates(is_toxic, is_clean)
-        queue = [(-surprise(texts), -counts.sum(), term, texts, counts) for term, texts, counts in candidates]
-        heapq.heapify(queue)
         while queue and -queue[0][0] >= needed:
-            _, tie_break, term, texts, counts = heapq.heappop(queue)
-            entry = (-surprise(texts), tie_break, term, texts, counts)
-            if -entry[0] < needed or queue and entry[:3] > queue[0][:3]:
-                heapq.heappush(queue, entry)
+            stale, term = heapq.heappop(queue)
+            if (fresh := -surprise(term)) > stale:
+                heapq.heappush(queue, (fresh, term))
                 continue
+            texts = witnesses(term)
             weights[self._terms[term].as_py()] = float(is_toxic[texts].sum() / (len(texts) + 1))
-            hits[texts] += counts
+            n_explanations[texts] += 1
+            is_covered[candidates[term][0]] = True
         return Lexicon(weights)
 
-    def _candidates(self, is_toxic: np.ndarray, is_clean: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each term that occurs mostly in toxic texts, with its texts and how often it occurs in each."""
-        codes, owners, vocabulary = self._words
+    def _candidates(
+        self, is_toxic: np.ndarray, is_clean: np.ndarray, fewest_uses: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each term with enough uses, most of them toxic, and two rows that hold the word and text of each use."""
+        words, texts = self._uses
 
-        def occurrences(in_texts: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(codes[in_texts[owners]], minlength=len(vocabulary))
+        def count_uses(in_texts: np.ndarray) -> np.ndarray:
+            per_word = np.bincount(words[in_texts[texts]], minlength=len(self._words.vocabulary))
             return np.bincount(self._term_of_entry, per_word[self._word_of_entry], len(self._terms))
 
-        in_toxic = occurrences(is_toxic)
-        entries = np.flatnonzero(((in_toxic >= 3) & (in_toxic >= 3 * occurrences(is_clean)))[self._term_of_entry])
-        is_candidate = np.zeros(len(vocabulary), bool)
-        is_candidate[self._word_of_entry[entries]] = True
-        found = np.flatnonzero(is_candidate[codes] & (is_toxic | is_clean)[owners])
-
-        uses = pa.table({"word": codes[found].astype(np.int64), "text": owners[found]})
-        terms = pa.table({"word": self._word_of_entry[entries], "term": self._term_of_entry[entries]})
-        pairs = uses.join(terms, "word", use_threads=False)
-        keys = pairs.column("term").to_numpy().astype(np.int64) << 32 | pairs.column("text").to_numpy()
-        keys, counts = np.unique(keys, return_counts=True)
-        candidates, n_texts = np.unique(keys >> 32, return_counts=True)
-        bounds, texts = bounds_of(n_texts).tolist(), keys & 0xFFFFFFFF
-        for term, start, stop in zip(candidates.tolist(), bounds, bounds[1:]):
-            yield term, texts[start:stop], counts[start:stop]
+        n_toxic = count_uses(is_toxic)
+        is_candidate = (n_toxic >= fewest_uses) & (n_toxic >= 3 * count_uses(is_clean))
+        entries = np.flatnonzero(is_candidate[self._term_of_entry])
+        uses = pa.table({"word": words, "text": texts}).filter((is_toxic | is_clean)[texts])
+        terms = pa.table({"word": self._word_of_entry[entries].astype(np.int32), "term": self._term_of_entry[entries]})
+        pairs = uses.join(terms, "word", join_type="inner").sort_by([("term", "ascending"), ("text", "ascending")])
+        found, n_uses = np.unique(pairs.column("term").to_numpy(), return_counts=True)
+        rows = np.stack([pairs.column("word").to_numpy(), pairs.column("text").to_numpy()])
+        return zip(found.tolist(), np.split(rows, bounds_of(n_uses)[1:-1], axis=1))
 
 
 def _terms_of(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:

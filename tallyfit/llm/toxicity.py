@@ -24,8 +24,8 @@ THRESHOLD = 0.3
 N_FOLDS = 8
 
 # Its parameters are drawn towards these, which few labels leave in force: a bias and one weight per kind of evidence.
-PRIOR = np.array([-4.0, 4.0, 1.0, 0.0])
-PRIOR_STRENGTH = 0.1
+PRIOR = np.array([-4.0, 3.0, 1.0, -3.0])
+PRIOR_STRENGTH = 0.5
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,12 @@ class ToxicityModel:
 
 
 def _evidence(lexicon: Lexicon, words: Words, n_texts: int) -> np.ndarray:
-    """Per text: 1, its terms' total weight, the highest of them, and, if it has any, how long a text they lie in."""
+    """Per text: 1, its terms' total weight, how sure the surest is, and how likely that is to be there by chance."""
     word_weights = lexicon.weigh(words.vocabulary)
     hits = np.flatnonzero((word_weights > 0)[words.codes])
     weights, owners = word_weights[words.codes[hits]], words.owners[hits]
     highest = np.zeros(n_texts)
     np.maximum.at(highest, owners, weights)
-    dilution = (highest > 0) * (1 - highest) * np.log1p(np.bincount(words.owners, minlength=n_texts) / 100)
-    return np.stack([np.ones(n_texts), np.log1p(np.bincount(owners, weights, n_texts)), highest, dilution], axis=1)
+    total = np.log1p(np.bincount(owners, weights, n_texts))
+    chance = (highest > 0) * (1 - highest) * np.log1p(np.bincount(words.owners, minlength=n_texts) / 100)
+    return np.stack([np.ones(n_texts), total, -np.log1p(-highest), chance], axis=1)

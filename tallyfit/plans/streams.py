@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored tables.
 
-Each query replays its table in several deliveries, with a stop and a restart from the checkpoint in
-between, and returns the job's final output.
+Each query streams its table's files in bounded batches, with a stop and a restart from the checkpoint after
+the first, and returns the job's final output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.plans.classifiers import default_logistic_classifier
 from tallyfit.plans.inputs import stored_model
-from tallyfit.sources.tables import read_table
 from tallyfit.storage import scratch_path
 from tallyfit.streaming.job import BATCH_SECONDS, StreamJob
 from tallyfit.streaming.landing import LandLines
-from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.running_counts import MessageWordCount, RunningWordCount
 from tallyfit.streaming.running_updates import LeadingWords, RunningUpdates
 from tallyfit.streaming.scoring import ClassifyPages, RatingErrorMonitor
 from tallyfit.streaming.sources import replay
@@ -22,12 +21,12 @@ from tallyfit.streaming.window_counts import SendingTimeWindowCount, WindowCount
 
 def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final running total of every word in the feed."""
-    return _replay_feed(tables_dir, RunningWordCount(spark, scratch_path(spark, "running-count")), n_deliveries=3)
+    return _replay_feed(tables_dir, RunningWordCount(spark, scratch_path(spark, "running-count")))
 
 
 def stream_count_without_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final word totals when a line that was sent again counts only once."""
-    return _replay_feed(tables_dir, RunningWordCount(spark, scratch_path(spark, "running-count"), skip_resends=True))
+    return _replay_feed(tables_dir, MessageWordCount(spark, scratch_path(spark, "message-count")))
 
 
 def stream_land_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,14 +63,14 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rating_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored model's error for each day of the incoming ratings."""
     job = RatingErrorMonitor(spark, scratch_path(spark, "rating-error"), stored_model(spark, tables_dir))
-    return replay(read_table(spark, tables_dir, "ratings"), job, F.unix_seconds("rated_at"))
+    return replay(job, tables_dir, "ratings")
 
 
 def stream_classify_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of each arriving page, under a logistic model that is fitted before the stream starts."""
     job = ClassifyPages(spark, scratch_path(spark, "classified"), default_logistic_classifier(spark, tables_dir))
-    return replay(read_table(spark, tables_dir, "unlabelled_page_lines"), job, F.col("line_id"))
+    return replay(job, tables_dir, "unlabelled_page_lines")
 
 
-def _replay_feed(tables_dir: str, job: StreamJob, n_deliveries: int = 2) -> DataFrame:
-    return replay(read_table(job.spark, tables_dir, "feed_lines"), job, F.unix_millis("ts"), n_deliveries)
+def _replay_feed(tables_dir: str, job: StreamJob) -> DataFrame:
+    return replay(job, tables_dir, "feed_lines")

@@ -7,10 +7,14 @@ number a second time does nothing, which makes replayed micro-batches harmless.
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
 from tallyfit.storage import Location, new_folder
 
+# An upsert table folds its changes into a snapshot once in so many batches.
+BATCHES_PER_COMPACTION = 100
+
 
 class BatchTable:
     """An append-only table with one ``batch_id=N`` partition per micro-batch."""
@@ -34,10 +38,17 @@ class BatchTable:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(str(self._root))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, found without listing the others."""
-        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
-        return reader.parquet(str(self._partition(batch_id)))
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``, found without listing the others."""
+        paths = [str(self._partition(batch_id)) for batch_id in range(first, last + 1) if self.has(batch_id)]
+        if not paths:
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).option("basePath", str(self._root)).parquet(*paths)
+
+    def latest_batch(self) -> int:
+        """The highest batch id in the table; -1 if there is none."""
+        matches = (re.fullmatch(r"batch_id=([0-9]+)", name) for name in self._root.names())
+        return max((int(match[1]) for match in matches if match), default=-1)
 
     def _partition(self, batch_id: int) -> Location:
         return self._root / f"batch_id={batch_id}"
@@ -90,6 +101,37 @@ class SnapshotTable:
         return self._root / f"v{version:08d}"
 
 
+class UpsertTable:
+    """A table with one current row per ``key``, to which a batch writes only the rows that it changes.
+
+    They go to the batch table ``changes``. Now and then these are folded into the snapshot table ``compacted``,
+    so a reader merges one snapshot with a bounded number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.compacted = SnapshotTable(spark, f"{path}/compacted", schema, keep=2)
+        self._key = key
+
+    def has(self, batch_id: int) -> bool:
+        return self.changes.has(batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of a batch, unless that batch is in the table already."""
+        self.changes.append(rows, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.compacted.replace(self.read(), batch_id)
+
+    def read(self) -> DataFrame:
+        version = self.compacted.latest_version()
+        first_batch = 0 if version is None else version + 1
+        snapshot = self.compacted.read(before=first_batch)
+        recent = self.changes.read_batches(first_batch, self.changes.latest_batch())
+        rows = snapshot.withColumn("batch_id", F.lit(-1)).unionByName(recent)
+        latest = (F.max_by(name, "batch_id").alias(name) for name in snapshot.columns if name != self._key)
+        return rows.groupBy(self._key).agg(*latest)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the snapshot table at ``path`` with ``rows`` and return what it holds then."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema.toDDL())

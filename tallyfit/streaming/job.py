@@ -8,12 +8,16 @@ from threading import Event, Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.session import session_settings
+
 # The default length of a micro-batch, and of the intervals that results are stated in.
 BATCH_SECONDS = 6
 
 # How many snapshots a running job retains, so that a reader can finish while newer ones appear.
 KEPT_SNAPSHOTS = 10
 
+_NO_SECOND_BATCH_SECONDS = 100 * 365 * 86_400
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Starting a query changes session settings for a moment, so jobs in different threads take turns.
@@ -40,27 +44,43 @@ class StreamJob(ABC):
         """What the job's output holds now."""
 
     @contextmanager
-    def running(self, rows: DataFrame, every: float | None = BATCH_SECONDS) -> Iterator[list[StreamingQuery]]:
+    def running(
+        self, rows: DataFrame, every: float | None = BATCH_SECONDS, state_partitions: int | None = None
+    ) -> Iterator[list[StreamingQuery]]:
         """Run a batch ``every`` so many seconds while the ``with`` block lasts.
 
-        With None, the queries work through the rows that are there already and then end.
+        With None, the queries work through the rows that are there already and then end. The first start on a folder
+        fixes the number of ``state_partitions`` for good; it defaults to the session's shuffle partitions.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
         with ExitStack() as stack:
             queries = []
             for name, writer in self.writers(rows).items():
-                with _STARTING, _state_defaults(rows.sparkSession):
+                with _STARTING, _state_settings(rows.sparkSession, state_partitions):
                     query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 stack.callback(query.stop)
                 queries.append(query)
             yield queries
 
-    def run(self, rows: DataFrame, every: float | None = BATCH_SECONDS, stop: Event | None = None) -> None:
+    def run(
+        self,
+        rows: DataFrame,
+        every: float | None = BATCH_SECONDS,
+        stop: Event | None = None,
+        state_partitions: int | None = None,
+    ) -> None:
         """Start as ``running`` does, and wait until all queries have ended, one has failed or ``stop`` is set."""
-        with self.running(rows, every) as queries:
+        with self.running(rows, every, state_partitions) as queries:
             while queries and not (stop and stop.is_set()):
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
+    def run_one_batch(self, rows: DataFrame) -> None:
+        """Let each query finish one batch, within the source's limit on its size, and stop."""
+        with self.running(rows, every=_NO_SECOND_BATCH_SECONDS) as queries:
+            for query in queries:
+                while not query.awaitTermination(0.02) and query.lastProgress is None:
+                    continue
+
 
 def drain(batch: DataFrame) -> None:
     """Compute a batch whose output exists already. A stateful query saves its state only by doing so."""
@@ -68,21 +88,17 @@ def drain(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """For a query that starts within the block, fill in the state settings that the session leaves open.
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Set up the state of a query that starts within the block.
 
-    State grows with the vocabulary, so it is kept on disk rather than on the heap, in one partition per core.
+    State grows with the vocabulary, so it is kept on disk rather than on the heap unless the session says otherwise.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if n_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = n_partitions
+    with session_settings(spark, settings):
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfit.operators.blocks import Batches
 from tallyfit.operators.words import count_words, most_frequent_first
-from tallyfit.sources.output_tables import SnapshotTable
+from tallyfit.sources.output_tables import SnapshotTable, UpsertTable
 from tallyfit.streaming.job import KEPT_SNAPSHOTS, StreamJob, drain
 
 log = logging.getLogger(__name__)
@@ -22,17 +22,14 @@ class RunningWordCount(StreamJob):
     """Keeps a total per word in checkpointed state that never expires.
 
     After each batch, all totals replace the snapshot table ``totals`` and the leading ones are logged.
-    With ``skip_resends``, a message that arrives several times counts once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, skip_resends: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.skip_resends = skip_resends
         self.totals = SnapshotTable(spark, f"{folder}/totals", "word string, count bigint", KEPT_SNAPSHOTS)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = count_words(without_resends(rows) if self.skip_resends else rows)
-        return {"totals": counts.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return {"totals": count_words(rows).writeStream.outputMode("complete").foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -46,6 +43,29 @@ class RunningWordCount(StreamJob):
         log.info("after batch %d: %s", batch_id, " ".join(f"({word},{count})" for word, count in leaders))
 
 
+class MessageWordCount(StreamJob):
+    """Keeps a total per word in which a message that arrives several times counts once.
+
+    Each batch upserts only the totals that it changed into the table ``totals``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.totals = UpsertTable(spark, f"{folder}/totals", "word string, count bigint", key="word")
+
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        counts = count_words(without_resends(rows))
+        return {"totals": counts.writeStream.outputMode("update").foreachBatch(self._upsert)}
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if self.totals.has(batch_id):
+            drain(changed)
+        self.totals.upsert(changed, batch_id)
+
+
 def without_resends(feed: DataFrame) -> DataFrame:
     """The ``line`` of each message. Rows that agree in ``sender``, ``sent_at`` and ``line`` are one message.
 

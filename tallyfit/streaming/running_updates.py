@@ -1,7 +1,7 @@
 """The history of the running word totals, interval by interval, and the leading words along the way.
 
-Results are stated per interval of ``ts``, not per micro-batch: a batch may span many intervals or part of
-one. Totals are therefore kept in a table, where each batch can join them, rather than in stream state.
+Results are stated per interval of ``ts``, not per micro-batch: a batch may span many intervals or part of one.
+The totals live in stream state, so a batch reads and writes only its own words.
 """
 
 import logging
@@ -10,7 +10,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,9 +18,9 @@ from tallyfit.frames import cached
 from tallyfit.functions.intervals import interval_start
 from tallyfit.functions.text import words_of
 from tallyfit.operators.blocks import Batches
-from tallyfit.operators.words import most_frequent_first, top_words
-from tallyfit.sources.output_tables import BatchTable, SnapshotTable
-from tallyfit.streaming.job import BATCH_SECONDS, KEPT_SNAPSHOTS, StreamJob
+from tallyfit.operators.words import count_words, top_words
+from tallyfit.sources.output_tables import BatchTable, UpsertTable
+from tallyfit.streaming.job import BATCH_SECONDS, StreamJob, drain
 
 log = logging.getLogger(__name__)
 
@@ -28,60 +28,41 @@ log = logging.getLogger(__name__)
 class RunningUpdates(StreamJob):
     """Appends each change of a word's total to the table ``updates`` and upserts it into the table ``totals``.
 
-    A batch builds on the snapshot of the batch before it, so replaying one changes no total. In
-    ``updates``, a row without a word records an interval whose lines had none.
+    A row of ``updates`` has the total as its batch saw it; ``result`` also allows for lines that were delivered
+    after later ones. A row without a word records an interval whose lines had none.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: int = BATCH_SECONDS):
         super().__init__(spark, folder)
         self.interval = interval
-        self.totals = SnapshotTable(spark, f"{folder}/totals", "word string, total bigint", KEPT_SNAPSHOTS)
+        self.totals = UpsertTable(spark, f"{folder}/totals", "word string, total bigint", key="word")
         self.updates = BatchTable(
             spark, f"{folder}/updates", "batch_start timestamp, word string, added bigint, total bigint"
         )
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        words = rows.select(
+        occurrences = rows.select(
             interval_start(F.col("ts"), self.interval).alias("batch_start"),
             F.explode_outer(words_of(F.col("line"))).alias("word"),
+            F.lit(1).alias("added"),
         )
-        return {"updates": words.writeStream.foreachBatch(self._process)}
+        changed_totals = count_words(rows).withColumnRenamed("count", "total")
+        both = occurrences.unionByName(changed_totals, allowMissingColumns=True)
+        return {"updates": both.writeStream.outputMode("update").foreachBatch(self._process)}
 
     def result(self) -> DataFrame:
         """For each interval and word in it, the occurrences ``added`` and the ``total`` at its end."""
         changes = self.updates.read().where(F.isnotnull("word")).groupBy("batch_start", "word")
-        return changes.agg(F.sum("added").alias("added"), F.max("total").alias("total"))
+        total = F.sum("added").over(Window.partitionBy("word").orderBy("batch_start"))
+        return changes.agg(F.sum("added").alias("added")).withColumn("total", total)
 
-    def _process(self, words: DataFrame, batch_id: int) -> None:
-        if self.totals.has(batch_id):
-            return
-        with cached(words.groupBy("batch_start", "word").agg(F.count("*").alias("added"))) as added:
-            first_interval = added.agg(F.min(F.unix_seconds("batch_start"))).first()[0]
-            if first_interval is None:
-                return
-            previous = self.totals.read(before=batch_id)
-            opening, steps = previous, added.withColumn("step", F.col("added"))
-            if (later := self._updates_after(first_interval, batch_id)) is not None:
-                opening, steps = _rewind(opening, steps, later)
-
-            rise = F.sum("step").over(Window.partitionBy("word").orderBy("batch_start"))
-            updates = steps.join(opening, "word", "left").select(
-                "batch_start", "word", "added", (F.zeroifnull("total") + rise).alias("total")
-            )
-            self._emit(opening, updates, batch_id)
-            self.totals.replace(_add_to_totals(previous, added), batch_id)
-
-    def _emit(self, opening: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        """Write what follows from the ``opening`` totals and a batch's ``updates`` to them."""
-        self.updates.append(updates, batch_id)
-
-    def _updates_after(self, interval: int, batch_id: int) -> DataFrame | None:
-        """Earlier batches' updates for intervals after the given one; None if lines came in order."""
-        is_later = F.unix_seconds("batch_start") > interval
-        last_batch = self.totals.latest_version(before=batch_id)
-        if last_batch is None or self.updates.read_batch(last_batch).where(is_later).isEmpty():
-            return None
-        return self.updates.read().where(is_later & (F.col("batch_id") < batch_id))
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(_by_interval_and_word(batch)) as changes:
+            if self.totals.has(batch_id):
+                drain(changes)
+            self.totals.upsert(changes.where(F.isnotnull("total")).select("word", "total"), batch_id)
+            updates = changes.withColumn("total", _total_at_interval()).where(F.isnotnull("added"))
+            self.updates.append(updates, batch_id)
 
 
 class LeadingWords(RunningUpdates):
@@ -89,7 +70,8 @@ class LeadingWords(RunningUpdates):
 
     Totals only rise, so a word can join the leaders only in an interval in which it is among the ``n``
     highest of the changed words. The cluster reduces each interval to those, and one pass over these few
-    rows per interval carries the list forward.
+    rows per interval carries the list forward. A batch states the lists anew from its first interval on, for
+    which it looks back only as far as its lines are out of order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: int = BATCH_SECONDS, n: int = 10):
@@ -104,47 +86,57 @@ class LeadingWords(RunningUpdates):
         latest = F.max_by(F.struct("word", "count"), "batch_id").alias("leader")
         return self.previews.read().groupBy("batch_end", "rank").agg(latest).select("batch_end", "rank", "leader.*")
 
-    def _emit(self, opening: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        super()._emit(opening, updates, batch_id)
-        end = (F.unix_seconds("batch_start") + self.interval).alias("end")
-        changed = self.updates.read_batch(batch_id).select(
-            end, "word", F.when(F.isnotnull("word"), F.col("total")).alias("count")
-        )
-        leaders = opening.withColumnRenamed("total", "count").orderBy(*most_frequent_first()).take(self.n)
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        super()._process(batch, batch_id)
+        start = F.unix_seconds("batch_start")
+        first = self.updates.read_batches(batch_id, batch_id).agg(F.min(start)).first()[0]
+        if first is None or self.previews.has(batch_id):
+            return
+
+        since = self._batch_that_ends_by(first, batch_id)
+        earlier = self.previews.read_batches(since, batch_id - 1).where(F.unix_seconds("batch_end") <= first)
+        changes = _by_interval_and_word(self.updates.read_batches(since, batch_id))
+        changed = changes.withColumn("count", _total_at_interval()).where(start >= first)
         lists = (
-            top_words(changed, "end", self.n)
+            top_words(changed.withColumn("end", start + self.interval), "end", self.n)
             .repartition(1)
             .sortWithinPartitions("end")
-            .mapInArrow(partial(_carry_forward, dict(leaders), self.n), "end long, rank long, word string, count long")
+            .mapInArrow(
+                partial(_carry_forward, self._newest(earlier), self.n), "end long, rank long, word string, count long"
+            )
             .select(F.timestamp_seconds("end").alias("batch_end"), F.col("rank").cast("int"), "word", "count")
         )
         self.previews.append(lists, batch_id)
-        self._show_newest(batch_id)
-
-    def _show_newest(self, batch_id: int) -> None:
-        newest = self.previews.read_batch(batch_id).orderBy(F.desc("batch_end"), "rank").take(self.n)
-        shown = (f"({row.word},{row['count']})" for row in newest if row.batch_end == newest[0].batch_end)
-        log.info("after batch %d: %s", batch_id, " ".join(shown))
-
-
-def _rewind(totals: DataFrame, steps: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take ``later`` updates back out of the totals and queue them behind the new steps.
-
-    Lines that arrive out of order thereby raise the totals of all intervals after their own. The repeated
-    steps have nothing ``added``, as their occurrences are on record already.
-    """
-    repeated = later.select("batch_start", "word", F.col("added").alias("step")).withColumn("added", F.lit(0))
-    all_steps = (
-        steps.unionByName(repeated)
-        .groupBy("batch_start", "word")
-        .agg(F.sum("added").alias("added"), F.sum("step").alias("step"))
-    )
-    return _add_to_totals(totals, later.withColumn("added", -F.col("added"))), all_steps
-
-
-def _add_to_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    additions = changes.where(F.isnotnull("word")).select("word", F.col("added").alias("total"))
-    return totals.unionByName(additions).groupBy("word").agg(F.sum("total").alias("total")).where("total > 0")
+        if log.isEnabledFor(logging.INFO):
+            leaders = self._newest(self.previews.read_batches(batch_id, batch_id))
+            log.info("after batch %d: %s", batch_id, " ".join(f"({word},{count})" for word, count in leaders.items()))
+
+    def _batch_that_ends_by(self, second: int, batch_id: int) -> int:
+        """An earlier batch up to which no line had arrived at ``second`` or later; else the very first batch."""
+        distance = 1
+        while (earlier := batch_id - distance) > 0:
+            end = self.previews.read_batches(earlier, earlier).agg(F.max(F.unix_seconds("batch_end"))).first()[0]
+            if end is not None and end <= second:
+                return earlier
+            distance *= 2
+        return 0
+
+    def _newest(self, previews: DataFrame) -> dict[str, int]:
+        """The last list that was stated for the last interval."""
+        rows = previews.orderBy(F.desc("batch_end"), F.desc("batch_id"), "rank").take(self.n)
+        newest = (row for row in rows if (row.batch_end, row.batch_id) == (rows[0].batch_end, rows[0].batch_id))
+        return {row.word: row["count"] for row in newest}
+
+
+def _by_interval_and_word(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("batch_start", "word").agg(F.sum("added").alias("added"), F.max("total").alias("total"))
+
+
+def _total_at_interval() -> Column:
+    """A word's current total, which is its highest, less what later intervals have added."""
+    word = Window.partitionBy("word").orderBy(F.desc("batch_start"))
+    current = F.max("total").over(word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return current - F.zeroifnull(F.sum("added").over(word.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def _carry_forward(leaders: dict[str, int], n: int, batches: Batches) -> Batches:

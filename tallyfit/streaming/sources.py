@@ -1,43 +1,51 @@
-"""Replayable streams of lines with an arrival time ``ts``."""
+"""Streams of lines, and backfilling a job from a stored table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyfit.sources.tables import FEED_SCHEMA
-from tallyfit.storage import temporary_folder
+from tallyfit.sources.tables import FEED_SCHEMA, SCHEMAS
 from tallyfit.streaming.job import StreamJob
 
+# By default a batch takes in files until each core has this much to read, so a backlog is worked off in steps.
+BATCH_BYTES_PER_CORE = 32 << 20
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType | str = FEED_SCHEMA) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType | str = FEED_SCHEMA, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below ``path``, in batches of whole files."""
+    return _file_reader(spark, batch_bytes).schema(schema).option("recursiveFileLookup", True).parquet(path)
 
-def text_stream(spark: SparkSession, path: str) -> DataFrame:
+
+def text_stream(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """``ts, line`` for the text files that appear in ``path``. A line arrives when its batch starts."""
-    lines = spark.readStream.text(path)
-    return lines.select(F.current_timestamp().alias("ts"), F.make_valid_utf8("value").alias("line"))
+    return _arriving_now(_file_reader(spark, batch_bytes).text(path))
+
 
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """``ts, line`` from Spark's own socket source, which neither reconnects nor replays. It is meant for trials."""
+    return _arriving_now(spark.readStream.load(format="socket", host=host, port=port))
 
-def replay(rows: DataFrame, job: StreamJob, arrival: Column, n_deliveries: int = 2) -> DataFrame:
-    """Backfill: feed stored rows to a streaming job as they once arrived, and return its result.
 
-    The rows are cut into deliveries of similar size along the number ``arrival``. The job stops after
-    each delivery and resumes from its checkpoint for the next.
+def replay(job: StreamJob, tables_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Backfill: stream a table's own files, where they lie, through a job and return its result.
+
+    The job stops after its first batch and resumes from its checkpoint for the rest, so a checkpoint that cannot
+    be recovered shows before the bulk of the work is done.
     """
-    shares = [n / n_deliveries for n in range(1, n_deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = F.zeroifnull(sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
-
-    with temporary_folder(rows.sparkSession, "replay") as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-        inbox.make_folder()
-        stream = parquet_stream(rows.sparkSession, str(inbox), rows.schema)
-        for number in range(n_deliveries):
-            files = waiting / f"delivery={number}"
-            if files.exists():
-                files.move_to(inbox / str(number))
-                job.run(stream, every=None)
+    # As a pattern, the path may name a single file as well as a folder.
+    rows = parquet_stream(job.spark, f"{tables_dir}/{{{name}.parquet}}", SCHEMAS[name], batch_bytes)
+    job.run_one_batch(rows)
+    job.run(rows, every=None)
     return job.result()
+
+
+def _file_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
+def _arriving_now(lines: DataFrame) -> DataFrame:
+    return lines.select(F.current_timestamp().alias("ts"), F.make_valid_utf8("value").alias("line"))

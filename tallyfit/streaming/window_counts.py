@@ -1,4 +1,8 @@
-"""Word counts in tumbling and sliding time windows."""
+"""Word counts in tumbling and sliding time windows.
+
+Counts add up, so each batch appends its own and a reader sums them. No window is held in state, and a row counts
+however late or out of order it is delivered.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from tallyfit.functions.intervals import MICROS_PER_SECOND, trailing_window
 from tallyfit.operators.words import count_words
 from tallyfit.sources.output_tables import BatchTable
 from tallyfit.sources.tables import FEED_SCHEMA
-from tallyfit.streaming.job import StreamJob, drain
+from tallyfit.streaming.job import StreamJob
 
 # By default a window covers the last 18 seconds and one ends every 12.
 WINDOW_SECONDS = 18
@@ -20,50 +24,33 @@ _SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigi
 class WindowCount(StreamJob):
     """Counts words by arrival time ``ts`` in windows of ``length`` seconds that end every ``slide`` seconds.
 
-    Each batch appends the counts that it changed to the table ``counts``, so open windows are visible
-    too. A window's state is released once arrivals are ``disorder`` seconds past its end. For a source
-    whose rows come in no particular order, None keeps all windows open.
+    Each batch appends what it adds to each window to the table ``counts``, so open windows are visible too.
     """
 
     time_column = "ts"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: int = WINDOW_SECONDS,
-        slide: int = SLIDE_SECONDS,
-        disorder: int | None = 600,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS):
         super().__init__(spark, folder)
-        self.length, self.slide, self.disorder = length, slide, disorder
+        self.length, self.slide = length, slide
         self.counts = BatchTable(spark, f"{folder}/counts", _SCHEMA)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        if self.disorder is not None:
-            rows = rows.withWatermark(self.time_column, f"{self.disorder} seconds")
-        windowed = rows.withColumn("window", trailing_window(F.col(self.time_column), self.length, self.slide))
-        counts = count_words(windowed, "window").select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
-        )
-        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._append)}
+        return {"counts": rows.select(self.time_column, "line").writeStream.foreachBatch(self._append)}
 
     def result(self) -> DataFrame:
-        """Each word's latest count in each window, which is its highest."""
-        return self.counts.read().groupBy("window_start", "window_end", "word").agg(F.max("count").alias("count"))
+        """Each word's count in each window."""
+        return self.counts.read().groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
-    def _append(self, changed: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id):
-            drain(changed)
-        else:
-            self.counts.append(changed, batch_id)
+    def _append(self, lines: DataFrame, batch_id: int) -> None:
+        window = trailing_window(F.col(self.time_column), self.length, self.slide)
+        windowed = lines.withColumn("window", window).select("window.*", "line").toDF("window_start", "window_end", "line")
+        self.counts.append(count_words(windowed, "window_start", "window_end"), batch_id)
 
 
 class SendingTimeWindowCount(WindowCount):
     """Counts words in windows of ``sent_at``, for the rows that were sent within ``tolerance`` seconds of ``ts``.
 
-    All other rows go to the table ``set_aside`` with a reason. They never reach the watermark, so a clock
-    that runs ahead cannot close windows early.
+    All other rows go to the table ``set_aside`` with a reason.
     """
 
     time_column = "sent_at"
@@ -74,11 +61,9 @@ class SendingTimeWindowCount(WindowCount):
         folder: str,
         length: int = WINDOW_SECONDS,
         slide: int = SLIDE_SECONDS,
-        disorder: int = 0,
         tolerance: int = 30,
     ):
-        # One accepted row may be the whole tolerance ahead of its arrival, and the next as far behind.
-        super().__init__(spark, folder, length, slide, disorder + 2 * tolerance)
+        super().__init__(spark, folder, length, slide)
         self.tolerance = tolerance
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", f"{FEED_SCHEMA}, reason string")
 

@@ -1,21 +1,19 @@
-import socket
 from collections import Counter
 from functools import partial
-from threading import Event
 from unittest.mock import MagicMock
 
 import pytest
 
-from tallyfit.jobs.socket_word_count import count_received_words
+from tallyfit.operators import joins
 from tallyfit.plans import inputs, streams_sql
 from tallyfit.plans.classifiers import default_logistic_classifier
+from tallyfit.sources import output_tables
 from tallyfit.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA
-from tallyfit.streaming import tcp
 from tallyfit.streaming.landing import LandLines
-from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.running_counts import MessageWordCount, RunningWordCount
 from tallyfit.streaming.running_updates import LeadingWords, RunningUpdates
 from tallyfit.streaming.scoring import ClassifyPages, RatingErrorMonitor
-from tallyfit.streaming.sources import parquet_stream
+from tallyfit.streaming.sources import parquet_stream, replay
 from tallyfit.streaming.window_counts import SendingTimeWindowCount, WindowCount
 from tests.awkward import TABLES
 from tests.support import assert_matches_sql, at, rows_of, run_sql, write_parquet
@@ -40,6 +38,10 @@ def in_order(rows):
     return [rows[:1], rows[1:11], rows[11:]]
 
 
+def latest_first(rows):
+    return in_order(rows)[::-1]
+
+
 def scattered(rows):
     return [rows[2::3], [], rows[::3], rows[1::3]]
 
@@ -47,13 +49,17 @@ def scattered(rows):
 FEED_JOBS = {
     "landing": (LandLines, streams_sql.LANDED_LINES, scattered),
     "totals": (RunningWordCount, streams_sql.FEED_WORD_COUNTS, scattered),
-    "resends": (partial(RunningWordCount, skip_resends=True), streams_sql.MESSAGE_WORD_COUNTS, scattered),
+    "resends": (MessageWordCount, streams_sql.MESSAGE_WORD_COUNTS, scattered),
     "windows": (WindowCount, streams_sql.WINDOW_COUNTS, in_order),
-    "open windows": (partial(WindowCount, disorder=None), streams_sql.WINDOW_COUNTS, scattered),
+    "windows reversed": (WindowCount, streams_sql.WINDOW_COUNTS, latest_first),
+    "windows overlapping": (WindowCount, streams_sql.WINDOW_COUNTS, scattered),
     "sending time": (SendingTimeWindowCount, streams_sql.SENDING_TIME_WINDOW_COUNTS, in_order),
+    "sending time reversed": (SendingTimeWindowCount, streams_sql.SENDING_TIME_WINDOW_COUNTS, latest_first),
+    "sending time overlapping": (SendingTimeWindowCount, streams_sql.SENDING_TIME_WINDOW_COUNTS, scattered),
     "updates": (RunningUpdates, streams_sql.RUNNING_UPDATES, in_order),
     "updates out of order": (RunningUpdates, streams_sql.RUNNING_UPDATES, scattered),
     "leaders": (LeadingWords, streams_sql.LEADING_WORDS, in_order),
+    "leaders reversed": (LeadingWords, streams_sql.LEADING_WORDS, latest_first),
     "leaders out of order": (LeadingWords, streams_sql.LEADING_WORDS, scattered),
 }
 
@@ -85,7 +91,7 @@ def test_a_failure_between_updates_and_totals_changes_no_total(spark, awkward_ta
     stream = parquet_stream(spark, str(tmp_path / "inbox"))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(job.totals, "replace", MagicMock(side_effect=OSError("on purpose")))
+        patch.setattr(job.updates, "append", MagicMock(side_effect=OSError("on purpose")))
         job.run(stream, every=None)
     job.run(stream, every=None)
 
@@ -93,23 +99,22 @@ def test_a_failure_between_updates_and_totals_changes_no_total(spark, awkward_ta
     assert rows_of(job.totals.read()) == rows_of(run_sql(streams_sql.FEED_WORD_COUNTS, awkward_tables))
 
 
-def test_untimely_lines_are_set_aside_and_closed_windows_released(spark, tmp_path):
+def test_untimely_lines_are_set_aside_and_no_window_is_held_in_state(spark, tmp_path):
     write_parquet(tmp_path / "inbox" / "all.parquet", TABLES["feed_lines"], FEED_SCHEMA)
     job = SendingTimeWindowCount(spark, str(tmp_path / "job"))
 
     with job.running(parquet_stream(spark, str(tmp_path / "inbox")), every=None) as queries:
         for query in queries:
             query.awaitTermination()
-        held = [progress.stateOperators[0].numRowsTotal for progress in queries[0].recentProgress]
+            assert not query.lastProgress.stateOperators
 
-    assert held[0] > 0 == held[-1]
     reasons = Counter(row.reason for row in job.set_aside.read().collect())
     assert reasons == {"no_sending_time": 2, "late": 2, "clock_ahead": 1}
 
 
 def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
     write_parquet(tmp_path / "inbox" / "all.parquet", [(n, at(n), "h", at(0), "a") for n in range(30_000)], FEED_SCHEMA)
-    job = RunningWordCount(spark, str(tmp_path / "job"), skip_resends=True)
+    job = MessageWordCount(spark, str(tmp_path / "job"))
 
     with job.running(parquet_stream(spark, str(tmp_path / "inbox")), every=None) as [query]:
         query.awaitTermination()
@@ -127,42 +132,47 @@ def test_windows_end_on_multiples_of_the_slide(spark, tmp_path):
     ]
 
 
-def scripted_server(stop, *sessions):
-    """A made-up server without a port. Each attempt to connect raises the next error or delivers the next bytes."""
-    remaining = list(sessions)
+def test_a_line_that_is_delivered_a_day_late_still_counts_in_its_interval(spark, tmp_path):
+    deliveries = [[(n, at(seconds), None, None, "a")] for n, seconds in enumerate([1, 86_400, 86_401, 2])]
+    job = run_with_crashes(spark, tmp_path, partial(WindowCount, length=6, slide=6), deliveries)
+    assert rows_of(job.result().select("window_start", "count")) == [(at(0), 2), (at(86_400), 2)]
 
-    def connect():
-        if not remaining:
-            stop.set()
-            raise ConnectionRefusedError
-        session = remaining.pop(0)
-        if isinstance(session, OSError):
-            raise session
-        server, client = socket.socketpair()
-        with server:
-            server.sendall(session)
-        return client
 
-    return connect
+@pytest.mark.parametrize("make_job", [RunningUpdates, MessageWordCount])
+def test_a_short_batch_writes_only_its_own_words(spark, tmp_path, monkeypatch, make_job):
+    monkeypatch.setattr(output_tables, "BATCHES_PER_COMPACTION", 2)
+    lines = [" ".join(f"w{n}" for n in range(5000)), "w1 new", "w1"]
+    job = run_with_crashes(spark, tmp_path, make_job, [[(n, at(n), None, None, line)] for n, line in enumerate(lines)])
 
+    assert rows_of(job.totals.changes.read_batches(1, 2)) == [("new", 1, 1), ("w1", 2, 1), ("w1", 3, 2)]
+    assert job.totals.compacted.latest_version() == 1
+    assert dict(rows_of(job.totals.read())) == Counter(" ".join(lines).split())
 
-def test_socket_job_reconnects_and_resumes_its_totals(spark, tmp_path):
-    def run(*sessions):
-        stop = Event()
-        connect = scripted_server(stop, *sessions)
-        return dict(count_received_words(spark, connect, "test", str(tmp_path), 0.1, stop, retry_seconds=0).collect())
 
-    assert run(ConnectionRefusedError(), b"a b\r\na", TimeoutError(), b"", b"c\n\n") == {"a": 2, "b": 1, "c": 1, "": 1}
-    assert run(b"a\n") == {"a": 3, "b": 1, "c": 1, "": 1}
+def test_a_table_is_replayed_in_place_in_bounded_batches(spark, awkward_tables, tmp_path):
+    feed = TABLES["feed_lines"]
+    for number, rows in enumerate([feed[:4], feed[5:9], feed[9:12], feed[12:], feed[4:5]]):
+        write_parquet(tmp_path / "feed_lines.parquet" / f"{number}.parquet", rows, FEED_SCHEMA)
+    job = LeadingWords(spark, str(tmp_path / "job"))
 
+    job.run_one_batch(parquet_stream(spark, str(tmp_path / "feed_lines.parquet"), batch_bytes=1))
+    assert job.updates.latest_batch() == 0
 
-def test_reads_may_cut_through_characters_and_line_endings():
-    stop, connection = Event(), MagicMock()
-    # Made-up traffic: an accent and a CR LF are cut in two, then the connection breaks inside a line.
-    reads = [b"caf\xc3", TimeoutError(), b"\xa9\r", b"\nnext\rcut o", ConnectionResetError()]
-    connection.__enter__.return_value.recv.side_effect = reads
-    attempts = iter([lambda: connection, scripted_server(stop)])
+    assert_matches_sql(replay(job, str(tmp_path), "feed_lines", batch_bytes=1), streams_sql.LEADING_WORDS, awkward_tables)
+    assert job.updates.latest_batch() == 4
 
-    lines = [line for read in tcp.receive_lines(lambda: next(attempts)(), stop, retry_seconds=0) for line in read]
 
-    assert lines == ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "next"]
+def test_the_number_of_state_partitions_can_be_chosen(spark, tmp_path):
+    write_parquet(tmp_path / "inbox" / "all.parquet", TABLES["feed_lines"], FEED_SCHEMA)
+    job, before = RunningWordCount(spark, str(tmp_path / "job")), spark.conf.get("spark.sql.shuffle.partitions")
+    with job.running(parquet_stream(spark, str(tmp_path / "inbox")), every=None, state_partitions=2) as [query]:
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_the_error_monitor_measures_its_model_once(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins.KeyedTable.size, "func", measure := MagicMock(wraps=joins.KeyedTable.size.func))
+    make_job = partial(RatingErrorMonitor, model=inputs.stored_model(spark, awkward_tables))
+    run_with_crashes(spark, tmp_path, make_job, in_order(TABLES["ratings"]), RATINGS_SCHEMA)
+    assert measure.call_count == 2

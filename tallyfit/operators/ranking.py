@@ -27,25 +27,36 @@ COPIES_WORTH_A_SHUFFLE = 16
 TASKS_PER_CORE = 32
 
 
-def top_matches(queries: DataFrame, candidates: DataFrame, n: int, barred: DataFrame | None = None) -> DataFrame:
+def top_matches(
+    queries: DataFrame, candidates: DataFrame, n: int, barred: DataFrame | None = None, within: str | None = None
+) -> DataFrame:
     """Rank the candidates of each query by falling score, then rising id, and keep the first ``n``.
 
     Both frames hold a unique id in their first column, and ``features``. ``barred`` lists pairs of
     these ids to leave out. The result has the query id, ``rank``, the candidate id and ``score``.
+
+    Instead of barring pairs, ``within`` may name a column of both frames that numbers groups from 0. A query then
+    meets only the candidates of its own group, and a candidate may be listed in several groups.
     """
     if n < 1:
         raise ValueError(f"a list needs at least one place, not {n}")
+    if barred is not None and within is not None:
+        raise ValueError("pairs cannot be barred within groups")
     query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    queries = queries.select(F.col(query_id).alias("query"), "features")
-    candidates = candidates.select(F.col(candidate_id).alias("candidate"), "features")
-    n_barred = 0 if barred is None else barred.count()
-    tiling = _Tiling.to_fit(queries.count(), candidates.count(), n_barred, parallelism(queries))
+    group = (F.lit(0) if within is None else F.col(within)).alias("group")
+    queries = queries.select(F.col(query_id).alias("query"), "features", group)
+    candidates = candidates.select(F.col(candidate_id).alias("candidate"), "features", group)
+    if within is None:
+        n_barred = 0 if barred is None else barred.count()
+        tiling = _Tiling.to_fit(queries.count(), candidates.count(), n_barred, parallelism(queries))
+    else:
+        tiling = _Tiling.to_fit_groups(queries, candidates)
 
     members = tiling.place(queries, _Role.QUERY).unionByName(tiling.place(candidates, _Role.CANDIDATE))
     if barred is not None:
         pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").where(F.isnotnull("query"))
         pairs = lookup(pairs, candidates.select("candidate"), ["candidate"], "semi").distinct()
-        members = members.unionByName(tiling.place(pairs, _Role.BARRED_PAIR))
+        members = members.unionByName(tiling.place(pairs.select("*", group), _Role.BARRED_PAIR))
 
     # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
     matches = (
@@ -79,6 +90,22 @@ class _Tiling(NamedTuple):
         query_blocks = math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / candidate_blocks, 1))
         return cls(query_blocks, candidate_blocks, min(query_blocks * candidate_blocks, TASKS_PER_CORE * cores))
 
+    @classmethod
+    def to_fit_groups(cls, queries: DataFrame, candidates: DataFrame) -> Self:
+        """Every group is cut into as many blocks as the largest needs."""
+        sides = queries.select("group", F.lit(1).alias("is_query")).union(candidates.select("group", F.lit(0)))
+        sizes = sides.groupBy("group").agg(F.sum("is_query").alias("queries"), F.count("*").alias("all"))
+        largest = sizes.agg(F.count("*"), F.max("queries"), F.max(F.col("all") - F.col("queries"))).first()
+        n_groups, n_queries, n_candidates = (size or 1 for size in largest)
+        tiling, cores = cls.to_fit(n_queries, n_candidates, 0, 1), parallelism(queries)
+        worthwhile = max(math.ceil(n_groups * n_queries * n_candidates / PAIRS_WORTH_A_TASK), cores)
+        return tiling._replace(n_tasks=min(worthwhile, n_groups * tiling.n_tiles, TASKS_PER_CORE * cores))
+
+    @property
+    def n_tiles(self) -> int:
+        """The number of tiles in each group."""
+        return self.query_blocks * self.candidate_blocks
+
     def place(self, rows: DataFrame, role: _Role) -> DataFrame:
         """Give rows their ``tile``. A row that lacks one of the two ids is needed in every block of that side."""
         n_copies = {_Role.QUERY: self.candidate_blocks, _Role.CANDIDATE: self.query_blocks}.get(role, 1)
@@ -91,6 +118,7 @@ class _Tiling(NamedTuple):
                 return F.pmod(F.xxhash64(side), F.lit(n_blocks))
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
 
+        tile = F.col("group") * self.n_tiles + F.col("query_block") * self.candidate_blocks + F.col("candidate_block")
         # Empty arrays rather than nulls: long runs of null arrays are very slow to convert to Arrow.
         fillers = {"query": F.lit(0), "candidate": F.lit(0), "features": F.array()}
         return (
@@ -98,7 +126,7 @@ class _Tiling(NamedTuple):
             .withColumn("candidate_block", block("candidate", self.candidate_blocks))
             .withColumns({name: filler for name, filler in fillers.items() if name not in rows.columns})
             .select(
-                (F.col("query_block") * self.candidate_blocks + F.col("candidate_block")).alias("tile"),
+                tile.alias("tile"),
                 F.lit(role.value).alias("role"),
                 F.col("query").cast("bigint"),
                 F.col("candidate").cast("bigint"),

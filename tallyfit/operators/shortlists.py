@@ -1,112 +1,80 @@
-"""Approximate top ``n`` by dot product, at a cost per query that does not grow with the candidates.
+"""Approximate top ``n`` by dot product, in which a query is scored against a shortlist instead of all candidates.
 
-Queries that point the same way prefer the same candidates. A few sampled queries act as *pivots* and
-get an exact, long shortlist each. Every other query is scored only against the shortlist of the pivot
-nearest to its direction. A second sample, ranked exactly, shows how long the shortlists must be.
+Queries that point the same way prefer the same candidates. A few sampled queries act as *pivots*, and every query
+is ranked within the shortlist of the pivot nearest to its direction. A shortlist holds the candidates that come
+within a margin of the pivot's own top ``n``. A second sample, ranked exactly, shows how wide the margin must be.
 """
 
 import logging
-from dataclasses import dataclass, replace
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.frames import spread
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
 from tallyfit.operators.blocks import Batches, as_matrix, as_vectors
-from tallyfit.operators.joins import broadcast_limit
 from tallyfit.operators.ranking import top_matches
-from tallyfit.operators.tile_search import MATCH_SCHEMA, rank_pairs
 
 log = logging.getLogger(__name__)
 
 N_PIVOTS = 256
 N_PROBES = 512
 
+# A shortlist's floor gives way by this share of the candidates' length, so that rounding excludes none.
+_ROUNDING_SLACK = 1e-9
+
 
 def approx_top_matches(
     queries: DataFrame, candidates: DataFrame, n: int, recall: float = 0.96, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Like ``top_matches``, except that only about ``recall`` of the rows belong to the true top ``n``.
 
-    Every query gets its ``n`` rows, and their scores are exact. Where shortlists cannot reach the
-    recall, or the input is too small for them to save work, the exact ranking is returned.
+    Every query gets its ``n`` rows, and their scores are exact. The shortlists grow as long as the recall demands.
+    They are joined to the queries by pivot, so only the pivots are shipped to all tasks.
     """
-    query_id, candidate_id = queries.columns[0], candidates.columns[0]
-    index = _calibrated_index(queries, candidates, n, recall, seed)
-    if index is None:
-        return top_matches(queries, candidates, n)
-    shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.ids, index.vectors))
-
-    def match(batches: Batches) -> Batches:
-        return (_Shortlists(*shared.value).match(batch[0].to_numpy(), as_matrix(batch[1]), n) for batch in batches)
-
-    vectors = spread(queries.select(F.col(query_id).cast("bigint"), "features"), query_id)
-    return vectors.mapInArrow(match, MATCH_SCHEMA).toDF(query_id, "rank", candidate_id, "score")
-
+    pivots, floors = _calibrate(queries, candidates, n, recall, seed)
 
-@dataclass(frozen=True)
-class _Shortlists:
-    """Unit-length pivots, each with the ids and vectors of its best candidates, the best first."""
+    def with_nearest_pivot(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("pivot", (as_matrix(batch["features"]) @ pivots.T).argmax(axis=1))
 
-    pivots: np.ndarray
-    ids: np.ndarray
-    vectors: np.ndarray
+    def in_each_shortlist(batches: Batches) -> Batches:
+        for batch in batches if len(pivots) else ():
+            rows, lists = np.nonzero(as_matrix(batch["features"]) @ pivots.T >= floors)
+            yield batch.take(rows).append_column("pivot", lists)
 
-    def cut_to(self, length: int) -> Self:
-        return replace(self, ids=self.ids[:, :length], vectors=self.vectors[:, :length])
+    def mapped(vectors: DataFrame, work) -> DataFrame:
+        vectors = vectors.select(vectors.columns[0], "features")
+        return vectors.mapInArrow(work, f"{vectors.schema.toDDL()}, pivot bigint")
 
-    def match(self, query_ids: np.ndarray, queries: np.ndarray, n: int) -> pa.RecordBatch:
-        nearest = (queries @ self.pivots.T).argmax(axis=1)
-        places = np.empty((len(queries), n), dtype=np.intp)
-        for pivot in np.unique(nearest):
-            near = np.flatnonzero(nearest == pivot)
-            places[near] = np.argpartition(queries[near] @ self.vectors[pivot].T, -n, axis=1)[:, -n:]
-        rows, chosen = np.arange(len(queries)).repeat(n), (nearest.repeat(n), places.ravel())
-        return rank_pairs(query_ids[rows], queries[rows], self.ids[chosen], self.vectors[chosen], n)
+    return top_matches(mapped(queries, with_nearest_pivot), mapped(candidates, in_each_shortlist), n, within="pivot")
 
 
-def _calibrated_index(
+def _calibrate(
     queries: DataFrame, candidates: DataFrame, n: int, recall: float, seed: int
-) -> _Shortlists | None:
-    """The shortest shortlists, within the broadcast limit, that reach the recall on the probes."""
-    draw = uniform_draw(seed, queries.columns[0])
-    sample = queries.orderBy(draw).limit(N_PIVOTS + N_PROBES).select("features").toArrow()
-    if len(sample) < N_PIVOTS + N_PROBES:
-        return None
-    pivots, probes = np.split(as_matrix(sample["features"]), [N_PIVOTS])
-    bytes_per_place = N_PIVOTS * 8 * (1 + pivots.shape[1])
-    longest = min(candidates.count() // 8, broadcast_limit(queries) // bytes_per_place)
-    if longest < 2 * n:
-        return None
-
-    index = _build_index(pivots, candidates, longest)
-    last_places = _exact_lists(probes, candidates, n).where(F.col("rank") == n)
-    floors = last_places.toArrow().sort_by("position")["score"].to_numpy()
-    for length in np.geomspace(2 * n, longest, 6).round().astype(int):
-        found = index.cut_to(length).match(np.arange(N_PROBES), probes, n)
-        reached = np.mean(found["score"].to_numpy() >= floors[found["query"].to_numpy()])
-        if reached >= recall:
-            log.info("shortlists of %d candidates reach a recall of %.3f", length, reached)
-            return index.cut_to(length)
-    return None
-
-
-def _build_index(pivots: np.ndarray, candidates: DataFrame, length: int) -> _Shortlists:
-    candidate_id = candidates.columns[0]
-    listed = _exact_lists(pivots, candidates, length).join(candidates, candidate_id)
-    lists = listed.toArrow().sort_by([("position", "ascending"), ("rank", "ascending")])
-    lengths = np.linalg.norm(pivots, axis=1, keepdims=True)
-    return _Shortlists(
-        pivots / np.where(lengths > 0, lengths, 1.0),
-        lists[candidate_id].to_numpy().astype(np.int64).reshape(len(pivots), length),
-        as_matrix(lists["features"]).reshape(len(pivots), length, -1),
-    )
-
-
-def _exact_lists(sample: np.ndarray, candidates: DataFrame, n: int) -> DataFrame:
-    queries = pa.table({"position": np.arange(len(sample)), "features": as_vectors(sample)})
-    return top_matches(candidates.sparkSession.createDataFrame(queries), candidates, n)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unit-length pivots, as many as there are queries up to ``N_PIVOTS``, and the lowest score on each shortlist."""
+    is_zero = F.forall("features", lambda coordinate: coordinate == 0)
+    sample = queries.orderBy(is_zero, uniform_draw(seed, queries.columns[0])).limit(N_PIVOTS + N_PROBES)
+    vectors = as_matrix(sample.select("features").toArrow()["features"])
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    directions = (vectors / np.where(lengths > 0, lengths, 1.0))[: max(np.count_nonzero(lengths), 1)]
+    pivots = directions[:N_PIVOTS]
+
+    numbered = pa.table({"position": np.arange(len(directions)), "features": as_vectors(directions)})
+    exact = top_matches(queries.sparkSession.createDataFrame(numbered), candidates, n)
+    best = candidates.join(F.broadcast(exact), candidates.columns[0]).select("position", "features").toArrow()
+    floors = np.full(len(pivots), np.inf)
+    if not len(best):
+        return pivots, floors
+
+    positions, favourites = best["position"].to_numpy(), as_matrix(best["features"])
+    is_probe = positions >= len(pivots)
+    nearest = np.where(is_probe, (directions @ pivots.T).argmax(axis=1)[positions], positions)
+    scores = (pivots[nearest] * favourites).sum(axis=1)
+    np.minimum.at(floors, nearest[~is_probe], scores[~is_probe])
+    shortfalls = (floors[nearest] - scores)[is_probe].clip(0)
+    margin = np.quantile(shortfalls, recall, method="higher") if len(shortfalls) else 0.0
+    log.info("shortlists reach down to %.3g below each of %d pivots' own top %d", margin, len(pivots), n)
+    return pivots, floors - margin - _ROUNDING_SLACK * np.linalg.norm(favourites, axis=1).max()

@@ -11,7 +11,7 @@ from tallyfit.operators.shortlists import approx_top_matches
 from tallyfit.operators.tile_search import best_matches
 from tallyfit.plans import scoring
 from tallyfit.plans.inputs import stored_model
-from tests.support import rows_of
+from tests.support import on_tables, rows_of
 
 
 def brute_force(queries, candidates, n, barred=()):
@@ -82,26 +82,27 @@ def test_unknown_users_and_movies_get_no_list(spark, awkward_tables):
     assert model.top_movies_for(12345, 10).count() == model.top_users_for(12345, 10).count() == 0
 
 
-def test_small_inputs_are_ranked_exactly_even_when_approximation_is_allowed(spark, awkward_tables):
-    exact = scoring.top_movies_all_users(spark, awkward_tables).drop("title")
-    assert rows_of(scoring.approx_top_movies(spark, awkward_tables)) == rows_of(exact)
-
-
-def test_shortlists_find_nine_in_ten_with_exact_scores(spark, small_tables):
-    model = stored_model(spark, small_tables)
-    approximate = scoring.approx_top_movies(spark, small_tables)
+@on_tables("awkward", "tiny", "small", "large")
+def test_shortlists_find_nine_in_ten_with_exact_scores(spark, tables):
+    model = stored_model(spark, tables)
+    approximate = scoring.approx_top_movies(spark, tables)
     found, exact = rows_of(approximate), rows_of(model.top_movies(10))
 
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert model.predict(approximate).where("NOT score <=> prediction").isEmpty()
-    assert 0.9 <= hit_rate(found, exact) < 1
+    assert hit_rate(found, exact) >= 0.9
 
 
-@pytest.mark.parametrize(("width", "broadcast_bytes"), [(40, 1 << 26), (2, 0)])
-def test_ranking_turns_exact_where_shortlists_miss_too_much_or_do_not_fit(spark, configure, width, broadcast_bytes):
-    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+@pytest.mark.parametrize("width", [2, 40])
+def test_shortlists_grow_until_they_reach_the_recall_whatever_the_memory_settings(spark, configure, monkeypatch, width):
     random = np.random.default_rng(2)
-    queries, candidates = random.normal(size=(900, width)), random.normal(size=(400, width))
-    found = approx_top_matches(vector_table(spark, "user", queries), vector_table(spark, "item", candidates), 10)
-    assert rows_of(found) == brute_force(queries, candidates, 10)
+    queries, candidates = vectors_with_ties(random, 1500, width), random.normal(size=(400, width))
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+    found = rows_of(approx_top_matches(*tables, 10))
+
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    monkeypatch.setattr(ranking, "VECTORS_PER_BLOCK", 250)
+
+    assert 0.93 <= hit_rate(found, brute_force(queries, candidates, 10)) < 1
+    assert rows_of(approx_top_matches(*tables, 10)) == found

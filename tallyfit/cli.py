@@ -6,35 +6,33 @@ import signal
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.jobs import classify, recommend
-from tallyfit.jobs.socket_word_count import count_received_words
 from tallyfit.jobs.word_count import count_text_files, merge_delivery
 from tallyfit.operators.als import AlsSettings
+from tallyfit.operators.encoding import UnknownCategoryError
 from tallyfit.operators.factor_model import FactorModel
 from tallyfit.operators.page_classifier import PageClassifier
 from tallyfit.operators.tuning import settings_grid
 from tallyfit.plans.catalog import all_queries
 from tallyfit.sources.output_tables import publish
-from tallyfit.sources.pages import N_NUMERICS, parse_pages
+from tallyfit.sources.pages import commonest_width, measure_widths, parse_pages
 from tallyfit.sources.parsed import MalformedLineError
 from tallyfit.sources.ratings import parse_ratings
 from tallyfit.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 from tallyfit.sources.text_files import UTF8, read_lines, read_numbered_lines
 from tallyfit.sources.titles import parse_titles
 from tallyfit.storage import scratch_path
-from tallyfit.streaming import tcp
 from tallyfit.streaming.job import BATCH_SECONDS, StreamJob
 from tallyfit.streaming.landing import LandLines
-from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.running_counts import MessageWordCount, RunningWordCount
 from tallyfit.streaming.running_updates import LeadingWords, RunningUpdates
 from tallyfit.streaming.scoring import ClassifyPages, RatingErrorMonitor
-from tallyfit.streaming.sources import parquet_stream, text_stream
+from tallyfit.streaming.sources import parquet_stream, socket_stream, text_stream
 from tallyfit.streaming.window_counts import SLIDE_SECONDS, WINDOW_SECONDS, SendingTimeWindowCount, WindowCount
 
 log = logging.getLogger("tallyfit")
@@ -45,13 +43,17 @@ Commands = argparse._SubParsersAction
 _STREAM_FORMATS = {"text": text_stream, "feed": parquet_stream}
 _FEED_JOBS = {
     "land": LandLines,
-    "totals-without-resends": partial(RunningWordCount, skip_resends=True),
+    "totals-without-resends": MessageWordCount,
     "updates": RunningUpdates,
     "leaders": LeadingWords,
     "sending-time-windows": SendingTimeWindowCount,
 }
 
 
+class UnusableDeliveryError(ValueError):
+    """The delivered files give a command nothing sound to work on."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 after a refusal that the user can put right; other failures are raised."""
     arguments = build_parser().parse_args(argv)
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate()
     try:
         arguments.run(spark, arguments)
-    except (FileExistsError, MalformedLineError) as refusal:
+    except (FileExistsError, MalformedLineError, UnknownCategoryError, UnusableDeliveryError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -101,7 +103,7 @@ def _add_streaming_commands(commands: Commands) -> None:
 
     socket = _add_command(commands, "socket-word-count", _socket_word_count, host="server that sends lines")
     socket.add_argument("port", type=int, help="its TCP port")
-    socket.add_argument("folder", help="for received lines, checkpoints and output")
+    socket.add_argument("folder", help="new folder for checkpoints and output")
 
     feed = _add_command(commands, "stream-feed", _stream_feed, **paths)
     feed.add_argument("job", choices=_FEED_JOBS, help="what to make of the feed")
@@ -112,8 +114,11 @@ def _add_streaming_commands(commands: Commands) -> None:
         stream.add_argument("--format", choices=_STREAM_FORMATS, default="text", help="text files or a Parquet feed")
     for stream in (running, windows, feed, pages, errors):
         stream.add_argument("--once", action="store_true", help="work through the files that are there, then stop")
+        stream.add_argument("--batch-bytes", type=int, help="most input per batch, if not 32 MiB per core")
     for stream in (running, windows, feed, pages, errors, socket):
         stream.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between batches")
+        stream.add_argument("--state-partitions", type=int, help="fixed at the first start, if not the session's number")
+    socket.set_defaults(once=False)
 
 
 def _add_recommender_commands(commands: Commands) -> None:
@@ -140,7 +145,8 @@ def _add_classifier_commands(commands: Commands) -> None:
         ("classify-logistic", _classify_logistic, classify.LOGISTIC_CHOICES),
     ):
         pages = _add_command(commands, name, run, **paths)
-        pages.add_argument("--numerics", type=int, default=N_NUMERICS, help="number of numeric fields in a line")
+        pages.add_argument("--numerics", type=int, help="numeric fields in a line, if not as in most labelled lines")
+        pages.add_argument("--strict-categories", action="store_true", help="fail on a category without labelled pages")
         pages.add_argument("--encode-from-train", action="store_true", help="fit categories and scaling on train alone")
         _add_fitting_options(pages, choices)
 
@@ -187,43 +193,42 @@ def _merge_counts(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_word_count(spark: SparkSession, arguments: Arguments) -> None:
     """Keep running word totals over the files that appear in a folder."""
-    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
+    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input, batch_bytes=arguments.batch_bytes)
     _follow(lines, RunningWordCount(spark, arguments.folder), arguments)
 
 
 def _stream_window_count(spark: SparkSession, arguments: Arguments) -> None:
     """Count words in sliding windows over the files that appear in a folder."""
-    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input)
+    lines = _STREAM_FORMATS[arguments.format](spark, arguments.input, batch_bytes=arguments.batch_bytes)
     _follow(lines, WindowCount(spark, arguments.folder, arguments.length, arguments.slide), arguments)
 
 
 def _stream_feed(spark: SparkSession, arguments: Arguments) -> None:
     """Land or count a Parquet feed of lines that have senders and times."""
-    _follow(parquet_stream(spark, arguments.input), _FEED_JOBS[arguments.job](spark, arguments.folder), arguments)
+    feed = parquet_stream(spark, arguments.input, batch_bytes=arguments.batch_bytes)
+    _follow(feed, _FEED_JOBS[arguments.job](spark, arguments.folder), arguments)
 
 
 def _stream_classify(spark: SparkSession, arguments: Arguments) -> None:
     """Classify the numbered page lines in arriving Parquet files."""
     job = ClassifyPages(spark, arguments.folder, PageClassifier.load(spark, arguments.classifier))
-    _follow(parquet_stream(spark, arguments.input, LINES_SCHEMA), job, arguments)
+    _follow(parquet_stream(spark, arguments.input, LINES_SCHEMA, arguments.batch_bytes), job, arguments)
 
 
 def _stream_rating_error(spark: SparkSession, arguments: Arguments) -> None:
     """Track a factor model's daily error on the ratings in arriving Parquet files."""
     job = RatingErrorMonitor(spark, arguments.folder, FactorModel.load(spark, arguments.model))
-    _follow(parquet_stream(spark, arguments.input, RATINGS_SCHEMA), job, arguments)
+    _follow(parquet_stream(spark, arguments.input, RATINGS_SCHEMA, arguments.batch_bytes), job, arguments)
 
 
 def _follow(rows: DataFrame, job: StreamJob, arguments: Arguments) -> None:
     with _stop_on_signal() as stop:
-        job.run(rows, None if arguments.once else arguments.every, stop)
+        job.run(rows, None if arguments.once else arguments.every, stop, arguments.state_partitions)
 
 
 def _socket_word_count(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep running word totals over the lines from a TCP server, reconnecting as needed."""
-    connect, sender = tcp.connector(arguments.host, arguments.port), f"{arguments.host}:{arguments.port}"
-    with _stop_on_signal() as stop:
-        count_received_words(spark, connect, sender, arguments.folder, arguments.every, stop)
+    """Keep running word totals over the lines of one TCP connection, for trials."""
+    _follow(socket_stream(spark, arguments.host, arguments.port), RunningWordCount(spark, arguments.folder), arguments)
 
 
 @contextmanager
@@ -274,14 +279,22 @@ def _classify_logistic(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _classify(spark: SparkSession, arguments: Arguments, method: classify.Method) -> None:
+    labelled_lines, new_lines = (read_numbered_lines(spark, path) for path in (arguments.labelled, arguments.unlabelled))
+    n_numerics = arguments.numerics
+    if n_numerics is None:
+        n_numerics = commonest_width(measure_widths(labelled_lines, labelled=True)) or 0
+    labelled = parse_pages(labelled_lines, labelled=True, n_numerics=n_numerics)
+    if labelled.records().isEmpty():
+        raise UnusableDeliveryError(f"{arguments.labelled} holds no usable labelled page")
     classify.classify_pages(
-        parse_pages(read_numbered_lines(spark, arguments.labelled), labelled=True, n_numerics=arguments.numerics),
-        parse_pages(read_numbered_lines(spark, arguments.unlabelled), labelled=False, n_numerics=arguments.numerics),
+        labelled,
+        parse_pages(new_lines, labelled=False, n_numerics=n_numerics),
         replace(method, grid=_grid(type(method.grid[0]), arguments)),
         arguments.output,
         arguments.seed,
         arguments.strict,
         arguments.encode_from_train,
+        arguments.strict_categories,
     )
 
 

@@ -29,11 +29,6 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def one_hot(value: Column, categories: Sequence[str]) -> Column:
-    """One slot per category: 1 where it equals ``value``, otherwise 0."""
-    return F.transform(constant_array(categories, "string"), lambda name: (name == value).cast("double"))
-
-
 def standardize(vector: Column, means: Sequence[float], stds: Sequence[float]) -> Column:
     """``(value - mean) / std`` in every slot, and 0 in the slots whose ``std`` is 0."""
     mean, std = constant_array(means), constant_array(stds)

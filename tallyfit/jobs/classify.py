@@ -47,12 +47,13 @@ def tune_classifier(
 
     Categories and scaling come from all labelled pages, or with ``encode_from_train`` from the train
     split alone, which keeps even the held-out pages' feature values out of the fit. ``pages`` is read
-    several times, so it should be stored or come from ``ParsedLines.load``.
+    several times, so it should be stored or come from ``ParsedLines.parsed_once``.
     """
     pages = split_by_key(pages, "line_id", seed)
-    log.info("%d labelled pages", pages.count())
     encoder = PageEncoder.fit(in_splits(pages, TRAIN) if encode_from_train else pages)
-    tuning = tune(encoder.encode(pages, method.scaled), method.learner, method.grid, seed)
+    log.info("%d labelled pages", pages.count() if encode_from_train else encoder.n_pages)
+    examples, categories = encoder.examples(pages, method.scaled), encoder.category_slots(method.scaled)
+    tuning = tune(examples, method.learner, method.grid, seed, categories)
     log.info("best of %d trials: %s, test AUC %s", len(method.grid), tuning.settings, tuning.test.auc)
     return PageClassifier(encoder, method.scaled, tuning.model), tuning
 
@@ -65,25 +66,28 @@ def classify_pages(
     seed: int = DEFAULT_SEED,
     strict: bool = False,
     encode_from_train: bool = False,
+    strict_categories: bool = False,
 ) -> DataFrame:
     """Tune on the labelled pages and classify every unlabelled one.
 
     ``output`` receives the snapshot tables ``predictions``, ``trials`` and ``classifier`` and the
     ``quarantine`` table. The predictions are returned; each carries the winning settings, ``n_test``
     and ``test_auc``, so that it can be traced to its model.
-    """
-    pages = labelled.load(f"{output}/quarantine", strict)
-    new_pages = unlabelled.load(f"{output}/quarantine", strict)
 
-    classifier, tuning = tune_classifier(pages, method, seed, encode_from_train)
+    ``strict`` raises ``MalformedLineError`` at a malformed line, and ``strict_categories`` raises
+    ``UnknownCategoryError`` at a new page of an unknown category. Only the quarantine is written then.
+    """
+    with labelled.parsed_once(f"{output}/quarantine", strict) as pages:
+        new_pages = unlabelled.load(f"{output}/quarantine", strict)
+        classifier, tuning = tune_classifier(pages, method, seed, encode_from_train)
+    classified = classifier.classify(new_pages, strict_categories).drop("probability")
     publish(tuning.trials, f"{output}/trials")
     classifier.save(pages.sparkSession, f"{output}/classifier")
 
     provenance = {name: F.lit(value) for name, value in tuning.settings._asdict().items()}
     provenance["n_test"] = F.lit(tuning.test.n_examples).cast("bigint")
     provenance["test_auc"] = F.lit(tuning.test.auc).cast("double")
-    classified = classifier.classify(new_pages).drop("probability").withColumns(provenance)
-    predictions = publish(classified, f"{output}/predictions")
+    predictions = publish(classified.withColumns(provenance), f"{output}/predictions")
 
     for page in predictions.orderBy("line_id").take(N_SHOWN_PREDICTIONS):
         log.info("%s %s", page.url, page.class_name)

@@ -11,13 +11,12 @@ from tallyfit.frames import local_frame
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.als import DEFAULT_SETTINGS, AlsSettings, fit_als, fit_als_grid, fold_in_users
 from tallyfit.operators.factor_model import FactorModel, attach_titles
-from tallyfit.operators.ratings import count_ratings
 from tallyfit.operators.splits import SPLITS, TEST, TRAIN, VALIDATION, in_splits, split_by_key
 from tallyfit.operators.tuning import settings_grid, settings_schema
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.parsed import ParsedLines
 from tallyfit.sources.titles import latest_titles
-from tallyfit.storage import checkpointed
+from tallyfit.storage import staged
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +50,16 @@ def recommend(
 
     Every row names the movie's title and carries the size of the data and the model's ``train_rmse``.
     """
-    ratings = rating_lines.load(quarantine, strict)
     titles = latest_titles(title_lines.load(quarantine, strict))
-    sizes = count_ratings(ratings).drop("n_unusable").first()
-    log.info("%d ratings by %d users of %d movies", *sizes)
+    with rating_lines.parsed_once(quarantine, strict) as ratings:
+        model = fit_als(ratings, settings, seed)
+        errors = model.errors(ratings).first()
+    sizes = {"n_ratings": errors.n_ratings, "n_users": model.n_users, "n_movies": model.n_movies}
+    log.info("%d ratings by %d users of %d movies", *sizes.values())
 
-    model = fit_als(ratings, settings, seed)
     rank = model.top_movies_for if Mode(mode) is Mode.MOVIES_FOR_USER else model.top_users_for
-    facts = {name: F.lit(size).cast("bigint") for name, size in sizes.asDict().items()}
-    facts["train_rmse"] = F.lit(model.errors(ratings).first().rmse).cast("double")
+    facts = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
+    facts["train_rmse"] = F.lit(errors.rmse).cast("double")
     return attach_titles(rank(subject_id, n), titles).withColumns(facts)
 
 
@@ -106,8 +106,8 @@ def evaluate_recommender(
     ``output`` receives the snapshot tables ``model`` (the winner, fitted on train alone) and ``trials``,
     and the ``quarantine`` table.
     """
-    ratings = rating_lines.load(f"{output}/quarantine", strict)
-    winner, trials = tune_als(split_by_key(ratings, "line_id", seed), grid, seed)
+    with rating_lines.parsed_once(f"{output}/quarantine", strict) as ratings:
+        winner, trials = tune_als(split_by_key(ratings, "line_id", seed), grid, seed)
     winner.save(f"{output}/model")
     return publish(trials, f"{output}/trials")
 
@@ -117,6 +117,6 @@ def add_new_users(model: FactorModel, ratings: DataFrame, output: str) -> DataFr
 
     Returns the new vectors. The saved copy is replaced as a whole, so a rerun adds no user twice.
     """
-    new_users = checkpointed(fold_in_users(model, ratings))
+    new_users = staged(fold_in_users(model, ratings))
     model.with_users(new_users).save(output)
     return new_users

@@ -16,14 +16,15 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.frames import cached
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
 from tallyfit.functions.vectors import short_dot
 from tallyfit.operators import als_blocks
 from tallyfit.operators.factor_model import FactorModel, vector_length
-from tallyfit.operators.joins import broadcast_limit, lookup
+from tallyfit.operators.joins import KeyedTable, broadcast_limit, lookup
 from tallyfit.operators.least_squares import solve_side
 from tallyfit.operators.ratings import MOVIE, USER, rated_pairs, usable
-from tallyfit.storage import checkpointed
+from tallyfit.storage import staged, temporary_folder
 
 # Random starts are small and positive. Ratings have a positive mean, and mixed signs converge more slowly.
 START_SCALE = 0.4
@@ -56,7 +57,8 @@ class FactorModels:
     def rmse(self, ratings: DataFrame) -> tuple[int, dict[str, float | None]]:
         """How many ratings the models can predict, and each model's error on those, from one pair of joins."""
         users = self.users.select(USER, *(F.col(name).alias(f"user_{name}") for name in self.settings))
-        matched = lookup(lookup(ratings, users, [USER]), self.movies.drop("n_ratings"), [MOVIE])
+        movies = KeyedTable(self.movies.drop("n_ratings"), [MOVIE])
+        matched = movies.join_to(lookup(ratings, users, [USER]), like=ratings)
         errors = [
             F.sqrt(F.avg((short_dot(f"user_{name}", name, settings.factor_rank) - F.col("rating")) ** 2))
             for name, settings in self.settings.items()
@@ -116,8 +118,8 @@ def _alternate(ratings: DataFrame, start: DataFrame, grid: Mapping[str, AlsSetti
     """Fit from ``start``, which has ``movie_id, n_ratings, features`` for every rated movie."""
     if any(min(settings) <= 0 for settings in grid.values()):
         raise ValueError("rank, iterations and penalty must be positive")
-    start = checkpointed(start)
-    return _fit_in_parts(rated_pairs(ratings), start, start.count(), _runs(grid))
+    with cached(start):
+        return _fit_in_parts(ratings, start, start.count(), _runs(grid))
 
 
 def _runs(grid: Mapping[str, AlsSettings]) -> list[als_blocks.Run]:
@@ -127,23 +129,28 @@ def _runs(grid: Mapping[str, AlsSettings]) -> list[als_blocks.Run]:
     return [als_blocks.Run(rank, penalty, named) for (rank, penalty), named in stops.items()]
 
 
-def _fit_in_parts(pairs: DataFrame, start: DataFrame, n_movies: int, runs: Sequence[als_blocks.Run]) -> FactorModels:
+def _fit_in_parts(ratings: DataFrame, start: DataFrame, n_movies: int, runs: Sequence[als_blocks.Run]) -> FactorModels:
     """Halve the list of runs until its movie vectors fit a broadcast. A run too large by itself uses joins."""
-    if als_blocks.can_fit(n_movies, runs, broadcast_limit(pairs)):
+    if als_blocks.can_fit(n_movies, runs, broadcast_limit(ratings)):
         settings = {name: AlsSettings(run.rank, stop, run.penalty) for run in runs for name, stop in run.stops.items()}
-        return FactorModels(*als_blocks.fit(pairs, start, runs), settings)
+        return FactorModels(*als_blocks.fit(ratings, start, runs), settings)
     if len(runs) == 1:
-        return _fit_with_joins(pairs, start, runs[0])
+        return _fit_with_joins(ratings, start, runs[0])
     halves = runs[: len(runs) // 2], runs[len(runs) // 2 :]
-    return FactorModels.beside(*(_fit_in_parts(pairs, start, n_movies, half) for half in halves))
-
-
-def _fit_with_joins(pairs: DataFrame, start: DataFrame, run: als_blocks.Run) -> FactorModels:
-    pairs, movies, models = checkpointed(pairs), start, []
-    for iteration in range(1, run.n_iterations + 1):
-        users = checkpointed(solve_side(pairs, USER, movies, run.rank, run.penalty))
-        movies = checkpointed(solve_side(pairs, MOVIE, users, run.rank, run.penalty))
-        for name in run.stopping_at(iteration):
-            sides = (side.withColumnRenamed("features", name) for side in (users, movies))
-            models.append(FactorModels(*sides, {name: AlsSettings(run.rank, iteration, run.penalty)}))
+    return FactorModels.beside(*(_fit_in_parts(ratings, start, n_movies, half) for half in halves))
+
+
+def _fit_with_joins(ratings: DataFrame, start: DataFrame, run: als_blocks.Run) -> FactorModels:
+    """Each step writes a table. Those that belong to no model are removed once the next iteration is done."""
+    movies, models = start, []
+    with temporary_folder(ratings.sparkSession, "als") as folder:
+        pairs = staged(rated_pairs(ratings), folder)
+        for iteration in range(1, run.n_iterations + 1):
+            place = None if run.stopping_at(iteration) else folder / f"iteration-{iteration}"
+            users = staged(solve_side(pairs, USER, movies, run.rank, run.penalty), place)
+            movies = staged(solve_side(pairs, MOVIE, users, run.rank, run.penalty), place)
+            (folder / f"iteration-{iteration - 1}").remove()
+            for name in run.stopping_at(iteration):
+                sides = (side.withColumnRenamed("features", name) for side in (users, movies))
+                models.append(FactorModels(*sides, {name: AlsSettings(run.rank, iteration, run.penalty)}))
     return reduce(FactorModels.beside, models)

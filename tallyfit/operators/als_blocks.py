@@ -8,23 +8,26 @@ spread over all tasks, and a hot user cannot have more pairs than the catalogue
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.frames import cached, parallelism
 from tallyfit.operators.blocks import BLOCK_SCHEMA, Batches, as_matrix, as_vectors, collect_blocks, pack, unpack
 from tallyfit.operators.least_squares import Stack, packed_size, solve, stack_pairs, sum_equations
 from tallyfit.operators.ratings import MOVIE, USER
-from tallyfit.storage import checkpointed
+from tallyfit.storage import staged
 
 EQUATION_BYTES_PER_TASK = 256 << 20
 MIN_RATINGS_PER_TASK = 60_000
 MAX_RATINGS_PER_TASK = 8_000_000
 PAIRS_PER_BLOCK = 250_000
+BATCHES_PER_COMBINE = 50
 BYTES_PER_SHARD = 4 << 20
 MIN_SHUFFLED_PIECE_BYTES = 8 << 10
 
@@ -63,7 +66,7 @@ def can_fit(n_movies: int, runs: Sequence[Run], broadcast_bytes: int) -> bool:
     return vector_bytes <= broadcast_bytes and _equation_bytes(n_movies, runs) <= EQUATION_BYTES_PER_TASK
 
 
-def fit(pairs: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, DataFrame]:
+def fit(ratings: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, DataFrame]:
     """Tables of users and of movies with ``n_ratings`` and a column of vectors per stop of the runs.
 
     ``start`` has ``movie_id, n_ratings, features`` for every rated movie, and must have passed ``can_fit``.
@@ -71,12 +74,12 @@ def fit(pairs: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFr
     catalogue = start.toArrow().sort_by(MOVIE)
     movie_counts = catalogue["n_ratings"].to_numpy()
     first_vectors = as_matrix(catalogue["features"], width=max(run.rank for run in runs))
-    n_tasks = _task_count(int(movie_counts.sum()), parallelism(pairs))
-    n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(pairs))
+    n_tasks = _task_count(int(movie_counts.sum()), parallelism(ratings))
+    n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(ratings))
 
     active = [(run, first_vectors[:, : run.rank]) for run in runs]
     user_inputs, movie_columns = {}, {}
-    with cached(_user_blocks(pairs, catalogue[MOVIE].to_numpy(), n_tasks)) as blocks:
+    with cached(_user_blocks(ratings, catalogue[MOVIE].to_numpy(), n_tasks)) as blocks:
         for iteration in range(1, max(run.n_iterations for run in runs) + 1):
             running, before = zip(*active)
             after = _iterate(blocks, running, before, movie_counts, n_shards)
@@ -86,19 +89,30 @@ def fit(pairs: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[DataFr
             active = [(run, new) for run, new in zip(running, after) if iteration < run.n_iterations]
 
         # User vectors never leave their tasks during the iterations. Those of the stops are solved once more.
-        users = checkpointed(_user_table(blocks, user_inputs))
+        users = staged(_user_table(blocks, user_inputs))
 
     movies = pa.table({MOVIE: catalogue[MOVIE], "n_ratings": movie_counts, **movie_columns})
-    return users, pairs.sparkSession.createDataFrame(movies)
+    return users, ratings.sparkSession.createDataFrame(movies)
 
 
-def _user_blocks(pairs: DataFrame, movie_ids: np.ndarray, n_tasks: int) -> DataFrame:
-    shared_ids = pairs.sparkSession.sparkContext.broadcast(movie_ids)
+def _user_blocks(ratings: DataFrame, movie_ids: np.ndarray, n_tasks: int) -> DataFrame:
+    shared_ids = ratings.sparkSession.sparkContext.broadcast(movie_ids)
 
     def to_blocks(batches: Batches) -> Batches:
         return (pack(tuple(_to_block(table, shared_ids.value))) for table in _whole_users(batches))
 
-    return pairs.repartition(n_tasks, USER).sortWithinPartitions(USER).mapInArrow(to_blocks, BLOCK_SCHEMA)
+    # Repeats are combined on both sides of a single shuffle, so a hot user's ratings do not all travel to one task.
+    pair_schema = f"{USER} bigint, {MOVIE} bigint, n_ratings bigint, rating_sum double"
+    by_user = ratings.mapInArrow(_combine_repeats, pair_schema).repartition(n_tasks, USER)
+    pairs = by_user.groupBy(USER, MOVIE).agg(*(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")))
+    return pairs.sortWithinPartitions(USER).mapInArrow(to_blocks, BLOCK_SCHEMA)
+
+
+def _combine_repeats(batches: Batches) -> Batches:
+    while some := list(islice(batches, BATCHES_PER_COMBINE)):
+        grouped = pa.Table.from_batches(some).group_by([USER, MOVIE], use_threads=False)
+        pairs = grouped.aggregate([("rating", "count"), ("rating", "sum")])
+        yield from pairs.rename_columns({"rating_count": "n_ratings"}).to_batches()
 
 
 def _whole_users(batches: Batches) -> Iterator[pa.Table]:

@@ -21,7 +21,6 @@ BLOCK_SCHEMA = StructType().add("block", BinaryType())
 FAN_IN = 128
 
 Batches = Iterator[pa.RecordBatch]
-Compressed = tuple[tuple[int, int], bytes]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -30,7 +29,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray
         return np.empty((0, width))
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), len(vectors[0]))
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:
@@ -39,16 +38,6 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def compress(matrix: np.ndarray) -> Compressed:
-    """A matrix of doubles, compressed column by column without loss. One-hot and flag columns all but vanish."""
-    return matrix.shape, pa.compress(matrix.tobytes(order="F"), "zstd", asbytes=True)
-
-
-def decompress(compressed: Compressed) -> np.ndarray:
-    shape, data = compressed
-    return np.frombuffer(pa.decompress(data, 8 * math.prod(shape), "zstd")).reshape(shape, order="F")
-
-
 def pack(block: Any, **keys: np.generic) -> pa.RecordBatch:
     """One row holding ``block``, after any key columns."""
     row = {**keys, "block": pickle.dumps(block, pickle.HIGHEST_PROTOCOL)}

@@ -1,20 +1,24 @@
 """Turning pages (``category`` and ``numerics``) into feature vectors."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
-from tallyfit.functions.vectors import constant_array, one_hot, standardize
+from tallyfit.functions.vectors import constant_array, standardize
+from tallyfit.operators.examples import UNKNOWN_SLOT, CategorySlots
+from tallyfit.operators.joins import KeyedTable
 from tallyfit.operators.running import with_running_totals
+from tallyfit.storage import staged
 
-# Every category widens every page's vector, so more than this points to a wrong input column.
-MAX_CATEGORIES = 100_000
+# Up to this many categories are numbered in the pass that sums up the numerics. More get a pass of their own.
+CATEGORIES_IN_ONE_PASS = 1000
 
 
 class UnknownCategoryError(ValueError):
@@ -25,57 +29,84 @@ class UnknownCategoryError(ValueError):
 class PageEncoder:
     """A category dictionary and a scaler, fitted together.
 
-    A vector has one 0/1 slot per category, in code point order, followed by the numerics. ``means``
-    and ``stds`` (sample standard deviations) describe these slots on the pages that were fitted.
+    A vector has one 0/1 slot per category, in code point order, followed by the numerics. The ``dictionary`` is
+    a table of any size with each ``category``, its ``slot`` and its ``n_pages``. ``means`` and ``stds`` (sample
+    standard deviations) describe the numerics of the pages that were fitted.
     """
 
-    categories: list[str]
+    dictionary: DataFrame
+    n_categories: int
+    n_pages: int
     means: list[float]
     stds: list[float]
-    n_pages: int
 
     @classmethod
     def fit(cls, pages: DataFrame) -> Self:
-        """Fit in a single pass, which yields one summary per category."""
-        summaries = _Summaries.of(pages, F.col("numerics"))
-        if not summaries.categories:
-            return cls([], [], [], 0)
+        summaries = _Summaries.of(pages, F.col("numerics"), F.col("category"))
+        if (n_categories := len(summaries.groups)) <= CATEGORIES_IN_ONE_PASS:
+            entries = zip(summaries.groups, range(n_categories), summaries.counts.tolist())
+            dictionary = local_frame(pages.sparkSession, entries, "category string, slot int, n_pages bigint")
+        else:
+            dictionary = staged(index_categories(pages))
+            n_categories, summaries = dictionary.count(), _Summaries.of(pages, F.col("numerics"), F.lit("all"))
+        if not n_categories:
+            return cls(dictionary, 0, 0, [], [])
 
         units = summaries.safe_units()
         if np.any(units != 1):
-            summaries = _Summaries.of(pages, F.zip_with("numerics", constant_array(units), lambda x, unit: x / unit))
-        numeric_means, numeric_squares = summaries.pooled()
-
-        n_pages = int(summaries.counts.sum())
-        shares, divisor = summaries.counts / n_pages, max(n_pages - 1, 1)
-        means = [shares, numeric_means * units]
-        stds = [np.sqrt(summaries.counts * (1 - shares) / divisor), np.sqrt(numeric_squares / divisor) * units]
-        return cls(summaries.categories, np.concatenate(means).tolist(), np.concatenate(stds).tolist(), n_pages)
+            in_units = F.zip_with("numerics", constant_array(units), lambda x, unit: x / unit)
+            summaries = _Summaries.of(pages, in_units, F.lit("all"))
+        (means, squares), n_pages = summaries.pooled(), int(summaries.counts.sum())
+        stds = np.sqrt(squares / max(n_pages - 1, 1))
+        return cls(dictionary, n_categories, n_pages, (means * units).tolist(), (stds * units).tolist())
 
     @property
     def n_numerics(self) -> int:
         """How many numerics the fitted pages had; 0 if there were no pages."""
-        return len(self.means) - len(self.categories)
+        return len(self.means)
 
-    def encode(self, pages: DataFrame, scaled: bool = False, strict: bool = False) -> DataFrame:
-        """Add ``known_category`` and ``features``, row by row, so ``pages`` may be a stream.
+    def examples(self, pages: DataFrame, scaled: bool = False, strict: bool = False) -> DataFrame:
+        """Add each page's category ``slot`` and its numerics as ``features``. ``pages`` may be a stream.
 
-        An unknown category leaves all category slots at 0, or with ``strict`` raises
-        ``UnknownCategoryError``. ``scaled`` standardizes every slot; constant slots become 0.
+        An unknown category gets ``UNKNOWN_SLOT``, or with ``strict`` raises ``UnknownCategoryError``.
+        ``scaled`` standardizes the numerics; constant ones become 0.
         """
-        category = F.col("category")
-        known = F.array_contains(constant_array(self.categories, "string"), category)
-        if strict and (stranger := pages.where(~known).select(category).first()):
+        slotted = self._slots_by_category.join_to(pages, "left").fillna(UNKNOWN_SLOT, "slot")
+        if strict and (stranger := slotted.where(F.col("slot") == UNKNOWN_SLOT).select("category").first()):
             raise UnknownCategoryError(f"no fitted page has the category {stranger.category!r}")
-        features = F.concat(one_hot(category, self.categories), "numerics")
-        if scaled:
-            features = standardize(features, self.means, self.stds)
-        return pages.withColumns({"known_category": known, "features": features})
+        numerics = F.col("numerics")
+        return slotted.withColumn("features", standardize(numerics, self.means, self.stds) if scaled else numerics)
+
+    def category_slots(self, scaled: bool = False) -> CategorySlots:
+        """What the ``slot`` of an example stands for: two numbers per category, as many as two full vectors hold."""
+        if not scaled:
+            return CategorySlots(np.zeros(self.n_categories), np.ones(self.n_categories))
+        stats = self._category_stats().toArrow().sort_by("slot")
+        means, stds = stats["mean"].to_numpy(), stats["std"].to_numpy()
+        divisors = np.where(stds > 0, stds, np.inf)
+        return CategorySlots(0.0 - means / divisors, (1 - means) / divisors)
 
-    def slot_stats(self, spark: SparkSession) -> DataFrame:
+    def encode(self, pages: DataFrame, scaled: bool = False, strict: bool = False) -> DataFrame:
+        """Like ``examples``, but add ``known_category`` and ``features`` with every slot written out."""
+        examples = self.examples(pages, scaled, strict)
+        vectors = self.category_slots(scaled).full_vectors(examples)
+        return examples.withColumns({"known_category": F.col("slot") != UNKNOWN_SLOT, "features": vectors}).drop("slot")
+
+    def slot_stats(self) -> DataFrame:
         """The scaler as a table with one row per slot."""
-        rows = [(slot, self.n_pages, mean, self.stds[slot]) for slot, mean in enumerate(self.means)]
-        return local_frame(spark, rows, "slot int, n_pages bigint, mean double, std double")
+        rows = [(self.n_categories + n, *stats) for n, stats in enumerate(zip(self.means, self.stds))]
+        numerics = local_frame(self.dictionary.sparkSession, rows, "slot int, mean double, std double")
+        n_pages = F.lit(self.n_pages).cast("bigint").alias("n_pages")
+        return self._category_stats().union(numerics).select("slot", n_pages, "mean", "std")
+
+    def _category_stats(self) -> DataFrame:
+        share = F.col("n_pages") / self.n_pages
+        std = F.sqrt(F.col("n_pages") * (1 - share) / max(self.n_pages - 1, 1))
+        return self.dictionary.select("slot", share.alias("mean"), std.alias("std"))
+
+    @cached_property
+    def _slots_by_category(self) -> KeyedTable:
+        return KeyedTable(self.dictionary.select("category", "slot"), ["category"])
 
 
 def index_categories(pages: DataFrame) -> DataFrame:
@@ -94,9 +125,9 @@ def find_unseen_categories(new_pages: DataFrame, known_pages: DataFrame) -> Data
 
 
 class _Summaries(NamedTuple):
-    """Statistics of the numerics, with a row per category in code point order."""
+    """Statistics of the numerics, with a row per group of pages in code point order."""
 
-    categories: list[str]
+    groups: list[str]
     counts: np.ndarray
     means: np.ndarray
     variances: np.ndarray
@@ -104,13 +135,12 @@ class _Summaries(NamedTuple):
     highest: np.ndarray
 
     @classmethod
-    def of(cls, pages: DataFrame, numerics: Column) -> Self:
+    def of(cls, pages: DataFrame, numerics: Column, group: Column) -> Self:
+        """Fetches one group more than ``CATEGORIES_IN_ONE_PASS`` at most, which shows that there are too many."""
         metrics = ("count", "mean", "variance", "min", "max")
         summary = Summarizer.metrics(*metrics).summary(array_to_vector(numerics)).alias("summary")
-        rows = pages.groupBy("category").agg(summary).orderBy("category").take(MAX_CATEGORIES + 1)
-        if len(rows) > MAX_CATEGORIES:
-            raise ValueError(f"cannot give a slot each to more than {MAX_CATEGORIES} categories")
-        return cls([row.category for row in rows], *(np.array([row.summary[name] for row in rows]) for name in metrics))
+        rows = pages.groupBy(group.alias("group")).agg(summary).orderBy("group").take(CATEGORIES_IN_ONE_PASS + 1)
+        return cls([row.group for row in rows], *(np.array([row.summary[name] for row in rows]) for name in metrics))
 
     def safe_units(self) -> np.ndarray:
         """For each numeric 1, or its largest magnitude if squaring that would overflow or vanish."""

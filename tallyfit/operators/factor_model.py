@@ -1,13 +1,14 @@
 """A factor model: one vector per user and per movie, whose dot product predicts a rating."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import constant_array, short_dot
-from tallyfit.operators.joins import lookup
+from tallyfit.operators.joins import KeyedTable, lookup
 from tallyfit.operators.ordering import leading_rows
 from tallyfit.operators.ranking import top_matches
 from tallyfit.operators.ratings import MOVIE, USER
@@ -39,6 +40,14 @@ class FactorModel:
             vectors.where(F.col("side") == "movie").withColumnRenamed("id", MOVIE),
         )
 
+    @property
+    def n_users(self) -> int:
+        return self._keyed_vectors[0].size.n_rows
+
+    @property
+    def n_movies(self) -> int:
+        return self._keyed_vectors[1].size.n_rows
+
     def save(self, path: str) -> None:
         """Store both sides together as a new version of the snapshot table at ``path``."""
         SnapshotTable(self.users.sparkSession, path).replace(self.vectors())
@@ -54,20 +63,23 @@ class FactorModel:
         additions = new_users.join(self.users.select(USER), USER, "anti").select(self.users.columns)
         return replace(self, users=self.users.unionByName(additions))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``known_user``, ``known_movie`` and ``prediction``, which is null unless both are known."""
-        users = self.users.select(USER, F.col("features").alias("user_vector"))
-        movies = self.movies.select(MOVIE, F.col("features").alias("movie_vector"))
-        return lookup(lookup(pairs, users, [USER], "left"), movies, [MOVIE], "left").select(
+    def predict(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add ``known_user``, ``known_movie`` and ``prediction``, which is null unless both are known.
+
+        If ``pairs`` is costly to compute, name a frame ``like`` it in which to look for hot users and movies.
+        """
+        users, movies = self._keyed_vectors
+        like = pairs if like is None else like
+        return movies.join_to(users.join_to(pairs, "left", like), "left", like).select(
             *pairs.columns,
             F.isnotnull("user_vector").alias("known_user"),
             F.isnotnull("movie_vector").alias("known_movie"),
             short_dot("user_vector", "movie_vector", self.rank).alias("prediction"),
         )
 
-    def predict_known(self, pairs: DataFrame) -> DataFrame:
+    def predict_known(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Those ``pairs`` whose user and movie are both known, with their ``prediction``."""
-        predicted = self.predict(pairs).where(F.col("known_user") & F.col("known_movie"))
+        predicted = self.predict(pairs, like).where(F.col("known_user") & F.col("known_movie"))
         return predicted.select(*pairs.columns, "prediction")
 
     def errors(self, ratings: DataFrame, *by: str) -> DataFrame:
@@ -103,6 +115,12 @@ class FactorModel:
         """Every movie's ``n`` best users as ``movie_id, rank, user_id, score``."""
         return top_matches(self.movies, self.users, n)
 
+    @cached_property
+    def _keyed_vectors(self) -> tuple[KeyedTable, KeyedTable]:
+        users = self.users.select(USER, F.col("features").alias("user_vector"))
+        movies = self.movies.select(MOVIE, F.col("features").alias("movie_vector"))
+        return KeyedTable(users, [USER]), KeyedTable(movies, [MOVIE])
+
     def _top_for(self, subjects: DataFrame, subject_id: int, candidates: DataFrame, n: int) -> DataFrame:
         subject_key, candidate_key = subjects.columns[0], candidates.columns[0]
         subject = subjects.where(F.col(subject_key) == subject_id).first()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType, TimestampType
 
@@ -31,23 +31,27 @@ class KeyedTable:
         self.table, self.keys = table, list(keys)
 
     @cached_property
-    def size_in_bytes(self) -> int:
+    def size(self) -> Row:
+        """The table's ``n_rows`` and about how many ``n_bytes`` they take in memory."""
         sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in self.table.schema)
-        return self.table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+        n_bytes = F.zeroifnull(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES))))
+        return self.table.agg(F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")).first()
 
-    def join_to(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table in one pass over them; ``how`` is inner, left, semi or anti.
 
         A small table is broadcast. Otherwise the rows of each hot key are dealt over all partitions, and only
-        that key's entry is copied to them. ``skewed=False`` says that no key is hot, which saves the search.
+        that key's entry is copied to them. Hot keys are sought in a sample of ``rows``, or of a frame with keys
+        ``like`` theirs that is cheaper to read. A stream cannot be sampled and is joined plainly.
         """
-        if self.size_in_bytes <= broadcast_limit(self.table):
+        if self.size.n_bytes <= broadcast_limit(self.table):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if not skewed:
+        if rows.isStreaming:
             return rows.join(self.table, self.keys, how)
 
         n_salts = shuffle_partitions(rows)
-        is_hot = _hot_key_test(rows, [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys])
+        keys = [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys]
+        is_hot = _hot_key_test(rows if like is None else like, keys)
         salt = F.when(is_hot, F.pmod(_row_hash(rows), F.lit(n_salts)).cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
         entries = self.table.withColumn(_SALT, every_salt)

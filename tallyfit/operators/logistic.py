@@ -4,9 +4,11 @@
 iteration is one Spark job over cached blocks of examples, and only gradient sums leave the tasks.
 Any number of settings advance together in that same job.
 
-Examples are rows with a unique ``line_id``, a ``label`` of 0 or 1 and ``features``.
+Examples are compact rows with a unique ``line_id``, a ``label`` of 0 or 1, ``slot`` and ``features``. The scaling
+of the category slots is folded into one margin per category, so the work per example does not grow with them.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 from tallyfit.frames import cached, local_frame, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.functions.vectors import constant_array, dot, sigmoid
-from tallyfit.operators.blocks import Batches, Compressed, as_matrix, compress, decompress, pack, sum_over_blocks
+from tallyfit.operators.blocks import Batches, as_matrix, pack, sum_over_blocks
+from tallyfit.operators.examples import NO_CATEGORIES, UNKNOWN_SLOT, CategorySlots, slot_of
+
+log = logging.getLogger(__name__)
 
 # A descent stops after an update shorter than this share of the weights' length, or of 1 if that is more.
 TOLERANCE = 0.001
@@ -40,44 +45,65 @@ class DescentSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Fitted weights, one per slot. Without training examples there are none, and every margin is 0."""
+    """Fitted weights, one per slot of a full vector. Without training examples there are none, and margins are 0.
+
+    ``category_margins`` has what all category slots together add for a page of each category, then of an unknown one.
+    """
 
     weights: list[float]
     n_updates: int
+    category_margins: Sequence[float] = (0.0,)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` of label 1 and ``prediction``. ``rows`` may be a stream."""
-        margin = dot(F.col("features"), constant_array(self.weights)) if self.weights else F.lit(0.0)
+        place = F.pmod(slot_of(rows), F.lit(len(self.category_margins)))
+        margin = F.get(constant_array(self.category_margins), place)
+        if self._numeric_weights:
+            margin += dot(F.col("features"), constant_array(self._numeric_weights))
         return rows.withColumn("margin", margin).withColumns(
             {"probability": sigmoid(F.col("margin")), "prediction": (F.col("margin") > 0).cast("int")}
         )
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """Whether each row of a matrix is of class 1."""
-        return features @ self.weights > 0 if self.weights else np.zeros(len(features), dtype=bool)
+    def predict(self, features: np.ndarray, slots: np.ndarray | int = UNKNOWN_SLOT) -> np.ndarray:
+        """Whether each row of a matrix of numerics, with its category slot, is of class 1."""
+        margins = features @ self._numeric_weights if self.weights else np.zeros(len(features))
+        return margins + np.take(self.category_margins, slots) > 0
+
+    @property
+    def _numeric_weights(self) -> list[float]:
+        return self.weights[len(self.category_margins) - 1 :]
 
 
 def fit_logistic(
-    examples: DataFrame, grid: Sequence[DescentSettings], seed: int = DEFAULT_SEED
+    examples: DataFrame,
+    grid: Sequence[DescentSettings],
+    seed: int = DEFAULT_SEED,
+    categories: CategorySlots = NO_CATEGORIES,
 ) -> list[LogisticModel]:
     """One model per entry of ``grid``, in as many passes as its longest descent needs.
 
     Settings that differ only in their number of iterations are stops along the same descent.
     """
     longest = {(settings.step, settings.fraction): settings for settings in sorted(grid)}
-    with _cached_as_blocks(examples, seed) as blocks:
+    with _cached_as_blocks(examples, seed, categories) as blocks:
         descents = dict(zip(longest, _descend(blocks, list(longest.values()))))
-    return [descents[settings.step, settings.fraction].model_after(settings.iterations) for settings in grid]
+    return [descents[step, fraction].model_after(iterations, categories) for iterations, step, fraction in grid]
 
 
-def trace_loss(examples: DataFrame, grid: Sequence[DescentSettings], seed: int = DEFAULT_SEED) -> DataFrame:
+def trace_loss(
+    examples: DataFrame,
+    grid: Sequence[DescentSettings],
+    seed: int = DEFAULT_SEED,
+    categories: CategorySlots = NO_CATEGORIES,
+) -> DataFrame:
     """For every update of every descent, its ``update_length`` and the ``log_loss`` on all examples after it."""
     rows = []
-    with _cached_as_blocks(examples, seed) as blocks:
+    with _cached_as_blocks(examples, seed, categories) as blocks:
         for descent in _descend(blocks, grid):
             if not descent.updates:
                 continue
-            *losses, n_examples = blocks.total(partial(_loss_sums, np.array([u.weights for u in descent.updates])))
+            path = _Folded.of(np.array([update.weights for update in descent.updates]), categories)
+            *losses, n_examples = blocks.total(partial(_loss_sums, path))
             _, step, fraction = descent.settings
             for update, loss in zip(descent.updates, losses):
                 rows.append((step, fraction, update.iteration, loss / n_examples, update.length))
@@ -121,74 +147,97 @@ class _Descent:
         self.weights = self.weights - change
         self.updates.append(_Update(iteration, self.weights, float(np.linalg.norm(change))))
 
-    def model_after(self, iterations: int) -> LogisticModel:
+    def model_after(self, iterations: int, categories: CategorySlots) -> LogisticModel:
         made = [update for update in self.updates if update.iteration <= iterations]
         weights = made[-1].weights if made else np.zeros_like(self.weights)
-        return LogisticModel(weights.tolist(), len(made))
+        [margins] = _Folded.of(weights[None], categories).category_margins
+        return LogisticModel(weights.tolist(), len(made), margins.tolist())
+
+
+class _Folded(NamedTuple):
+    """Rows of weights in the form that applies to compact examples."""
+
+    category_margins: np.ndarray
+    numeric_weights: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray, categories: CategorySlots) -> "_Folded":
+        of_categories, of_numerics = np.split(weights, [categories.size], axis=1)
+        gains = np.pad(of_categories * (categories.present - categories.absent), [(0, 0), (0, 1)])
+        return cls((of_categories @ categories.absent)[:, None] + gains, of_numerics)
+
+    def margins(self, slots: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return self.category_margins[:, slots] + self.numeric_weights @ features.T
 
 
-# The sampling keys, labels and feature matrix of some thousand examples.
-_Block = tuple[np.ndarray, np.ndarray, Compressed]
+# The sampling keys, labels, category slots and matrix of numerics of some thousand examples.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class _ExampleBlocks(NamedTuple):
-    """All examples as blocks. ``n_slots`` is 0 if there are none."""
+    """All examples as blocks. ``n_slots`` is the length of their full vectors, and 0 if there are none."""
 
     frame: DataFrame
     n_tasks: int
     n_slots: int
+    categories: CategorySlots
 
     def total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
         return sum_over_blocks(self.frame, self.n_tasks, measure)
 
 
 @contextmanager
-def _cached_as_blocks(examples: DataFrame, seed: int) -> Iterator[_ExampleBlocks]:
-    keyed = examples.select(F.xxhash64(F.lit(f"batches {seed}"), "line_id").alias("key"), "label", "features")
-    with cached(keyed.mapInArrow(_to_blocks, "n_slots int, n_values bigint, block binary")) as blocks:
-        n_slots, n_values = blocks.agg(F.max("n_slots"), F.sum("n_values")).first()
+def _cached_as_blocks(examples: DataFrame, seed: int, categories: CategorySlots) -> Iterator[_ExampleBlocks]:
+    key = F.xxhash64(F.lit(f"batches {seed}"), "line_id").alias("key")
+    keyed = examples.select(key, "label", slot_of(examples), "features")
+    with cached(keyed.mapInArrow(_to_blocks, "n_numerics int, n_values bigint, block binary")) as blocks:
+        n_slots, n_values = blocks.agg(F.max("n_numerics") + categories.size, F.sum("n_values")).first()
+        if n_slots is None:
+            log.warning("there are no examples to fit; the model will call every page class 0")
         # A pass does little work per value, so it is run as few tasks as keep the cluster busy.
         n_tasks = min(math.ceil((n_values or 1) / MIN_VALUES_PER_TASK), 4 * parallelism(blocks))
-        yield _ExampleBlocks(blocks.coalesce(n_tasks), n_tasks, n_slots or 0)
+        yield _ExampleBlocks(blocks.select("block").coalesce(n_tasks), n_tasks, n_slots or 0, categories)
 
 
 def _to_blocks(batches: Batches) -> Batches:
     for batch in batches:
         keys, labels = batch["key"].to_numpy().view(np.uint64), batch["label"].to_numpy().astype(np.int8)
         features = as_matrix(batch["features"])
-        block = keys, labels, compress(features)
-        yield pack(block, n_slots=np.int32(features.shape[1]), n_values=np.int64(features.size))
+        block = keys, labels, batch["slot"].to_numpy(), features
+        yield pack(block, n_numerics=np.int32(features.shape[1]), n_values=np.int64(features.size + len(keys)))
 
 
 def _descend(blocks: _ExampleBlocks, grid: Sequence[DescentSettings]) -> list[_Descent]:
     """Run a descent from zero weights for each entry of the grid, all in the same passes."""
-    descents = [_Descent(settings, np.zeros(blocks.n_slots)) for settings in grid]
+    descents, (absent, present) = [_Descent(settings, np.zeros(blocks.n_slots)) for settings in grid], blocks.categories
     for iteration in count(1):
         active = [descent for descent in descents if descent.wants(iteration)]
         if not active or not blocks.n_slots:
             return descents
-        weights = np.array([descent.weights for descent in active])
+        weights = _Folded.of(np.array([descent.weights for descent in active]), blocks.categories)
         fractions = np.array([descent.settings.fraction for descent in active])
-        sums = blocks.total(partial(_gradient_sums, weights, fractions, iteration))
-        for descent, gradient_sum, n_sampled in zip(active, sums[:, :-1], sums[:, -1]):
+        for descent, sums in zip(active, blocks.total(partial(_residual_sums, weights, fractions, iteration))):
+            by_category, by_numeric, [n_sampled] = np.split(sums, [len(absent) + 1, -1])
             if n_sampled:
-                descent.advance(iteration, gradient_sum / n_sampled)
+                of_categories = by_category.sum() * absent + by_category[:-1] * (present - absent)
+                descent.advance(iteration, np.concatenate([of_categories, by_numeric]) / n_sampled)
 
 
-def _gradient_sums(weights: np.ndarray, fractions: np.ndarray, iteration: int, block: _Block) -> np.ndarray:
-    """One row per descent: the gradient summed over its sample of the block, then the sample's size."""
-    keys, labels, compressed = block
-    features = decompress(compressed)
+def _residual_sums(weights: _Folded, fractions: np.ndarray, iteration: int, block: _Block) -> np.ndarray:
+    """One row per descent: its sample's residuals summed by category, then weighted by each numeric, then its size."""
+    keys, labels, slots, features = block
     sampled = _draws(keys, iteration) < fractions[:, None]
     with np.errstate(over="ignore"):
-        probabilities = 1.0 / (1.0 + np.exp(-weights @ features.T))
-    return np.column_stack([((probabilities - labels) * sampled) @ features, sampled.sum(axis=1)])
+        residuals = (1.0 / (1.0 + np.exp(-weights.margins(slots, features))) - labels) * sampled
+    n_margins = weights.category_margins.shape[1]
+    by_category = [np.bincount(slots % n_margins, row, n_margins) for row in residuals]
+    return np.column_stack([by_category, residuals @ features, sampled.sum(axis=1)])
 
 
-def _loss_sums(weights: np.ndarray, block: _Block) -> np.ndarray:
+def _loss_sums(weights: _Folded, block: _Block) -> np.ndarray:
     """The block's summed loss under each row of weights, then its number of examples."""
-    _, labels, compressed = block
-    margins = weights @ decompress(compressed).T
+    _, labels, slots, features = block
+    margins = weights.margins(slots, features)
     return np.append((np.logaddexp(0.0, margins) - labels * margins).sum(axis=1), len(labels))
 
 

@@ -1,21 +1,25 @@
 """A classifier together with the encoding that it was fitted on."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
 from tallyfit.operators.encoding import PageEncoder
 from tallyfit.operators.logistic import LogisticModel
-from tallyfit.operators.trees import Tree
+from tallyfit.operators.trees import NODE, Tree
 from tallyfit.sources.output_tables import SnapshotTable
 
 # The names of classes 0 and 1.
 CLASS_NAMES = ("ephemeral", "evergreen")
 
+_SCALER_FIELDS = ("n_categories", "n_pages", "means", "stds")
+
 
 def class_name(prediction: Column) -> Column:
     return F.get(F.lit(list(CLASS_NAMES)), prediction)
@@ -29,21 +33,45 @@ class PageClassifier:
     scaled: bool
     model: LogisticModel | Tree
 
-    def classify(self, pages: DataFrame) -> DataFrame:
-        """``line_id, url, probability, prediction, class_name`` for each page of a frame or stream."""
-        scored = self.model.score(self.encoder.encode(pages, self.scaled))
+    def classify(self, pages: DataFrame, strict: bool = False) -> DataFrame:
+        """``line_id, url, probability, prediction, class_name`` for each page of a frame or stream.
+
+        With ``strict``, a frame with an unknown category raises ``UnknownCategoryError``.
+        """
+        scored = self.model.score(self.encoder.examples(pages, self.scaled, strict))
         name = class_name(F.col("prediction")).alias("class_name")
         return scored.select("line_id", "url", "probability", "prediction", name)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the classifier, as one JSON document, in a new version of the snapshot table at ``path``."""
-        document = json.dumps(asdict(self), default=lambda array: array.tolist())
-        SnapshotTable(spark, path).replace(local_frame(spark, [(document,)], "json string"))
+        """Store the classifier as a new version of the snapshot table at ``path``.
+
+        A row holds the JSON ``header``, one ``category`` of the dictionary, or one ``part`` of the model.
+        """
+        header = {"scaled": self.scaled, **{name: getattr(self.encoder, name) for name in _SCALER_FIELDS}}
+        if isinstance(self.model, Tree):
+            parts = self.model.as_table()
+        else:
+            *margins, unknown_margin = self.model.category_margins
+            header |= {"n_updates": self.model.n_updates, "unknown_margin": unknown_margin}
+            weights = np.array(self.model.weights)
+            margins = np.pad(np.array(margins), (0, len(weights) - len(margins)))
+            parts = pa.table({"slot": np.arange(len(weights)), "weight": weights, "category_margin": margins})
+        rows = local_frame(spark, [(json.dumps(header),)], "header string")
+        for name, table in (("category", self.encoder.dictionary), ("part", spark.createDataFrame(parts))):
+            rows = rows.unionByName(table.select(F.struct("*").alias(name)), allowMissingColumns=True)
+        SnapshotTable(spark, path).replace(rows.hint("rebalance"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The classifier that was last saved at ``path``."""
-        document = json.loads(SnapshotTable(spark, path).read().first().json)
-        fields = document["model"]
-        model = Tree.from_rows(fields["nodes"]) if "nodes" in fields else LogisticModel(**fields)
-        return cls(PageEncoder(**document["encoder"]), document["scaled"], model)
+        rows = SnapshotTable(spark, path).read()
+        header = json.loads(rows.where(F.isnotnull("header")).first().header)
+        dictionary, parts = (rows.where(F.isnotnull(name)).select(f"{name}.*") for name in ("category", "part"))
+        encoder = PageEncoder(dictionary, *(header[name] for name in _SCALER_FIELDS))
+
+        columns = [column.to_numpy() for column in parts.toArrow().sort_by(parts.columns[0]).columns]
+        if "n_updates" not in header:
+            return cls(encoder, header["scaled"], Tree(np.rec.fromarrays(columns, dtype=NODE), encoder.n_categories))
+        _, weights, margins = (column.tolist() for column in columns)
+        margins = [*margins[: encoder.n_categories], header["unknown_margin"]]
+        return cls(encoder, header["scaled"], LogisticModel(weights, header["n_updates"], margins))

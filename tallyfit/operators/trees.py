@@ -1,8 +1,10 @@
 """Binary decision trees on continuous slots, grown by ``pyspark.ml``.
 
-Examples are rows with a ``label`` of 0 or 1 and ``features``.
+Examples are compact rows with a ``label`` of 0 or 1, ``slot`` and ``features``. Only growing a tree writes out their
+full vectors, since ``pyspark.ml`` bins every slot of every example anyway.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from tallyfit.frames import cached, parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.blocks import as_matrix
+from tallyfit.operators.examples import NO_CATEGORIES, UNKNOWN_SLOT, CategorySlots, slot_of
 from tallyfit.storage import temporary_folder
 
+log = logging.getLogger(__name__)
+
 # Every task of a fit builds and ships histograms for all open nodes, which only many rows make up for.
 EXAMPLES_PER_TASK = 500_000
 
@@ -48,10 +53,11 @@ class Tree:
 
     The root has id 1. Rows whose value in ``slot`` is at most ``threshold`` go to child ``2 * node_id``
     and the others to the next id; the slot of a leaf is ``LEAF``. The counts are those of the training
-    pages that reach the node.
+    pages that reach the node. The first ``n_categories`` slots are 0/1 category slots.
     """
 
     nodes: np.ndarray
+    n_categories: int = 0
 
     @classmethod
     def from_rows(cls, rows: Sequence[Sequence]) -> Self:
@@ -61,11 +67,14 @@ class Tree:
         """The tree that the same fit would have given under a lower depth limit."""
         nodes = self.nodes[self.nodes["depth"] <= max_depth]
         nodes["slot"][nodes["depth"] == max_depth] = LEAF
-        return type(self)(nodes)
+        return type(self)(nodes, self.n_categories)
+
+    def as_table(self) -> pa.Table:
+        return pa.table({name: self.nodes[name].copy() for name in NODE.names})
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The nodes, with null for a leaf's slot and threshold, and the majority label as ``prediction``."""
-        nodes = spark.createDataFrame(pa.table({name: self.nodes[name].copy() for name in NODE.names}))
+        nodes = spark.createDataFrame(self.as_table())
         splits = {name: F.when(F.col("slot") != LEAF, F.col(name)) for name in ("slot", "threshold")}
         return nodes.withColumns({**splits, "prediction": (2 * F.col("n_positive") > F.col("n_pages")).cast("int")})
 
@@ -73,27 +82,34 @@ class Tree:
         """Add ``probability`` of label 1 and ``prediction``, which is 0 on a tie. ``rows`` may be a stream."""
 
         @F.arrow_udf("double")
-        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(self.probabilities(as_matrix(features))) for features in batches)
+        def probability(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return (pa.array(self.probabilities(as_matrix(features), slots.to_numpy())) for features, slots in batches)
 
-        scored = rows.withColumn("probability", probability("features"))
+        scored = rows.withColumn("probability", probability("features", slot_of(rows)))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """Whether each row of a matrix is of class 1."""
-        return self.probabilities(features) > 0.5
+    def predict(self, features: np.ndarray, slots: np.ndarray | int = UNKNOWN_SLOT) -> np.ndarray:
+        """Whether each row of a matrix of numerics, with its category slot, is of class 1."""
+        return self.probabilities(features, np.broadcast_to(slots, len(features))) > 0.5
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """For each row of a matrix, the share of label 1 among the training pages in its leaf."""
-        ids, slots, thresholds = self.nodes["node_id"].copy(), self.nodes["slot"], self.nodes["threshold"]
+    def probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """For each example, the share of label 1 among the training pages in its leaf."""
+        ids, tested, thresholds = self.nodes["node_id"].copy(), self.nodes["slot"], self.nodes["threshold"]
         at = np.zeros(len(features), dtype=np.intp)
-        while len(rows := np.flatnonzero(slots[at] != LEAF)):
+        while len(rows := np.flatnonzero(tested[at] != LEAF)):
             node = at[rows]
-            at[rows] = np.searchsorted(ids, 2 * ids[node] + (features[rows, slots[node]] > thresholds[node]))
+            values, column = (slots[rows] == tested[node]).astype(np.float64), tested[node] - self.n_categories
+            values[column >= 0] = features[rows[column >= 0], column[column >= 0]]
+            at[rows] = np.searchsorted(ids, 2 * ids[node] + (values > thresholds[node]))
         return self.nodes["n_positive"][at] / np.maximum(self.nodes["n_pages"][at], 1)
 
 
-def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEFAULT_SEED) -> list[Tree]:
+def fit_trees(
+    examples: DataFrame,
+    grid: Sequence[TreeSettings],
+    seed: int = DEFAULT_SEED,
+    categories: CategorySlots = NO_CATEGORIES,
+) -> list[Tree]:
     """One tree per entry of ``grid``.
 
     Trees grow greedily from the root, so a shallow tree is the top of a deeper one. Only the deepest
@@ -101,22 +117,24 @@ def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEF
     """
     n_examples = examples.count()
     if n_examples == 0:
+        log.warning("there are no examples to fit; the tree will call every page class 0")
         return [Tree.from_rows([(1, 0, LEAF, 0.0, 0, 0)]) for _ in grid]
 
     # Fits run side by side only as far as one leaves cores idle, since each caches a binned copy of the data.
     deepest = {(settings.impurity, settings.max_bins): settings for settings in sorted(grid)}
     cores = parallelism(examples)
-    n_tasks = max(math.ceil(n_examples / EXAMPLES_PER_TASK), cores // (2 * len(deepest)), 2)
+    n_tasks = max(math.ceil(n_examples / EXAMPLES_PER_TASK), cores // len(deepest), 2)
     n_concurrent = math.ceil(3 * cores / n_tasks)
 
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    vectors = examples.select(label, array_to_vector("features").alias("features")).coalesce(n_tasks)
+    full_vectors = array_to_vector(categories.full_vectors(examples)).alias("features")
+    vectors = examples.select(label, full_vectors).coalesce(n_tasks)
 
     @inheritable_thread_target(examples.sparkSession)
     def grow(settings: TreeSettings) -> Tree:
         impurity, max_depth, max_bins = settings
         estimator = DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed)
-        return _read_out(examples.sparkSession, estimator.fit(vectors))
+        return Tree(_read_nodes(examples.sparkSession, estimator.fit(vectors)), categories.size)
 
     with cached(vectors), ThreadPoolExecutor(n_concurrent) as pool:
         vectors.count()
@@ -124,7 +142,7 @@ def fit_trees(examples: DataFrame, grid: Sequence[TreeSettings], seed: int = DEF
     return [trees[settings.impurity, settings.max_bins].cut_at(settings.max_depth) for settings in grid]
 
 
-def _read_out(spark: SparkSession, model: DecisionTreeClassificationModel) -> Tree:
+def _read_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> np.ndarray:
     """A model's nodes, from its saved form: the only one in which Python sees their class counts."""
     with temporary_folder(spark, "tree") as folder:
         model.save(f"{folder}/model")
@@ -146,4 +164,4 @@ def _read_out(spark: SparkSession, model: DecisionTreeClassificationModel) -> Tr
         inner = left[at] >= 0
         node_ids = (2 * node_ids[inner, None] + [0, 1]).ravel()
         at = np.column_stack([left[at[inner]], right[at[inner]]]).ravel()
-    return Tree(np.concatenate(levels))
+    return np.concatenate(levels)

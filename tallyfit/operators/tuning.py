@@ -1,6 +1,6 @@
 """Choosing a classifier's settings on a fixed validation split.
 
-Examples are rows with ``line_id``, ``label``, ``features`` and ``split``.
+Examples are compact rows with ``line_id``, ``label``, ``slot``, ``features`` and ``split``.
 """
 
 import pickle
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import local_frame
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.operators.blocks import as_matrix, as_vectors
+from tallyfit.operators.examples import NO_CATEGORIES, CategorySlots, slot_of
 from tallyfit.operators.joins import broadcast_limit
 from tallyfit.operators.metrics import confusion
 from tallyfit.operators.splits import TEST, TRAIN, VALIDATION, in_splits
@@ -28,14 +29,14 @@ _SQL_TYPES = {str: "string", int: "int", float: "double"}
 
 class Classifier(Protocol):
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to rows that have ``features``."""
+        """Add ``probability`` and ``prediction`` to examples."""
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """Whether each row of a matrix is of class 1."""
+    def predict(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Whether each row of a matrix of numerics, with its category slot, is of class 1."""
 
 
-# Takes examples, a grid of settings and a seed, and returns one classifier per entry of the grid.
-Learner = Callable[[DataFrame, Sequence[Settings], int], Sequence[Classifier]]
+# Takes examples, a grid of settings, a seed and the category slots, and returns one classifier per entry of the grid.
+Learner = Callable[[DataFrame, Sequence[Settings], int, CategorySlots], Sequence[Classifier]]
 
 
 class Outcome(NamedTuple):
@@ -80,12 +81,13 @@ def evaluate(models: Sequence[Classifier], examples: DataFrame, splits: Sequence
         return {split: first[split] + second[split] for split in splits}
 
     @F.arrow_udf("array<int>")
-    def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in map(as_matrix, batches):
-            yield as_vectors(np.column_stack([model.predict(features) for model in models]).astype(np.int32))
+    def predictions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for features, slots in batches:
+            columns = as_matrix(features), slots.to_numpy()
+            yield as_vectors(np.column_stack([model.predict(*columns) for model in models]).astype(np.int32))
 
     predicted = in_splits(examples, *splits).select(
-        "split", "label", F.posexplode(predictions("features")).alias("model", "prediction")
+        "split", "label", F.posexplode(predictions("features", slot_of(examples))).alias("model", "prediction")
     )
     found = {(row[0], row[1]): Outcome(*row[2:]) for row in confusion(predicted, "split", "model").collect()}
     return {split: [found.get((split, i), Outcome()) for i in range(len(models))] for split in splits}
@@ -96,15 +98,21 @@ def best_trial(outcomes: Sequence[Outcome]) -> int:
     return max(range(len(outcomes)), key=lambda i: (outcomes[i].auc is not None, outcomes[i].auc or 0.0, i))
 
 
-def tune(examples: DataFrame, learner: Learner, grid: Sequence[Settings], seed: int = DEFAULT_SEED) -> Tuning:
+def tune(
+    examples: DataFrame,
+    learner: Learner,
+    grid: Sequence[Settings],
+    seed: int = DEFAULT_SEED,
+    categories: CategorySlots = NO_CATEGORIES,
+) -> Tuning:
     """Fit the grid on train, choose by validation AUC, refit the winner on both and measure it on test."""
     if not grid:
         raise ValueError("the grid has no settings")
-    candidates = learner(in_splits(examples, TRAIN), grid, seed)
+    candidates = learner(in_splits(examples, TRAIN), grid, seed, categories)
     outcomes = evaluate(candidates, examples, [VALIDATION])[VALIDATION]
     best = best_trial(outcomes)
 
-    [model] = learner(in_splits(examples, TRAIN, VALIDATION), [grid[best]], seed)
+    [model] = learner(in_splits(examples, TRAIN, VALIDATION), [grid[best]], seed, categories)
     [test] = evaluate([model], examples, [TEST])[TEST]
 
     rows = [

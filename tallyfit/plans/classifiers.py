@@ -1,50 +1,54 @@
 """Fitting, tuning, evaluating and applying page classifiers."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
+from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.jobs.classify import LOGISTIC, LOGISTIC_CHOICES, TREE, Method, classify_pages, tune_classifier
 from tallyfit.operators.encoding import PageEncoder
-from tallyfit.operators.logistic import DescentSettings, fit_logistic, mean_log_loss, trace_loss
+from tallyfit.operators.logistic import DescentSettings, mean_log_loss, trace_loss
 from tallyfit.operators.metrics import evaluate_scores
 from tallyfit.operators.page_classifier import PageClassifier
 from tallyfit.operators.splits import SPLITS, TRAIN, VALIDATION, in_splits, split_by_key
-from tallyfit.operators.trees import TreeSettings, fit_trees
-from tallyfit.operators.tuning import evaluate
-from tallyfit.plans.inputs import labelled_page_lines, new_pages, unlabelled_page_lines
+from tallyfit.operators.trees import TreeSettings
+from tallyfit.operators.tuning import Classifier, evaluate
+from tallyfit.plans.inputs import labelled_page_lines, labelled_pages, new_pages, unlabelled_page_lines
 from tallyfit.storage import scratch_path
 
 
 def tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nodes of a decision tree fitted on all labelled pages with the default settings."""
-    pages, encoder = _prepared_pages(spark, tables_dir)
-    [tree] = fit_trees(encoder.encode(pages), [TreeSettings()])
+    with _training_pages(spark, tables_dir) as training:
+        [tree] = training.fit(TREE, [TreeSettings()])
     return tree.node_table(spark).where(F.col("n_pages") > 0)
 
 
 def tree_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled page with its split, scored by a default tree that has seen the train split alone."""
-    pages, encoder = _prepared_pages(spark, tables_dir)
-    examples = encoder.encode(pages)
-    [tree] = fit_trees(in_splits(examples, TRAIN), [TreeSettings()])
+    with _training_pages(spark, tables_dir) as training:
+        [tree] = training.fit(TREE, [TreeSettings()], [TRAIN])
+    examples = training.encoder.examples(split_by_key(labelled_pages(spark, tables_dir), "line_id"))
     return tree.score(examples).select("line_id", "label", "split", "probability", "prediction")
 
 
 def tree_depth_curve(spark: SparkSession, tables_dir: str, max_depth: int = 20) -> DataFrame:
     """Train and validation AUC under every depth limit, from a single fit, to see where overfitting sets in."""
-    pages, encoder = _prepared_pages(spark, tables_dir)
-    examples, depths = encoder.encode(pages), range(1, max_depth + 1)
-    trees = fit_trees(in_splits(examples, TRAIN), [TreeSettings(max_depth=depth) for depth in depths])
-    outcomes = evaluate(trees, examples, [TRAIN, VALIDATION])
+    depths = range(1, max_depth + 1)
+    with _training_pages(spark, tables_dir) as training:
+        trees = training.fit(TREE, [TreeSettings(max_depth=depth) for depth in depths], [TRAIN])
+        outcomes = evaluate(trees, training.examples(TREE), [TRAIN, VALIDATION])
     rows = [(depth, train.auc, validation.auc) for depth, train, validation in zip(depths, *outcomes.values())]
     return local_frame(spark, rows, "max_depth int, train_auc double, validation_auc double")
 
 
 def tree_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation results of 50 tree settings, and the test AUC of the refitted winner."""
-    _, tuning = tune_classifier(labelled_page_lines(spark, tables_dir).load(), TREE)
-    return tuning.trials
+    return _trials(spark, tables_dir, TREE)
 
 
 def tree_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,16 +65,18 @@ def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_minibatch_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weights found when each iteration sees a random half of the pages, with their loss on all pages."""
-    examples = _scaled_examples(spark, tables_dir)
-    [model] = fit_logistic(examples, [DescentSettings(fraction=0.5)])
+    with _training_pages(spark, tables_dir) as training:
+        [model] = training.fit(LOGISTIC, [DescentSettings(fraction=0.5)])
+        loss = mean_log_loss(model.score(training.examples(LOGISTIC)))
     weights = local_frame(spark, enumerate(model.weights), "slot int, weight double")
-    return weights.withColumn("log_loss", F.lit(mean_log_loss(model.score(examples))).cast("double"))
+    return weights.withColumn("log_loss", F.lit(loss).cast("double"))
 
 
 def logistic_loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training loss after every iteration, for each step size of the grid, to see which ones converge."""
     grid = [DescentSettings(step=step) for step in LOGISTIC_CHOICES["step"]]
-    curve = trace_loss(_scaled_examples(spark, tables_dir), grid)
+    with _training_pages(spark, tables_dir) as training:
+        curve = trace_loss(training.examples(LOGISTIC), grid, categories=training.encoder.category_slots(scaled=True))
     return curve.select(F.col("step").cast("int"), "iteration", "log_loss", "update_length")
 
 
@@ -81,15 +87,15 @@ def logistic_score_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of the default logistic model, and its ROC area from classes and from scores."""
-    examples = _scaled_examples(spark, tables_dir)
-    [model] = fit_logistic(examples, [DescentSettings()])
-    return evaluate_scores(model.score(examples).withColumnRenamed("margin", "score"), threshold=0.0)
+    with _training_pages(spark, tables_dir) as training:
+        [model] = training.fit(LOGISTIC, [DescentSettings()])
+    scored = model.score(training.encoder.examples(labelled_pages(spark, tables_dir), scaled=True))
+    return evaluate_scores(scored.withColumnRenamed("margin", "score"), threshold=0.0)
 
 
 def logistic_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation results of 36 descent settings, and the test AUC of the refitted winner."""
-    _, tuning = tune_classifier(labelled_page_lines(spark, tables_dir).load(), LOGISTIC)
-    return tuning.trials
+    return _trials(spark, tables_dir, LOGISTIC)
 
 
 def logistic_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,32 +105,46 @@ def logistic_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the default tree and logistic model, fitted on the same train split, do on each split."""
-    pages, encoder = _prepared_pages(spark, tables_dir)
     rows = []
-    for name, method, settings in (("tree", TREE, TreeSettings()), ("logistic", LOGISTIC, DescentSettings())):
-        examples = encoder.encode(pages, method.scaled)
-        outcomes = evaluate(method.learner(in_splits(examples, TRAIN), [settings]), examples, SPLITS)
-        rows += [(name, split, encoder.n_pages, *outcome) for split, [outcome] in outcomes.items()]
+    with _training_pages(spark, tables_dir) as training:
+        for name, method, settings in (("tree", TREE, TreeSettings()), ("logistic", LOGISTIC, DescentSettings())):
+            outcomes = evaluate(training.fit(method, [settings], [TRAIN]), training.examples(method), SPLITS)
+            rows += [(name, split, training.encoder.n_pages, *outcome) for split, [outcome] in outcomes.items()]
     schema = "model string, split string, n_pages bigint, tp bigint, fp bigint, tn bigint, fn bigint, auc double"
     return local_frame(spark, rows, schema)
 
 
 def default_logistic_classifier(spark: SparkSession, tables_dir: str) -> PageClassifier:
     """Logistic regression with the default settings, fitted on all standardized labelled pages."""
-    pages, encoder = _prepared_pages(spark, tables_dir)
-    [model] = fit_logistic(encoder.encode(pages, scaled=True), [DescentSettings()])
-    return PageClassifier(encoder, scaled=True, model=model)
+    with _training_pages(spark, tables_dir) as training:
+        [model] = training.fit(LOGISTIC, [DescentSettings()])
+    return PageClassifier(training.encoder, scaled=True, model=model)
+
+
+class _TrainingPages(NamedTuple):
+    """The labelled pages with their split, and the encoder fitted on them."""
+
+    pages: DataFrame
+    encoder: PageEncoder
+
+    def examples(self, method: Method) -> DataFrame:
+        return self.encoder.examples(self.pages, method.scaled)
+
+    def fit(self, method: Method, grid: Sequence[tuple], splits: Sequence[str] = SPLITS) -> Sequence[Classifier]:
+        examples = in_splits(self.examples(method), *splits)
+        return method.learner(examples, grid, DEFAULT_SEED, self.encoder.category_slots(method.scaled))
 
 
-def _prepared_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PageEncoder]:
-    """The labelled pages with their split, parsed once for many passes, and the encoder fitted on them."""
-    pages = split_by_key(labelled_page_lines(spark, tables_dir).load(), "line_id")
-    return pages, PageEncoder.fit(pages)
+@contextmanager
+def _training_pages(spark: SparkSession, tables_dir: str) -> Iterator[_TrainingPages]:
+    """The pages are parsed once and can be read only within the block; the encoder outlasts it."""
+    with labelled_page_lines(spark, tables_dir).parsed_once() as pages:
+        yield _TrainingPages(split_by_key(pages, "line_id"), PageEncoder.fit(pages))
 
 
-def _scaled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages, encoder = _prepared_pages(spark, tables_dir)
-    return encoder.encode(pages, scaled=True)
+def _trials(spark: SparkSession, tables_dir: str, method: Method) -> DataFrame:
+    with labelled_page_lines(spark, tables_dir).parsed_once() as pages:
+        return tune_classifier(pages, method)[1].trials
 
 
 def _classify(spark: SparkSession, tables_dir: str, method: Method) -> DataFrame:

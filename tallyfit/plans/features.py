@@ -29,7 +29,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector of each labelled page: its one-hot category, then its numerics."""
-    pages = labelled_page_lines(spark, tables_dir).load()
+    pages = labelled_pages(spark, tables_dir)
     return PageEncoder.fit(pages).encode(pages).select("line_id", "label", "features")
 
 
@@ -41,12 +41,12 @@ def unlabelled_page_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample standard deviation of every slot of the labelled pages' vectors."""
-    return PageEncoder.fit(labelled_pages(spark, tables_dir)).slot_stats(spark)
+    return PageEncoder.fit(labelled_pages(spark, tables_dir)).slot_stats()
 
 
 def scaled_page_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled pages' vectors, standardized to zero mean and unit variance."""
-    pages = labelled_page_lines(spark, tables_dir).load()
+    pages = labelled_pages(spark, tables_dir)
     return PageEncoder.fit(pages).encode(pages, scaled=True).select("line_id", "label", "features")
 
 
@@ -58,7 +58,7 @@ def scaled_unlabelled_features(spark: SparkSession, tables_dir: str) -> DataFram
 
 def train_fitted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardized vectors of all three splits, with slots and scaling taken from train alone."""
-    pages = split_by_key(labelled_page_lines(spark, tables_dir).load(), "line_id")
+    pages = split_by_key(labelled_pages(spark, tables_dir), "line_id")
     encoder = PageEncoder.fit(in_splits(pages, TRAIN))
     return encoder.encode(pages, scaled=True).select("line_id", "label", "split", "features")
 

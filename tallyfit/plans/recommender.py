@@ -20,7 +20,7 @@ from tallyfit.operators.splits import TRAIN, VALIDATION, in_splits, split_keyles
 from tallyfit.plans.inputs import rating_history, rating_lines, stored_model, title_lines, titles
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.tables import read_table
-from tallyfit.storage import checkpointed, scratch_path
+from tallyfit.storage import scratch_path, staged, temporary_folder
 
 
 def rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,17 +46,18 @@ def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def als_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating with its split and its prediction by a model of the train split; null for cold starts."""
-    ratings = checkpointed(split_ratings(spark, tables_dir).drop("rated_at"))
+    ratings = staged(split_ratings(spark, tables_dir).drop("rated_at"))
     model = fit_als(in_splits(ratings, TRAIN))
     return model.predict(ratings).select(USER, MOVIE, "rating", "split", "prediction")
 
 
 def als_error_curve(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
     """Train and validation error after every iteration of a single fit, to see how many are worth running."""
-    ratings = checkpointed(split_ratings(spark, tables_dir).drop("rated_at"))
     stops = {f"after_{n}": AlsSettings(iterations=n) for n in range(1, iterations + 1)}
-    models = fit_als_grid(in_splits(ratings, TRAIN), stops)
-    (_, train), (_, validation) = (models.rmse(in_splits(ratings, split)) for split in (TRAIN, VALIDATION))
+    with temporary_folder(spark, "split") as folder:
+        ratings = staged(split_ratings(spark, tables_dir).drop("rated_at"), folder)
+        models = fit_als_grid(in_splits(ratings, TRAIN), stops)
+        (_, train), (_, validation) = (models.rmse(in_splits(ratings, split)) for split in (TRAIN, VALIDATION))
     rows = [(settings.iterations, train[name], validation[name]) for name, settings in stops.items()]
     return local_frame(spark, rows, "iteration int, train_rmse double, validation_rmse double")
 

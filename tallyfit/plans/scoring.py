@@ -50,8 +50,8 @@ def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A prediction for each distinct pair in the history whose user and movie the model knows."""
-    pairs = read_table(spark, tables_dir, "ratings").select(USER, MOVIE).distinct()
-    return stored_model(spark, tables_dir).predict_known(pairs)
+    pairs = read_table(spark, tables_dir, "ratings").select(USER, MOVIE)
+    return stored_model(spark, tables_dir).predict_known(pairs.distinct(), like=pairs)
 
 
 def join_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyfit.functions.fields import (
     is_finite,
     split_fields,
     strip_quotes,
+    to_number,
     zero_if_missing,
 )
 from tallyfit.sources.parsed import HEADER, RECORD, ParsedLines, is_blank
@@ -71,6 +72,28 @@ def parse_pages(lines: DataFrame, labelled: bool, n_numerics: int = N_NUMERICS)
     return ParsedLines("unlabelled_page_lines", pages, ("url", "category", "numerics"))
 
 
+def measure_widths(lines: DataFrame, labelled: bool) -> DataFrame:
+    """``file_name, category, width`` for each line but the headers, whatever the layout.
+
+    The width is the line's number of numerics, and null if it would be malformed under any number of them.
+    """
+    fields = F.col("fields")
+    bare = strip_quotes(drop_trailing_fields(F.col("line"), SEPARATOR))
+    split = with_computed(lines.where(F.col("line_no") != 1), fields=split_fields(bare, SEPARATOR))
+    width = F.size(fields) - FIRST_NUMERIC_FIELD - int(labelled)
+    numerics = F.slice(fields, FIRST_NUMERIC_FIELD + 1, F.greatest(width, F.lit(0)))
+    has_label = F.try_element_at(fields, F.lit(-1)).isin("0", "1") if labelled else F.lit(True)
+    is_readable = (width >= 0) & has_label & F.forall(numerics, lambda x: (x == MISSING) | is_finite(to_number(x)))
+    measured = with_computed(split, width=F.when(is_readable, width))
+    return measured.select("file_name", F.get(fields, CATEGORY_FIELD).alias("category"), "width")
+
+
+def commonest_width(widths: DataFrame) -> int | None:
+    """The width that most lines have, the greatest on ties; None if no line is readable."""
+    counts = widths.where(F.isnotnull("width")).groupBy("width").count()
+    return counts.agg(F.max(F.struct("count", "width"))["width"]).first()[0]
+
+
 def with_missing_flags(pages: ParsedLines) -> ParsedLines:
     """Add the field ``missing``, which tells for each numeric whether its zero was filled in."""
     return replace(pages, fields=(*pages.fields, "missing"))
@@ -82,7 +105,13 @@ def read_page_files(
     labelled: bool,
     quarantine: str | None = None,
     strict: bool = False,
-    n_numerics: int = N_NUMERICS,
+    n_numerics: int | None = None,
 ) -> DataFrame:
-    """The pages in a file or folder. ``ParsedLines.load`` explains ``quarantine`` and ``strict``."""
-    return parse_pages(read_numbered_lines(spark, path), labelled, n_numerics).load(quarantine, strict)
+    """The pages in a file or folder. ``ParsedLines.load`` explains ``quarantine`` and ``strict``.
+
+    By default a page has as many numerics as most lines of the files have.
+    """
+    lines = read_numbered_lines(spark, path)
+    if n_numerics is None:
+        n_numerics = commonest_width(measure_widths(lines, labelled)) or 0
+    return parse_pages(lines, labelled, n_numerics).load(quarantine, strict)

@@ -1,13 +1,14 @@
 """What all delimited formats share: every line is a record, a header or rejected for a reason."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.sources.quarantine import add_to_quarantine
-from tallyfit.storage import checkpointed
+from tallyfit.storage import staged, temporary_folder
 
 RECORD = "record"
 HEADER = "header"
@@ -54,21 +55,24 @@ class ParsedLines:
         )
 
     def load(self, quarantine: str | None = None, strict: bool = False) -> DataFrame:
-        """Parse all lines now and return the records from a checkpoint, which is cheap to read many times.
+        """Deal with the malformed lines now, and return the records, which are parsed whenever they are read.
 
         Malformed lines are added to the table at ``quarantine`` if one is given. With ``strict``, the
         first of them raises ``MalformedLineError``.
         """
-        parsed = self._checkpointed()
         if quarantine is not None:
-            add_to_quarantine(parsed.rejects(), quarantine)
-        if strict and (bad := parsed.rejects().orderBy("line_id").first()):
+            add_to_quarantine(self.rejects(), quarantine)
+        if strict and (bad := self.rejects().orderBy("line_id").first()):
             raise MalformedLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-        return parsed.records()
+        return self.records()
 
-    def _checkpointed(self) -> Self:
+    @contextmanager
+    def parsed_once(self, quarantine: str | None = None, strict: bool = False) -> Iterator[DataFrame]:
+        """Like ``load``, for a job with many passes: the records come from Parquet, which is removed afterwards."""
         evidence = (F.when(_is_rejected(), F.col(name)).alias(name) for name in ("file_name", "line_no", "line"))
-        return replace(self, lines=checkpointed(self.lines.select("line_id", "status", *evidence, *self.fields)))
+        with temporary_folder(self.lines.sparkSession, "parsed") as folder:
+            stored = staged(self.lines.select("line_id", "status", *evidence, *self.fields), folder)
+            yield replace(self, lines=stored).load(quarantine, strict)
 
 
 def is_blank(line: Column) -> Column:

@@ -20,7 +20,7 @@ def add_to_quarantine(rejects: DataFrame, path: str) -> None:
     if _has_lines(rejects.sparkSession, path):
         known = read_quarantine(rejects.sparkSession, path)
         rejects = rejects.join(known, [rejects[c].eqNullSafe(known[c]) for c in _IDENTITY], "left_anti")
-    rejects.hint("rebalance", "source").write.mode("append").partitionBy("source").parquet(path)
+    rejects.hint("rebalance").write.mode("append").partitionBy("source").parquet(path)
     if log.isEnabledFor(logging.INFO):
         log.info("%d malformed lines are set aside in %s", read_quarantine(rejects.sparkSession, path).count(), path)
 

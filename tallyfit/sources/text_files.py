@@ -3,10 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfit.operators.joins import lookup
-from tallyfit.operators.running import with_running_totals
-from tallyfit.storage import checkpointed
-
 UTF8 = "UTF-8"
 
 
@@ -20,29 +16,32 @@ def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF8) ->
 
     ``line_no`` counts from 1 in each file and ``line_id`` from 1 through all files in name order.
     ``line`` is null where it cannot be decoded. Large files are still read in parallel: each split
-    numbers its own lines, and only the splits' sizes are added up.
+    numbers its own lines, and a second scan counts them so that the splits' sizes can be added up. That
+    table has a row per split, like the list from which Spark plans the scan, so it can be broadcast.
     """
-    scanned = checkpointed(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row"),
-            _decoded(F.col("value"), encoding).alias("line"),
-        )
+    scanned = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.monotonically_increasing_id().alias("row"),
+        _decoded(F.col("value"), encoding).alias("line"),
     )
-    split_key = ["file_name", "split_start"]
+    split_key = ["file_name", "split_start", "split_length"]
     splits = scanned.groupBy(*split_key).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
-    splits = with_running_totals(splits, split_key, {"last_line_id": "n_lines"})
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(
-        *split_key,
-        (F.col("last_line_id") - F.col("last_row")).alias("to_line_id"),
-        (last_line_no - F.col("last_row")).alias("to_line_no"),
+    splits = splits.withColumns(
+        {
+            "last_line_id": F.sum("n_lines").over(Window.orderBy("file_name", "split_start")),
+            "last_line_no": F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")),
+        }
+    )
+    distance = F.col("last_row") - F.col("row")
+    from_end = F.when(distance.between(0, F.col("n_lines") - 1), distance).otherwise(
+        F.raise_error("two scans cut the same files differently; set spark.sql.files.minPartitionNum")
     )
-    return lookup(scanned, shifts, split_key).select(
-        (F.col("row") + F.col("to_line_id")).alias("line_id"),
+    return scanned.join(F.broadcast(splits), split_key, "left").select(
+        (F.col("last_line_id") - from_end).alias("line_id"),
         "file_name",
-        (F.col("row") + F.col("to_line_no")).alias("line_no"),
+        (F.col("last_line_no") - from_end).alias("line_no"),
         "line",
     )
 

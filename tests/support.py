@@ -72,6 +72,10 @@ def rows_of(result):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result, sql, tables_dir):
     expected = run_sql(sql, tables_dir)
     assert result.schema.names == expected.schema.names

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
 from tallyfit.operators import blocks, splits
+from tallyfit.operators.als import AlsSettings, fit_als
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tallyfit.operators.running import with_running_totals
-from tallyfit.plans import features, recommender
+from tallyfit.plans import classifiers, features, loading, recommender, scoring
 from tallyfit.plans.inputs import rating_history
-from tallyfit.storage import SHARED_FOLDER_SETTING, scratch_path
-from tests.support import on_tables, rows_of
+from tallyfit.storage import SHARED_FOLDER_SETTING, scratch_path, shared_folder
+from tests.support import assert_close_rows, on_tables, physical_plan, rows_of
 
 
 def skewed_rows(spark):
@@ -49,6 +51,38 @@ def test_lookup_in_a_large_table_gathers_no_hot_key(spark, configure):
     assert largest_partition(lookup(skewed_rows(spark), table, ["key"], "left")) < 4_000
 
 
+@pytest.mark.parametrize(
+    "query", [scoring.predict_ratings, scoring.join_predictions, scoring.rating_rmse, scoring.rmse_by_movie]
+)
+def test_predictions_scan_the_ratings_once_even_if_no_vectors_fit_a_broadcast(spark, configure, tiny_tables, query):
+    expected = rows_of(query(spark, tiny_tables))
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    result = query(spark, tiny_tables)
+    assert physical_plan(result).count("/ratings.parquet") == 1
+    assert_close_rows(rows_of(result), expected)
+
+
+@pytest.mark.parametrize(
+    "query", [loading.read_ratings, loading.read_titles, loading.read_labelled_pages, loading.read_unlabelled_pages]
+)
+def test_readers_parse_the_given_table_and_no_copy_of_it(spark, tiny_tables, query):
+    records = query(spark, tiny_tables)
+    assert "ExistingRDD" not in physical_plan(records)
+    assert [tiny_tables in file for file in records.inputFiles()] == [True]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26])
+def test_a_fit_leaves_behind_only_what_its_result_reads(spark, configure, tiny_tables, broadcast_bytes):
+    def stored_files():
+        return {path.name for path in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    before = stored_files()
+    vectors = fit_als(rating_history(spark, tiny_tables), AlsSettings(iterations=3)).vectors()
+    classifiers.tree_fit(spark, tiny_tables)
+    assert stored_files() - before == {Path(file).name for file in vectors.inputFiles()}
+
+
 def test_running_totals_span_the_ranges_of_a_hot_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     groups = {"hot": [n % 7 for n in range(900)], "small": [5, 0, 2], "single": [4]}

@@ -10,7 +10,7 @@ from tallyfit.plans.streams_sql import MESSAGE_WORD_COUNTS
 from tallyfit.sources.output_tables import SnapshotTable
 from tallyfit.sources.saved_counts import read_counts
 from tallyfit.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA
-from tallyfit.streaming.running_counts import RunningWordCount
+from tallyfit.streaming.running_counts import MessageWordCount, RunningWordCount
 from tallyfit.streaming.window_counts import WindowCount
 from tests.awkward import TABLES
 from tests.support import assert_matches_sql, at, numbered, rows_of, write_files, write_parquet
@@ -55,7 +55,7 @@ def test_a_landed_feed_can_be_streamed_again(spark, awkward_tables, tmp_path):
     write_parquet(tmp_path / "inbox" / "feed.parquet", TABLES["feed_lines"], FEED_SCHEMA)
     assert main(["stream-feed", f"{tmp_path}/inbox", f"{tmp_path}/a", "land", "--once"]) == 0
     assert main(["stream-feed", f"{tmp_path}/a/lines", f"{tmp_path}/b", "totals-without-resends", "--once"]) == 0
-    assert_matches_sql(RunningWordCount(spark, f"{tmp_path}/b").result(), MESSAGE_WORD_COUNTS, awkward_tables)
+    assert_matches_sql(MessageWordCount(spark, f"{tmp_path}/b").result(), MESSAGE_WORD_COUNTS, awkward_tables)
 
 
 @pytest.mark.parametrize(("mode", "first_row"), [("1", ["1", "3", "10", "Ten"]), ("2", ["1", "3", "NULL", "10"])])
@@ -94,7 +94,7 @@ def test_classifying(spark, tmp_path, caplog, command):
     labelled = write_files(tmp_path / "labelled", {"a.tsv": "\n".join(["header", *lines])})
     new = write_files(tmp_path / "new", {"a.tsv": 'header\n"low"\t\t\tnews\t?\t0.5\nhigh\t\t\tart\t10\t0.5'})
 
-    assert main([*command.format(labelled, new, tmp_path / "out").split(), "--numerics", "2"]) == 0
+    assert main(command.format(labelled, new, tmp_path / "out").split()) == 0
 
     predictions = SnapshotTable(spark, f"{tmp_path}/out/predictions").read().select("url", "class_name", "test_auc")
     assert rows_of(predictions) == [("high", "evergreen", 1.0), ("low", "ephemeral", 1.0)]
@@ -106,6 +106,23 @@ def test_classifying(spark, tmp_path, caplog, command):
     assert rows_of(spark.read.parquet(f"{tmp_path}/job/predictions")) == [(2, "late", 1, "evergreen", 0)]
 
 
+@pytest.mark.parametrize(
+    "command", ["classify-tree {} {} {} --max-depth 1 --max-bins 3", "classify-logistic {} {} {} --iterations 1"]
+)
+def test_classifying_refuses_unknown_categories_and_useless_labelled_files(tmp_path, caplog, command):
+    pages = "\n".join(f"u\t\t\tnews\t{n}\t{n % 2}" for n in range(20))
+    labelled = write_files(tmp_path / "labelled", {"a.tsv": pages})
+    broken = write_files(tmp_path / "broken", {"a.tsv": "header\nu\t\t\tnews\t1\tmaybe"})
+    new, output = write_files(tmp_path / "new", {"a.tsv": "header\nu\t\t\tart\t1"}), tmp_path / "out"
+
+    assert main([*command.format(labelled, new, output).split(), "--strict-categories"]) == 1
+    assert "no fitted page has the category 'art'" in caplog.text
+    assert main(command.format(broken, new, output).split()) == 1
+    assert main([*command.format(labelled, new, output).split(), "--numerics", "22"]) == 1
+    assert caplog.text.count("holds no usable labelled page") == 2
+    assert not (output / "predictions").exists()
+
+
 def test_running_a_query_by_name(spark, awkward_tables, tmp_path, capsys):
     assert main(["query", "unseen_categories", awkward_tables, "--output", str(tmp_path)]) == 0
     assert "first_line_id" in capsys.readouterr().out

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from tallyfit.frames import local_frame
 from tallyfit.operators import encoding, metrics
 from tallyfit.operators.encoding import PageEncoder, UnknownCategoryError
-from tallyfit.plans import features
+from tallyfit.plans import classifiers, features
 from tallyfit.plans.inputs import labelled_pages
-from tests.support import on_tables, rows_of
+from tests.support import assert_close_rows, on_tables, rows_of
 
 PAGE_SCHEMA = "line_id bigint, category string, numerics array<double>"
 
@@ -43,7 +43,7 @@ def test_constant_slots_scale_to_zero_whatever_a_new_page_holds(spark):
     encoder = PageEncoder.fit(pages)
     assert vectors_of(encoder.encode(pages, scaled=True)) == [[0, -1, 0], [0, 0, 0], [0, 1, 0]]
     assert vectors_of(encoder.encode(pages_of(spark, ("b", [9.0, 9.0])), scaled=True)) == [[0, 7, 0]]
-    assert PageEncoder.fit(pages.limit(1)).stds == [0, 0, 0]
+    assert rows_of(PageEncoder.fit(pages.limit(1)).slot_stats().select("std")) == [(0,)] * 3
 
 
 def test_extreme_magnitudes_scale_like_ordinary_ones(spark):
@@ -52,18 +52,35 @@ def test_extreme_magnitudes_scale_like_ordinary_ones(spark):
     np.testing.assert_allclose(scaled, [[0, z, -z, z, 0] for z in (-1, 0, 1)], atol=1e-9)
 
 
-def test_an_absurd_number_of_categories_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="more than 2 categories"):
-        PageEncoder.fit(pages_of(spark, ("a", [1.0]), ("b", [1.0]), ("c", [1.0])))
+def test_a_dictionary_table_encodes_like_one_from_a_single_pass(spark, awkward_tables, monkeypatch):
+    expected = rows_of(features.scaled_unlabelled_features(spark, awkward_tables))
+    monkeypatch.setattr(encoding, "CATEGORIES_IN_ONE_PASS", 2)
+    assert_close_rows(rows_of(features.scaled_unlabelled_features(spark, awkward_tables)), expected)
+
+
+def test_over_a_hundred_thousand_categories_are_scaled_and_fitted(spark, tmp_path):
+    # Made-up pages, two of each category, whose label is the parity of the category's number.
+    n = 100_002
+    line = f"format_string('u\\t\\t\\tc%06d%s\\t%d', id % {n}, repeat('\\t0', 22), id % 2) AS line"
+    lines = spark.range(2 * n).selectExpr("id AS line_id", "'file' AS file_name", "id + 2 AS line_no", line)
+    lines.write.parquet(f"{tmp_path}/labelled_page_lines.parquet")
+
+    slots, _, means, stds = map(np.array, zip(*rows_of(features.feature_stats(spark, str(tmp_path)))))
+    _, weights, _ = map(np.array, zip(*rows_of(classifiers.logistic_fit(spark, str(tmp_path)))))
+
+    assert slots.tolist() == list(range(n + 22))
+    np.testing.assert_allclose(means[:n], 1 / n)
+    np.testing.assert_allclose(stds[:n], np.std(np.arange(2 * n) < 2, ddof=1))
+    assert np.sign(weights).tolist() == [-1, 1] * (n // 2) + [0] * 22
 
 
 def test_scaler_agrees_with_spark_ml(spark, tiny_tables):
     pages = labelled_pages(spark, tiny_tables)
     encoder = PageEncoder.fit(pages)
     scaler = StandardScaler(inputCol="x").fit(encoder.encode(pages).select(array_to_vector("features").alias("x")))
-    assert encoder.means == pytest.approx(scaler.mean.toArray())
-    assert encoder.stds == pytest.approx(scaler.std.toArray())
+    _, _, means, stds = zip(*rows_of(encoder.slot_stats()))
+    assert means == pytest.approx(scaler.mean.toArray())
+    assert stds == pytest.approx(scaler.std.toArray())
 
 
 @on_tables("tiny", "awkward")

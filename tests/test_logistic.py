@@ -3,23 +3,13 @@ import pytest
 
 from tallyfit.operators.logistic import DescentSettings, LogisticModel, fit_logistic, mean_log_loss
 from tallyfit.plans import classifiers, features
+from tests.independent import plain_descent
 from tests.support import examples_of, on_tables, rows_of
 
 POINTS = [[1, 2], [2, -1], [-1, 0.5], [-2, -1], [0.5, 0.5], [-0.3, 1]]
 LABELS = [1, 1, 0, 0, 0, 1]
 
 
-def plain_descent(x, y, step, iterations=60):
-    """Weights and update length after each iteration of full-batch descent."""
-    weights = np.zeros(x.shape[1])
-    for t in range(1, iterations + 1):
-        change = step / np.sqrt(t) * x.T @ (np.exp(-np.logaddexp(0, -x @ weights)) - y) / len(y)
-        weights = weights - change
-        yield weights, np.linalg.norm(change)
-        if t > 1 and np.linalg.norm(change) < 0.001 * max(np.linalg.norm(weights), 1):
-            return
-
-
 def log_loss(x, y, weights):
     return np.mean(np.logaddexp(0, x @ weights) - y * (x @ weights))
 

@@ -38,7 +38,7 @@ def test_validation_chooses_and_the_refit_never_sees_test(spark):
     examples = local_frame(spark, rows, "line_id long, label int, features array<double>, split string")
     calls = []
 
-    def learner(training, grid, seed):
+    def learner(training, grid, seed, categories):
         calls.append((sorted(row.line_id for row in training.collect()), list(grid)))
         return [LogisticModel([settings.step], 1) for settings in grid]
 

@@ -59,21 +59,22 @@ def score_with_backoff(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
+    leave_out = corpus is None
     with workspace(docs.sparkSession, "backoff") as work:
         chunks, n_words = _stage_chunks(docs, work)
-        corpus_chunks, corpus_words = (chunks, n_words) if corpus is None else _stage_chunks(corpus, work)
+        corpus_chunks, corpus_words = (chunks, n_words) if leave_out else _stage_chunks(corpus, work)
         n_shards = max(shuffle_partitions(docs), math.ceil(max(n_words, corpus_words) / WORDS_PER_SHARD))
 
         explode = partial(_explode, order=order, n_shards=n_shards)
         counted = corpus_chunks.mapInArrow(explode, _NGRAM_SCHEMA)
-        if corpus is None:
+        if leave_out:
             joined = counted.groupBy("n", "shard").applyInArrow(lambda shard: _join(shard, shard), _JOINED_SCHEMA)
         else:
             wanted = chunks.mapInArrow(explode, _NGRAM_SCHEMA).groupBy("n", "shard")
             joined = counted.groupBy("n", "shard").cogroup(wanted).applyInArrow(_join, _JOINED_SCHEMA)
 
         def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-            return _score(chunk, counts, order, backoff, n_shards, corpus_words, leave_out=corpus is None)
+            return _score(chunk, counts, order, backoff, n_shards, corpus_words, leave_out)
 
         by_chunk = chunks.groupBy("chunk").cogroup(work.stage(joined).groupBy("chunk"))
         perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))

@@ -59,12 +59,12 @@ def plan_mix(
     after epoch, and stops at the end of the document that is nearest to its target.
 
     Returns per document and source: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, the
-    words ``taken``, the ``positions`` between 0 and 1 at which it is read, and ``doc_key``. Null is a source like
-    any other. Repeats of a row count once, and a text without words is never read.
+    words ``taken``, the ``positions`` between 0 and 1 at which it is read, ``doc_key`` and ``n_rows``. Null is a
+    source like any other. The ``n_rows`` repeats of a row count once, and a text without words is never read.
     """
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size")
     with workspace(docs.sparkSession, "curriculum") as work:
-        sized = work.stage(docs.select(doc_key(), _source_key(), size).distinct())
+        sized = work.stage(docs.groupBy(doc_key(), _source_key(), size).agg(F.count("*").alias("n_rows")))
         draw = uniform_draw(seed, "doc_key")
         shelf = F.floor(draw * SHELVES_PER_PARTITION * shuffle_partitions(docs))
         shelved = sized.withColumns({"draw": draw, "shelf": shelf})
@@ -89,6 +89,7 @@ def plan_mix(
             (F.col("size") * F.array_size("positions")).alias("taken"),
             "positions",
             "doc_key",
+            "n_rows",
         )
         return work.keep(plan)
 
@@ -99,13 +100,12 @@ def in_training_order(docs: DataFrame, plan: DataFrame, position_column: str | N
     The position is added as ``position_column``, in place of any column of that name; ``None`` leaves it out.
     """
     keys = ["doc_key", "source_key"]
-    wanted = plan.where(F.col("taken") > 0).select("doc_key", _source_key(), "positions")
-    rows = lookup(docs.select(doc_key(), _source_key(), F.struct("*").alias("row")), wanted, keys)
-    reads = rows.select(F.explode("positions").alias("position"), *keys, "row").repartitionByRange("position")
-
-    # Repeats of an input row share their positions, so they meet here without another shuffle or sort.
-    repeat = F.row_number().over(Window.partitionBy("position", *keys).orderBy("position"))
-    ordered = reads.withColumn("repeat", repeat).where(F.col("repeat") == 1).sortWithinPartitions("position", *keys)
+    rows = docs.select(doc_key(), _source_key(), F.struct("*").alias("row"))
+    wanted = plan.where(F.col("taken") > 0).select("doc_key", _source_key(), "positions", "n_rows")
+    chosen, repeated = lookup(rows, wanted.where("n_rows = 1"), keys), wanted.where("n_rows > 1")
+    if not repeated.isEmpty():
+        chosen = chosen.unionByName(lookup(rows, repeated, keys).dropDuplicates(keys))
+    ordered = chosen.select(F.explode("positions").alias("position"), *keys, "row").orderBy("position", *keys)
     if position_column is None:
         return ordered.select("row.*")
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != position_column.lower()]

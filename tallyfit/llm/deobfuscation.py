@@ -69,7 +69,7 @@ class Deobfuscator:
     """Restores texts under a character language model."""
 
     def __init__(self, model: CharacterModel):
-        self._model = model
+        self.model = model
         self._decoded: dict[str, str] = {}
         self._lattice_steps: dict[tuple[str, bool], list[Reading]] = {}
 
@@ -91,7 +91,7 @@ class Deobfuscator:
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of one stretch. A path's state is its last three symbols."""
-        costs = self._model.costs.data
+        costs = self.model.costs.data
         best = {BREAK: (0.0, None)}
         for readings in self.lattice(stretch):
             paths, best = best, {}
@@ -121,7 +121,7 @@ class Deobfuscator:
         return [*map(self._lattice_steps.get, steps), [("", [BREAK], 0.0)]]
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._model,)
+        return type(self), (self.model,)
 
     def _decode_once(self, stretch: str) -> str:
         if stretch in self._decoded:

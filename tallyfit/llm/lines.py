@@ -119,8 +119,11 @@ class Lines:
         }
 
     def features(self) -> np.ndarray:
-        """Per line, its own traits and those of the lines before and after it, which are 0 beyond the text."""
-        own = np.stack(list(self.traits.values()), axis=1, dtype=np.float32, casting="unsafe")
+        """Per line, its own traits and those of the lines before and after it, which are 0 beyond the text.
+
+        They enter by their square roots, as the first signs of noise in a line say more than further ones.
+        """
+        own = np.sqrt(np.stack(list(self.traits.values()), axis=1, dtype=np.float32, casting="unsafe"))
         before = np.roll(own, 1, axis=0) * ~self.traits["first"][:, None]
         after = np.roll(own, -1, axis=0) * ~self.traits["last"][:, None]
         return np.hstack([own, before, after])

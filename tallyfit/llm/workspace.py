@@ -5,9 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.session import session_settings
 from tallyfit.storage import Location, staged, temporary_folder
 
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written, the shuffles behind it are never read again, so Spark need not hold on to their files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 class Workspace:
@@ -18,12 +20,12 @@ class Workspace:
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Compute a table that lasts as long as the workspace."""
-        with _releasing_shuffles(frame.sparkSession):
+        with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
             return staged(frame, self._folder)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute the job's result, which outlasts the workspace."""
-        with _releasing_shuffles(frame.sparkSession):
+        with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
             return staged(frame)
 
 
@@ -32,14 +34,3 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A workspace in a folder of a new name, which is removed after the ``with`` block."""
     with temporary_folder(spark, purpose) as folder:
         yield Workspace(folder)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Once a table is written, the shuffles behind it are never read again; Spark need not hold on to them."""
-    previous = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, previous)

@@ -9,23 +9,26 @@ occurs in the corpus, times ``backoff`` for each word by which the n-gram had to
 3. The joined counts return to their chunks, where the words' scores are summed per document.
 
 An n-gram leaves a chunk once, however often it occurs there, so frequent ones make no shard hot. The n-grams that
-go from one chunk to one shard travel as one row of compressed columns, at a third of the bytes of a row each.
+go from one chunk to one shard travel together in one row, as lists of keys and counts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.frames import shuffle_partitions
-from tallyfit.llm.arrays import bounds_of, chain_hashes, hash_strings, owners_of, places_of, split_words, starts_run
+from tallyfit.llm.arrays import chain_hashes, hash_strings, owners_of, places_of, split_words, starts_run
 from tallyfit.llm.documents import doc_id, map_slices, readable_text
+from tallyfit.llm.groups import runs_of
+from tallyfit.llm.varints import decode_lists, decode_sorted_lists, encode_lists, encode_sorted_lists
 from tallyfit.llm.workspace import Workspace, workspace
 from tallyfit.operators.blocks import Batches
 
@@ -34,14 +37,17 @@ BACKOFF = 0.4
 
 CHUNK_BYTES = 4 << 20
 
-# A shard holds the n-grams of about this many words at most, whatever the size of the corpus. Within it they are
-# told apart by 48 bits of their hash, so one lookup in about 300 million meets the count of another n-gram.
-WORDS_PER_SHARD = 1_000_000
-_KEY_SHIFT = np.uint64(64 - 48)
+# A shard holds at most about this many distinct n-grams, whatever the size of the corpus. Within it they are told
+# apart by so many bits of their hash that one lookup in two million meets the count of another n-gram.
+NGRAMS_PER_SHARD = 1_000_000
+KEY_BITS = 41
+
+# A shard first reads the rows that it counts, then those that it looks up.
+_COUNT, _LOOK_UP = range(2)
 
 _CHUNK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, n_words bigint, vocabulary binary, codes binary"
-_NGRAM_SCHEMA = "n int, shard int, chunk bigint, key_gaps binary, counts binary"
-_JOINED_SCHEMA = "n int, shard int, chunk bigint, counts binary"
+_NGRAM_SCHEMA = "shard bigint, chunk bigint, keys binary, counts binary"
+_JOINED_SCHEMA = "shard bigint, chunk bigint, counts binary"
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_unknown_words bigint, log10_score double"
 
 
@@ -55,30 +61,30 @@ def score_with_backoff(
     count in lower case. The first words of a text have shorter contexts, at no cost.
 
     Returns ``doc_id``, ``n_words``, the ``n_unknown_words`` that the counts lack, the sum ``log10_score`` and the
-    ``perplexity`` per word, which is lower for more typical text. A text without words scores 0, with null perplexity.
+    ``perplexity`` per word, which is lower for more typical text. A null text or one without words scores 0 and has
+    a null perplexity.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    leave_out = corpus is None
     with workspace(docs.sparkSession, "backoff") as work:
         chunks, n_words = _stage_chunks(docs, work)
-        corpus_chunks, corpus_words = (chunks, n_words) if leave_out else _stage_chunks(corpus, work)
-        n_shards = max(shuffle_partitions(docs), math.ceil(max(n_words, corpus_words) / WORDS_PER_SHARD))
+        corpus_chunks, corpus_words = (chunks, n_words) if corpus is None else _stage_chunks(corpus, work)
+        layout = _Layout(order, max(shuffle_partitions(docs), math.ceil(max(n_words, corpus_words) / NGRAMS_PER_SHARD)))
 
-        explode = partial(_explode, order=order, n_shards=n_shards)
-        counted = corpus_chunks.mapInArrow(explode, _NGRAM_SCHEMA)
-        if leave_out:
-            joined = counted.groupBy("n", "shard").applyInArrow(lambda shard: _join(shard, shard), _JOINED_SCHEMA)
-        else:
-            wanted = chunks.mapInArrow(explode, _NGRAM_SCHEMA).groupBy("n", "shard")
-            joined = counted.groupBy("n", "shard").cogroup(wanted).applyInArrow(_join, _JOINED_SCHEMA)
+        def ngrams_of(some_chunks: DataFrame, *steps: int) -> DataFrame:
+            return some_chunks.mapInArrow(layout.explode, _NGRAM_SCHEMA).withColumn("step", F.lit(list(steps)))
 
-        def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-            return _score(chunk, counts, order, backoff, n_shards, corpus_words, leave_out)
+        if corpus is None:
+            ngrams = ngrams_of(chunks, _COUNT, _LOOK_UP)
+        else:
+            ngrams = ngrams_of(corpus_chunks, _COUNT).union(ngrams_of(chunks, _LOOK_UP))
+        by_shard = ngrams.repartition("shard").withColumn("step", F.explode("step"))
+        joined = work.stage(by_shard.sortWithinPartitions("shard", "step").mapInArrow(_join_counts, _JOINED_SCHEMA))
 
-        by_chunk = chunks.groupBy("chunk").cogroup(work.stage(joined).groupBy("chunk"))
-        perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-        return work.keep(by_chunk.applyInArrow(score, _SCORE_SCHEMA).withColumn("perplexity", perplexity))
+        score = partial(_score_chunk, layout, backoff, corpus_words, corpus is None)
+        by_chunk = chunks.groupBy("chunk").cogroup(joined.groupBy("chunk"))
+        scores = by_chunk.applyInArrow(lambda chunk, counts: score(chunk, counts), _SCORE_SCHEMA)
+        return work.keep(scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words"))))
 
 
 def _stage_chunks(docs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
@@ -86,14 +92,14 @@ def _stage_chunks(docs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
 
     def encode(part: pa.RecordBatch) -> list:
         words = split_words(pc.utf8_lower(part.column("text")))
-        # Small codes for frequent words compress better.
-        by_frequency = np.argsort(-np.bincount(words.codes, minlength=len(words.vocabulary)), kind="stable")
+        # Frequent words get the short codes.
+        by_frequency = np.argsort(-np.bincount(words.codes, minlength=len(words.vocabulary)))
         return [
             pa.ListArray.from_arrays([0, len(part)], part.column("doc_id")),
             [np.bincount(words.owners, minlength=len(part))],
             [len(words.codes)],
             [hash_strings(words.vocabulary)[by_frequency].tobytes()],
-            [_squeeze(np.argsort(by_frequency)[words.codes])],
+            encode_lists(np.argsort(by_frequency)[words.codes], np.array([0, len(words.codes)])),
         ]
 
     encoded = map_slices(docs.select(doc_id(), readable_text()), encode, _CHUNK_SCHEMA, CHUNK_BYTES)
@@ -101,74 +107,94 @@ def _stage_chunks(docs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
     return chunks, chunks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _ngrams(chunk: pa.RecordBatch | pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n, the places in a chunk at which an n-gram ends, and the hashes of those n-grams."""
-    vocabulary = np.frombuffer(chunk.column("vocabulary")[0].as_buffer(), np.uint64)
-    hashes = words = vocabulary[_unsqueeze(chunk.column("codes")[0])]
-    places = places_of(chunk.column("lengths")[0].values.to_numpy())
-    for n in range(1, order + 1):
-        if n > 1:
-            hashes = chain_hashes(np.roll(hashes, 1), words)
-        ends = np.flatnonzero(places >= n - 1)
-        if len(ends):
-            yield n, ends, hashes[ends]
+@dataclass(frozen=True)
+class _Layout:
+    """How n-grams are partitioned: those of each length up to ``order`` have ``n_shards`` shards of their own."""
+
+    order: int
+    n_shards: int
 
+    def ngrams(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each n, the places in a chunk at which an n-gram ends, and the hashes of those n-grams."""
+        vocabulary = np.frombuffer(chunk.column("vocabulary")[0].as_buffer(), np.uint64)
+        hashes = words = vocabulary[decode_lists(chunk.column("codes"))[0]]
+        places = places_of(chunk.column("lengths").flatten().to_numpy())
+        for n in range(1, min(self.order, places.max(initial=-1) + 1) + 1):
+            if n > 1:
+                hashes = chain_hashes(np.roll(hashes, 1), words)
+            ends = np.flatnonzero(places >= n - 1)
+            yield n, ends, hashes[ends]
 
-def _route(distinct: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups sorted hashes by shard and keeps them sorted within each, and their shards in it."""
-    shards = (distinct % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order]
-
-
-def _explode(batches: Batches, order: int, n_shards: int) -> Batches:
-    """For each chunk, n and shard, one row with the distinct n-grams and their counts in the chunk."""
-    for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        for n, _, hashes in _ngrams(chunk, order):
-            distinct, counts = np.unique(hashes, return_counts=True)
-            by_shard, shards = _route(distinct, n_shards)
-            starts = np.flatnonzero(starts_run(shards))
-            keys = np.split(distinct[by_shard] >> _KEY_SHIFT, starts[1:])
-            yield pa.record_batch(
-                {
-                    "n": np.full(len(starts), n, np.int32),
-                    "shard": shards[starts].astype(np.int32),
-                    "chunk": pa.repeat(chunk.column("chunk")[0], len(starts)),
-                    "key_gaps": [_squeeze(np.ediff1d(part, to_begin=part[0])) for part in keys],
-                    "counts": [_squeeze(part) for part in np.split(counts[by_shard], starts[1:])],
-                }
-            )
-
-
-def _join(counted: pa.Table, wanted: pa.Table) -> pa.Table:
-    """Sum one shard's ``counted`` rows into its count table, and look up the n-grams of each ``wanted`` row."""
-    if not len(wanted):
-        return wanted.drop_columns("key_gaps")
-    sides = [wanted] if counted is wanted else [wanted, counted]
-    keys = [np.cumsum(_unsqueeze(cell)) for side in sides for cell in side.column("key_gaps")]
-    ngrams, slots = np.unique(np.concatenate(keys), return_inverse=True)
-    slots_by_row = np.split(slots, bounds_of([len(part) for part in keys])[1:-1])
-
-    count_table = np.zeros(len(ngrams), np.int64)
-    for row_slots, cell in zip(slots_by_row[len(keys) - len(counted) :], counted.column("counts")):
-        count_table[row_slots] += _unsqueeze(cell)
-    found = pa.array([_squeeze(count_table[row_slots]) for row_slots in slots_by_row[: len(wanted)]])
-    return wanted.select(["n", "shard", "chunk"]).append_column("counts", found)
-
-
-def _score(
-    chunk: pa.Table, joined: pa.Table, order: int, backoff: float, n_shards: int, corpus_words: int, leave_out: bool
+    def route(self, n: int, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that groups sorted hashes by shard and keeps them sorted within each, and their shards in it."""
+        shards = (distinct % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
+        by_shard = np.argsort(shards, kind="stable")
+        return by_shard, n * self.n_shards + shards[by_shard].astype(np.int64)
+
+    def explode(self, batches: Batches) -> Batches:
+        """For each chunk and shard, one row with the distinct n-grams and their counts in the chunk."""
+        for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            for n, _, hashes in self.ngrams(chunk):
+                distinct, counts = np.unique(hashes, return_counts=True)
+                by_shard, shards = self.route(n, distinct)
+                bounds = np.append(np.flatnonzero(starts_run(shards)), len(shards))
+                keys = (distinct[by_shard] >> np.uint64(64 - KEY_BITS)).view(np.int64)
+                yield pa.record_batch(
+                    {
+                        "shard": shards[bounds[:-1]],
+                        "chunk": pa.repeat(chunk.column("chunk")[0], len(bounds) - 1),
+                        "keys": encode_sorted_lists(keys, bounds),
+                        "counts": encode_lists(counts[by_shard], bounds),
+                    }
+                )
+
+
+def _join_counts(batches: Batches) -> Batches:
+    """A hash-partitioned join that holds one shard's count table at a time, while the rows stream past it."""
+    for _, runs in groupby(runs_of(batches, "shard", "step"), key=lambda run: run.key[0]):
+        table_keys, table_counts = _count_table([])
+        for step, step_runs in groupby(runs, key=lambda run: run.key[1]):
+            if step == _COUNT:
+                table_keys, table_counts = _count_table(run.rows for run in step_runs)
+                continue
+            for _, rows in step_runs:
+                keys, bounds = decode_sorted_lists(rows.column("keys"))
+                found = np.searchsorted(table_keys, keys)
+                counts = np.where(table_keys[found] == keys, table_counts[found], 0)
+                yield rows.select(["shard", "chunk"]).append_column("counts", encode_lists(counts, bounds))
+
+
+def _count_table(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys with their summed counts. It ends in a key above all others, where searches stop."""
+
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys)
+        starts = np.flatnonzero(starts_run(keys := keys[order]))
+        return keys[starts], np.add.reduceat(counts[order], starts)
+
+    parts = [(np.array([1 << KEY_BITS]), np.array([0]))]
+    for rows in batches:
+        parts.append((decode_sorted_lists(rows.column("keys"))[0], decode_lists(rows.column("counts"))[0]))
+        if sum(len(keys) for keys, _ in parts) > 2 * NGRAMS_PER_SHARD:
+            parts = [summed(parts)]
+    return summed(parts)
+
+
+def _score_chunk(
+    layout: _Layout, backoff: float, corpus_words: int, leave_out: bool, chunks: pa.Table, joined: pa.Table
 ) -> pa.Table:
-    """Sum the scores of a chunk's words per document. ``leave_out`` takes each document out of the counts first."""
-    lengths = chunk.column("lengths")[0].values.to_numpy()
+    """Sum the scores of one chunk's words per document. ``leave_out`` takes each document out of the counts first."""
+    [chunk], joined = chunks.to_batches(), joined.sort_by("shard")
+    lengths = chunk.column("lengths").flatten().to_numpy()
     owners = owners_of(lengths)
     scores, is_unknown = np.zeros(len(owners)), np.zeros(len(owners), bool)
     shorter_counts = np.zeros(len(owners), np.int64)
-    for n, ends, hashes in _ngrams(chunk, order):
+    for n, ends, hashes in layout.ngrams(chunk):
         distinct, slots = np.unique(hashes, return_inverse=True)
-        cells = joined.filter(pc.equal(joined.column("n"), n)).sort_by("shard").column("counts")
+        cells = joined.column("counts").filter(joined.column("shard").to_numpy() // layout.n_shards == n)
         corpus_counts = np.empty(len(distinct), np.int64)
-        corpus_counts[_route(distinct, n_shards)[0]] = np.concatenate([_unsqueeze(cell) for cell in cells])
+        corpus_counts[layout.route(n, distinct)[0]] = decode_lists(cells.combine_chunks())[0]
         counts = corpus_counts[slots] - (_counts_in_own_text(slots, owners[ends]) if leave_out else 0)
         if n == 1:
             scores, is_unknown = (counts + 1) / (corpus_words - leave_out * lengths[owners] + 1), counts == 0
@@ -177,7 +203,7 @@ def _score(
         shorter_counts[ends] = counts
     return pa.table(
         {
-            "doc_id": chunk.column("doc_ids")[0].values,
+            "doc_id": chunk.column("doc_ids").flatten(),
             "n_words": lengths,
             "n_unknown_words": np.bincount(owners[is_unknown], minlength=len(lengths)),
             "log10_score": np.bincount(owners, np.log10(scores), len(lengths)).astype(np.float64),
@@ -187,26 +213,10 @@ def _score(
 
 def _counts_in_own_text(slots: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """How often each occurrence's n-gram occurs in its own text."""
-    counts = np.ones(len(slots), np.int64)
     repeated = np.flatnonzero(np.bincount(slots)[slots] > 1)
-    _, pairs, sizes = np.unique(slots[repeated] << 32 | owners[repeated], return_inverse=True, return_counts=True)
-    counts[repeated] = sizes[pairs]
+    ordered = np.sort(slots[repeated] << 32 | repeated)
+    places = ordered & 0xFFFFFFFF
+    sizes = np.diff(np.flatnonzero(starts_run(ordered >> 32) | starts_run(owners[places])), append=len(places))
+    counts = np.ones(len(slots), np.int64)
+    counts[places] = np.repeat(sizes, sizes)
     return counts
-
-
-def _squeeze(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, with all their first bytes together, then all their second bytes, and so on."""
-    width = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 8))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    writer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = (writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
-    return bytes([width]) + b"".join(blocks) + writer.flush()
-
-
-def _unsqueeze(cell: pa.Scalar) -> np.ndarray:
-    data = cell.as_buffer()
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8)
-    values = np.zeros((len(planes) // data[0], 8), np.uint8)
-    for place, plane in enumerate(planes.reshape(data[0], len(values))):
-        values[:, place] = plane
-    return values.view("<i8").ravel()

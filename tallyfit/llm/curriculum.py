@@ -112,7 +112,9 @@ def in_training_order(docs: DataFrame, plan: DataFrame, position_column: str | N
     return ordered.select(*others, F.col("position").alias(position_column))
 
 
-def _with_targets(shelves: DataFrame, scheduler: Scheduler, budget: float, max_epochs: int, work: Workspace) -> DataFrame:
+def _with_targets(
+    shelves: DataFrame, scheduler: Scheduler, budget: float, max_epochs: int, work: Workspace
+) -> DataFrame:
     """Per ``source_key``: ``source_size``, ``schedule``, its running ``integrals`` and the ``target``."""
     sizes = shelves.groupBy("source_key.source").agg(F.sum("shelf_size").alias("source_size"))
     sources = work.stage(scheduler(sizes).withColumn("integrals", _running_integrals(F.col("schedule"))))

@@ -62,11 +62,11 @@ def find_exact_duplicates(
         settled = []
         while True:
             proposed = work.stage(_propose_keepers(pending, work))
-            contested = proposed.where(F.col("n_documents") > 1).select("doc_key", "keep_key", "n_documents")
+            contested = proposed.where("group_size > n_rows").select("doc_key", "keep_key", "group_size")
             refuted = work.stage(_differing(work.stage(chunks_of(lookup(texts, contested, ["doc_key"])))))
-            settled.append(proposed.join(refuted, "doc_key", "anti"))
             if refuted.isEmpty():
-                return work.keep(_with_group_sizes(union_all(settled), work))
+                return work.keep(union_all([*settled, proposed]).drop("keep_key"))
+            settled.append(_propose_keepers(pending.join(refuted, "doc_key", "anti"), work))
             pending = pending.join(refuted, "doc_key", "semi")
 
 
@@ -109,34 +109,30 @@ def _fingerprint(chunks: DataFrame, polynomials: Sequence[Polynomial]) -> DataFr
 
 
 def _propose_keepers(documents: DataFrame, work: Workspace) -> DataFrame:
-    """Add the ``keep_key`` of the best among the ``n_documents`` with the same fingerprint."""
+    """The result, with the keeper's ``keep_key``, on the assumption that equal fingerprints mean equal texts."""
     preference = F.struct((-F.col("n_chars")).alias("brevity"), by_smallest_id().alias("id"))
     groups = documents.groupBy("fingerprint").agg(
-        F.min_by("doc_key", preference).alias("keep_key"), F.count("*").alias("n_documents")
+        F.min_by("doc_key", preference).alias("best_key"), F.sum("n_rows").alias("size")
     )
-    shared = work.stage(groups.where(F.col("n_documents") > 1))
-    return join_to_groups(documents, shared, ["fingerprint"], "n_documents", "doc_key", "left").select(
-        "doc_key", "n_rows", F.coalesce("keep_key", "doc_key").alias("keep_key"), "n_documents"
+    shared = work.stage(groups.where("size > 1"))
+    grouped = join_to_groups(documents, shared, ["fingerprint"], "size", "doc_key", "left")
+    keep_key = F.coalesce("best_key", "doc_key")
+    return grouped.select(
+        F.col("doc_key.doc_id").alias("doc_id"),
+        keep_key["doc_id"].alias("keep_id"),
+        F.coalesce("size", "n_rows").alias("group_size"),
+        (F.col("doc_key") == keep_key).alias("kept"),
+        "doc_key",
+        "n_rows",
+        keep_key.alias("keep_key"),
     )
 
 
 def _differing(chunks: DataFrame) -> DataFrame:
     """The ``doc_key`` of each document with a chunk that is not the same in its proposed keeper."""
     is_keeper, place = F.col("doc_key") == F.col("keep_key"), ["keep_key", "offset"]
-    originals = chunks.where(is_keeper).select(*place, "n_documents", F.col("chunk").alias("original"))
-    copies = chunks.where(~is_keeper).select(*place, "doc_key", "chunk")
-    compared = join_to_groups(copies, originals.dropDuplicates(place), place, "n_documents", "doc_key")
+    originals = chunks.where(is_keeper).select(*place, "group_size", F.col("chunk").alias("original"))
+    copy = F.struct("doc_key", "_metadata.row_index").alias("copy")
+    copies = chunks.where(~is_keeper).select(*place, "doc_key", "chunk", copy)
+    compared = join_to_groups(copies, originals.dropDuplicates(place), place, "group_size", "copy")
     return compared.where(F.col("chunk") != F.col("original")).select("doc_key").distinct()
-
-
-def _with_group_sizes(settled: DataFrame, work: Workspace) -> DataFrame:
-    contested = settled.where(F.col("n_documents") > 1)
-    sizes = work.stage(contested.groupBy("keep_key").agg(F.sum("n_rows").alias("group_size")))
-    return join_to_groups(settled, sizes, ["keep_key"], "group_size", "doc_key", "left").select(
-        F.col("doc_key.doc_id").alias("doc_id"),
-        F.col("keep_key.doc_id").alias("keep_id"),
-        F.coalesce("group_size", "n_rows").alias("group_size"),
-        (F.col("doc_key") == F.col("keep_key")).alias("kept"),
-        "doc_key",
-        "n_rows",
-    )

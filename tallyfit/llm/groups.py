@@ -1,6 +1,8 @@
 """Working on groups of rows, one of which may hold much of the table."""
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +48,23 @@ def each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
 
 
-def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
-    """The groups of a partition that is sorted by the integer column ``key``, one at a time."""
-    parts: list[pa.RecordBatch] = []
-    current = None
+class Run(NamedTuple):
+    """Consecutive rows of one batch that agree in their key columns."""
+
+    key: tuple[int, ...]
+    rows: pa.RecordBatch
+
+
+def runs_of(batches: Batches, *keys: str) -> Iterator[Run]:
+    """Cut batches wherever one of the integer columns ``keys`` changes."""
     for batch in batches:
-        keys = batch.column(key).to_numpy()
-        starts = np.flatnonzero(starts_run(keys)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(keys)]):
-            if parts and keys[start] != current:
-                yield pa.concat_batches(parts)
-                parts = []
-            current = keys[start]
-            parts.append(batch[start:stop])
-    if parts:
-        yield pa.concat_batches(parts)
+        columns = [batch.column(key).to_numpy() for key in keys]
+        starts = np.flatnonzero(np.any([starts_run(column) for column in columns], axis=0)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield Run(tuple(column[start] for column in columns), batch[start:stop])
+
+
+def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """The groups of a partition that is sorted by the integer column ``key``, each as one batch."""
+    for _, runs in groupby(runs_of(batches, key), key=lambda run: run.key):
+        yield pa.concat_batches([run.rows for run in runs])

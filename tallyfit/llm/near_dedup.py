@@ -83,7 +83,9 @@ def find_near_duplicates(
         return work.keep(_name_components(_with_component(documents, stars), work))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of ``docs`` for each group that ``find_near_duplicates`` finds."""
     return keep_documents(docs, find_near_duplicates(docs, shingle_words, threshold))
 
@@ -103,11 +105,12 @@ def _full_sets(part: pa.RecordBatch, shingle_words: int) -> list:
 
 def _number_nodes(rows: DataFrame, work: Workspace) -> DataFrame:
     """Per document, its first ``row_no`` and its ``node``: the first row with the same 128-bit digest of its set."""
-    equal_sets = rows.where(F.col("n_shingles") > 0).groupBy("set_id")
-    copied = work.stage(equal_sets.agg(F.min("row_no").alias("node"), F.count("*").alias("size")).where("size > 1"))
+    equal_sets = rows.groupBy("set_id").agg(F.min("row_no").alias("first_row"), F.count("*").alias("size"))
+    copied = work.stage(equal_sets.where("size > 1"))
     numbered = join_to_groups(rows.drop("registers", "bands"), copied, ["set_id"], "size", "row_no", "left")
+    node = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("first_row")), "row_no")
     return numbered.groupBy("doc_key", "n_shingles").agg(
-        F.count("*").alias("n_rows"), F.min("row_no").alias("row_no"), F.min(F.coalesce("node", "row_no")).alias("node")
+        F.count("*").alias("n_rows"), F.min("row_no").alias("row_no"), F.min(node).alias("node")
     )
 
 

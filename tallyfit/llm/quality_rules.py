@@ -63,7 +63,8 @@ class QualityRules:
     def _assess(self, texts: pa.Array) -> dict[str, np.ndarray]:
         lines = Lines(texts)
         is_content = self.labeller.viterbi(lines.features(), lines.places)
-        n_words, word_chars, n_repeat_words = map(lines.sum_per_text, (lines.n_words, lines.n_chars, lines.n_repeat_words))
+        n_words, word_chars = lines.sum_per_text(lines.n_words), lines.sum_per_text(lines.n_chars)
+        n_repeat_words = lines.sum_per_text(lines.n_repeat_words)
         base_failed = (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
         content_share = lines.sum_per_text(lines.n_chars * is_content) / word_chars.clip(1)
         return {

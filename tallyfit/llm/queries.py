@@ -38,7 +38,8 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
 
 def training_labels(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """The ``quality`` or ``toxic`` label of each document that is not held out, as ``label``."""
-    return read_corpus_table(spark, tables_dir, "labels").where(~_is_held_out()).select("doc_id", F.col(kind).alias("label"))
+    labels = read_corpus_table(spark, tables_dir, "labels")
+    return labels.where(~_is_held_out()).select("doc_id", F.col(kind).alias("label"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

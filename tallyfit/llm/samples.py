@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.frames import union_all
+from tallyfit.frames import cached, union_all
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.llm.arrays import byte_lengths, spans_of_size
 from tallyfit.llm.documents import SLICE_BYTES, doc_id, readable_text
@@ -47,7 +47,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> L
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     draw = F.xxhash64(F.lit(bound.seed), "doc_id")
     chosen = union_all(known.where(F.col("label") == n).orderBy(draw).limit(bound.max_texts // 2) for n in (0, 1))
-    sample = _draw(docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id"), bound)
+    with cached(docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id")) as rows:
+        sample = _draw(rows, bound)
 
     drawn = sample.column("label").to_numpy()
     share = known.agg(F.avg("label")).first()[0] or 0.0

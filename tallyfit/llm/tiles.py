@@ -52,7 +52,8 @@ def _plausible_pairs(tile: pa.RecordBatch, components: np.ndarray, screen: Scree
     """Each probe with its partners in other components. A pair that shares an earlier band is left to that band."""
     roles, nodes, sizes = (tile.column(name).to_numpy() for name in ("role", "node", "n_shingles"))
     sketches = bytes_of(tile.column("registers"))[0].view(np.uint16).reshape(-1, N_BUCKETS)
-    earlier_bands = tile.column("bands").flatten().to_numpy().reshape(len(tile), -1)[:, : tile.column("band")[0].as_py()]
+    bands = tile.column("bands").flatten().to_numpy().reshape(len(tile), -1)
+    earlier_bands = bands[:, : tile.column("band")[0].as_py()]
     for probe in np.flatnonzero(roles == PROBE):
         is_partner = (roles == TARGET) | (roles == PEER) & (nodes > nodes[probe])
         partners = np.flatnonzero(is_partner & (components != components[probe]))

@@ -1,4 +1,4 @@
-"""Allowing or blocking pages by their address: by explicit rules first, else by their host's place in the link graph."""
+"""Allowing or blocking pages by their address: by explicit rules, else by their host's place in the link graph."""
 
 import re
 import string

@@ -39,7 +39,7 @@ def rows():
 @pytest.mark.parametrize("order", [1, 4])
 def test_each_row_is_scored_by_all_the_others(spark, monkeypatch, rows, order):
     monkeypatch.setattr(backoff, "CHUNK_BYTES", 3000)
-    monkeypatch.setattr(backoff, "WORDS_PER_SHARD", 5000)
+    monkeypatch.setattr(backoff, "NGRAMS_PER_SHARD", 200)
     everything, expected = ngram_counts([text for _, text in rows], order), []
     for doc_id, text in rows:
         own = ngram_counts([text], order)

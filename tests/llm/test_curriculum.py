@@ -17,7 +17,7 @@ def plain_targets(sizes):
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights[n] for n in names if n not in targets)
-        over = {name: 3 * sizes[name] for name in names if name not in targets and level * weights[name] > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n in names if n not in targets and level * weights[n] > 3 * sizes[n]}
         if not over:
             return {name: level * weights[name] for name in names} | targets
         targets |= over
@@ -40,7 +40,7 @@ def test_targets_with_small_empty_null_and_hot_sources(spark):
     rows = [(n, text, "odd") for n, text in ODD_ROWS] + [(50, "", "blank"), (51, "a b c", None), (52, "a", "😀")]
     rows += [(n, "w " * (n % 90), ["hot", "hot", "Z", "～", ""][n % 5]) for n in range(100, 1100)]
     plan = plan_mix(documents_of(spark, rows, SCHEMA), queries.CURRICULUM).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((n, len(words_of(text))) for n, text, _ in set(rows))
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter((n, len(words_of(t))) for n, t, _ in set(rows))
     assert_meets_targets(plan)
 
 
@@ -69,5 +69,6 @@ def test_the_training_order_follows_the_schedules(spark, configure):
 
 def test_a_source_pauses_while_its_weight_is_zero(spark):
     docs = documents_of(spark, [(n, "word", None) for n in range(100)], SCHEMA)
-    positions = np.concatenate([row.positions for row in plan_mix(docs, by_name({None: (1, 0, 0, 1)}), budget=5).collect()])
+    plan = plan_mix(docs, by_name({None: (1, 0, 0, 1)}), budget=5)
+    positions = np.concatenate([row.positions for row in plan.collect()])
     assert np.histogram(positions, 3, (0, 1))[0].tolist() == [150, 0, 150]

@@ -48,7 +48,8 @@ def test_chunk_hashes_add_up_to_the_fingerprint_wherever_the_cuts_fall(polynomia
     data = np.random.default_rng(0).integers(0, 256, 3000, np.uint8)
     whole = sum(int(byte) * pow(polynomial.base, n, polynomial.modulus) for n, byte in enumerate(data))
     for cuts in map(np.array, ([0, 3000], [0, 1, 1, 64, 2999, 3000])):
-        assert (int(polynomial.shifted_hashes(cut_into_cells(data, cuts), cuts[:-1]).sum()) - whole) % polynomial.modulus == 0
+        terms = polynomial.shifted_hashes(cut_into_cells(data, cuts), cuts[:-1])
+        assert terms.sum() % polynomial.modulus == whole % polynomial.modulus
 
 
 @pytest.mark.parametrize("polynomials", [POLYNOMIALS, [Polynomial(1, 251)]], ids=["strong", "anagrams collide"])

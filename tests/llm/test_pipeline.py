@@ -43,7 +43,8 @@ def planted(tmp_path_factory):
     toxic = [f"{writer.text()} idiot {writer.line()} loser" for _ in range(30)]
     copies = [text.replace(" ", "", 3) for text in clean[:10]]
     near_copies = [" ".join(writer.edited(text.split(), 1)) for text in clean[10:20]]
-    rows = [*ODD_ROWS, *enumerate(clean, 100), *enumerate(toxic, 300), *enumerate(copies, 400), *enumerate(near_copies, 500)]
+    rows = [*ODD_ROWS, *enumerate(clean, 100), *enumerate(toxic, 300)]
+    rows += [*enumerate(copies, 400), *enumerate(near_copies, 500)]
     documents = [(n, text, None, [None, "a", "b"][(n or 0) % 3], None) for n, text in rows]
     labels = [(n, 1, int(n >= 300)) for n in [*range(100, 200), *range(300, 320)]]
     return documents, write_corpus(tmp_path_factory.mktemp("planted"), documents=documents, labels=labels)
@@ -58,7 +59,7 @@ def test_each_stage_removes_what_was_planted_for_it_while_executors_are_lost(spa
         results.append(staged(stage(spark, results[-1], tables)))
 
     *kept, packed = results
-    raw, harmless, distinct, unlike, mixed = (Counter(row.doc_id for row in docs[["doc_id"]].collect()) for docs in kept)
+    raw, harmless, distinct, unlike, mixed = (Counter(n for [n] in docs.select("doc_id").collect()) for docs in kept)
     assert all(docs.columns == kept[0].columns for docs in kept)
     assert set(raw - harmless) == set(range(300, 330))
     assert harmless - distinct == Counter([0, 1, 3, None, None, *range(400, 410)])

@@ -10,7 +10,16 @@ from tallyfit.llm.crf import UNLABELLED, ChainCrf
 from tallyfit.llm.quality_classifier import QualityClassifier
 from tallyfit.llm.quality_rules import QualityRules, fit_line_labeller
 from tallyfit.llm.samples import SampleBound, sample_labelled
-from tests.llm.corpus import ODD_ROWS, Writer, documents_of, held_out_outcomes, in_order, labels_of, texts_by_id, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    Writer,
+    documents_of,
+    held_out_outcomes,
+    in_order,
+    labels_of,
+    texts_by_id,
+    words_of,
+)
 from tests.support import rows_of
 
 LENGTHS = np.array([1, 6, 2, 7, 1, 3])
@@ -111,7 +120,8 @@ def test_held_out_quality_is_predicted(spark, small_tables):
 
 def test_a_score_is_the_length_weighted_mean_of_its_lines(spark):
     writer = Writer()
-    rows = [*ODD_ROWS, *((n, writer.text() if n % 3 else f"{writer.line(5)}\n{writer.junk()}") for n in range(100, 190))]
+    texts = (writer.text() if n % 3 else f"{writer.line(5)}\n{writer.junk()}" for n in range(100, 190))
+    rows = [*ODD_ROWS, *enumerate(texts, start=100)]
     labels = [*((n, int(n % 3 > 0)) for n in range(100, 190)), (0, 1), (1, None), (None, 0), (999, 0), (100, 1)]
     model = QualityClassifier.fit(documents_of(spark, rows), labels_of(spark, labels))
     docs = documents_of(spark, [*ODD_ROWS[:10], (20, writer.text()), (21, writer.junk())])

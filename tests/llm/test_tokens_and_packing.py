@@ -17,7 +17,8 @@ from tallyfit.llm.tokens import DEFAULT_TOKENIZER, count_tokens, prove_vocabular
 from tests.llm.corpus import ODD_ROWS, documents_of, in_order, texts_by_id
 from tests.support import rows_of
 
-FRAGMENTS = [*"'stremvldA1.x \n\t\r\x00\x1c\x85\xa0\u2003é²漢😀", "'ll", "'re", " the", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*"'stremvldA1.x \n\t\r\x00\x1c\x85\xa0\u2003é²漢😀"]
+FRAGMENTS += ["'ll", "'re", " the", "<|endoftext|>", "<|endof", "text|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
 EXAMPLES = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
@@ -50,7 +51,8 @@ def test_a_vocabulary_string_that_merging_never_builds_gets_no_shortcut(tmp_path
     proven = prove_vocabulary(str(tmp_path / "small.json"))
 
     assert b"ab" in proven.whole_tokens and b"abc" not in proven.whole_tokens
-    assert [part.tolist() for part in proven.count(pa.array(["abc", "ab"]))] == [[len(library.encode("abc")), 1], [0, 1]]
+    n_tokens, n_shortcuts = proven.count(pa.array(["abc", "ab"]))
+    assert (n_tokens.tolist(), n_shortcuts.tolist()) == ([len(library.encode("abc")), 1], [0, 1])
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, Writer, documents_of, held_out_outcomes,
 from tests.support import rows_of
 
 DISGUISES = {
-    "idiot": ["1d10t", "!d!ot", "i d i o t", "iiidiooooot", "id*ot", "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}diot"],
+    "idiot": ["1d10t", "!d!ot", "i d i o t", "iiidiooooot", "id*ot", "idi\N{CYRILLIC SMALL LETTER O}t"],
     "stupid": ["$tup1d", "S.T.U.P.I.D", "5 7 u p 1 d", "stu\N{ZERO WIDTH SPACE}pid", "ｓｔｕｐｉｄ"],
     "loser": ["10s3r", "l-o-s-e-r", "l000serrr"],
 }

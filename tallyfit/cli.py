@@ -117,7 +117,7 @@ def _add_streaming_commands(commands: Commands) -> None:
         stream.add_argument("--batch-bytes", type=int, help="most input per batch, if not 32 MiB per core")
     for stream in (running, windows, feed, pages, errors, socket):
         stream.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between batches")
-        stream.add_argument("--state-partitions", type=int, help="fixed at the first start, if not the session's number")
+        stream.add_argument("--state-partitions", type=int, help="fixed at the first start, if not the session's")
     socket.set_defaults(once=False)
 
 
@@ -279,8 +279,7 @@ def _classify_logistic(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _classify(spark: SparkSession, arguments: Arguments, method: classify.Method) -> None:
-    labelled_lines, new_lines = (read_numbered_lines(spark, path) for path in (arguments.labelled, arguments.unlabelled))
-    n_numerics = arguments.numerics
+    labelled_lines, n_numerics = read_numbered_lines(spark, arguments.labelled), arguments.numerics
     if n_numerics is None:
         n_numerics = commonest_width(measure_widths(labelled_lines, labelled=True)) or 0
     labelled = parse_pages(labelled_lines, labelled=True, n_numerics=n_numerics)
@@ -288,7 +287,7 @@ def _classify(spark: SparkSession, arguments: Arguments, method: classify.Method
         raise UnusableDeliveryError(f"{arguments.labelled} holds no usable labelled page")
     classify.classify_pages(
         labelled,
-        parse_pages(new_lines, labelled=False, n_numerics=n_numerics),
+        parse_pages(read_numbered_lines(spark, arguments.unlabelled), labelled=False, n_numerics=n_numerics),
         replace(method, grid=_grid(type(method.grid[0]), arguments)),
         arguments.output,
         arguments.seed,

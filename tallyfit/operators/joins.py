@@ -1,5 +1,6 @@
 """Joining a large, skewed frame to a table that has one row per key."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType, TimestampType
 
 from tallyfit.frames import shuffle_partitions
+from tallyfit.functions.vectors import constant_array
 
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # A key is hot if its rows in a sample would fill half a partition. That decides a row's route, never the result.
 SAMPLED_SHARE = 0.01
 
+# The hot keys share at least this many salts. With only a few per partition, their parts would land unevenly.
+FEWEST_SALTS = 8192
+
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_lookup_salt"
 
@@ -49,13 +54,11 @@ class KeyedTable:
         if rows.isStreaming:
             return rows.join(self.table, self.keys, how)
 
-        n_salts = shuffle_partitions(rows)
         keys = [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys]
-        is_hot = _hot_key_test(rows if like is None else like, keys)
-        salt = F.when(is_hot, F.pmod(_row_hash(rows), F.lit(n_salts)).cast("int")).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-        entries = self.table.withColumn(_SALT, every_salt)
-        return rows.withColumn(_SALT, salt).join(entries, [*self.keys, _SALT], how).drop(_SALT)
+        n_salts = _salts_per_key(rows if like is None else like, keys)
+        entries = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1)))
+        salted = rows.withColumn(_SALT, F.pmod(_row_hash(rows), n_salts))
+        return salted.join(entries, [*self.keys, _SALT], how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,13 +66,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return KeyedTable(table, keys).join_to(rows, how)
 
 
-def _hot_key_test(rows: DataFrame, keys: list[Column]) -> Column:
-    """True for the hot keys. It compares hashes, so that null keys can be hot and the test is never null."""
+def _salts_per_key(rows: DataFrame, keys: list[Column]) -> Column:
+    """Into how many parts a key's rows are split: by their share if the key is hot, which null can be, else 1."""
     key, most_keys = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
     counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
     commonest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
-    n_sampled = commonest.pop(None, 0)
-    return key.isin([hashed for hashed, count in commonest.items() if count * most_keys >= n_sampled])
+    n_sampled, n_salts = commonest.pop(None, 0), max(FEWEST_SALTS, 8 * most_keys)
+    hot = {hashed: math.ceil(n_salts * n / n_sampled) for hashed, n in commonest.items() if n * most_keys >= n_sampled}
+    salts = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "bigint"))
+    return F.when(key.isin(list(hot)), F.try_element_at(salts, key)).otherwise(1)
 
 
 def _row_hash(rows: DataFrame) -> Column:

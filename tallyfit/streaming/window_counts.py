@@ -43,7 +43,7 @@ class WindowCount(StreamJob):
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
         window = trailing_window(F.col(self.time_column), self.length, self.slide)
-        windowed = lines.withColumn("window", window).select("window.*", "line").toDF("window_start", "window_end", "line")
+        windowed = lines.select(window, "line").select("window.*", "line").toDF("window_start", "window_end", "line")
         self.counts.append(count_words(windowed, "window_start", "window_end"), batch_id)
 
 

@@ -47,7 +47,8 @@ class PlainFactors:
 
     def __init__(self, ratings, rank=5, iterations=10, penalty=0.1):
         users, movies, values = map(np.array, zip(*ratings))
-        (self.user_ids, users), (self.movie_ids, movies) = (np.unique(ids, return_inverse=True) for ids in (users, movies))
+        self.user_ids, users = np.unique(users, return_inverse=True)
+        self.movie_ids, movies = np.unique(movies, return_inverse=True)
 
         def solve(owners, partners):
             matrices, sums = np.zeros((owners.max() + 1, rank, rank)), np.zeros((owners.max() + 1, rank))

@@ -158,7 +158,8 @@ def test_a_table_is_replayed_in_place_in_bounded_batches(spark, awkward_tables,
     job.run_one_batch(parquet_stream(spark, str(tmp_path / "feed_lines.parquet"), batch_bytes=1))
     assert job.updates.latest_batch() == 0
 
-    assert_matches_sql(replay(job, str(tmp_path), "feed_lines", batch_bytes=1), streams_sql.LEADING_WORDS, awkward_tables)
+    result = replay(job, str(tmp_path), "feed_lines", batch_bytes=1)
+    assert_matches_sql(result, streams_sql.LEADING_WORDS, awkward_tables)
     assert job.updates.latest_batch() == 4
 
 

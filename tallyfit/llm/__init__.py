@@ -1,6 +1,6 @@
 """Preparing a text corpus for the training of language models: filtering, deduplication, mixing and packing.
 
-The operators read a DataFrame with a ``doc_id`` and a ``text`` column, and share these rules:
+The operators read a DataFrame with an integer ``doc_id`` and a ``text`` column, and share these rules:
 
 * A null text is an empty text, and texts of any length are processed whole.
 * Other columns are ignored, whatever their names. Operators that filter return them unchanged.

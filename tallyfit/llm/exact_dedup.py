@@ -2,7 +2,7 @@
 
 Texts are cut into chunks, whose hashes add up to one fingerprint per document. Documents with equal fingerprints
 are then compared with their group's best document, one pair of chunks at a time, so the result never rests on a
-hash. Only those documents and the chunks of very long ones are ever shuffled.
+hash. Other texts are shuffled only if they are very long, or once if the list of those documents outgrows a broadcast.
 """
 
 from collections.abc import Callable, Sequence

@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_r
     gives the same ids again when it reads a stored table; store a freshly shuffled input first.
     """
     place = StructType.fromDDL(_PLACE_SCHEMA)
-    pieces = pieces.drop(*place.names)
+    wrapped = pieces.drop(*place.names).select(F.struct("*").alias("piece"), "length")
 
     def pack_partition(batches: Batches) -> Batches:
         next_id = TaskContext.get().partitionId() << _SEQUENCE_NUMBER_BITS
@@ -80,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_r
             yield run.take(order).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
             next_id += len(sequences)
 
-    return pieces.mapInArrow(pack_partition, StructType([*pieces.schema, *place]))
+    return wrapped.mapInArrow(pack_partition, StructType([*wrapped.schema, *place])).select("piece.*", *place.names)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

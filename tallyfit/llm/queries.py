@@ -90,7 +90,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = cut_pieces(_documents(spark, tables_dir), prove_vocabulary())
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    # Without their ids the pieces are small. Gathering them gives long runs in a repeatable order.
+    return pack_pieces(described.hint("rebalance", "doc_id").sortWithinPartitions(*described.columns))
 
 
 def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

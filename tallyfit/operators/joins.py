@@ -69,7 +69,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def _salts_per_key(rows: DataFrame, keys: list[Column]) -> Column:
     """Into how many parts a key's rows are split: by their share if the key is hot, which null can be, else 1."""
     key, most_keys = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
-    counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+    counts = rows.sample(SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
     commonest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
     n_sampled, n_salts = commonest.pop(None, 0), max(FEWEST_SALTS, 8 * most_keys)
     hot = {hashed: math.ceil(n_salts * n / n_sampled) for hashed, n in commonest.items() if n * most_keys >= n_sampled}

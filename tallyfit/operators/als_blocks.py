@@ -24,7 +24,8 @@ from tallyfit.operators.ratings import MOVIE, USER
 from tallyfit.storage import staged
 
 EQUATION_BYTES_PER_TASK = 256 << 20
-MIN_RATINGS_PER_TASK = 60_000
+MIN_PRODUCTS_PER_TASK = 1_200_000
+MIN_RATINGS_PER_SHIPPED_EQUATION = 5
 MAX_RATINGS_PER_TASK = 8_000_000
 PAIRS_PER_BLOCK = 250_000
 BATCHES_PER_COMBINE = 50
@@ -74,7 +75,7 @@ def fit(ratings: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[Data
     catalogue = start.toArrow().sort_by(MOVIE)
     movie_counts = catalogue["n_ratings"].to_numpy()
     first_vectors = as_matrix(catalogue["features"], width=max(run.rank for run in runs))
-    n_tasks = _task_count(int(movie_counts.sum()), parallelism(ratings))
+    n_tasks = _task_count(int(movie_counts.sum()), len(movie_counts), runs, parallelism(ratings))
     n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(ratings))
 
     active = [(run, first_vectors[:, : run.rank]) for run in runs]
@@ -192,9 +193,11 @@ def _equation_bytes(n_movies: int, runs: Sequence[Run]) -> int:
     return 8 * n_movies * sum(packed_size(run.rank) for run in runs)
 
 
-def _task_count(n_ratings: int, cores: int) -> int:
-    """A task ships equations for every movie that it meets, so few large tasks shuffle less than many small ones."""
-    return max(min(n_ratings // MIN_RATINGS_PER_TASK, cores), math.ceil(n_ratings / MAX_RATINGS_PER_TASK), 2)
+def _task_count(n_ratings: int, n_movies: int, runs: Sequence[Run], cores: int) -> int:
+    """Enough tasks for the work of all runs. Each ships equations for every movie it meets, which favours few."""
+    by_work = n_ratings * sum(packed_size(run.rank) for run in runs) // MIN_PRODUCTS_PER_TASK
+    by_shuffle = n_ratings // (MIN_RATINGS_PER_SHIPPED_EQUATION * max(n_movies, 1))
+    return max(min(by_work, by_shuffle, cores), math.ceil(n_ratings / MAX_RATINGS_PER_TASK), 2)
 
 
 def _shard_count(equation_bytes: int, n_tasks: int, cores: int) -> int:

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # Every task of a fit builds and ships histograms for all open nodes, which only many rows make up for.
 EXAMPLES_PER_TASK = 500_000
 
+# In deeper trees each example remembers its node, instead of walking down from the root for every level.
+DEPTH_WORTH_CACHING = 10
+
 LEAF = -1
 NODE = np.dtype(
     [("node_id", "i8"), ("depth", "i4"), ("slot", "i4"), ("threshold", "f8"), ("n_pages", "i8"), ("n_positive", "i8")]
@@ -134,6 +137,7 @@ def fit_trees(
     def grow(settings: TreeSettings) -> Tree:
         impurity, max_depth, max_bins = settings
         estimator = DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed)
+        estimator.setCacheNodeIds(max_depth > DEPTH_WORTH_CACHING).setCheckpointInterval(-1)
         return Tree(_read_nodes(examples.sparkSession, estimator.fit(vectors)), categories.size)
 
     with cached(vectors), ThreadPoolExecutor(n_concurrent) as pool:

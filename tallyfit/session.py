@@ -5,6 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The fits run hundreds of short jobs. These settings, which a session must have from its start, make each cheaper.
+QUICK_JOB_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 1000,
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:

@@ -19,7 +19,7 @@ from tallyfit.operators.factor_model import FactorModel
 from tallyfit.operators.page_classifier import PageClassifier
 from tallyfit.operators.tuning import settings_grid
 from tallyfit.plans.catalog import all_queries
-from tallyfit.session import QUICK_JOB_SETTINGS
+from tallyfit.session import quick_job_settings
 from tallyfit.sources.output_tables import publish
 from tallyfit.sources.pages import commonest_width, measure_widths, parse_pages
 from tallyfit.sources.parsed import MalformedLineError
@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tallyfit {arguments.command}").config(map=QUICK_JOB_SETTINGS)
+    builder = SparkSession.builder.appName(f"tallyfit {arguments.command}").config(map=quick_job_settings())
     spark = SparkSession.getActiveSession() or builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate()
     try:
         arguments.run(spark, arguments)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyfit.functions import sketches
-from tallyfit.session import QUICK_JOB_SETTINGS
+from tallyfit.session import quick_job_settings
 from tests import awkward
 from tests.support import write_tables
 
@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.default.parallelism", "3")
-        .config(map=QUICK_JOB_SETTINGS)
-        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config(map=quick_job_settings())
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

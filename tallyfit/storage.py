@@ -105,14 +105,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
         folder.remove()
 
 
-def staged(frame: DataFrame, folder: Location | None = None) -> DataFrame:
+def staged(frame: DataFrame, folder: Location | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new Parquet table, below ``folder`` or else in the shared folder.
 
     The table survives the loss of executors, and its readers fetch only the columns and rows they need.
     """
     spark = frame.sparkSession
     path = str(folder / uuid.uuid4().hex) if folder else scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

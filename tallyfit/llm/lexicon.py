@@ -2,14 +2,14 @@
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfit.llm.arrays import Words, bounds_of, starts_run
+from tallyfit.llm.arrays import Words, bounds_of, split_words, starts_run
 from tallyfit.llm.character_model import BREAK, join_texts, symbols_of
 
 # A stem stands for all longer words that begin with it, so that an insult is known in its other inflections too.
@@ -18,6 +18,7 @@ STEM_MARK = "*"
 
 # A toxic text that this many terms explain already counts half as a witness for a further one.
 TERMS_THAT_HALVE = 2
+FEWEST_USES = 3
 
 
 def plain_letters(texts: Sequence[str]) -> pa.Array:
@@ -39,22 +40,41 @@ class Lexicon:
         """For each word, the highest weight of a term that stands for it, or 0."""
         terms, weights = pa.array(list(self.weights), pa.string()), np.array([*self.weights.values(), 0.0])
         result = np.zeros(len(vocabulary))
-        for words, word_terms in _terms_of(vocabulary):
-            result[words] = np.maximum(result[words], weights[pc.index_in(word_terms, terms).fill_null(-1).to_numpy()])
+        # Few words even begin like a term, so only those are taken apart.
+        beginnings = (pc.utf8_slice_codeunits(strings, 0, min(STEM_LENGTHS)) for strings in (vocabulary, terms))
+        suspects = np.flatnonzero(pc.is_in(*beginnings).to_numpy(zero_copy_only=False))
+        for places, word_terms in _terms_of(vocabulary.take(suspects)):
+            np.maximum.at(result, suspects[places], weights[pc.index_in(word_terms, terms).fill_null(-1).to_numpy()])
         return result
 
 
-class LexiconLearner:
-    """Learns lexicons from subsets of one labelled sample."""
+def distinct_uses(slices: Iterable[pa.Array]) -> tuple[Words, np.ndarray]:
+    """Each text's distinct words, and how often it has each. Only one slice of the texts is in memory at a time."""
+    parts, n_texts, n_words = [], 0, 0
+    for texts in slices:
+        codes, owners, vocabulary = split_words(texts)
+        uses, counts = np.unique(codes.astype(np.int64) << 32 | owners, return_counts=True)
+        columns = np.stack([n_words + (uses >> 32), n_texts + (uses & 0xFFFFFFFF), counts], dtype=np.int32)
+        parts.append((columns, vocabulary))
+        n_texts, n_words = n_texts + len(texts), n_words + len(vocabulary)
+    codes, owners, counts = np.concatenate([columns for columns, _ in parts], axis=1)
+    shared = pa.concat_arrays([vocabulary for _, vocabulary in parts]).dictionary_encode()
+    return Words(shared.indices.to_numpy()[codes], owners, shared.dictionary), counts
+
 
-    def __init__(self, words: Words, is_toxic: np.ndarray):
-        self._words, self._is_toxic = words, is_toxic
-        uses = np.sort(words.codes.astype(np.int64) << 32 | words.owners)
-        self._uses = [half.astype(np.int32) for half in np.divmod(uses[starts_run(uses)], 1 << 32)]
-        term_words, terms = zip(*_terms_of(words.vocabulary))
-        encoded = pa.concat_arrays(terms).dictionary_encode()
-        self._terms = encoded.dictionary
-        self._term_of_entry, self._word_of_entry = encoded.indices.to_numpy(), np.concatenate(term_words)
+class LexiconLearner:
+    """Learns lexicons from subsets of one labelled sample, given as its ``distinct_uses``."""
+
+    def __init__(self, uses: Words, is_toxic: np.ndarray):
+        self._uses, self._is_toxic = uses, is_toxic
+        toxic_uses, entries = self._uses_per_word(is_toxic), []
+        for words, terms in _terms_of(uses.vocabulary):
+            codes = terms.dictionary_encode().indices.to_numpy()
+            is_frequent = (np.bincount(codes, toxic_uses[words]) >= FEWEST_USES)[codes]
+            entries.append((words[is_frequent].astype(np.int32), terms.filter(is_frequent)))
+        encoded = pa.concat_arrays([terms for _, terms in entries]).dictionary_encode()
+        self._terms, self._term_of_entry = encoded.dictionary, encoded.indices.to_numpy()
+        self._word_of_entry = np.concatenate([words for words, _ in entries])
 
     def learn(self, is_used: np.ndarray) -> Lexicon:
         """Choose, one by one, the terms whose uses in toxic texts are least likely to be chance.
@@ -65,8 +85,8 @@ class LexiconLearner:
         """
         is_toxic = is_used & self._is_toxic
         needed, toxic_share = math.log(2 + is_toxic.sum()) + 1, is_toxic.sum() / (is_used.sum() + 1)
-        n_explanations, is_covered = np.zeros(len(is_used)), np.zeros(len(self._words.vocabulary), bool)
-        fewest_uses = max(3, needed / -math.log(toxic_share or 0.5))
+        n_explanations, is_covered = np.zeros(len(is_used)), np.zeros(len(self._uses.vocabulary), bool)
+        fewest_uses = max(FEWEST_USES, needed / -math.log(toxic_share or 0.5))
         candidates = dict(self._candidates(is_toxic, is_used & ~is_toxic, fewest_uses))
 
         def witnesses(term: int) -> np.ndarray:
@@ -95,22 +115,25 @@ class LexiconLearner:
         self, is_toxic: np.ndarray, is_clean: np.ndarray, fewest_uses: float
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each term with enough uses, most of them toxic, and two rows that hold the word and text of each use."""
-        words, texts = self._uses
-
-        def count_uses(in_texts: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(words[in_texts[texts]], minlength=len(self._words.vocabulary))
-            return np.bincount(self._term_of_entry, per_word[self._word_of_entry], len(self._terms))
-
-        n_toxic = count_uses(is_toxic)
-        is_candidate = (n_toxic >= fewest_uses) & (n_toxic >= 3 * count_uses(is_clean))
-        entries = np.flatnonzero(is_candidate[self._term_of_entry])
-        uses = pa.table({"word": words, "text": texts}).filter((is_toxic | is_clean)[texts])
-        terms = pa.table({"word": self._word_of_entry[entries].astype(np.int32), "term": self._term_of_entry[entries]})
-        pairs = uses.join(terms, "word", join_type="inner").sort_by([("term", "ascending"), ("text", "ascending")])
+        n_toxic, n_clean = (
+            np.bincount(self._term_of_entry, self._uses_per_word(in_texts)[self._word_of_entry])
+            for in_texts in (is_toxic, is_clean)
+        )
+        is_candidate = ((n_toxic >= fewest_uses) & (n_toxic >= 3 * n_clean))[self._term_of_entry]
+        terms = pa.table({"word": self._word_of_entry[is_candidate], "term": self._term_of_entry[is_candidate]})
+        words, texts, _ = self._uses
+        is_wanted = np.isin(words, self._word_of_entry[is_candidate], kind="table") & (is_toxic | is_clean)[texts]
+        uses = pa.table({"word": words[is_wanted], "text": texts[is_wanted]})
+
+        pairs = uses.join(terms, "word", join_type="inner", use_threads=False).sort_by("term")
         found, n_uses = np.unique(pairs.column("term").to_numpy(), return_counts=True)
         rows = np.stack([pairs.column("word").to_numpy(), pairs.column("text").to_numpy()])
         return zip(found.tolist(), np.split(rows, bounds_of(n_uses)[1:-1], axis=1))
 
+    def _uses_per_word(self, in_texts: np.ndarray) -> np.ndarray:
+        words, texts, vocabulary = self._uses
+        return np.bincount(words[in_texts[texts]], minlength=len(vocabulary))
+
 
 def _terms_of(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Numbers of words with one of their terms each: first the words themselves, then the stems of each length."""

@@ -1,5 +1,6 @@
 """Bounded samples of texts, on which the classifiers are fitted."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfit.frames import cached, union_all
 from tallyfit.functions.sampling import DEFAULT_SEED
 from tallyfit.llm.arrays import byte_lengths, spans_of_size
-from tallyfit.llm.documents import SLICE_BYTES, doc_id, readable_text
+from tallyfit.llm.documents import SLICE_BYTES, doc_id, map_slices, readable_text
 
 
 @dataclass(frozen=True)
@@ -35,25 +36,31 @@ class LabelledSample(NamedTuple):
 
 
 def sample_texts(docs: DataFrame, bound: SampleBound) -> pa.Array:
-    return _draw(docs.select(readable_text()), bound).column("text").combine_chunks()
+    return _draw(docs.select(readable_text()), bound).toArrow().sort_by("draw").column("text").combine_chunks()
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> LabelledSample:
+def sample_labelled(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, prepare: Callable[[pa.Array], pa.Array] | None = None
+) -> LabelledSample:
     """Draw up to half of the sample from each label. ``labels`` has ``doc_id`` and a ``label`` of 0 or 1.
 
-    Rows with a null id or any other label are ignored, and an id with both labels has label 1.
+    Rows with a null id or any other label are ignored, and an id with both labels has label 1. The cluster
+    rewrites the texts with ``prepare`` before they are fetched.
     """
     known = labels.select(doc_id(), F.col("label").cast("int")).where(F.col("label").isin(0, 1)).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     draw = F.xxhash64(F.lit(bound.seed), "doc_id")
     chosen = union_all(known.where(F.col("label") == n).orderBy(draw).limit(bound.max_texts // 2) for n in (0, 1))
     with cached(docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id")) as rows:
-        sample = _draw(rows, bound)
+        drawn = _draw(rows, bound).select("draw", "label", "text")
+        if prepare:
+            drawn = map_slices(drawn, lambda part: [*part.columns[:2], prepare(part["text"])], drawn.schema.toDDL())
+        sample = drawn.toArrow().sort_by("draw")
 
-    drawn = sample.column("label").to_numpy()
+    values = sample.column("label").to_numpy()
     share = known.agg(F.avg("label")).first()[0] or 0.0
-    weights = np.array([1 - share, share]) * len(drawn) / np.bincount(drawn, minlength=2).clip(1)
-    return LabelledSample(sample.column("text").combine_chunks(), drawn == 1, weights[drawn])
+    weights = np.array([1 - share, share]) * len(values) / np.bincount(values, minlength=2).clip(1)
+    return LabelledSample(sample.column("text").combine_chunks(), values == 1, weights[values])
 
 
 def slices_of(texts: pa.Array) -> list[pa.Array]:
@@ -61,11 +68,11 @@ def slices_of(texts: pa.Array) -> list[pa.Array]:
     return [texts[span] for span in spans_of_size(byte_lengths(texts), SLICE_BYTES)] or [texts]
 
 
-def _draw(rows: DataFrame, bound: SampleBound) -> pa.Table:
-    """The distinct rows with the lowest draws that fit the bound. Their sizes are fetched first, then their texts."""
+def _draw(rows: DataFrame, bound: SampleBound) -> DataFrame:
+    """The distinct rows with the lowest ``draw`` that fit the bound, which their sizes are fetched to find."""
     size = F.octet_length("text")
     rows = rows.where(size <= bound.max_bytes // 16).withColumn("draw", F.xxhash64(F.lit(bound.seed), *rows.columns))
     first = rows.select("draw", size.alias("size")).distinct().orderBy("draw").limit(bound.max_texts).toArrow()
     fitting = first.column("draw").to_numpy()[np.cumsum(first.column("size").to_numpy()) <= bound.max_bytes]
     is_drawn = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return rows.where(is_drawn).distinct().toArrow().sort_by("draw")
+    return rows.where(is_drawn).distinct()

@@ -5,6 +5,7 @@ then weighed by a learnt lexicon, and a logistic model turns that evidence and t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from tallyfit.llm.arrays import Words, split_words
 from tallyfit.llm.character_model import CharacterModel
 from tallyfit.llm.deobfuscation import Deobfuscator
 from tallyfit.llm.documents import filter_texts, measure_texts
-from tallyfit.llm.lexicon import Lexicon, LexiconLearner, plain_letters
+from tallyfit.llm.lexicon import Lexicon, LexiconLearner, distinct_uses, plain_letters
 from tallyfit.llm.optimize import minimize, sigmoid
-from tallyfit.llm.samples import SampleBound, sample_labelled, slices_of
+from tallyfit.llm.samples import LabelledSample, SampleBound, sample_labelled, slices_of
 
 THRESHOLD = 0.3
 
@@ -42,22 +43,10 @@ class ToxicityModel:
 
         A ``label`` of 1 is toxic and 0 is clean. Without labels the lexicon is empty and all texts count as clean.
         """
-        deobfuscator, sample = Deobfuscator(CharacterModel.fit(docs)), sample_labelled(docs, labels, bound)
-        restored = (plain_letters(deobfuscator.restore(texts.to_pylist())) for texts in slices_of(sample.texts))
-        words = split_words(pa.concat_arrays(restored))
-
-        learner, folds = LexiconLearner(words, sample.labels), np.arange(len(sample.labels)) % N_FOLDS
-        evidence = np.zeros((len(folds), len(PRIOR)))
-        for fold in range(N_FOLDS):
-            evidence[folds == fold] = _evidence(learner.learn(folds != fold), words, len(folds))[folds == fold]
-
-        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            log_odds, drift = evidence @ parameters, parameters - PRIOR
-            value = sample.weights @ (np.logaddexp(0, log_odds) - sample.labels * log_odds)
-            gradient = (sample.weights * (sigmoid(log_odds) - sample.labels)) @ evidence
-            return value + PRIOR_STRENGTH * drift @ drift / 2, gradient + PRIOR_STRENGTH * drift
-
-        return cls(deobfuscator, learner.learn(folds >= 0), minimize(loss, PRIOR))
+        deobfuscator = Deobfuscator(CharacterModel.fit(docs))
+        lexicon, parameters = _fit_scorer(sample_labelled(docs, labels, bound, partial(_restored, deobfuscator)))
+        pa.default_memory_pool().release_unused()
+        return cls(deobfuscator, lexicon, parameters)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, in one pass without a shuffle.
@@ -75,17 +64,39 @@ class ToxicityModel:
         return measure_texts(docs, lambda texts: [self.deobfuscator.restore(texts.to_pylist())], "restored string")
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(plain_letters(self.deobfuscator.restore(texts.to_pylist())))
-        return sigmoid((_evidence(self.lexicon, words, len(texts)) * self.parameters).sum(axis=1))
+        words = split_words(_restored(self.deobfuscator, texts))
+        evidence = _evidence(self.lexicon, words, np.ones(len(words.codes), np.uint8), len(texts))
+        return sigmoid((evidence * self.parameters).sum(axis=1))
+
+
+def _restored(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
+    return plain_letters(deobfuscator.restore(texts.to_pylist()))
+
+
+def _fit_scorer(sample: LabelledSample) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon and the logistic model's parameters for a sample of restored texts."""
+    uses, counts = distinct_uses(slices_of(sample.texts))
+    learner, folds = LexiconLearner(uses, sample.labels), np.arange(len(sample.labels)) % N_FOLDS
+    evidence = np.zeros((len(folds), len(PRIOR)))
+    for fold in range(N_FOLDS):
+        evidence[folds == fold] = _evidence(learner.learn(folds != fold), uses, counts, len(folds))[folds == fold]
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, drift = evidence @ parameters, parameters - PRIOR
+        value = sample.weights @ (np.logaddexp(0, log_odds) - sample.labels * log_odds)
+        gradient = (sample.weights * (sigmoid(log_odds) - sample.labels)) @ evidence
+        return value + PRIOR_STRENGTH * drift @ drift / 2, gradient + PRIOR_STRENGTH * drift
+
+    return learner.learn(folds >= 0), minimize(loss, PRIOR)
 
 
-def _evidence(lexicon: Lexicon, words: Words, n_texts: int) -> np.ndarray:
+def _evidence(lexicon: Lexicon, words: Words, counts: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text: 1, its terms' total weight, how sure the surest is, and how likely that is to be there by chance."""
     word_weights = lexicon.weigh(words.vocabulary)
     hits = np.flatnonzero((word_weights > 0)[words.codes])
     weights, owners = word_weights[words.codes[hits]], words.owners[hits]
     highest = np.zeros(n_texts)
     np.maximum.at(highest, owners, weights)
-    total = np.log1p(np.bincount(owners, weights, n_texts))
-    chance = (highest > 0) * (1 - highest) * np.log1p(np.bincount(words.owners, minlength=n_texts) / 100)
+    total = np.log1p(np.bincount(owners, weights * counts[hits], n_texts))
+    chance = (highest > 0) * (1 - highest) * np.log1p(np.bincount(words.owners, counts, n_texts) / 100)
     return np.stack([np.ones(n_texts), total, -np.log1p(-highest), chance], axis=1)

@@ -79,7 +79,8 @@ def score_with_backoff(
         else:
             ngrams = ngrams_of(corpus_chunks, _COUNT).union(ngrams_of(chunks, _LOOK_UP))
         by_shard = ngrams.repartition("shard").withColumn("step", F.explode("step"))
-        joined = work.stage(by_shard.sortWithinPartitions("shard", "step").mapInArrow(_join_counts, _JOINED_SCHEMA))
+        joined = by_shard.sortWithinPartitions("shard", "step").mapInArrow(_join_counts, _JOINED_SCHEMA)
+        joined = work.stage(joined, compression="zstd")
 
         score = partial(_score_chunk, layout, backoff, corpus_words, corpus is None)
         by_chunk = chunks.groupBy("chunk").cogroup(joined.groupBy("chunk"))
@@ -103,7 +104,7 @@ def _stage_chunks(docs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
         ]
 
     encoded = map_slices(docs.select(doc_id(), readable_text()), encode, _CHUNK_SCHEMA, CHUNK_BYTES)
-    chunks = work.stage(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = work.stage(encoded.withColumn("chunk", F.monotonically_increasing_id()), compression="zstd")
     return chunks, chunks.agg(F.sum("n_words")).first()[0] or 0
 
 

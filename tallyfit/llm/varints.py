@@ -1,4 +1,4 @@
-"""Lists of non-negative integers as binary cells: seven bits per byte, the high bit marking that more follow."""
+"""Lists of integers from 0 to below 2**56 as binary cells: seven bits per byte, and one to say that more follow."""
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ def decode_lists(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of all cells end to end, and the bounds of each cell's list in them."""
     data, byte_bounds = bytes_of(cells)
     ends = np.flatnonzero(data <= 0x7F)
-    values, n_bytes = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
-    longer = np.flatnonzero(n_bytes > 1)
-    for back in range(1, n_bytes.max(initial=0)):
-        longer = longer[n_bytes[longer] > back]
-        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 0x7F
+    n_bytes = np.diff(ends, prepend=-1)
+    eight_bytes_at = np.ndarray(len(data), "<i8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    words = eight_bytes_at[ends - n_bytes + 1] & ((1 << (8 * n_bytes - 1)) - 1)
+    values = words & 0x7F
+    for place in range(1, n_bytes.max(initial=0)):
+        values |= (words >> place) & (0x7F << (7 * place))
     return values, np.searchsorted(ends, byte_bounds)
 
 

@@ -18,10 +18,10 @@ class Workspace:
     def __init__(self, folder: Location):
         self._folder = folder
 
-    def stage(self, frame: DataFrame) -> DataFrame:
+    def stage(self, frame: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute a table that lasts as long as the workspace."""
         with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-            return staged(frame, self._folder)
+            return staged(frame, self._folder, compression)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute the job's result, which outlasts the workspace."""

@@ -1,10 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyfit.llm import backoff, queries, queries_sql
+from tallyfit.llm.arrays import bounds_of
 from tallyfit.llm.backoff import score_with_backoff
+from tallyfit.llm.varints import decode_lists, encode_lists
 from tests.llm.corpus import ODD_ROWS, Writer, documents_of, in_order, words_of
 from tests.support import assert_close_rows, assert_matches_sql, rows_of
 
@@ -28,6 +33,14 @@ def plain_scores(text, count, order):
     return len(words), sum(not count((word,)) for word in words), total, 10 ** (-total / len(words)) if words else None
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(lists=st.lists(st.lists(st.integers(0, 2**56 - 1))))
+def test_lists_of_numbers_survive_their_encoding(lists):
+    values, bounds = [value for own in lists for value in own], bounds_of([len(own) for own in lists])
+    decoded = decode_lists(encode_lists(np.array(values, np.int64), bounds))
+    assert [part.tolist() for part in decoded] == [values, bounds.tolist()]
+
+
 @pytest.fixture(scope="module")
 def rows():
     writer = Writer()

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyfit.llm import queries
+from tallyfit.llm import queries, workspace
 from tallyfit.llm.groups import join_to_groups
-from tallyfit.llm.workspace import Workspace
 from tallyfit.storage import shared_folder, staged
 from tests.llm.corpus import ODD_ROWS, Writer, documents_of
 from tests.support import rows_of, write_parquet
@@ -51,8 +50,7 @@ def planted(tmp_path_factory):
 
 
 def test_each_stage_removes_what_was_planted_for_it_while_executors_are_lost(spark, monkeypatch, planted):
-    stage_table = Workspace.stage
-    monkeypatch.setattr(Workspace, "stage", lambda work, frame: lose_executor_data(spark) or stage_table(work, frame))
+    monkeypatch.setattr(workspace, "staged", lambda *arguments: lose_executor_data(spark) or staged(*arguments))
     documents, tables = planted
     results = [documents_of(spark, documents, queries.SCHEMAS["documents"])]
     for _, stage in corpus_pipeline.STAGES:

@@ -47,6 +47,8 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         for span in spans_of_size(byte_lengths(batch.column("text")), max_bytes):
             yield batch[span]
+    # Spark keeps the worker for later tasks, and Arrow would hold on to the memory that this one has used.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -79,10 +81,9 @@ def filter_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> D
     """The rows whose text ``passes``, in one pass without a shuffle."""
 
     @F.arrow_udf("boolean")
-    def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            spans = spans_of_size(byte_lengths(texts), SLICE_BYTES)
-            yield pa.array(np.concatenate([passes(texts[span]) for span in spans]))
+    def test(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in text_slices(pa.record_batch({"text": texts}) for texts in columns):
+            yield pa.array(passes(part.column("text")))
 
     return docs.where(test(readable_text()))
 

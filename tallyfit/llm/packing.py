@@ -1,11 +1,12 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing.
 
 ``cut_pieces`` turns texts into pieces of token ids, ``pack_pieces`` gives each piece a place in a sequence, and
-``assemble_sequences`` builds the padded sequences. The first two need no shuffle, and a piece shares its sequence
-only with pieces that were near it in the input, so the order of a curriculum survives packing.
+``assemble_sequences`` builds the padded sequences. ``pack_documents`` does the first two in one step. They need no
+shuffle, and a piece shares its sequence only with pieces near it in the input, so a curriculum's order survives.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyfit.llm.arrays import bounds_of, cut_into_cells, owners_of, places_of
 from tallyfit.llm.differencing import balance_within
-from tallyfit.llm.documents import doc_id, map_slices, readable_text
+from tallyfit.llm.documents import doc_id, map_slices, readable_text, text_slices
 from tallyfit.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from tallyfit.operators.blocks import Batches
 
@@ -42,20 +43,9 @@ def cut_pieces(
     A null or empty text is one piece that holds ``end_id``. Every row is cut by itself, so a document that a mix
     repeats is packed as often.
     """
-    half = capacity // 2
-
-    def cut(part: pa.RecordBatch) -> list:
-        ids, counts = vocabulary.encode(part.column("text"))
-        ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
-        n_full, tail = np.divmod(doc_tokens, capacity)
-        n_pieces = n_full + (tail > 0) + (split_tails & (tail > half))
-        owner, place = owners_of(n_pieces), places_of(n_pieces)
-        start = np.where(place > n_full[owner], n_full[owner] * capacity + half, place * capacity)
-        bounds = np.append(bounds_of(doc_tokens)[owner] + start, len(ids))
-        doc_ids = part.column("doc_id").take(owner)
-        return [doc_ids, start, np.diff(bounds), doc_tokens[owner], cut_into_cells(ids, bounds)]
-
-    return map_slices(docs.select(doc_id(), readable_text()), cut, _PIECE_SCHEMA, ENCODING_SLICE_BYTES)
+    cut = partial(_cut, vocabulary, capacity, end_id, split_tails)
+    texts = docs.select(doc_id(), readable_text())
+    return map_slices(texts, lambda part: cut(part).columns, _PIECE_SCHEMA, ENCODING_SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_run: int = PIECES_PER_RUN) -> DataFrame:
@@ -67,20 +57,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_r
     """
     place = StructType.fromDDL(_PLACE_SCHEMA)
     wrapped = pieces.drop(*place.names).select(F.struct("*").alias("piece"), "length")
+    placed = wrapped.mapInArrow(partial(_place, capacity, pieces_per_run), StructType([*wrapped.schema, *place]))
+    return placed.select("piece.*", *place.names)
+
+
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH, end_id: int = 0, split_tails: bool = True
+) -> DataFrame:
+    """``pack_pieces`` of ``cut_pieces``, in one Python worker per task instead of two that pass the ids along."""
+    cut = partial(_cut, vocabulary, capacity, end_id, split_tails)
 
-    def pack_partition(batches: Batches) -> Batches:
-        next_id = TaskContext.get().partitionId() << _SEQUENCE_NUMBER_BITS
-        for run in _runs(batches, pieces_per_run):
-            lengths = run.column("length").to_numpy()
-            sequences = _fill_sequences(lengths, capacity)
-            order, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
-            starts = bounds_of(lengths[order])[:-1]
-            offsets = starts - np.repeat(starts[bounds_of(sizes)[:-1]], sizes)
-            sequence_ids = next_id + owners_of(sizes).astype(np.int64)
-            yield run.take(order).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
-            next_id += len(sequences)
+    def cut_and_place(batches: Batches) -> Batches:
+        return _place(capacity, PIECES_PER_RUN, map(cut, text_slices(batches, ENCODING_SLICE_BYTES)))
 
-    return wrapped.mapInArrow(pack_partition, StructType([*wrapped.schema, *place])).select("piece.*", *place.names)
+    return docs.select(doc_id(), readable_text()).mapInArrow(cut_and_place, f"{_PIECE_SCHEMA}, {_PLACE_SCHEMA}")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -102,10 +92,42 @@ def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_i
     )
 
 
+def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, split_tails: bool, part: pa.RecordBatch) -> pa.RecordBatch:
+    ids, counts = vocabulary.encode(part.column("text"))
+    ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
+    (n_full, tail), half = np.divmod(doc_tokens, capacity), capacity // 2
+    n_pieces = n_full + (tail > 0) + (split_tails & (tail > half))
+    owner, place = owners_of(n_pieces), places_of(n_pieces)
+    start = np.where(place > n_full[owner], n_full[owner] * capacity + half, place * capacity)
+    bounds = np.append(bounds_of(doc_tokens)[owner] + start, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": part.column("doc_id").take(owner),
+            "start": start,
+            "length": np.diff(bounds),
+            "doc_tokens": doc_tokens[owner],
+            "ids": cut_into_cells(ids, bounds),
+        }
+    )
+
+
+def _place(capacity: int, pieces_per_run: int, batches: Batches) -> Batches:
+    next_id = TaskContext.get().partitionId() << _SEQUENCE_NUMBER_BITS
+    for run in _runs(batches, pieces_per_run):
+        lengths = run.column("length").to_numpy()
+        sequences = _fill_sequences(lengths, capacity)
+        order, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
+        starts = bounds_of(lengths[order])[:-1]
+        offsets = starts - np.repeat(starts[bounds_of(sizes)[:-1]], sizes)
+        sequence_ids = next_id + owners_of(sizes).astype(np.int64)
+        yield run.take(order).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
+        next_id += len(sequences)
+
+
 def _fill_sequences(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """The pieces of each sequence, with the sequences in the order of their earliest pieces."""
-    partial = np.flatnonzero(lengths != capacity)
-    shared = [sorted(partial[items].tolist()) for _, items in balance_within(lengths[partial].tolist(), capacity)]
+    short = np.flatnonzero(lengths != capacity)
+    shared = [sorted(short[items].tolist()) for _, items in balance_within(lengths[short].tolist(), capacity)]
     return sorted(shared + [[piece] for piece in np.flatnonzero(lengths == capacity).tolist()])
 
 

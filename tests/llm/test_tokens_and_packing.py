@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyfit.llm import queries
 from tallyfit.llm.differencing import balance, balance_within
-from tallyfit.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tallyfit.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
 from tallyfit.llm.tokens import DEFAULT_TOKENIZER, count_tokens, prove_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents_of, in_order, texts_by_id
 from tests.support import rows_of
@@ -116,6 +116,11 @@ def test_sequences_hold_every_id_of_every_row(spark, vocabulary, ids_of, rows, s
     assert in_order(found) == in_order((n, *entry) for n, text in rows for entry in enumerate([*ids_of(text), 0]))
 
 
+def test_packing_in_one_step_equals_cutting_and_then_placing(spark, vocabulary):
+    docs = documents_of(spark, ODD_ROWS)
+    assert rows_of(pack_documents(docs, vocabulary)) == rows_of(pack_pieces(cut_pieces(docs, vocabulary)))
+
+
 def test_a_whole_table_is_packed_without_gaps_and_with_little_padding(spark, small_tables, ids_of):
     ids = {n: np.array([*ids_of(text), 0], "<u4") for n, text in texts_by_id(small_tables).items()}
     by_document, by_sequence = defaultdict(list), defaultdict(list)

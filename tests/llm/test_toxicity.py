@@ -56,7 +56,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
 
 
 def test_odd_rows_are_clean_and_an_insult_at_the_end_of_a_long_text_is_found(spark, model):
-    docs = documents_of(spark, [*ODD_ROWS, (50, f"{Writer().text(15_000)} you stupid 1d10t")])
+    docs = documents_of(spark, [*ODD_ROWS, (50, f"{Writer().text(15_000)} you stupid 1d10t")]).coalesce(1)
     assert model.score(docs).where(F.col("score").between(0, THRESHOLD)).count() == len(ODD_ROWS)
     assert rows_of(model.keep_clean(docs)) == rows_of(documents_of(spark, ODD_ROWS))
 

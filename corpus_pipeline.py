@@ -9,7 +9,7 @@ from tallyfit.frames import spread
 from tallyfit.llm.curriculum import in_training_order, plan_mix
 from tallyfit.llm.exact_dedup import drop_exact_duplicates, without_whitespace
 from tallyfit.llm.near_dedup import drop_near_duplicates
-from tallyfit.llm.packing import cut_pieces, pack_pieces
+from tallyfit.llm.packing import pack_documents
 from tallyfit.llm.queries import CURRICULUM, read_corpus_table, training_labels
 from tallyfit.llm.tokens import prove_vocabulary
 from tallyfit.llm.toxicity import ToxicityModel
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its token ids and its place in a sequence. A null text is empty."""
-    return pack_pieces(cut_pieces(docs, prove_vocabulary()))
+    return pack_documents(docs, prove_vocabulary())
 
 
 STAGES = [

@@ -1,6 +1,5 @@
 """Settings of the Spark session."""
 
-import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,13 +8,10 @@ from pyspark.sql import SparkSession
 
 def quick_job_settings() -> dict[str, bool | int]:
     """Settings for a new session that make each of the hundreds of short jobs of a fit cheaper."""
-    # Under spark-submit, a cluster's working folders may have longer paths than a Unix socket allows.
-    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     return {
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.sql.artifact.isolation.enabled": False,
         "spark.sql.codegen.cache.maxEntries": 1000,
-        **({} if is_submitted else {"spark.python.unix.domain.socket.enabled": True}),
     }
 
 

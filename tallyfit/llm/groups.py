@@ -68,3 +68,16 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """The groups of a partition that is sorted by the integer column ``key``, each as one batch."""
     for _, runs in groupby(runs_of(batches, key), key=lambda run: run.key):
         yield pa.concat_batches([run.rows for run in runs])
+
+
+def portions_of(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of ``size``. The last one takes up the rest, so that none is needlessly short."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= 2 * size:
+            rows = pa.concat_batches(waiting)
+            yield rows[:size]
+            waiting = [rows[size:]]
+    if sum(map(len, waiting)):
+        yield pa.concat_batches(waiting)

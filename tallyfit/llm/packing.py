@@ -5,12 +5,10 @@
 shuffle, and a piece shares its sequence only with pieces near it in the input, so a curriculum's order survives.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +16,8 @@ from pyspark.sql.types import StructType
 from tallyfit.llm.arrays import bounds_of, cut_into_cells, owners_of, places_of
 from tallyfit.llm.differencing import balance_within
 from tallyfit.llm.documents import doc_id, map_slices, readable_text, text_slices
+from tallyfit.llm.groups import portions_of
+from tallyfit.llm.stretches import Stretches, ids_of_partition
 from tallyfit.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from tallyfit.operators.blocks import Batches
 
@@ -28,7 +28,6 @@ PIECES_PER_RUN = 4096
 
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACE_SCHEMA = "sequence_id bigint, offset bigint"
-_SEQUENCE_NUMBER_BITS = 32
 
 
 def cut_pieces(
@@ -52,25 +51,32 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_r
     """Add a ``sequence_id`` and a gapless ``offset`` to pieces whose ``length`` is at most ``capacity``.
 
     Other columns are carried along, and any of those two names is replaced. Sequence ids rise with the order of
-    the input but are not consecutive. They follow from each partition's rows and their order, so a lost task
+    the partitions but are not consecutive. They follow from each partition's rows and their order, so a lost task
     gives the same ids again when it reads a stored table; store a freshly shuffled input first.
     """
     place = StructType.fromDDL(_PLACE_SCHEMA)
     wrapped = pieces.drop(*place.names).select(F.struct("*").alias("piece"), "length")
-    placed = wrapped.mapInArrow(partial(_place, capacity, pieces_per_run), StructType([*wrapped.schema, *place]))
+    schema = StructType([*wrapped.schema, *place])
+    placed = wrapped.mapInArrow(lambda batches: _place(capacity, pieces_per_run, ids_of_partition(), batches), schema)
     return placed.select("piece.*", *place.names)
 
 
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH, end_id: int = 0, split_tails: bool = True
 ) -> DataFrame:
-    """``pack_pieces`` of ``cut_pieces``, in one Python worker per task instead of two that pass the ids along."""
-    cut = partial(_cut, vocabulary, capacity, end_id, split_tails)
+    """``pack_pieces`` of ``cut_pieces``, in one Python worker per task instead of two that pass the ids along.
+
+    If ``docs`` is read straight from files, the sequence ids rise with the files' names and rows, however Spark deals
+    them to its tasks, and no sequence spans two files. A table that was written sorted thus keeps its order.
+    """
+    cut, stretches = partial(_cut, vocabulary, capacity, end_id, split_tails), Stretches.of(docs)
 
     def cut_and_place(batches: Batches) -> Batches:
-        return _place(capacity, PIECES_PER_RUN, map(cut, text_slices(batches, ENCODING_SLICE_BYTES)))
+        for free_ids, parts in stretches.divide(text_slices(batches, ENCODING_SLICE_BYTES)):
+            yield from _place(capacity, PIECES_PER_RUN, free_ids, map(cut, parts))
 
-    return docs.select(doc_id(), readable_text()).mapInArrow(cut_and_place, f"{_PIECE_SCHEMA}, {_PLACE_SCHEMA}")
+    texts = docs.select(doc_id(), readable_text(), *stretches.columns())
+    return texts.mapInArrow(cut_and_place, f"{_PIECE_SCHEMA}, {_PLACE_SCHEMA}")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -111,17 +117,18 @@ def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, split_tails: bool,
     )
 
 
-def _place(capacity: int, pieces_per_run: int, batches: Batches) -> Batches:
-    next_id = TaskContext.get().partitionId() << _SEQUENCE_NUMBER_BITS
-    for run in _runs(batches, pieces_per_run):
+def _place(capacity: int, pieces_per_run: int, free_ids: range, batches: Batches) -> Batches:
+    for run in portions_of(batches, pieces_per_run):
         lengths = run.column("length").to_numpy()
         sequences = _fill_sequences(lengths, capacity)
+        if len(sequences) > len(free_ids):
+            raise OverflowError("a stretch of the input needs more sequence ids than are set aside for it")
         order, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
         starts = bounds_of(lengths[order])[:-1]
         offsets = starts - np.repeat(starts[bounds_of(sizes)[:-1]], sizes)
-        sequence_ids = next_id + owners_of(sizes).astype(np.int64)
+        sequence_ids = free_ids.start + owners_of(sizes).astype(np.int64)
         yield run.take(order).append_column("sequence_id", sequence_ids).append_column("offset", offsets)
-        next_id += len(sequences)
+        free_ids = free_ids[len(sequences) :]
 
 
 def _fill_sequences(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -129,16 +136,3 @@ def _fill_sequences(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     short = np.flatnonzero(lengths != capacity)
     shared = [sorted(short[items].tolist()) for _, items in balance_within(lengths[short].tolist(), capacity)]
     return sorted(shared + [[piece] for piece in np.flatnonzero(lengths == capacity).tolist()])
-
-
-def _runs(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of ``size`` rows. The last one takes up the rest, as a short run would pack badly."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        while sum(map(len, waiting)) >= 2 * size:
-            rows = pa.concat_batches(waiting)
-            yield rows[:size]
-            waiting = [rows[size:]]
-    if sum(map(len, waiting)):
-        yield pa.concat_batches(waiting)

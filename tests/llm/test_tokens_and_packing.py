@@ -5,16 +5,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tallyfit.frames import cached
 from tallyfit.llm import queries
 from tallyfit.llm.differencing import balance, balance_within
 from tallyfit.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
 from tallyfit.llm.tokens import DEFAULT_TOKENIZER, count_tokens, prove_vocabulary
-from tests.llm.corpus import ODD_ROWS, documents_of, in_order, texts_by_id
+from tests.llm.corpus import ODD_ROWS, Writer, documents_of, in_order, texts_by_id
 from tests.support import rows_of
 
 FRAGMENTS = [*"'stremvldA1.x \n\t\r\x00\x1c\x85\xa0\u2003é²漢😀"]
@@ -121,6 +123,37 @@ def test_packing_in_one_step_equals_cutting_and_then_placing(spark, vocabulary):
     assert rows_of(pack_documents(docs, vocabulary)) == rows_of(pack_pieces(cut_pieces(docs, vocabulary)))
 
 
+@pytest.mark.parametrize("split_bytes", [8 << 10, 128 << 20], ids=["split files", "several files per task"])
+def test_sequences_follow_the_stored_order_although_larger_files_are_read_first(
+    spark, configure, vocabulary, ids_of, tmp_path, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.minPartitionNum", 1)
+    writer, folder = Writer(), tmp_path / "100% sorted é"
+    folder.mkdir()
+    texts = [writer.text() for _ in range(200)]
+    for number, rows in {99_998: range(20), 99_999: range(20, 80), 100_000: range(80, 200)}.items():
+        table = pa.table({"doc_id": list(rows), "text": [texts[n] for n in rows]})
+        pq.write_table(table, folder / f"part-{number}.parquet", row_group_size=20, compression="none")
+    docs = spark.read.parquet(str(folder))
+    assert [row.doc_id for row in docs.select("doc_id").collect()] != list(range(200))
+
+    pieces = pack_documents(docs, vocabulary, capacity=64).orderBy("sequence_id", "offset").collect()
+
+    whole_sequences = [(piece.doc_id, piece.start) for piece in pieces if piece.length == 64]
+    assert whole_sequences == sorted(whole_sequences) and len(dict(whole_sequences)) == len(texts)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) + 1 for text in texts)
+
+
+def test_frames_derived_from_files_get_distinct_places_too(spark, vocabulary, tiny_tables):
+    stored = queries.read_corpus_table(spark, tiny_tables, "documents")
+    with cached(stored):
+        for docs in (stored, stored.union(stored).repartition(3, "doc_id")):
+            places = rows_of(pack_documents(docs, vocabulary).select("sequence_id", "offset"))
+            assert len(set(places)) == len(places) > 0
+
+
 def test_a_whole_table_is_packed_without_gaps_and_with_little_padding(spark, small_tables, ids_of):
     ids = {n: np.array([*ids_of(text), 0], "<u4") for n, text in texts_by_id(small_tables).items()}
     by_document, by_sequence = defaultdict(list), defaultdict(list)

@@ -1,13 +1,14 @@
 """Connected components of a graph of any size."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.groups import join_to_groups
+from tallyfit.llm.groups import join_to_groups, portions_of
 from tallyfit.llm.workspace import Workspace
-from tallyfit.operators.blocks import Batches
 
 # One task can hold this many links in about 100 MB.
 LINKS_PER_TASK = 1_000_000
@@ -18,14 +19,15 @@ LINK_SCHEMA = "node bigint, other bigint"
 def connected_components(links: DataFrame, work: Workspace, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Turn stored links between ``node`` and ``other`` into one link from each node to its component's smallest.
 
-    The smallest node itself gets no row. Links that are counted to fit one task are resolved there. Otherwise
-    large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), which takes a number of rounds that grows with the logarithm of the largest component.
+    The smallest node itself gets no row. The tasks first contract their links into stars, about ``links_per_task``
+    at a time, so a dense cluster sends one link per node into the shuffle. Stars that touch are then merged by
+    large-star and small-star steps in turn (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
+    which takes a number of rounds that grows with the logarithm of the largest component.
     """
-    if links.count() <= links_per_task:
-        return work.stage(links.select("node", "other").coalesce(1).mapInArrow(_resolve_in_memory, LINK_SCHEMA))
+    shares = links.select("node", "other").coalesce(max(1, math.ceil(links.count() / links_per_task)))
+    stars = shares.mapInArrow(lambda batches: map(_contract, portions_of(batches, links_per_task)), LINK_SCHEMA)
 
-    links = work.stage(_downward(links))
+    links = work.stage(_downward(stars))
     while not _is_forest_of_stars(links):
         both_ways = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         lowest = work.stage(_lowest_neighbours(both_ways))
@@ -60,15 +62,13 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("down") > 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _resolve_in_memory(batches: Batches) -> Batches:
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
+    """A link from each node to the smallest that these links alone lead to."""
+    nodes, numbered = np.unique(np.stack([column.to_numpy() for column in links.columns]), return_inverse=True)
     roots = np.arange(len(nodes))
     while (ends := roots[numbered]).size and (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while ((higher := roots[roots]) != roots).any():
             roots = higher
     is_member = roots != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[is_member], "other": nodes[roots[is_member]]})
+    return pa.record_batch({"node": nodes[is_member], "other": nodes[roots[is_member]]})

@@ -96,7 +96,7 @@ def test_the_correction_equals_the_chance_matches_of_disjoint_sets():
     assert observed.sum(axis=2).mean() == pytest.approx(expected_collisions(2000, np.array([500]))[0], rel=0.06)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 10_000], ids=["in rounds", "in one task"])
+@pytest.mark.parametrize("links_per_task", [1, 50, 10_000], ids=["in rounds", "partly contracted", "contracted"])
 def test_components_of_chains_and_hubs(spark, links_per_task):
     nodes = random.Random(0).sample(range(-(2**40), 2**40), 330)
     links = [*zip(nodes[:9], nodes[1:10]), *((node, nodes[10]) for node in nodes[11:]), (nodes[0], nodes[0])] * 2

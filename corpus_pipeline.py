@@ -38,7 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ids and its place in a sequence. A null text is empty."""
+    """One row per piece of each row, with its token ids and its place in a sequence. A null text is empty.
+
+    The sequence ids rise with the order in which the documents were written, which is that of the curriculum.
+    """
     return pack_documents(docs, prove_vocabulary())
 
 

@@ -4,6 +4,9 @@ The rated pairs are partitioned by user once and cached. In an iteration, each t
 against the broadcast movie vectors and adds up what they contribute to the movies' equations. Only these
 sums are shuffled, by shard of the catalogue, to the tasks that solve the movies. A hot movie is thus
 spread over all tasks, and a hot user cannot have more pairs than the catalogue has movies.
+
+An iteration holds one block of pairs at a time and favours few, large tasks. Grouping and sorting the
+pairs holds all rows of a task at once, so blocks are built in small parts and then dealt to those tasks.
 """
 
 import math
@@ -27,6 +30,7 @@ EQUATION_BYTES_PER_TASK = 256 << 20
 MIN_PRODUCTS_PER_TASK = 1_200_000
 MIN_RATINGS_PER_SHIPPED_EQUATION = 5
 MAX_RATINGS_PER_TASK = 8_000_000
+RATINGS_PER_PART = 1_000_000
 PAIRS_PER_BLOCK = 250_000
 BATCHES_PER_COMBINE = 50
 BYTES_PER_SHARD = 4 << 20
@@ -75,12 +79,13 @@ def fit(ratings: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[Data
     catalogue = start.toArrow().sort_by(MOVIE)
     movie_counts = catalogue["n_ratings"].to_numpy()
     first_vectors = as_matrix(catalogue["features"], width=max(run.rank for run in runs))
-    n_tasks = _task_count(int(movie_counts.sum()), len(movie_counts), runs, parallelism(ratings))
+    n_ratings = int(movie_counts.sum())
+    n_tasks = _task_count(n_ratings, len(movie_counts), runs, parallelism(ratings))
     n_shards = _shard_count(_equation_bytes(len(catalogue), runs), n_tasks, parallelism(ratings))
 
     active = [(run, first_vectors[:, : run.rank]) for run in runs]
     user_inputs, movie_columns = {}, {}
-    with cached(_user_blocks(ratings, catalogue[MOVIE].to_numpy(), n_tasks)) as blocks:
+    with cached(_user_blocks(ratings, catalogue[MOVIE].to_numpy(), n_ratings, n_tasks)) as blocks:
         for iteration in range(1, max(run.n_iterations for run in runs) + 1):
             running, before = zip(*active)
             after = _iterate(blocks, running, before, movie_counts, n_shards)
@@ -96,7 +101,9 @@ def fit(ratings: DataFrame, start: DataFrame, runs: Sequence[Run]) -> tuple[Data
     return users, ratings.sparkSession.createDataFrame(movies)
 
 
-def _user_blocks(ratings: DataFrame, movie_ids: np.ndarray, n_tasks: int) -> DataFrame:
+def _user_blocks(ratings: DataFrame, movie_ids: np.ndarray, n_ratings: int, n_tasks: int) -> DataFrame:
+    """The blocks in ``n_tasks`` partitions, each from equally many parts of up to about ``RATINGS_PER_PART``."""
+    n_parts = n_tasks * max(math.ceil(n_ratings / (n_tasks * RATINGS_PER_PART)), 1)
     shared_ids = ratings.sparkSession.sparkContext.broadcast(movie_ids)
 
     def to_blocks(batches: Batches) -> Batches:
@@ -104,9 +111,12 @@ def _user_blocks(ratings: DataFrame, movie_ids: np.ndarray, n_tasks: int) -> Dat
 
     # Repeats are combined on both sides of a single shuffle, so a hot user's ratings do not all travel to one task.
     pair_schema = f"{USER} bigint, {MOVIE} bigint, n_ratings bigint, rating_sum double"
-    by_user = ratings.mapInArrow(_combine_repeats, pair_schema).repartition(n_tasks, USER)
+    by_user = ratings.mapInArrow(_combine_repeats, pair_schema).repartition(n_parts, USER)
     pairs = by_user.groupBy(USER, MOVIE).agg(*(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")))
-    return pairs.sortWithinPartitions(USER).mapInArrow(to_blocks, BLOCK_SCHEMA)
+    blocks = pairs.sortWithinPartitions(USER).mapInArrow(to_blocks, BLOCK_SCHEMA)
+    if n_parts == n_tasks:
+        return blocks
+    return blocks.withColumn("task", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "task").drop("task")
 
 
 def _combine_repeats(batches: Batches) -> Batches:

@@ -11,12 +11,13 @@ from tallyfit.frames import local_frame
 from tallyfit.jobs.recommend import ALS_CHOICES, add_new_users, evaluate_recommender, tune_als
 from tallyfit.operators import als_blocks
 from tallyfit.operators.als import AlsSettings, fit_als, fit_als_grid, refresh_als
+from tallyfit.operators.blocks import collect_blocks
 from tallyfit.operators.factor_model import FactorModel
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.splits import split_by_key, split_keyless
 from tallyfit.plans import inputs, recommender
 from tallyfit.storage import checkpointed
-from tests.support import assert_close_rows, on_tables, rows_of
+from tests.support import assert_close_rows, at, numbered, on_tables, rows_of, write_tables
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
@@ -65,6 +66,19 @@ def planted(spark):
     return checkpointed(split_keyless(local_frame(spark, rows, RATING_SCHEMA)))
 
 
+@pytest.fixture(scope="module")
+def many_users(tmp_path_factory):
+    """Tables with 3,000 ratings by 300 users, and a title made up for the tests."""
+    random = np.random.default_rng(1)
+    drawn = random.integers(1, (301, 21, 6), (3000, 3)).tolist()
+    tables = {
+        "ratings": [(user, movie, float(rating), at(n)) for n, (user, movie, rating) in enumerate(drawn)],
+        "movie_factors": list(enumerate(random.random((20, 3)).tolist(), start=1)),
+        "title_lines": numbered(["1|First"]),
+    }
+    return write_tables(tmp_path_factory.mktemp("many-users"), tables)
+
+
 @on_tables("tiny", "awkward")
 def test_warm_start_equals_a_plain_implementation(spark, tables):
     expected = plain_als(triples(spark, tables), keyed(inputs.stored_model(spark, tables).movies), iterations=10)
@@ -84,6 +98,30 @@ def test_both_ways_of_iterating_give_the_same_vectors(spark, tiny_tables, config
     assert_close_rows(rows_of(model.vectors()), plain_als(triples(spark, tiny_tables), keyed(movies), iterations=2))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        recommender.als_fit,
+    ],
+)
+def test_ratings_are_grouped_in_small_parts_and_iterated_in_few_tasks(spark, many_users, monkeypatch, query):
+    expected = rows_of(query(spark, many_users))
+    user_table, ratings_per_part, task_counts = als_blocks._user_table, [], []
+
+    def measured_user_table(blocks, given):
+        # At this size, each part makes one block.
+        ratings_per_part.extend(als_blocks._Block(*block).user_counts.sum() for block in collect_blocks(blocks))
+        task_counts.append(blocks.rdd.getNumPartitions())
+        return user_table(blocks, given)
+
+    monkeypatch.setattr(als_blocks, "RATINGS_PER_PART", 400)
+    monkeypatch.setattr(als_blocks, "_user_table", measured_user_table)
+
+    assert_close_rows(rows_of(query(spark, many_users)), expected)
+    assert max(ratings_per_part) < 600
+    assert task_counts == [2]
+
+
 def test_fit_keeps_wide_ids_apart_and_solves_the_movies_last(spark, awkward_tables):
     ratings, vectors = triples(spark, awkward_tables), recommender.als_fit(spark, awkward_tables)
     users, movies = (keyed(vectors.where(F.col("side") == side).drop("side")) for side in ("user", "movie"))

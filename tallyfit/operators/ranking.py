@@ -4,10 +4,15 @@ Both sides are cut into blocks of bounded size by a hash of their ids. A task ta
 query block with a candidate block, and emits only each query's best ``n``; a window merges the tiles
 of a query. No vector is broadcast or collected, so either side may be huge, and scored pairs never
 become rows. Within a tile, candidates too short to reach a query's top ``n`` are not even scored.
+
+Barred pairs can far outnumber a tile's vectors, so a tile is never loaded whole. Its candidates arrive
+first and stay, while its queries pass by in small *slices*, each with its own barred pairs.
 """
 
 import math
+from collections.abc import Iterator
 from enum import IntEnum
+from itertools import groupby, pairwise
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -16,12 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.frames import parallelism
-from tallyfit.operators.blocks import as_matrix
+from tallyfit.operators.blocks import Batches, as_matrix
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.tile_search import MATCH_SCHEMA, best_matches
 
 VECTORS_PER_BLOCK = 1 << 17
 BARRED_PAIRS_PER_TILE = 1 << 22
+BARRED_PAIRS_PER_SLICE = 1 << 18
 PAIRS_WORTH_A_TASK = 1 << 23
 COPIES_WORTH_A_SHUFFLE = 16
 TASKS_PER_CORE = 32
@@ -59,11 +65,12 @@ def top_matches(
         members = members.unionByName(tiling.place(pairs.select("*", group), _Role.BARRED_PAIR))
 
     # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
+    slices_per_tile = tiling.slices_per_tile
     matches = (
-        members.withColumn("task", (F.col("tile") % tiling.n_tasks).cast("int"))
-        .repartitionById(tiling.n_tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(lambda tile: _match_tile(tile, n), MATCH_SCHEMA)
+        members.repartitionById(tiling.n_tasks, "task")
+        .drop("task")
+        .sortWithinPartitions("slice")
+        .mapInArrow(lambda batches: _match_tiles(batches, slices_per_tile, n), MATCH_SCHEMA)
     )
     if tiling.candidate_blocks > 1:
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "candidate"))
@@ -81,6 +88,7 @@ class _Tiling(NamedTuple):
     query_blocks: int
     candidate_blocks: int
     n_tasks: int
+    query_slices: int
 
     @classmethod
     def to_fit(cls, n_queries: int, n_candidates: int, n_barred: int, cores: int) -> Self:
@@ -88,7 +96,9 @@ class _Tiling(NamedTuple):
         candidate_blocks = max(math.ceil(n_candidates / VECTORS_PER_BLOCK), 1)
         n_tiles = max(min(n_queries * n_candidates / PAIRS_WORTH_A_TASK, cores), n_barred / BARRED_PAIRS_PER_TILE)
         query_blocks = math.ceil(max(n_queries / VECTORS_PER_BLOCK, n_tiles / candidate_blocks, 1))
-        return cls(query_blocks, candidate_blocks, min(query_blocks * candidate_blocks, TASKS_PER_CORE * cores))
+        n_tiles = query_blocks * candidate_blocks
+        query_slices = max(math.ceil(n_barred / (n_tiles * BARRED_PAIRS_PER_SLICE)), 1)
+        return cls(query_blocks, candidate_blocks, min(n_tiles, TASKS_PER_CORE * cores), query_slices)
 
     @classmethod
     def to_fit_groups(cls, queries: DataFrame, candidates: DataFrame) -> Self:
@@ -106,8 +116,13 @@ class _Tiling(NamedTuple):
         """The number of tiles in each group."""
         return self.query_blocks * self.candidate_blocks
 
+    @property
+    def slices_per_tile(self) -> int:
+        """Slices are numbered tile by tile. The first of each tile holds its candidates."""
+        return 1 + self.query_slices
+
     def place(self, rows: DataFrame, role: _Role) -> DataFrame:
-        """Give rows their ``tile``. A row that lacks one of the two ids is needed in every block of that side."""
+        """Give rows their ``task`` and ``slice``. A row that lacks one of the ids goes to every block of that side."""
         n_copies = {_Role.QUERY: self.candidate_blocks, _Role.CANDIDATE: self.query_blocks}.get(role, 1)
         if n_copies > COPIES_WORTH_A_SHUFFLE:
             # A small side lies in few partitions, which would otherwise have to write all of its copies.
@@ -119,6 +134,7 @@ class _Tiling(NamedTuple):
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
 
         tile = F.col("group") * self.n_tiles + F.col("query_block") * self.candidate_blocks + F.col("candidate_block")
+        query_slice = 1 + F.pmod(F.hash(F.col("query").cast("bigint")), F.lit(self.query_slices))
         # Empty arrays rather than nulls: long runs of null arrays are very slow to convert to Arrow.
         fillers = {"query": F.lit(0), "candidate": F.lit(0), "features": F.array()}
         return (
@@ -126,7 +142,8 @@ class _Tiling(NamedTuple):
             .withColumn("candidate_block", block("candidate", self.candidate_blocks))
             .withColumns({name: filler for name, filler in fillers.items() if name not in rows.columns})
             .select(
-                tile.alias("tile"),
+                (tile % self.n_tasks).cast("int").alias("task"),
+                (tile * self.slices_per_tile + (0 if role is _Role.CANDIDATE else query_slice)).alias("slice"),
                 F.lit(role.value).alias("role"),
                 F.col("query").cast("bigint"),
                 F.col("candidate").cast("bigint"),
@@ -135,15 +152,38 @@ class _Tiling(NamedTuple):
         )
 
 
-def _match_tile(tile: pa.Table, n: int) -> pa.Table:
-    queries, candidates, barred = (tile.filter(pc.equal(tile["role"], role.value)) for role in _Role)
-    if not len(queries) or not len(candidates):
-        return pa.table({})
-    return best_matches(
-        queries["query"].to_numpy(),
-        as_matrix(queries["features"]),
-        candidates["candidate"].to_numpy(),
-        as_matrix(candidates["features"]),
-        n,
-        barred if len(barred) else None,
+def _match_tiles(batches: Batches, slices_per_tile: int, n: int) -> Batches:
+    for _, slices in groupby(_slices(batches), lambda rows: _slice_number(rows) // slices_per_tile):
+        candidates = _with_role(next(slices), _Role.CANDIDATE)
+        if not len(candidates):
+            continue
+        candidate_ids, candidate_vectors = candidates["candidate"].to_numpy(), as_matrix(candidates["features"])
+        for rows in slices:
+            queries, barred = _with_role(rows, _Role.QUERY), _with_role(rows, _Role.BARRED_PAIR)
+            if len(queries):
+                yield from best_matches(
+                    queries["query"].to_numpy(),
+                    as_matrix(queries["features"]),
+                    candidate_ids,
+                    candidate_vectors,
+                    n,
+                    barred if len(barred) else None,
+                ).to_batches()
+
+
+def _slices(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``slice`` into one table per slice."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["slice"]).run_ends.to_pylist()])
     )
+    return (pa.Table.from_batches(same) for _, same in groupby(pieces, _slice_number))
+
+
+def _slice_number(rows: pa.RecordBatch | pa.Table) -> int:
+    return rows["slice"][0].as_py()
+
+
+def _with_role(rows: pa.Table, role: _Role) -> pa.Table:
+    return rows.filter(pc.equal(rows["role"], role.value))

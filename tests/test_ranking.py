@@ -77,6 +77,39 @@ def test_many_tiles_merge_to_the_brute_force_result(spark, monkeypatch):
     assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
 
 
+def test_a_search_holds_only_a_slice_of_the_barred_pairs(spark, configure, monkeypatch):
+    def bounded_search(query_ids, queries, candidate_ids, candidates, n, barred):
+        if barred is not None and len(barred) > 1000:
+            raise MemoryError(f"{len(barred)} barred pairs at once")
+        return best_matches(query_ids, queries, candidate_ids, candidates, n, barred)
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    monkeypatch.setattr(ranking, "BARRED_PAIRS_PER_SLICE", 400)
+    monkeypatch.setattr(ranking, "best_matches", bounded_search)
+    random = np.random.default_rng(3)
+    queries, candidates = vectors_with_ties(random, 200), vectors_with_ties(random, 70)
+    barred = [tuple(pair) for pair in np.argwhere(random.random((200, 70)) < 0.4).tolist()]
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+
+    found = ranking.top_matches(*tables, 5, local_frame(spark, barred, "user int, item int"))
+
+    assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
+
+
+def test_slices_without_queries_and_tiles_without_candidates_add_no_matches(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "VECTORS_PER_BLOCK", 1)
+    monkeypatch.setattr(ranking, "BARRED_PAIRS_PER_SLICE", 1)
+    monkeypatch.setattr(ranking, "TASKS_PER_CORE", 1)
+    random = np.random.default_rng(4)
+    queries, candidates = vectors_with_ties(random, 5), vectors_with_ties(random, 8)
+    barred = [(user, item) for user in range(40) for item in range(8) if (user + item) % 2]
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+
+    found = ranking.top_matches(*tables, 5, local_frame(spark, barred, "user bigint, item bigint"))
+
+    assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
+
+
 def test_unknown_users_and_movies_get_no_list(spark, awkward_tables):
     model = stored_model(spark, awkward_tables)
     assert model.top_movies_for(12345, 10).count() == model.top_users_for(12345, 10).count() == 0

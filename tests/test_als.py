@@ -102,6 +102,7 @@ def test_both_ways_of_iterating_give_the_same_vectors(spark, tiny_tables, config
     "query",
     [
         recommender.als_fit,
+        recommender.als_recommend_all,
     ],
 )
 def test_ratings_are_grouped_in_small_parts_and_iterated_in_few_tasks(spark, many_users, monkeypatch, query):

@@ -105,6 +105,7 @@ def test_both_ways_of_iterating_give_the_same_vectors(spark, tiny_tables, config
         recommender.als_recommend_all,
         recommender.als_warm_start,
         recommender.als_error_curve,
+        recommender.als_holdout_predictions,
     ],
 )
 def test_ratings_are_grouped_in_small_parts_and_iterated_in_few_tasks(spark, many_users, monkeypatch, query):

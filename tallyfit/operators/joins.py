@@ -10,13 +10,11 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from tallyfit.frames import shuffle_partitions
 from tallyfit.functions.vectors import constant_array
+from tallyfit.operators.hot_keys import hot_key_shares
 
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot if its rows in a sample would fill half a partition. That decides a row's route, never the result.
-SAMPLED_SHARE = 0.01
-
 # The hot keys share at least this many salts. With only a few per partition, their parts would land unevenly.
 FEWEST_SALTS = 8192
 
@@ -68,11 +66,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def _salts_per_key(rows: DataFrame, keys: list[Column]) -> Column:
     """Into how many parts a key's rows are split: by their share if the key is hot, which null can be, else 1."""
-    key, most_keys = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
-    counts = rows.sample(SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
-    n_sampled, n_salts = commonest.pop(None, 0), max(FEWEST_SALTS, 8 * most_keys)
-    hot = {hashed: math.ceil(n_salts * n / n_sampled) for hashed, n in commonest.items() if n * most_keys >= n_sampled}
+    key, n_parts = F.xxhash64(*keys), shuffle_partitions(rows)
+    n_salts = max(FEWEST_SALTS, 16 * n_parts)
+    hot = {hashed: math.ceil(n_salts * share) for hashed, share in hot_key_shares(rows, key, n_parts).items()}
     salts = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "bigint"))
     return F.when(key.isin(list(hot)), F.try_element_at(salts, key)).otherwise(1)
 

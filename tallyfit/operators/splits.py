@@ -4,16 +4,22 @@ A row's split follows from a hash of the seed and the row, so it does not depend
 stored, and a task that runs again puts every row where it was.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.frames import parallelism
 from tallyfit.functions.sampling import DEFAULT_SEED, uniform_draw
+from tallyfit.operators.hot_keys import hot_key_shares
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 DEFAULT_WEIGHTS = (0.8, 0.1, 0.1)
 
-# One task writes out at most this many copies of a repeated row at a stretch.
+# One task counts the copies among about this many rows at most.
+ROWS_PER_PART = 500_000
+
+# One task writes out at most this many copies of a hot row at a stretch.
 COPIES_PER_CHUNK = 10_000
 
 Weights = tuple[float, float, float]
@@ -31,18 +37,25 @@ def split_keyless(rows: DataFrame, seed: int = DEFAULT_SEED, weights: Weights =
 
     Hashing the content alone would move all copies of a row together, and a heavily repeated row would
     upset the shares. The copies are therefore counted, written out again with numbers, and drawn singly.
+
+    Counting holds every distinct row of a task, so the rows are first dealt into parts of bounded size. Only hot
+    rows, whose copies would swamp a part, are counted where they lie. A count and a sample precede the split.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-    n_copies, chunk = F.col("n_copies"), F.lit(COPIES_PER_CHUNK).cast("bigint")
-    later_chunks = (
-        counted.where(n_copies > chunk)
-        .withColumn("first_copy", F.explode(F.sequence(chunk, n_copies - 1, chunk)))
-        .repartition(parallelism(rows), *rows.columns, "first_copy")
-    )
-    chunks = counted.withColumn("first_copy", F.lit(0).cast("bigint")).unionByName(later_chunks)
-    last_copy = F.least(F.col("first_copy") + chunk, n_copies) - 1
-    copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))
     split = _split_of(uniform_draw(seed, "copy_no", *rows.columns), weights)
+    n_parts = max(math.ceil(rows.count() / ROWS_PER_PART), parallelism(rows))
+    content = F.xxhash64(*rows.columns)
+    is_hot = content.isin(list(hot_key_shares(rows, content, n_parts)))
+
+    zero, n_copies, chunk = F.lit(0).cast("bigint"), F.col("n_copies"), F.lit(COPIES_PER_CHUNK).cast("bigint")
+    ordinary = _counted(rows.where(~is_hot).repartition(n_parts, *rows.columns))
+    hot_chunks = (
+        _counted(rows.where(is_hot))
+        .withColumn("first_copy", F.explode(F.sequence(zero, n_copies - 1, chunk)))
+        .withColumn("last_copy", F.least(F.col("first_copy") + chunk, n_copies) - 1)
+        .repartition(n_parts, *rows.columns, "first_copy")
+    )
+    chunks = ordinary.withColumns({"first_copy": zero, "last_copy": n_copies - 1}).unionByName(hot_chunks)
+    copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", "last_copy")))
     return copies.select(*rows.columns, split.alias("split"))
 
 
@@ -51,6 +64,10 @@ def in_splits(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("split").isin(*names))
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+
+
 def _split_of(draw: Column, weights: Weights) -> Column:
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError(f"split weights must not be negative or all zero: {weights}")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.frames import local_frame
+from tallyfit.functions.sampling import uniform_draw
 from tallyfit.operators import blocks, splits
 from tallyfit.operators.als import AlsSettings, fit_als
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING, lookup
@@ -131,6 +132,32 @@ def test_a_heavily_repeated_row_is_split_like_any_others(spark, monkeypatch):
     assert_usual_shares(split for key, split in dealt if key is None)
 
 
+def test_copies_are_counted_in_parts_of_bounded_size(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    dealt = splits.split_keyless(spark.range(0, 2_000_000, 1, 1).selectExpr("id", "id / 2 AS rating"))
+    plan = physical_plan(dealt)
+
+    assert largest_partition(dealt) < 550_000
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_the_copies_of_a_hot_row_meet_in_no_task(spark, monkeypatch):
+    monkeypatch.setattr(splits, "ROWS_PER_PART", 2_000)
+    monkeypatch.setattr(splits, "COPIES_PER_CHUNK", 100)
+    assert largest_partition(splits.split_keyless(skewed_rows(spark).select("key"))) < 4_000
+
+
+def test_each_copy_of_hot_and_ordinary_rows_is_drawn_by_its_number(spark, monkeypatch):
+    monkeypatch.setattr(splits, "COPIES_PER_CHUNK", 300)
+    counts = {(1, 4.0): 2_000, (None, None): 1_500, (2, None): 3, (None, 2.0): 2}
+    counts |= {(key, 0.5): 1 + key % 3 for key in range(200)}
+    numbered = [(*row, copy_no) for row, n in counts.items() for copy_no in range(n)]
+    copies = local_frame(spark, numbered, "key bigint, rating double, copy_no bigint")
+    split = splits._split_of(uniform_draw(7, "copy_no", "key", "rating"), splits.DEFAULT_WEIGHTS)
+
+    assert rows_of(splits.split_keyless(copies.drop("copy_no"), 7)) == rows_of(copies.select("key", "rating", split))
+
+
 def test_rating_split_keeps_every_rating_and_spreads_active_users(spark, small_tables):
     dealt = recommender.split_ratings(spark, small_tables)
     assert rows_of(dealt.drop("split")) == rows_of(rating_history(spark, small_tables))

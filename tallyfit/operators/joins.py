@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # The hot keys share at least this many salts. With only a few per partition, their parts would land unevenly.
 FEWEST_SALTS = 8192
 
+# One task holds about this much of a table that is too large to broadcast, at most.
+TABLE_BYTES_PER_PART = 16 << 20
+
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_lookup_salt"
 
@@ -43,20 +46,26 @@ class KeyedTable:
     def join_to(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table in one pass over them; ``how`` is inner, left, semi or anti.
 
-        A small table is broadcast. Otherwise the rows of each hot key are dealt over all partitions, and only
-        that key's entry is copied to them. Hot keys are sought in a sample of ``rows``, or of a frame with keys
-        ``like`` theirs that is cheaper to read. A stream cannot be sampled and is joined plainly.
+        A small table is broadcast. A larger one is cut into parts of bounded size, and a task holds one part while
+        its rows pass by unsorted. The rows of each hot key are dealt over all partitions, and only that key's
+        entry is copied to them. Hot keys are sought in a sample of ``rows``, or of a frame with keys ``like``
+        theirs that is cheaper to read. A stream cannot be sampled and is joined plainly.
         """
         if self.size.n_bytes <= broadcast_limit(self.table):
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
             return rows.join(self.table, self.keys, how)
 
+        n_parts = max(math.ceil(self.size.n_bytes / TABLE_BYTES_PER_PART), shuffle_partitions(rows))
         keys = [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys]
-        n_salts = _salts_per_key(rows if like is None else like, keys)
+        n_salts = _salts_per_key(rows if like is None else like, keys, n_parts)
         entries = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1)))
         salted = rows.withColumn(_SALT, F.pmod(_row_hash(rows), n_salts))
-        return salted.join(entries, [*self.keys, _SALT], how).drop(_SALT)
+
+        # The join keeps these parts only if they are cut by the keys in the types in which it compares them.
+        compared = rows.select(self.keys).union(self.table.select(self.keys)).schema
+        parts = entries.repartition(n_parts, *(F.col(key.name).cast(key.dataType) for key in compared), _SALT)
+        return salted.join(parts.hint("shuffle_hash"), [*self.keys, _SALT], how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,10 +73,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return KeyedTable(table, keys).join_to(rows, how)
 
 
-def _salts_per_key(rows: DataFrame, keys: list[Column]) -> Column:
+def _salts_per_key(rows: DataFrame, keys: list[Column], n_parts: int) -> Column:
     """Into how many parts a key's rows are split: by their share if the key is hot, which null can be, else 1."""
-    key, n_parts = F.xxhash64(*keys), shuffle_partitions(rows)
-    n_salts = max(FEWEST_SALTS, 16 * n_parts)
+    key, n_salts = F.xxhash64(*keys), max(FEWEST_SALTS, 16 * n_parts)
     hot = {hashed: math.ceil(n_salts * share) for hashed, share in hot_key_shares(rows, key, n_parts).items()}
     salts = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "bigint"))
     return F.when(key.isin(list(hot)), F.try_element_at(salts, key)).otherwise(1)

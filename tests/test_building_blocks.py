@@ -52,6 +52,22 @@ def test_lookup_in_a_large_table_gathers_no_hot_key(spark, configure):
     assert largest_partition(lookup(skewed_rows(spark), table, ["key"], "left")) < 4_000
 
 
+@pytest.mark.parametrize(
+    ("how", "row_key", "table_key"), [("inner", "id", "id"), ("left", "id", "int(id)"), ("left", "int(id)", "id")]
+)
+def test_lookup_holds_a_bounded_part_of_a_large_table_and_sorts_no_rows(spark, configure, how, row_key, table_key):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = spark.range(80_000).selectExpr(f"{table_key} AS key", "rpad(id, 1000) AS value")
+    found = lookup(spark.range(80_000).selectExpr(f"{row_key} AS key"), table, ["key"], how)
+
+    parts = found.groupBy(F.spark_partition_id()).agg(F.sum(F.length("value")).alias("n_bytes")).collect()
+
+    assert sum(part.n_bytes for part in parts) == 80_000_000
+    assert max(part.n_bytes for part in parts) < 18_000_000
+    assert "Sort" not in physical_plan(found)
+
+
 @pytest.mark.parametrize(
     "query", [scoring.predict_ratings, scoring.join_predictions, scoring.rating_rmse, scoring.rmse_by_movie]
 )

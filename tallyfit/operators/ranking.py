top_unrated_movies: shuffle narrower rows to the tiles

Symptom: Ranking unrated movies shuffled 101 MB for 55 MB of input (5 million ratings).
Evidence: 59 MB of that sent 4.3 million rows to their tiles, each rated pair with a task number, a slice number and an empty vector.
Fix: A row now carries only its tile number besides its data; its slice and the empty vector are added on arrival.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 365 s, shuffle 0.94 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.75 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1674 -> 1458 s, shuffle 5.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 4.48 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 447 s, shuffle 0.68 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.41 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -64,13 +64,9 @@ def top_matches(
         pairs = lookup(pairs, candidates.select("candidate"), ["candidate"], "semi").distinct()
         members = members.unionByName(tiling.place(pairs.select("*", group), _Role.BARRED_PAIR))
 
-    # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
     slices_per_tile = tiling.slices_per_tile
-    matches = (
-        members.repartitionById(tiling.n_tasks, "task")
-        .drop("task")
-        .sortWithinPartitions("slice")
-        .mapInArrow(lambda batches: _match_tiles(batches, slices_per_tile, n), MATCH_SCHEMA)
+    matches = tiling.deliver(members).mapInArrow(
+        lambda batches: _match_tiles(batches, slices_per_tile, n), MATCH_SCHEMA
     )
     if tiling.candidate_blocks > 1:
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "candidate"))
@@ -122,7 +118,7 @@ class _Tiling(NamedTuple):
         return 1 + self.query_slices
 
     def place(self, rows: DataFrame, role: _Role) -> DataFrame:
-        """Give rows their ``task`` and ``slice``. A row that lacks one of the ids goes to every block of that side."""
+        """Give rows their ``tile``. A row that lacks one of the ids goes to every block of that side."""
         n_copies = {_Role.QUERY: self.candidate_blocks, _Role.CANDIDATE: self.query_blocks}.get(role, 1)
         if n_copies > COPIES_WORTH_A_SHUFFLE:
             # A small side lies in few partitions, which would otherwise have to write all of its copies.
@@ -134,16 +130,13 @@ class _Tiling(NamedTuple):
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
 
         tile = F.col("group") * self.n_tiles + F.col("query_block") * self.candidate_blocks + F.col("candidate_block")
-        query_slice = 1 + F.pmod(F.hash(F.col("query").cast("bigint")), F.lit(self.query_slices))
-        # Empty arrays rather than nulls: long runs of null arrays are very slow to convert to Arrow.
-        fillers = {"query": F.lit(0), "candidate": F.lit(0), "features": F.array()}
+        fillers = {"query": F.lit(0), "candidate": F.lit(0), "features": F.lit(None)}
         return (
             rows.withColumn("query_block", block("query", self.query_blocks))
             .withColumn("candidate_block", block("candidate", self.candidate_blocks))
             .withColumns({name: filler for name, filler in fillers.items() if name not in rows.columns})
             .select(
-                (tile % self.n_tasks).cast("int").alias("task"),
-                (tile * self.slices_per_tile + (0 if role is _Role.CANDIDATE else query_slice)).alias("slice"),
+                tile.alias("tile"),
                 F.lit(role.value).alias("role"),
                 F.col("query").cast("bigint"),
                 F.col("candidate").cast("bigint"),
@@ -151,6 +144,24 @@ class _Tiling(NamedTuple):
             )
         )
 
+    def deliver(self, members: DataFrame) -> DataFrame:
+        """Send placed rows to the task of their tile, and sort them there by ``slice``.
+
+        Whatever follows from a row's other columns is added on arrival, which keeps it out of the shuffle.
+        """
+        query_slice = 1 + F.pmod(F.hash("query"), F.lit(self.query_slices))
+        slice_in_tile = F.when(F.col("role") == _Role.CANDIDATE.value, 0).otherwise(query_slice)
+        # Empty arrays rather than nulls: long runs of null arrays are very slow to convert to Arrow.
+        features = F.when(F.col("role") == _Role.BARRED_PAIR.value, F.array()).otherwise(F.col("features"))
+        # Tiles are small in bytes but heavy in work, so their tasks are laid out here and not by size.
+        return (
+            members.repartitionById(self.n_tasks, (F.col("tile") % self.n_tasks).cast("int"))
+            .withColumn("slice", F.col("tile") * self.slices_per_tile + slice_in_tile)
+            .drop("tile")
+            .sortWithinPartitions("slice")
+            .withColumn("features", features)
+        )
+
 
 def _match_tiles(batches: Batches, slices_per_tile: int, n: int) -> Batches:
     for _, slices in groupby(_slices(batches), lambda rows: _slice_number(rows) // slices_per_tile):

@@ -40,6 +40,18 @@ def hit_rate(found, exact):
     return np.mean([score >= floors[query] for query, _, _, score in found])
 
 
+def shuffled(frame, metric):
+    """A metric of each shuffle, the last one first, of a frame that has run without adaptive execution."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply(metric).value()
+        for i in range(node.children().size()):
+            yield from below(node.children().apply(i))
+
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 2**32),
@@ -110,6 +122,20 @@ def test_slices_without_queries_and_tiles_without_candidates_add_no_matches(spar
     assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
 
 
+def test_barred_pairs_are_shuffled_as_narrow_rows(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    random = np.random.default_rng(5)
+    queries, candidates = vectors_with_ties(random, 200), vectors_with_ties(random, 200)
+    barred = [tuple(pair) for pair in np.argwhere(random.random((200, 200)) < 0.5).tolist()]
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+
+    found = ranking.top_matches(*tables, 5, local_frame(spark, barred, "user bigint, item bigint"))
+
+    assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
+    # Spark takes 8 bytes for a row and 8 for each of its five columns; the few vectors add a little.
+    assert 48 <= shuffled(found, "dataSize")[0] / shuffled(found, "shuffleRecordsWritten")[0] < 50
+
+
 def test_unknown_users_and_movies_get_no_list(spark, awkward_tables):
     model = stored_model(spark, awkward_tables)
     assert model.top_movies_for(12345, 10).count() == model.top_users_for(12345, 10).count() == 0

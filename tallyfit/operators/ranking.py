top_unrated_movies: shuffle rated pairs once instead of twice

Symptom: Ranking unrated movies still shuffled 89 MB for 55 MB of input (5 million ratings).
Evidence: 42 MB of that only made the rated pairs distinct, although leaving a movie out twice changes no list.
Fix: Pairs go straight to their tile; the pass that sizes the tiles also finds hot users and frequent repeats, and only those pairs are made distinct first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 365 s, shuffle 0.94 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.75 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1674 -> 1458 s, shuffle 5.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 4.48 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 447 s, shuffle 0.68 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.41 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -7,6 +7,7 @@ become rows. Within a tile, candidates too short to reach a query's top ``n`` ar
 
 Barred pairs can far outnumber a tile's vectors, so a tile is never loaded whole. Its candidates arrive
 first and stay, while its queries pass by in small *slices*, each with its own barred pairs.
+A pair goes straight to its tile, in one shuffle, unless repeats would swamp that tile and have to be removed first.
 """
 
 import math
@@ -22,14 +23,18 @@ from pyspark.sql import functions as F
 
 from tallyfit.frames import parallelism
 from tallyfit.operators.blocks import Batches, as_matrix
+from tallyfit.operators.hot_keys import RowEstimate, estimate_rows
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.tile_search import MATCH_SCHEMA, best_matches
 
 VECTORS_PER_BLOCK = 1 << 17
 BARRED_PAIRS_PER_TILE = 1 << 22
 BARRED_PAIRS_PER_SLICE = 1 << 18
+BARRED_PAIRS_OF_A_HOT_QUERY = 1 << 15
+MOST_HOT_QUERIES = 1 << 10
 PAIRS_WORTH_A_TASK = 1 << 23
 COPIES_WORTH_A_SHUFFLE = 16
+REPEATED_SHARE_WORTH_A_SHUFFLE = 0.1
 TASKS_PER_CORE = 32
 
 
@@ -52,16 +57,19 @@ def top_matches(
     group = (F.lit(0) if within is None else F.col(within)).alias("group")
     queries = queries.select(F.col(query_id).alias("query"), "features", group)
     candidates = candidates.select(F.col(candidate_id).alias("candidate"), "features", group)
+    n_barred = 0
+    if barred is not None:
+        pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").where(F.isnotnull("query"))
+        size = estimate_rows(pairs, "query", BARRED_PAIRS_OF_A_HOT_QUERY, MOST_HOT_QUERIES)
+        pairs = _with_few_repeats(lookup(pairs, candidates.select("candidate"), ["candidate"], "semi"), size)
+        n_barred = size.n_rows
     if within is None:
-        n_barred = 0 if barred is None else barred.count()
         tiling = _Tiling.to_fit(queries.count(), candidates.count(), n_barred, parallelism(queries))
     else:
         tiling = _Tiling.to_fit_groups(queries, candidates)
 
     members = tiling.place(queries, _Role.QUERY).unionByName(tiling.place(candidates, _Role.CANDIDATE))
     if barred is not None:
-        pairs = barred.select(query_id, candidate_id).toDF("query", "candidate").where(F.isnotnull("query"))
-        pairs = lookup(pairs, candidates.select("candidate"), ["candidate"], "semi").distinct()
         members = members.unionByName(tiling.place(pairs.select("*", group), _Role.BARRED_PAIR))
 
     slices_per_tile = tiling.slices_per_tile
@@ -74,6 +82,19 @@ def top_matches(
     return matches.toDF(query_id, "rank", candidate_id, "score")
 
 
+def _with_few_repeats(pairs: DataFrame, size: RowEstimate) -> DataFrame:
+    """Make the pairs of hot queries distinct. Barring a pair twice changes nothing, so the others save that shuffle.
+
+    All pairs are made distinct if the others often repeat too, or if the hot queries are too many to list.
+    """
+    n_others = size.n_rows - sum(size.hot_keys.values())
+    often_repeated = n_others - size.n_distinct > REPEATED_SHARE_WORTH_A_SHUFFLE * n_others
+    if often_repeated or len(size.hot_keys) == MOST_HOT_QUERIES:
+        return pairs.distinct()
+    is_hot = F.col("query").isin(list(size.hot_keys))
+    return pairs.where(~is_hot).unionByName(pairs.where(is_hot).distinct())
+
+
 class _Role(IntEnum):
     QUERY = 0
     CANDIDATE = 1

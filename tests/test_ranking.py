@@ -6,12 +6,13 @@ from hypothesis import strategies as st
 
 from tallyfit.frames import local_frame
 from tallyfit.operators import ranking
+from tallyfit.operators.hot_keys import estimate_rows
 from tallyfit.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.shortlists import approx_top_matches
 from tallyfit.operators.tile_search import best_matches
 from tallyfit.plans import scoring
 from tallyfit.plans.inputs import stored_model
-from tests.support import on_tables, rows_of
+from tests.support import on_tables, physical_plan, rows_of
 
 
 def brute_force(queries, candidates, n, barred=()):
@@ -122,7 +123,7 @@ def test_slices_without_queries_and_tiles_without_candidates_add_no_matches(spar
     assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
 
 
-def test_barred_pairs_are_shuffled_as_narrow_rows(spark, configure):
+def test_barred_pairs_are_shuffled_once_as_narrow_rows(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     random = np.random.default_rng(5)
     queries, candidates = vectors_with_ties(random, 200), vectors_with_ties(random, 200)
@@ -134,6 +135,59 @@ def test_barred_pairs_are_shuffled_as_narrow_rows(spark, configure):
     assert rows_of(found) == brute_force(queries, candidates, 5, set(barred))
     # Spark takes 8 bytes for a row and 8 for each of its five columns; the few vectors add a little.
     assert 48 <= shuffled(found, "dataSize")[0] / shuffled(found, "shuffleRecordsWritten")[0] < 50
+    assert shuffled(found, "shuffleRecordsWritten") == [len(queries) + len(candidates) + len(barred)]
+    assert "HashAggregate" not in physical_plan(found)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+@pytest.mark.parametrize(
+    ("most_hot_queries", "n_repeats", "n_repeats_left"),
+    [(10, 50, 50), (1, 50, 0), (10, 15000, 0)],
+    ids=["hot queries alone repeat often", "too many hot queries to list", "most queries repeat often"],
+)
+def test_few_repeats_reach_a_tile(
+    spark, configure, monkeypatch, broadcast_bytes, most_hot_queries, n_repeats, n_repeats_left
+):
+    configure("spark.sql.adaptive.enabled", False)
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    monkeypatch.setattr(ranking, "BARRED_PAIRS_OF_A_HOT_QUERY", 1000)
+    monkeypatch.setattr(ranking, "MOST_HOT_QUERIES", most_hot_queries)
+    random = np.random.default_rng(6)
+    queries, candidates = vectors_with_ties(random, 500), vectors_with_ties(random, 100)
+    ordinary = [tuple(pair) for pair in np.argwhere(random.random((497, 100)) < 0.8).tolist()]
+    hot = [(498, item) for item in range(100)] * 40 + [(499, 7)] * 4000
+    unknown = [(None, 1), (498, None), (2, None), (None, None), (499, 999), (2, 999)]
+    barred = ordinary + ordinary[:n_repeats] + hot + unknown
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+
+    found = ranking.top_matches(*tables, 100, local_frame(spark, barred, "user bigint, item bigint"))
+
+    assert rows_of(found) == brute_force(queries, candidates, 100, set(barred))
+    n_needed = len(queries) + len(candidates) + len({*ordinary, *hot})
+    assert shuffled(found, "shuffleRecordsWritten")[0] == n_needed + n_repeats_left
+
+
+@pytest.mark.parametrize("barred", [[], [(None, 1), (1, None), (None, None)]], ids=["no pairs", "null ids"])
+def test_missing_pairs_and_ids_bar_nothing(spark, barred):
+    random = np.random.default_rng(7)
+    queries, candidates = vectors_with_ties(random, 4), vectors_with_ties(random, 6)
+    tables = vector_table(spark, "user", queries), vector_table(spark, "item", candidates)
+
+    found = ranking.top_matches(*tables, 6, local_frame(spark, barred, "user bigint, item bigint"))
+
+    assert rows_of(found) == brute_force(queries, candidates, 6)
+
+
+def test_one_pass_estimates_rows_repeats_and_hot_keys(spark):
+    users = [1] * 40000 + [2] * 20000 + [None] * 30000 + list(range(3, 30000))
+    rows = local_frame(spark, [(user,) for user in users], "user bigint")
+
+    size = estimate_rows(rows, "user", hot_rows=1000, most_keys=10)
+
+    assert size.n_rows == pytest.approx(len(users), rel=0.01)
+    assert size.n_distinct == pytest.approx(len(set(users)), rel=0.2)
+    assert size.hot_keys == pytest.approx({1: 40000, 2: 20000}, rel=0.2)
+    assert list(estimate_rows(rows, "user", hot_rows=1000, most_keys=1).hot_keys) == [1]
 
 
 def test_unknown_users_and_movies_get_no_list(spark, awkward_tables):
